@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
@@ -11,7 +12,7 @@ from orderloom.functions.clock import Clock
 from orderloom.plans.layouts import LAYOUTS
 from orderloom.streaming.ingest import SCHEMA_MODES
 
-MODES = ("triggered", "continuous")
+_CHOICES = {"layout": LAYOUTS, "mode": ("triggered", "continuous"), "schema_mode": SCHEMA_MODES}
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,8 @@ class LoadConfig:
 
     A ``triggered`` load ends when it has caught up; a ``continuous`` one looks for new files every
     ``interval``. ``view_interval`` lets a large continuous load refresh its views less often than
-    that. ``clock`` fixes the time that is stamped on rows, which makes a load repeatable.
+    that. ``source_options`` go to Spark's file source. ``clock`` fixes the time that is stamped on
+    rows, which makes a load repeatable.
     """
 
     landing: str
@@ -31,11 +33,11 @@ class LoadConfig:
     interval: str = "5 seconds"
     view_interval: str | None = None
     schema_mode: str = "fixed"
-    max_files_per_batch: int | None = None
+    source_options: Mapping[str, object] | None = None
     clock: Clock = None
 
     def __post_init__(self) -> None:
-        for setting, choices in {"layout": LAYOUTS, "mode": MODES, "schema_mode": SCHEMA_MODES}.items():
+        for setting, choices in _CHOICES.items():
             if getattr(self, setting) not in choices:
                 raise ValueError(f"{setting} must be one of {', '.join(choices)}")
 

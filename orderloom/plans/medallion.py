@@ -193,7 +193,7 @@ class _Streams:
             self.config.clock,
             self.config.schema_mode,
             every,
-            self.config.max_files_per_batch,
+            self.config.source_options,
         )
 
     def _append(self, table: Appended, every: str | None) -> StreamingQuery:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 import threading
 import time
 from collections.abc import Callable
@@ -24,9 +23,12 @@ COMPLETED = "COMPLETED"
 FAILED = "FAILED"
 
 # What Spark reports, or was doing, when it cannot make sense of a checkpoint.
-_CHECKPOINT_DAMAGE = re.compile(
-    r"(OffsetSeqLog|CommitLog|FileStreamLog)\.deserialize|StreamMetadata\$\.read"
-    r"|CANNOT_LOAD_STATE_STORE|STDS_|STREAMING_CHECKPOINT"
+_CHECKPOINT_DAMAGE = (
+    "Failed to read log file",
+    "CANNOT_LOAD_STATE_STORE",
+    "HDFSMetadataLog.applyFnToBatchByStream",
+    "FileStreamSourceOffset$.apply",
+    "StreamMetadata$.read",
 )
 
 
@@ -45,8 +47,8 @@ def is_checkpoint_error(error: Exception) -> bool:
 
     The word "checkpoint" proves nothing, since many a passing error quotes such a path.
     """
-    trace = error.getStackTrace() if hasattr(error, "getStackTrace") else ""
-    return bool(_CHECKPOINT_DAMAGE.search(f"{error}\n{trace}"))
+    report = f"{error}\n{getattr(error, '_stackTrace', '')}"
+    return any(sign in report for sign in _CHECKPOINT_DAMAGE)
 
 
 class Supervisor:
@@ -92,7 +94,9 @@ class Supervisor:
 
     def run_log(self) -> DataFrame:
         """The recorded checks, in the shape that the job health operators take."""
-        return self.load.spark.read.schema(SCHEMAS["run_log"]).json(self._log_folder)
+        spark = self.load.spark
+        folders = [self._log_folder] if storage.exists(spark, self._log_folder) else []
+        return spark.read.schema(SCHEMAS["run_log"]).json(folders)
 
     def _recover(self, error: Exception) -> Outcome:
         """Every failure of a healthy load starts again from the first attempt."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -29,20 +31,26 @@ BOOKKEEPING_COLUMNS = (
     "_rescued_data",
 )
 
+# Left to itself, Spark silently skips a file that lands with a time a week older than the newest.
+_SOURCE_DEFAULTS = {"maxFileAge": "36500d"}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_lines(
-    spark: SparkSession, folder: str, stream: bool = False, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    stream: bool = False,
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """The lines of a landing folder with the path, name and modification time of their files.
 
-    As a stream it reads each file once, ``max_files`` to a micro-batch.
+    As a stream it reads each file once. ``options`` go to Spark's file source, for instance
+    ``maxFilesPerTrigger`` to pace a backlog or ``recursiveFileLookup`` for dated subfolders.
     """
     reader = spark.readStream if stream else spark.read
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder).select(
+    files = reader.options(**{**_SOURCE_DEFAULTS, **(options or {})}).text(folder)
+    return files.select(
         F.col("value").alias("line"),
         _unescaped("_metadata.file_path").alias("file_path"),
         _unescaped("_metadata.file_name").alias("file_name"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,10 @@ def read_schema(spark: SparkSession, path: str) -> T.StructType:
 
 
 def infer_schema(
-    spark: SparkSession, landing: str, schema_location: str | None = None
+    spark: SparkSession,
+    landing: str,
+    schema_location: str | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> T.StructType:
     """The schema of all files in a landing folder.
 
@@ -54,7 +57,7 @@ def infer_schema(
     store = SchemaStore(spark, schema_location) if schema_location else None
     schema = store.latest() if store else None
     if schema is None:
-        schema = schema_of_lines(read_lines(spark, landing))
+        schema = schema_of_lines(read_lines(spark, landing, options=options))
         if store and schema.fields:
             store.save(schema)
     return schema

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,16 +24,22 @@ def load_bronze(
     clock: Clock = None,
     schema_mode: str = "fixed",
     every: str | None = None,
-    max_files: int | None = None,
+    options: Mapping[str, object] | None = None,
     full_path: bool = True,
 ) -> StreamingQuery:
     """Start appending the files that the bronze table at ``target`` has not seen yet."""
-    schema = record_schema(spark, landing, target, schema_mode)
-    lines = read_lines(spark, landing, stream=True, max_files=max_files)
+    schema = record_schema(spark, landing, target, schema_mode, options)
+    lines = read_lines(spark, landing, stream=True, options=options)
     return append_table(bronze_orders(lines, schema, clock, full_path), target, every)
 
 
-def record_schema(spark: SparkSession, landing: str, target: str, mode: str) -> StructType:
+def record_schema(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    mode: str,
+    options: Mapping[str, object] | None = None,
+) -> StructType:
     """The fields that get a column in bronze; any other field is kept as rescued data.
 
     ``fixed`` takes the order fields. ``infer`` adds the typed fields of the files that are there at
@@ -49,9 +57,10 @@ def record_schema(spark: SparkSession, landing: str, target: str, mode: str) ->
         store.save(evolve_schema(known(), lines))
 
     if mode == "infer":
-        store.save(widened(known(), infer_schema(spark, landing, inferred_schema_of(target))))
+        inferred = infer_schema(spark, landing, inferred_schema_of(target), options)
+        store.save(widened(known(), inferred))
     elif mode == "evolve":
-        unseen = read_lines(spark, landing, stream=True)
+        unseen = read_lines(spark, landing, stream=True, options=options)
         on_each_batch(unseen, add_new_fields, checkpoint_of(store.folder)).awaitTermination()
     return known()
 
