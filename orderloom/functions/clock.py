@@ -19,6 +19,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_USUAL = "yyyy-MM-dd HH:mm:ss"
 _DATE = r"^\d{4}-\d\d-\d\d"
 _MINUTES = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
@@ -48,11 +49,18 @@ def parse_instant(name: str) -> Column:
     """Read a text column as an ISO date or date-time, in UTC unless zoned; anything else is null.
 
     A plain cast would also accept a bare year, or a time of day on whatever date it happens to run.
+    It does suffice for the usual form in a UTC session, which spares most rows the patterns.
     """
     text = F.col(name)
+    is_usual = F.current_timezone().isin("UTC", "Etc/UTC") & (F.octet_length(text) == len(_USUAL))
+    for position, mark in enumerate(_USUAL, 1):
+        if mark in "-:":
+            is_usual &= text.substr(position, 1) == mark
+
     zoned_minutes = rf"({_DATE}{_MINUTES})({_ZONE})\z"
     complete = (
-        F.when(text.rlike(rf"{_DATE}{_MINUTES}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        F.when(is_usual, text)
+        .when(text.rlike(rf"{_DATE}{_MINUTES}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_DATE}{_MINUTES}{_SECONDS}{_ZONE}\z"), text)
         .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
         .when(text.rlike(rf"{_DATE}{_MINUTES}\z"), F.concat(text, F.lit(":00Z")))

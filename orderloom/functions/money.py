@@ -1,7 +1,7 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
 Adding doubles gives a total that depends on row order, which is enough to move a customer across
-a tier limit or a figure across a cent. Amounts are therefore added as the decimals they were
+a tier limit or a figure across a cent. Amounts are therefore treated as the decimals they were
 written as, and only the result is a double again.
 """
 
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# From here on a double cannot hold cents, and a decimal may overflow.
-_BEYOND_CENTS = 1e15
+_MILLION = 1e6
+
+# Below this, a double holds an amount's number of millionths exactly.
+_EXACT_MILLIONTHS = 1e9
 
 
 def _column(value: Column | str) -> Column:
@@ -24,11 +26,25 @@ def exact(amount: Column | str) -> Column:
 
 
 def exact_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the double nearest to the decimal total, optionally ``over`` a window."""
-    decimal, plain = F.try_sum(exact(amount)), F.sum(amount)
+    """Aggregate: the double nearest to the decimal total, optionally ``over`` a window.
+
+    Doubles add whole numbers without error, so whole units and millionths are summed apart. That
+    is several times cheaper than summing wide decimals. Only an amount with more than six places
+    takes a detour through a decimal, which keeps its fraction to sixteen places.
+    """
+    amount = _column(amount)
+    whole, scaled = F.rint(amount), F.rint(amount * _MILLION)
+    is_short = (scaled / _MILLION == amount) & (F.abs(amount) < _EXACT_MILLIONTHS)
+    long_fraction = F.coalesce((exact(amount) - exact(whole)).cast("double"), F.lit(0.0))
+    fraction = F.when(is_short, scaled - whole * _MILLION).otherwise(long_fraction * _MILLION)
+
+    units, millionths = F.sum(whole), F.sum(fraction)
     if over is not None:
-        decimal, plain = decimal.over(over), plain.over(over)
-    return F.coalesce(F.when(F.abs(plain) < _BEYOND_CENTS, decimal.cast("double")), plain)
+        units, millionths = units.over(over), millionths.over(over)
+    rounds_once = (F.rint(millionths) == millionths) & (F.abs(units) < _EXACT_MILLIONTHS)
+    return F.when(rounds_once, (units * _MILLION + millionths) / _MILLION).otherwise(
+        units + millionths / _MILLION
+    )
 
 
 def cents(amount: Column | str) -> Column:
@@ -42,14 +58,18 @@ def rounded_ratio(total: Column | str, count: Column | str) -> Column:
     return F.coalesce(in_decimal, F.try_divide(total, count))
 
 
-def rounded_mean_of_ratios(total: Column | str, count: Column | str) -> Column:
-    """Aggregate: the unweighted mean of ``total / count``, rounded half up to two places."""
-    plain = F.avg(F.try_divide(total, count))
-    ratio = F.try_divide(exact(total), count)
+def rounded_mean_of_ratios(total: str, divisor: str, ratios: str) -> Column:
+    """Aggregate: the mean of many ratios, rounded half up to two places.
+
+    A row stands for a number of ``ratios`` that share a ``divisor``, and holds the ``total`` of
+    their dividends. Gathering them first leaves few of the costly decimal divisions.
+    """
+    quotient = F.try_divide(exact(total), divisor)
     # Thirds are cut off after 18 places; rounding to 15 first restores a mean on a half cent.
-    decimal = F.round(F.round(F.try_divide(F.try_sum(ratio), F.count(total)), 15), 2)
-    fits = F.max(F.abs(total)) < _BEYOND_CENTS
-    return F.coalesce(F.when(fits, decimal.cast("double")), cents(plain))
+    decimal = F.round(F.round(F.try_divide(F.try_sum(quotient), F.sum(ratios)), 15), 2)
+    plain = F.try_divide(F.sum(F.try_divide(total, divisor)), F.sum(ratios))
+    all_fit = F.count(quotient) == F.count(total)
+    return F.coalesce(F.when(all_fit, decimal.cast("double")), plain)
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:

@@ -111,13 +111,16 @@ def gold_hourly_metrics(deduped: DataFrame) -> DataFrame:
 
 def daily_sales_trend(daily: DataFrame) -> DataFrame:
     """Users, orders and sales per day, newest first; each user-day weighs the same in the mean."""
+    alike = daily.groupBy("order_date", F.col("total_orders").alias("orders_each")).agg(
+        F.count("*").alias("users"), exact_sum("total_sales").alias("sales")
+    )
     return (
-        daily.groupBy("order_date")
+        alike.groupBy("order_date")
         .agg(
-            F.count("user_id").alias("active_users"),
-            F.sum("total_orders").alias("total_orders"),
-            cents(exact_sum("total_sales")).alias("total_sales"),
-            rounded_mean_of_ratios("total_sales", "total_orders").alias("avg_order_value"),
+            F.sum("users").alias("active_users"),
+            F.sum(F.col("users") * F.col("orders_each")).alias("total_orders"),
+            cents(exact_sum("sales")).alias("total_sales"),
+            rounded_mean_of_ratios("sales", "orders_each", "users").alias("avg_order_value"),
         )
         .orderBy(F.desc("order_date"))
     )

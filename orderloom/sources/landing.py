@@ -58,33 +58,35 @@ def read_lines(
     )
 
 
-def with_members(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and add ``_members``: a map of the line's fields as text.
+def with_members(lines: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add ``_members``, a map of the line's fields as text, to all lines or only ``where`` true.
 
     The map is null unless the line is exactly one JSON object. Spark's parser stops after the
     first value of a text; putting the line into an array, ahead of an empty object, makes it read
     on, so that trailing text counts as malformed too.
     """
     wrapped = F.concat(F.lit("["), "line", F.lit(",{}]"))
+    if where is not None:
+        wrapped = F.when(where, wrapped)
     objects = F.col("_members")
-    return (
-        lines.filter(F.col("line").rlike(r"(?U)\S"))
-        .withColumn("_members", F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON))
-        .withColumn("_members", F.when(F.size(objects) == 2, objects[0]))
+    parsed = lines.withColumn(
+        "_members", F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     )
+    return parsed.withColumn("_members", F.when(F.size(objects) == 2, objects[0]))
 
 
 def rescue_columns(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
     """Replace the column ``line`` with the schema's fields and whatever does not fit them.
 
     ``rescued_fields`` names the mistyped and unknown fields and ``rescued_data`` holds them as
-    JSON. A line that is not a JSON object ``is_malformed`` and is rescued whole.
+    JSON. A line that is not a JSON object ``is_malformed`` and is rescued whole. Blank lines are
+    dropped.
     """
     return _parse(lines, schema).select(
         *(name for name in lines.columns if name != "line"),
         "_record.*",
-        F.col("_members").isNull().alias("is_malformed"),
-        F.col("_rescued_fields").alias("rescued_fields"),
+        F.col("_record").isNull().alias("is_malformed"),
+        F.coalesce("_misfits", _no_names()).alias("rescued_fields"),
         F.col("_rescued_data").alias("rescued_data"),
     )
 
@@ -107,39 +109,52 @@ def bronze_orders(
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
-    line, members, rescued = F.col("line"), F.col("_members"), F.col("_rescued_fields")
-    parsed = with_members(lines)
-
-    # The text of a member does not tell 12.5 from "12.5", so other types are parsed as such.
-    typed = StructType([field for field in schema if field.dataType != StringType()])
-    if typed.fields:
-        typed_values = F.when(members.isNotNull(), F.from_json(line, typed, _STRICT_JSON))
-        parsed = parsed.withColumn("_typed", typed_values)
-    values = {
-        name: F.col("_typed")[name] if name in typed.names else members[name]
-        for name in schema.names
-    }
+    """Add the ``_record``, null if malformed, the names of its ``_misfits`` and ``_rescued_data``.
 
-    nothing = F.array().cast("array<string>")
-    unknown = F.array_except(F.map_keys(members), F.lit(schema.names))
+    Most lines are parsed once. Only those that may hold more than the record are looked at again.
+    """
+    line, record, members, misfits = map(F.col, ("line", "_record", "_members", "_misfits"))
+    typed = (
+        lines.filter(line.startswith("{") | line.rlike(r"(?U)\S"))
+        .withColumn("_record", F.from_json(line, schema, _STRICT_JSON))
+        .withColumn("_settled", _is_all_in(record, line, schema))
+    )
     mistyped = [
-        F.when(members[name].isNotNull() & values[name].isNull(), F.lit([name])).otherwise(nothing)
-        for name in typed.names
+        F.when(members[name].isNotNull() & record[name].isNull(), F.lit([name])).otherwise(
+            _no_names()
+        )
+        for name in schema.names
+        if schema[name].dataType != StringType()
     ]
-    misfits = F.map_filter(
-        F.from_json(line, "map<string,variant>"), lambda name, _: F.array_contains(rescued, name)
+    unknown = F.array_except(F.map_keys(members), F.lit(schema.names))
+    misfit_values = F.map_filter(
+        F.from_json(line, "map<string,variant>"), lambda name, _: F.array_contains(misfits, name)
     )
-    return parsed.withColumns(
-        {
-            "_record": F.struct(*(value.alias(name) for name, value in values.items())),
-            "_rescued_fields": F.coalesce(F.sort_array(F.concat(unknown, *mistyped)), nothing),
-        }
-    ).withColumn(
-        "_rescued_data",
-        F.when(members.isNull(), line).when(
-            F.size(rescued) > 0, F.coalesce(F.to_json(misfits), line)
-        ),
+    rescued = F.when(record.isNull(), line).when(
+        F.size(misfits) > 0, F.coalesce(F.to_json(misfit_values), line)
     )
+    return (
+        with_members(typed, where=~F.col("_settled"))
+        .withColumn("_misfits", F.sort_array(F.concat(unknown, *mistyped)))
+        .withColumn("_record", F.when(F.col("_settled") | members.isNotNull(), record))
+        .withColumn("_rescued_data", rescued)
+    )
+
+
+def _is_all_in(record: Column, line: Column, schema: StructType) -> Column:
+    """True only if the record accounts for the whole line.
+
+    Nothing follows the object if the line ends at its first closing brace, and the object has no
+    further member if the record's values use up all of the line's commas.
+    """
+    values = sum(record[name].isNotNull().cast("int") for name in schema.names)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    first_brace = F.octet_length(F.substring_index(line, "}", 1)) + 1
+    return line.startswith("{") & (values == commas + 1) & (first_brace == F.octet_length(line))
+
+
+def _no_names() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _unescaped(uri_column: str) -> Column:

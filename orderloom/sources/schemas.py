@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,8 @@ from orderloom.operators.figures import literal_table
 from orderloom.sources import storage
 from orderloom.sources.landing import BOOKKEEPING_COLUMNS, read_lines, with_members
 
+MAX_NEW_FIELDS = 10_000
+
 
 class SchemaStore:
     """The versions of a schema, one JSON file each."""
@@ -83,11 +85,22 @@ def describe(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return literal_table(spark, kinds, "field_name string, data_type string")
 
 
-def field_names(lines: DataFrame) -> list[str]:
-    """The top-level field names of every well-formed line."""
-    shapes = with_members(lines).select(F.map_keys("_members").alias("names"))
-    names = shapes.select(F.explode_outer("names").alias("name")).distinct()
-    return sorted(row.name for row in names.collect() if row.name is not None)
+def new_field_names(known: T.StructType, lines: DataFrame) -> list[str]:
+    """The top-level fields of well-formed lines that ``known`` lacks."""
+
+    def unknown(names: Column) -> Column:
+        return F.array_except(names, F.lit(known.names))
+
+    # A lenient glance at the keys picks out the few lines that are worth parsing strictly.
+    candidates = with_members(lines.filter(F.size(unknown(F.json_object_keys("line"))) > 0))
+    names = candidates.select(F.explode_outer(unknown(F.map_keys("_members"))).alias("name"))
+    found = names.dropna().distinct().take(MAX_NEW_FIELDS + 1)
+    if len(found) > MAX_NEW_FIELDS:
+        raise ValueError(
+            f"The files have more than {MAX_NEW_FIELDS} new fields, so their keys are probably "
+            "data. Load them with a fixed schema, which keeps such fields as rescued data."
+        )
+    return sorted(row.name for row in found)
 
 
 def widened(known: T.StructType, fields: Iterable[T.StructField]) -> T.StructType:
@@ -111,7 +124,8 @@ def evolve_schema(known: T.StructType, lines: DataFrame) -> T.StructType:
     New columns are text: the first few values of a field say little about its type, and text holds
     whatever comes later.
     """
-    return widened(known, (T.StructField(name, T.StringType()) for name in field_names(lines)))
+    names = new_field_names(known, lines)
+    return widened(known, (T.StructField(name, T.StringType()) for name in names))
 
 
 def _column_type(kind: T.DataType) -> T.DataType:
