@@ -95,11 +95,18 @@ def _analyse(load: MedallionLoad, args: argparse.Namespace) -> int:
     return 0
 
 
+def _sql(load: MedallionLoad, args: argparse.Namespace) -> int:
+    """Run a Spark SQL query over the load's tables, which go by their names."""
+    load.warehouse().register()
+    _show({"result": load.spark.sql(args.statement)}, args)
+    return 0
+
+
 def _recover(load: MedallionLoad, args: argparse.Namespace) -> int:
-    """Re-admit the orders quarantined for one reason, and refresh the views."""
-    recovered = readmission.recover_quarantined(load.warehouse(), args.reason, load.config.clock)
-    load.refresh_views()
-    print(f"{recovered.count()} orders have been re-admitted for {args.reason} so far")
+    """Re-admit the orders quarantined for one reason; the load then passes them on to gold."""
+    warehouse = load.warehouse()
+    readmission.recover_quarantined(warehouse, args.reason, load.config.clock)
+    print(f"Silver holds {warehouse.silver().filter('is_recovered').count()} re-admitted orders")
     return 0
 
 
@@ -160,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     on_load("dashboard", _dashboard)
     on_load("scorecard", _scorecard)
     on_load("analyse", _analyse)
+    on_load("sql", _sql).add_argument("statement")
     on_load("recover", _recover).add_argument(
         "--reason", choices=QUARANTINE_REASONS, default="INVALID_AMOUNT"
     )

@@ -58,25 +58,14 @@ def winning_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     return first_per_key(feed.usable(changes), feed.keys, feed.precedence())
 
 
-def judge_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """Add ``_stale`` and the end of validity to distinct, usable changes.
+def history_updates(
+    accepted: DataFrame | None, changes: DataFrame, feed: ChangeFeed, scratch: str | None = None
+) -> DataFrame:
+    """The history rows that new ``changes`` add or alter, given the ``accepted`` ones so far.
 
     A change is stale if one with an equal or greater sequence arrived before it. Walking from the
     greatest sequence down, the earliest arrival so far settles that, and for a change that is not
-    stale it is also the one that ends its validity.
-    """
-    arrival = F.struct(*feed.tiebreak, F.col(feed.sequence_by).alias("_sequence"))
-    successor = F.col("_successor")
-    history = History.of(changes, feed.keys, feed.precedence()).with_min("_successor", arrival)
-    verdict = {
-        "_stale": F.coalesce(successor < arrival, F.lit(False)),
-        END_AT: successor["_sequence"],
-    }
-    return history.rows.withColumns(verdict).drop("_successor")
-
-
-def history_updates(accepted: DataFrame | None, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The history rows that new ``changes`` add or alter, given the ``accepted`` ones so far.
+    stale it is also the one that ends its validity. Of equal copies only the first gets through.
 
     A stored change comes back as ``_stale`` if the new ones show that it had been overtaken before
     it arrived. The history is therefore the same however the feed is cut into batches.
@@ -88,14 +77,24 @@ def history_updates(accepted: DataFrame | None, changes: DataFrame, feed: Change
     if accepted is not None:
         stored = accepted.withColumns({"_stored": F.lit(True), "_stored_end": F.col(END_AT)})
         candidates = candidates.unionByName(stored.select(*candidates.columns))
-    judged = judge_changes(first_per_key(candidates, feed.identity(), [F.desc("_stored")]), feed)
 
-    stale, end = F.col("_stale"), F.col(END_AT)
+    arrival = F.struct(*feed.tiebreak, F.col(feed.sequence_by).alias("_sequence"))
+    # Copies are told apart by the task that read them, so that even they can be cut into slices.
+    walk = [*feed.precedence(), F.desc("_stored"), "_reader"]
+    history = History.of(
+        candidates.withColumn("_reader", F.spark_partition_id()), feed.keys, walk, scratch
+    )
+    successor = F.col("_successor")
+    stale, end = F.coalesce(successor <= arrival, F.lit(False)), successor["_sequence"]
     differs = F.when(F.col("_stored"), stale | ~end.eqNullSafe(F.col("_stored_end")))
-    return judged.filter(differs.otherwise(~stale)).select(
-        *changes.columns,
-        F.col(feed.sequence_by).alias(START_AT),
-        END_AT,
-        (end.isNull() & ~feed.is_delete()).alias(IS_CURRENT),
-        "_stale",
+    return (
+        history.with_min("_successor", arrival)
+        .rows.filter(differs.otherwise(~stale))
+        .select(
+            *changes.columns,
+            F.col(feed.sequence_by).alias(START_AT),
+            end.alias(END_AT),
+            (end.isNull() & ~feed.is_delete()).alias(IS_CURRENT),
+            stale.alias("_stale"),
+        )
     )

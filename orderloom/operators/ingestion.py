@@ -133,6 +133,24 @@ def unprocessed_files(
     )
 
 
+def schema_drift(rescued: DataFrame) -> DataFrame:
+    """For each field that does not fit the schema: how often, in how many files, and since when.
+
+    Lines that are not JSON objects at all are reported under a null ``field_name``.
+    """
+    misfits = F.when(F.col("is_malformed"), F.array(F.lit(None))).otherwise(F.col("rescued_fields"))
+    return (
+        rescued.withColumn("field_name", F.explode(misfits))
+        .groupBy("field_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.min("file_modified_time").alias("first_seen"),
+            F.max("file_modified_time").alias("last_seen"),
+        )
+    )
+
+
 def field_coverage(bronze: DataFrame, fields: list[str]) -> DataFrame:
     """How many rows have and lack a value in each of the fields, in one scan."""
     counts = []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import (
+    DAY,
     HOUR,
     MINUTE,
     Clock,
@@ -32,7 +33,7 @@ def flag_late_file(df: DataFrame, threshold: timedelta = HOUR) -> DataFrame:
 
 
 def flag_late_event(df: DataFrame, clock: Clock = None, hours: int = 24) -> DataFrame:
-    """Add the order's ``age_hours`` in whole hours, and ``is_late_data`` if it exceeds ``hours``."""
+    """Add the order's whole ``age_hours``, and ``is_late_data`` if they exceed ``hours``."""
     aged = df.withColumn("age_hours", elapsed("order_timestamp", instant(clock), HOUR))
     return aged.withColumn("is_late_data", F.coalesce(F.col("age_hours") > hours, F.lit(False)))
 
@@ -42,6 +43,25 @@ def late_breakdown(flagged: DataFrame) -> DataFrame:
     return shares(flagged, "is_late_data", "record_count", "percentage").orderBy("is_late_data")
 
 
+def late_arrival_impact(orders: DataFrame, report_time: timedelta = 8 * HOUR) -> DataFrame:
+    """Per order date, the sales that the next morning's report showed and those that it missed."""
+    reported_at = shifted(floor_to("order_timestamp", DAY), DAY + report_time)
+    missed = F.col("processed_time") > reported_at
+    return (
+        orders.select(utc_date("order_timestamp").alias("order_date"), missed.alias("missed"), "*")
+        .filter(F.col("order_date").isNotNull())
+        .groupBy("order_date")
+        .agg(
+            F.count_if(~F.col("missed")).alias("reported_orders"),
+            exact_sum(F.when(~F.col("missed"), F.col("amount"))).alias("reported_revenue"),
+            F.count_if("missed").alias("missed_orders"),
+            exact_sum(F.when(F.col("missed"), F.col("amount"))).alias("missed_revenue"),
+            F.max("processed_time").alias("last_arrival"),
+        )
+        .fillna(0.0, ["reported_revenue", "missed_revenue"])
+    )
+
+
 def watermark_loss_audit(
     silver: DataFrame, size: timedelta = WINDOW_SIZE, delay: timedelta = WATERMARK_DELAY
 ) -> DataFrame:

@@ -26,18 +26,20 @@ class History:
     """Rows in order within each key. Every ``with_*`` looks only at a row's predecessors."""
 
     sliced: DataFrame
-    cut_keys: DataFrame
+    cut_keys: DataFrame | None
     keys: Sequence[str]
     order: Order
 
     @classmethod
     def of(
-        cls, df: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None
+        cls, df: DataFrame, keys: Sequence[str], order: Order, scratch: str | None = None
     ) -> History:
-        """Slice ``df``; by default Spark sizes the slices like any other shuffle partitions."""
-        ranges = df.repartitionByRange(*([slices] if slices else []), *keys, *order)
+        """Cut ``df`` into slices, which Spark sizes like any other shuffle partitions."""
+        ranges = df.repartitionByRange(*keys, *order)
         # Range bounds come from a sample, so the slices are stored for all readers to agree.
-        sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()), "history")
+        sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()), "slices", scratch)
+        if len(sliced.inputFiles()) == 1:
+            return cls(sliced, None, keys, order)
         last_keys = sliced.groupBy("_slice").agg(F.max(_key(keys)).alias("_key"))
         return cls(sliced, last_keys.select("_key"), keys, order)
 
@@ -69,13 +71,16 @@ class History:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> History:
-        key = _key(self.keys)
         before = Window.rowsBetween(Window.unboundedPreceding, -1)
         earlier_rows = before.partitionBy("_slice", *self.keys).orderBy(*self.order)
-        earlier_slices = before.partitionBy("_key").orderBy("_into")
+        within_slice = self.sliced.withColumn(name, aggregate(value).over(earlier_rows))
+        if self.cut_keys is None:
+            whole = within_slice.withColumn(name, combine(F.col(name), F.lit(None)))
+            return replace(self, sliced=whole)
 
         # Only the last key of a slice can go on in the next, so both broadcasts are bounded by
         # the number of slices: one row for each in the first, at most two in the second.
+        key, earlier_slices = _key(self.keys), before.partitionBy("_key").orderBy("_into")
         carried = (
             self.sliced.join(F.broadcast(self.cut_keys), key == F.col("_key"), "left_semi")
             .groupBy(key.alias("_key"), F.col("_slice").alias("_into"))
@@ -83,13 +88,12 @@ class History:
             .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
         )
         belongs = (key == F.col("_key")) & (F.col("_slice") == F.col("_into"))
-        sliced = (
-            self.sliced.withColumn(name, aggregate(value).over(earlier_rows))
-            .join(F.broadcast(carried), belongs, "left")
+        whole = (
+            within_slice.join(F.broadcast(carried), belongs, "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_key", "_into", "_carried")
         )
-        return replace(self, sliced=sliced)
+        return replace(self, sliced=whole)
 
 
 def _key(keys: Sequence[str]) -> Column:

@@ -6,10 +6,21 @@ again depends on the input: pass silver for every delivery, or deduplicated orde
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import HOUR, hour_start, shifted, utc_date, utc_hour
+from orderloom.functions.clock import (
+    DAY,
+    HOUR,
+    Clock,
+    hour_start,
+    shifted,
+    utc_date,
+    utc_hour,
+    within_last,
+)
 from orderloom.functions.lists import repeated_list
 from orderloom.functions.money import (
     cents,
@@ -21,61 +32,50 @@ from orderloom.functions.money import (
 from orderloom.operators.ranking import Order, top_rows
 
 
-def _order_date() -> Column:
-    return utc_date("order_timestamp").alias("order_date")
+# The statuses that nearly all orders have. Any other text is handled too, at a higher cost.
+USUAL_STATUSES = ("pending", "completed", "cancelled", "refunded")
 
 
-def _mean_amount() -> Column:
-    return F.try_divide(exact_sum("amount"), F.count("amount"))
+def _sum_and_mean(sum_name: str, mean_name: str) -> tuple[Column, Column]:
+    total = exact_sum("amount")
+    return total.alias(sum_name), F.try_divide(total, F.count("amount")).alias(mean_name)
 
 
 def _newest_hour_first() -> Order:
     return [F.desc("metric_date"), F.desc("metric_hour")]
 
 
-def user_day_totals(orders: DataFrame) -> DataFrame:
-    """The figures of :func:`gold_daily_user_sales` that its reports need, at a lower cost."""
-    return orders.groupBy(_order_date(), "user_id").agg(
-        F.count("*").alias("total_orders"),
-        exact_sum("amount").alias("total_sales"),
-        _mean_amount().alias("avg_order_value"),
-        F.count_distinct("product_id").alias("unique_products"),
-    )
-
-
 def gold_daily_user_sales(orders: DataFrame) -> DataFrame:
     """What each customer ordered and spent on each day.
 
-    A user-day is first reduced to one row for each product and one for each status, which spreads
-    a very busy one over many tasks and leaves only counts to be gathered.
+    Statuses are counted rather than collected, which spreads a very busy user-day over many tasks;
+    the list is spelled out only in the finished row. The usual ones get a counter each, so that the
+    bulk of the rows stays in Spark's fast hash aggregation.
     """
-    per_status = F.grouping("status") == 0
-    parts = (
-        orders.select(_order_date(), "*")
-        .groupingSets(
-            [("order_date", "user_id", "status"), ("order_date", "user_id", "product_id")],
-            "order_date",
-            "user_id",
-            "status",
-            "product_id",
-        )
-        .agg(
-            F.when(per_status, F.count("*")).alias("orders"),
-            F.when(per_status, exact_sum("amount")).alias("sales"),
-            F.min("amount").alias("least"),
-            F.max("amount").alias("greatest"),
-            F.max("processed_time").alias("updated"),
-        )
+    dated = orders.withColumn("order_date", utc_date("order_timestamp"))
+    status, user_day = F.col("status"), F.struct("order_date", "user_id")
+    usual = (F.array_repeat(F.lit(s), F.count_if(status == s).cast("int")) for s in USUAL_STATUSES)
+    totals = dated.groupBy("order_date", "user_id").agg(
+        F.count("*").alias("total_orders"),
+        *_sum_and_mean("total_sales", "avg_order_value"),
+        F.min("amount").alias("min_order_value"),
+        F.max("amount").alias("max_order_value"),
+        F.count_distinct("product_id").alias("unique_products"),
+        F.concat(*usual).alias("order_statuses"),
+        F.max("processed_time").alias("last_updated"),
     )
-    return parts.groupBy("order_date", "user_id").agg(
-        F.sum("orders").alias("total_orders"),
-        exact_sum("sales").alias("total_sales"),
-        (exact_sum("sales") / F.sum("orders")).alias("avg_order_value"),
-        F.min("least").alias("min_order_value"),
-        F.max("greatest").alias("max_order_value"),
-        F.count("product_id").alias("unique_products"),
-        repeated_list("status", "orders").alias("order_statuses"),
-        F.max("updated").alias("last_updated"),
+    unusual = (
+        dated.filter(~status.isin(*USUAL_STATUSES))
+        .groupBy("order_date", "user_id", "status")
+        .count()
+        .groupBy(user_day.alias("user_day"))
+        .agg(repeated_list("status", "count").alias("unusual"))
+    )
+    statuses = F.coalesce(F.concat("order_statuses", "unusual"), "order_statuses")
+    return (
+        totals.join(unusual, user_day == F.col("user_day"), "left")
+        .withColumn("order_statuses", F.sort_array(statuses))
+        .drop("user_day", "unusual")
     )
 
 
@@ -83,8 +83,7 @@ def gold_product_performance(orders: DataFrame) -> DataFrame:
     """Orders, revenue, average price and customer reach of each product."""
     return orders.groupBy("product_id").agg(
         F.count("*").alias("total_orders"),
-        exact_sum("amount").alias("total_revenue"),
-        _mean_amount().alias("avg_price"),
+        *_sum_and_mean("total_revenue", "avg_price"),
         F.count_distinct("user_id").alias("unique_customers"),
         F.max("processed_time").alias("last_updated"),
     )
@@ -98,8 +97,7 @@ def gold_hourly_metrics(deduped: DataFrame) -> DataFrame:
         utc_hour("processed_time").alias("metric_hour"),
     ).agg(
         F.count("*").alias("orders_count"),
-        exact_sum("amount").alias("total_revenue"),
-        _mean_amount().alias("avg_order_value"),
+        *_sum_and_mean("total_revenue", "avg_order_value"),
         F.min("amount").alias("min_order_value"),
         F.max("amount").alias("max_order_value"),
         F.count_distinct("user_id").alias("active_users"),
@@ -196,6 +194,24 @@ def top_products_by_orders(products: DataFrame, n: int = 10) -> DataFrame:
     return top_rows(rounded, [F.desc("total_orders"), F.asc_nulls_last("product_id")], n)
 
 
+def slow_moving_products(
+    orders: DataFrame, as_of: Clock = None, period: timedelta = 30 * DAY, share: float = 0.5
+) -> DataFrame:
+    """Products whose orders in the last ``period`` are at most ``share`` of the period before."""
+    recent = within_last("order_timestamp", period, as_of)
+    return (
+        orders.filter(within_last("order_timestamp", 2 * period, as_of))
+        .dropna(subset=["product_id"])
+        .groupBy("product_id")
+        .agg(
+            F.count_if(~recent).alias("earlier_orders"),
+            F.count_if(recent).alias("recent_orders"),
+            F.max("order_timestamp").alias("last_ordered"),
+        )
+        .filter(F.col("recent_orders") <= F.col("earlier_orders") * share)
+    )
+
+
 def latest_orders(orders: DataFrame, tiebreak: Order = ("order_id",), n: int = 10) -> DataFrame:
     """The newest orders by ``order_timestamp``, which is text in bronze and a time in silver."""
     return top_rows(orders, [F.desc_nulls_last("order_timestamp"), *tiebreak], n)

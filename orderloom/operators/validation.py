@@ -21,7 +21,9 @@ ORDER_RULES = {
     "valid_amount": "amount > 0",
     "valid_order_id": "order_id IS NOT NULL",
 }
-STRICT_ORDER_RULES = {**ORDER_RULES, "valid_json": "_rescued_data IS NULL"}
+
+# What a strict load asks on top: that the whole record fitted the schema.
+SCHEMA_RULES = {"valid_json": "_rescued_data IS NULL"}
 
 # Why an order is quarantined; the first reason that applies is recorded.
 QUARANTINE_REASONS = {
@@ -60,15 +62,19 @@ def quarantine_reason() -> Column:
 
 
 def quarantine_orders(
-    bronze: DataFrame, clock: Clock = None, complete: bool = False, keep: Sequence[str] = ()
+    bronze: DataFrame,
+    clock: Clock = None,
+    complete: bool = False,
+    rules: Rules = ORDER_RULES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The orders that a quarantine reason applies to, as they arrived.
+    """The orders that break the rules for one of the quarantine reasons, as they arrived.
 
     An order with both ids and no amount fails silver without having a reason. ``complete`` takes
     those too, as ``UNKNOWN``, so that silver and quarantine add up to bronze.
     """
     has_reason = reduce(operator.or_, conditions(QUARANTINE_REASONS).values())
-    return bronze.filter(breaks(ORDER_RULES) if complete else has_reason).select(
+    return bronze.filter(breaks(rules) if complete else has_reason & breaks(rules)).select(
         *keep,
         *ORDER_COLUMNS,
         "order_timestamp",

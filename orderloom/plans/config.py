@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from pathlib import Path
 
-from orderloom.functions.clock import Clock
-from orderloom.plans.layouts import LAYOUTS
+from orderloom.operators.validation import ORDER_RULES
+from orderloom.plans.layouts import AUDIT, LAYOUTS, QUARANTINE, Layout, QualityGate
 from orderloom.streaming.ingest import SCHEMA_MODES
 
-_CHOICES = {"layout": LAYOUTS, "mode": ("triggered", "continuous"), "schema_mode": SCHEMA_MODES}
+_CHOICES = {
+    "layout": LAYOUTS,
+    "mode": ("triggered", "continuous"),
+    "schema_mode": SCHEMA_MODES,
+    "on_violation": ("drop", "fail"),
+}
 
 
 @dataclass(frozen=True)
@@ -21,8 +26,9 @@ class LoadConfig:
 
     A ``triggered`` load ends when it has caught up; a ``continuous`` one looks for new files every
     ``interval``. ``view_interval`` lets a large continuous load refresh its views less often than
-    that. ``source_options`` go to Spark's file source. ``clock`` fixes the time that is stamped on
-    rows, which makes a load repeatable.
+    that. ``source_options`` go to Spark's file source. ``rules`` add to or replace the standard
+    quality rules by name. ``retention_days`` limits how long quarantine and the audit log keep
+    their files. ``clock`` fixes the time that is stamped on rows, which makes a load repeatable.
     """
 
     landing: str
@@ -33,13 +39,22 @@ class LoadConfig:
     interval: str = "5 seconds"
     view_interval: str | None = None
     schema_mode: str = "fixed"
-    source_options: Mapping[str, object] | None = None
-    clock: Clock = None
+    source_options: Mapping[str, object] = field(default_factory=dict)
+    rules: Mapping[str, str] = field(default_factory=dict)
+    on_violation: str = "drop"
+    complete_quarantine: bool = False
+    retention_days: Mapping[str, float] = field(default_factory=dict)
+    clock: datetime | None = None
 
     def __post_init__(self) -> None:
         for setting, choices in _CHOICES.items():
             if getattr(self, setting) not in choices:
                 raise ValueError(f"{setting} must be one of {', '.join(choices)}")
+        for table, days in self.retention_days.items():
+            if table not in (QUARANTINE, AUDIT) or days <= 0:
+                raise ValueError(f"retention_days takes positive days for {QUARANTINE} or {AUDIT}")
+        if f"{self.target}/".startswith(f"{self.landing.rstrip('/')}/"):
+            raise ValueError("target must lie outside landing, or the load would read its tables")
 
     @classmethod
     def from_file(cls, path: str) -> LoadConfig:
@@ -48,3 +63,12 @@ class LoadConfig:
         if settings.get("clock"):
             settings["clock"] = datetime.fromisoformat(settings["clock"])
         return cls(**settings)
+
+    def build_layout(self) -> Layout:
+        gate = QualityGate(
+            self.clock,
+            rules={**ORDER_RULES, **self.rules},
+            fail=self.on_violation == "fail",
+            complete=self.complete_quarantine,
+        )
+        return LAYOUTS[self.layout](gate, as_of=self.clock)

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import pinned
+from orderloom.functions.clock import HOUR, pinned
 from orderloom.operators import layers
 from orderloom.operators.alerts import service_level_rules, sla_alerts
 from orderloom.operators.customers import tier_distribution
@@ -38,6 +38,9 @@ from orderloom.sources.tables import materialize
 
 Panels = Mapping[str, DataFrame]
 
+# No trailing window of a panel is longer than this, so older load dates need not be opened.
+LONGEST_LOOKBACK = HOUR
+
 # The labels on the panels, and the tables behind them.
 OPERATIONS_LAYERS = {
     "Bronze": BRONZE,
@@ -75,12 +78,13 @@ def refresh_operations(tables: Tables, target: str, as_of: datetime | None = Non
     """Refresh the six panels of the operations dashboard, all as of the same moment."""
     now = pinned(as_of)
     bronze, silver = tables.table(BRONZE), tables.table(SILVER)
+    new_bronze, new_silver = _recent_layers(tables, now)
     panels = {
-        "latency": lambda: processing_latency(silver, bronze, now),
-        "throughput": lambda: layers.throughput_counter(bronze, silver, now),
+        "latency": lambda: processing_latency(new_silver, bronze, now),
+        "throughput": lambda: layers.throughput_counter(new_bronze, new_silver, now),
         "layers": lambda: layer_panel(tables),
         "rejection_rate": lambda: layers.rejection_rate(bronze, silver),
-        "ingestion_rate": lambda: ingestion_rate(bronze, now),
+        "ingestion_rate": lambda: ingestion_rate(new_bronze, now),
         "freshness": lambda: freshness_panel(tables, now),
     }
     return _refresh(tables, panels, target)
@@ -124,11 +128,13 @@ def operations_headline(panels: Panels) -> DataFrame:
 def refresh_scorecard(tables: Tables, target: str, as_of: datetime | None = None) -> Panels:
     """Refresh the scorecard's eight widgets as of one moment, and grade them under ``grades``."""
     now = pinned(as_of)
-    bronze, silver, hourly = tables.table(BRONZE), tables.table(SILVER), tables.table(HOURLY)
+    bronze, hourly = tables.table(BRONZE), tables.table(HOURLY)
+    new_bronze, new_silver = _recent_layers(tables, now)
+    throughput = layers.throughput_counter(new_bronze, new_silver, now)
     widgets = {
-        "throughput": lambda: layers.throughput_counter(bronze, silver, now).where("layer = 'Silver'"),
+        "throughput": lambda: throughput.filter(F.col("layer") == "Silver"),
         "layers": lambda: layer_panel(tables, SCORECARD_LAYERS),
-        "latency": lambda: row_latency(silver, now),
+        "latency": lambda: row_latency(new_silver, now),
         "quarantine_rate": lambda: layers.quarantine_rate(bronze, tables.table(QUARANTINE)),
         "tiers": lambda: tier_distribution(tables.table(USERS), tables.layout.tiers),
         "quarantine_trend": lambda: quarantine_trend(tables.table(QUARANTINE_SUMMARY)),
@@ -141,6 +147,11 @@ def refresh_scorecard(tables: Tables, target: str, as_of: datetime | None = None
     return {**stored, "grades": grades}
 
 
+def _recent_layers(tables: Tables, now: datetime) -> tuple[DataFrame, DataFrame]:
+    since = now - LONGEST_LOOKBACK
+    return tables.table(BRONZE, since), tables.table(SILVER, since)
+
+
 def _gauges(widgets: Panels) -> DataFrame:
     """One row for each graded metric, with a null value where its widget is empty."""
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from orderloom.operators.audit import cdc_audit_log, cdc_metrics_summary
 from orderloom.operators.changes import ChangeFeed
 from orderloom.operators.customers import gold_user_dimension, user_dimension_rfm
 from orderloom.operators.dedup import silver_orders_deduped
+from orderloom.operators.expectations import Rules, expect_or_fail
 from orderloom.operators.ingestion import data_quality_metrics
 from orderloom.operators.lateness import flag_late_event
 from orderloom.operators.quarantine import quarantine_summary
@@ -23,7 +24,12 @@ from orderloom.operators.sales import (
     gold_hourly_metrics,
     gold_product_performance,
 )
-from orderloom.operators.validation import STRICT_ORDER_RULES, quarantine_orders, silver_orders
+from orderloom.operators.validation import (
+    ORDER_RULES,
+    SCHEMA_RULES,
+    quarantine_orders,
+    silver_orders,
+)
 from orderloom.streaming.windows import gold_realtime_metrics
 
 BRONZE = "bronze_orders"
@@ -40,6 +46,14 @@ QUARANTINE_SUMMARY = "quarantine_summary"
 INGESTION_SUMMARY = "data_quality_metrics"
 AUDIT_SUMMARY = "cdc_metrics_summary"
 
+# The tables that are partitioned by load date, with the clock that gives that date.
+LOAD_CLOCKS = {
+    BRONZE: "ingestion_time",
+    QUARANTINE: "quarantine_time",
+    SILVER: "processed_time",
+    AUDIT: "processed_time",
+}
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -63,11 +77,16 @@ class Upserted:
 
 @dataclass(frozen=True)
 class View:
-    """A table that is replaced by ``build`` applied to its source whenever that has changed."""
+    """A table that is replaced by ``build`` applied to its source whenever that has changed.
+
+    If the view groups by the source's load date, ``day_column`` names that date. Days before the
+    new rows are then carried over instead of being computed again.
+    """
 
     name: str
     source: str
     build: Transform
+    day_column: str | None = None
 
 
 Table = Appended | Upserted | View
@@ -85,24 +104,49 @@ class Layout:
         return [BRONZE, *(table.name for table in self.tables)]
 
     def find(self, name: str) -> Table | None:
+        """How a table is built; nothing for bronze, which comes from the files."""
+        if name not in self.names:
+            raise LookupError(f"This layout has no table {name}")
         return next((table for table in self.tables if table.name == name), None)
 
-    def fed_by(self, source: str, kind: type | tuple[type, ...]) -> list:
+    def fed_by(self, source: str, kind: type) -> list:
         return [t for t in self.tables if t.source == source and isinstance(t, kind)]
 
 
-def standard_layout(clock: Clock = None, as_of: Clock = None, numbered: bool = False) -> Layout:
+@dataclass(frozen=True)
+class QualityGate:
+    """How bronze is split into silver and quarantine.
+
+    ``clock`` stamps the rows. With ``fail`` a broken rule stops the load instead of dropping the
+    row; with ``complete`` every dropped row is quarantined. Columns in ``keep`` are passed on.
+    """
+
+    clock: Clock = None
+    rules: Rules = field(default_factory=ORDER_RULES.copy)
+    fail: bool = False
+    complete: bool = False
+    keep: Sequence[str] = ()
+
+    def silver(self, bronze: DataFrame) -> DataFrame:
+        if self.fail:
+            return silver_orders(expect_or_fail(bronze, self.rules), self.clock, {}, self.keep)
+        return silver_orders(bronze, self.clock, self.rules, self.keep)
+
+    def quarantine(self, bronze: DataFrame) -> DataFrame:
+        return quarantine_orders(bronze, self.clock, self.complete, self.rules, self.keep)
+
+
+def standard_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
     """Thirteen tables. Only the hourly metrics count a resent order once.
 
-    ``clock`` stamps rows as they are validated and ``as_of`` dates customer status. If bronze is
-    ``numbered`` by a ``record_id``, that is passed on and settles ties in deduplication.
+    ``as_of`` dates customer status. If the gate keeps a ``record_id``, that settles ties in
+    deduplication.
     """
-    keep = ["record_id"] if numbered else []
-    tiebreak = [F.desc("record_id")] if numbered else None
+    tiebreak = [F.desc("record_id")] if "record_id" in gate.keep else None
     return Layout(
         (
-            Appended(QUARANTINE, BRONZE, partial(quarantine_orders, clock=clock, keep=keep)),
-            Appended(SILVER, BRONZE, partial(silver_orders, clock=clock, keep=keep)),
+            Appended(QUARANTINE, BRONZE, gate.quarantine),
+            Appended(SILVER, BRONZE, gate.silver),
             Appended(AUDIT, SILVER, cdc_audit_log),
             Appended(WINDOWS, SILVER, gold_realtime_metrics),
             View(DEDUPED, SILVER, partial(silver_orders_deduped, tiebreak=tiebreak)),
@@ -110,14 +154,12 @@ def standard_layout(clock: Clock = None, as_of: Clock = None, numbered: bool = F
             View(PRODUCTS, SILVER, gold_product_performance),
             View(USERS, SILVER, partial(gold_user_dimension, as_of=as_of)),
             View(HOURLY, DEDUPED, gold_hourly_metrics),
-            View(QUARANTINE_SUMMARY, QUARANTINE, quarantine_summary),
-            View(INGESTION_SUMMARY, BRONZE, data_quality_metrics),
-            View(AUDIT_SUMMARY, AUDIT, cdc_metrics_summary),
+            *_summaries(audit_by_hour=False),
         )
     )
 
 
-def strict_layout(clock: Clock = None, as_of: Clock = None) -> Layout:
+def strict_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
     """Four tables. Silver also refuses records that do not fit the schema."""
 
     def stamped(build: Transform) -> Transform:
@@ -128,19 +170,18 @@ def strict_layout(clock: Clock = None, as_of: Clock = None) -> Layout:
 
     return Layout(
         (
-            Appended(SILVER, BRONZE, partial(silver_orders, clock=clock, rules=STRICT_ORDER_RULES)),
+            Appended(SILVER, BRONZE, replace(gate, rules={**gate.rules, **SCHEMA_RULES}).silver),
             View(DAILY_SALES, SILVER, stamped(gold_daily_user_sales)),
             View(PRODUCTS, SILVER, stamped(gold_product_performance)),
         )
     )
 
 
-def upsert_layout(clock: Clock = None, as_of: Clock = None) -> Layout:
+def upsert_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
     """Twelve tables. Orders are upserted by order time, and all gold tables count them once."""
 
     def silver(bronze: DataFrame) -> DataFrame:
-        flagged = flag_late_event(silver_orders(bronze, clock), F.col("processed_time"))
-        return flagged.drop("age_hours")
+        return flag_late_event(gate.silver(bronze), F.col("processed_time")).drop("age_hours")
 
     # Of two versions with the same order time, the one that landed first stays.
     landed_first = (
@@ -154,7 +195,7 @@ def upsert_layout(clock: Clock = None, as_of: Clock = None) -> Layout:
     )
     return Layout(
         (
-            Appended(QUARANTINE, BRONZE, partial(quarantine_orders, clock=clock)),
+            Appended(QUARANTINE, BRONZE, gate.quarantine),
             Appended(SILVER, BRONZE, silver),
             Appended(AUDIT, SILVER, cdc_audit_log),
             Upserted(DEDUPED, SILVER, ChangeFeed(["order_id"], "order_timestamp", landed_first)),
@@ -162,12 +203,19 @@ def upsert_layout(clock: Clock = None, as_of: Clock = None) -> Layout:
             View(PRODUCTS, DEDUPED, gold_product_performance),
             View(USERS, DEDUPED, partial(user_dimension_rfm, as_of=as_of)),
             View(HOURLY, DEDUPED, gold_hourly_metrics),
-            View(QUARANTINE_SUMMARY, QUARANTINE, quarantine_summary),
-            View(INGESTION_SUMMARY, BRONZE, data_quality_metrics),
-            View(AUDIT_SUMMARY, AUDIT, partial(cdc_metrics_summary, by_hour=True)),
+            *_summaries(audit_by_hour=True),
         ),
         RFM_TIERS,
     )
 
 
+def _summaries(audit_by_hour: bool) -> list[View]:
+    audit_summary = partial(cdc_metrics_summary, by_hour=audit_by_hour)
+    return [
+        View(QUARANTINE_SUMMARY, QUARANTINE, quarantine_summary, "quarantine_date"),
+        View(INGESTION_SUMMARY, BRONZE, data_quality_metrics, "metric_date"),
+        View(AUDIT_SUMMARY, AUDIT, audit_summary, "processing_date"),
+    ]
+
+
 LAYOUTS = {"standard": standard_layout, "strict": strict_layout, "upsert": upsert_layout}

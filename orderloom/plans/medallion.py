@@ -7,22 +7,26 @@ and a refresh that failed is made up for at the next start.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.clock import DAY
 from orderloom.plans.config import LoadConfig
-from orderloom.plans.layouts import BRONZE, LAYOUTS, Appended, Upserted, View
+from orderloom.plans.layouts import BRONZE, LOAD_CLOCKS, Appended, Upserted, View
+from orderloom.plans.views import create_missing_views, refresh_all_views, refresh_views_of
 from orderloom.plans.warehouse import Warehouse
-from orderloom.session import in_parallel
+from orderloom.session import in_parallel, library_defaults
 from orderloom.sources import storage
-from orderloom.sources.tables import materialize, view_version
-from orderloom.streaming.appends import append_table, checkpoint_of, on_each_batch
+from orderloom.streaming.appends import BatchAction, append_table, checkpoint_of, on_each_batch
 from orderloom.streaming.ingest import load_bronze
 
+log = logging.getLogger(__name__)
+
 _LIVE_MARKER = "_live"
 
 
@@ -32,7 +36,7 @@ class MedallionLoad:
     def __init__(self, spark: SparkSession, config: LoadConfig):
         self.spark = spark
         self.config = config
-        self.layout = LAYOUTS[config.layout](clock=config.clock, as_of=config.clock)
+        self.layout = config.build_layout()
 
     def warehouse(self) -> Warehouse:
         """The tables that readers should use."""
@@ -43,30 +47,55 @@ class MedallionLoad:
 
         This is also how a stopped or failed load is resumed.
         """
-        warehouse = self.warehouse()
-        _Streams(self.config, warehouse).catch_up()
-        return warehouse
+        return self._catch_up(self.warehouse())
 
     def start(self) -> RunningLoad:
         """Start loading continuously, from where the last run ended."""
-        return _Streams(self.config, self.warehouse()).keep_up()
+        running = RunningLoad(self.warehouse())
+        streams = _Streams(self.config, running.warehouse, continuous=True)
+
+        def start(stream: _Stream) -> None:
+            running.queries.append(stream.start())
+            in_parallel(self.spark, start, streams.following(stream))
+
+        try:
+            with library_defaults(self.spark):
+                start(streams.bronze())
+        except BaseException:
+            running.stop(drain=False)
+            raise
+        return running
 
     def full_refresh(self) -> Warehouse:
         """Rebuild everything from the source files, with new checkpoints and new clock stamps.
 
         The rebuild goes into a new generation, which replaces the old one only when it is complete.
-        Nothing reads the old one after that, and it can be deleted at leisure.
         """
-        warehouse = self._generation(self._newest_generation() + 1)
-        _Streams(self.config, warehouse).catch_up()
-        storage.write_text(self.spark, warehouse.path(_LIVE_MARKER), "")
-        return warehouse
+        old = self.warehouse()
+        new = self._catch_up(self._generation(self._newest_generation() + 1))
+        storage.write_text(self.spark, new.path(_LIVE_MARKER), "")
+        if storage.exists(self.spark, old.folder) and not storage.discard(self.spark, old.folder):
+            log.info("%s is no longer read and can be deleted", old.folder)
+        return new
 
     def refresh_views(self) -> Warehouse:
-        """Recompute all views now: after re-admitting orders, or to age customer status."""
+        """Recompute all views now, for instance to age customer status while no files arrive."""
         warehouse = self.warehouse()
-        sources = [name for name in self.layout.names if not isinstance(self.layout.find(name), View)]
-        in_parallel(self.spark, partial(refresh_views_of, warehouse), sources)
+        with library_defaults(self.spark):
+            refresh_all_views(warehouse)
+        return warehouse
+
+    def _catch_up(self, warehouse: Warehouse) -> Warehouse:
+        streams = _Streams(self.config, warehouse, continuous=False)
+
+        def run(stream: _Stream) -> None:
+            stream.start().awaitTermination()
+            in_parallel(self.spark, run, streams.following(stream))
+
+        with library_defaults(self.spark):
+            run(streams.bronze())
+            for name in self.layout.names:
+                create_missing_views(warehouse, name)
         return warehouse
 
     def _newest_generation(self, containing: str = "") -> int:
@@ -105,102 +134,65 @@ class RunningLoad:
     def stop(self, drain: bool = True) -> None:
         """Take in no more files and stop, after passing on what bronze holds if ``drain``."""
         try:
-            for position, query in enumerate(self.queries if drain else []):
-                if position:
+            if drain:
+                bronze, *downstream = self.queries
+                bronze.stop()
+                for query in downstream:
                     query.processAllAvailable()
-                query.stop()
         finally:
             for query in self.queries:
                 query.stop()
 
 
-def refresh_views_of(warehouse: Warehouse, source: str) -> None:
-    """Replace the views of one table, and after each of them the views that read it in turn."""
-    views = warehouse.layout.fed_by(source, View)
-    if not views:
-        return
-    rows = warehouse.table(source)
-
-    def refresh(view: View) -> None:
-        materialize(view.build(rows), warehouse.path(view.name))
-        refresh_views_of(warehouse, view.name)
+class _Stream(NamedTuple):
+    """How to start a stream, and the table it appends to if other streams can follow it."""
 
-    # Reading an upserted table takes a shuffle, which its views can share.
-    if isinstance(warehouse.layout.find(source), Upserted):
-        rows.persist(StorageLevel.DISK_ONLY)
-    try:
-        in_parallel(warehouse.spark, refresh, views)
-    finally:
-        rows.unpersist()
+    start: Callable[[], StreamingQuery]
+    appends_to: str | None = None
 
 
 class _Streams:
-    """Starts the streams that fill one warehouse."""
+    """The streams that fill one warehouse."""
 
-    def __init__(self, config: LoadConfig, warehouse: Warehouse):
+    def __init__(self, config: LoadConfig, warehouse: Warehouse, continuous: bool):
         self.config = config
         self.warehouse = warehouse
-        self.layout = warehouse.layout
-        self.spark = warehouse.spark
-
-    def catch_up(self) -> None:
-        self._bronze().awaitTermination()
-        self._catch_up_below(BRONZE)
-        self._create_missing_views()
-
-    def keep_up(self) -> RunningLoad:
-        running = RunningLoad(self.warehouse)
-        every = self.config.interval
-        try:
-            running.queries.append(self._bronze(every))
-            for name in self.layout.names:
-                if name == BRONZE or isinstance(self.layout.find(name), Appended):
-                    for _, start in self._followers(name, every, self.config.view_interval or every):
-                        running.queries.append(start())
-        except BaseException:
-            running.stop(drain=False)
-            raise
-        return running
-
-    def _catch_up_below(self, source: str) -> None:
-        def run(follower: tuple[str | None, Callable[[], StreamingQuery]]) -> None:
-            appended, start = follower
-            start().awaitTermination()
-            if appended:
-                self._catch_up_below(appended)
-
-        in_parallel(self.spark, run, self._followers(source))
-
-    def _followers(
-        self, source: str, every: str | None = None, views_every: str | None = None
-    ) -> list[tuple[str | None, Callable[[], StreamingQuery]]]:
-        """How to start each stream that reads ``source``, with the table it appends to, if any."""
-        followers = [
-            (table.name, partial(self._append, table, every))
-            for table in self.layout.fed_by(source, Appended)
-        ]
-        for table in self.layout.fed_by(source, Upserted):
-            followers.append((None, partial(self._upsert, table, views_every)))
-        if self.layout.fed_by(source, View):
-            followers.append((None, partial(self._refresh, source, views_every)))
-        return followers
+        self.every = config.interval if continuous else None
+        self.views_every = (config.view_interval or config.interval) if continuous else None
 
-    def _bronze(self, every: str | None = None) -> StreamingQuery:
-        return load_bronze(
-            self.spark,
+    def bronze(self) -> _Stream:
+        start = partial(
+            load_bronze,
+            self.warehouse.spark,
             self.config.landing,
             self.warehouse.path(BRONZE),
             self.config.clock,
             self.config.schema_mode,
-            every,
+            self.every,
             self.config.source_options,
         )
+        return _Stream(start, BRONZE)
+
+    def following(self, stream: _Stream) -> list[_Stream]:
+        """The streams that read what ``stream`` appends."""
+        fed = partial(self.warehouse.layout.fed_by, stream.appends_to)
+        followers = [_Stream(partial(self._append, table), table.name) for table in fed(Appended)]
+        followers += [_Stream(partial(self._upsert, table)) for table in fed(Upserted)]
+        if fed(View):
+            followers.append(_Stream(partial(self._refresh, stream.appends_to)))
+        return followers
 
-    def _append(self, table: Appended, every: str | None) -> StreamingQuery:
-        rows = table.build(self.warehouse.stream(table.source))
-        return append_table(rows, self.warehouse.path(table.name), every)
+    def _append(self, table: Appended) -> StreamingQuery:
+        days = self.config.retention_days.get(table.name)
+        return append_table(
+            table.build(self.warehouse.stream(table.source)),
+            self.warehouse.path(table.name),
+            self.every,
+            dated_by=LOAD_CLOCKS.get(table.name),
+            keep=days * DAY if days else None,
+        )
 
-    def _upsert(self, table: Upserted, every: str | None) -> StreamingQuery:
+    def _upsert(self, table: Upserted) -> StreamingQuery:
         changes = self.warehouse.stream(table.source)
         current = self.warehouse.upserted(table.name)
         current.stored.declare(changes.schema)
@@ -209,19 +201,19 @@ class _Streams:
             current.merge(batch, batch_id)
             refresh_views_of(self.warehouse, table.name)
 
-        return on_each_batch(changes, merge, checkpoint_of(current.stored.folder), every)
+        return self._keep_views(table.name, changes, merge, current.stored.folder)
 
-    def _refresh(self, source: str, every: str | None) -> StreamingQuery:
-        return on_each_batch(
-            self.warehouse.stream(source),
-            lambda *_: refresh_views_of(self.warehouse, source),
-            checkpoint_of(self.warehouse.path(f"_views_of_{source}")),
-            every,
-        )
+    def _refresh(self, source: str) -> StreamingQuery:
+        def refresh(arrivals: DataFrame, _: int) -> None:
+            refresh_views_of(self.warehouse, source, arrivals)
+
+        folder = self.warehouse.path(f"_views_of_{source}")
+        return self._keep_views(source, self.warehouse.stream(source), refresh, folder)
 
-    def _create_missing_views(self) -> None:
-        """Before any file has landed no stream signals anything, yet the views should exist."""
-        for table in self.layout.tables:
-            path = self.warehouse.path(table.name)
-            if isinstance(table, View) and not view_version(self.spark, path):
-                refresh_views_of(self.warehouse, table.source)
+    def _keep_views(
+        self, source: str, stream: DataFrame, action: BatchAction, folder: str
+    ) -> StreamingQuery:
+        """A continuous load may wait long for a first batch, so it creates the views up front."""
+        if self.views_every:
+            create_missing_views(self.warehouse, source)
+        return on_each_batch(stream, action, checkpoint_of(folder), self.views_every)

@@ -1,6 +1,7 @@
 """Bringing quarantined orders into silver, as they are or after a manual correction.
 
-The quarantine table keeps its rows as the record of what happened.
+Readers of silver see them at once, and the next run of the load passes them on to the audit log and
+the gold tables. The quarantine table keeps its rows as the record of what happened.
 """
 
 from __future__ import annotations
@@ -8,24 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import Clock
+from orderloom.functions.clock import Clock, instant
 from orderloom.operators import validation
 from orderloom.plans.layouts import QUARANTINE
-from orderloom.plans.warehouse import Warehouse
-from orderloom.sources.tables import materialize, table_schema
-from orderloom.streaming.appends import catch_up
+from orderloom.plans.warehouse import READMITTED, Warehouse
+from orderloom.sources import storage
+from orderloom.sources.tables import materialize
 
 
 def recover_quarantined(
     warehouse: Warehouse, reason: str = "INVALID_AMOUNT", clock: Clock = None
-) -> DataFrame:
-    """Re-admit the orders of one reason, and return all that have been re-admitted for it.
-
-    Quarantine is read as a stream, so another run takes only what was quarantined since.
-    """
-    waiting = _not_readmitted(warehouse.stream(QUARANTINE), warehouse)
-    recovered = validation.recover_quarantined(waiting, reason, clock)
-    return catch_up(recovered, warehouse.readmitted_path(reason))
+) -> None:
+    """Re-admit the orders of one reason. Another run takes only what was quarantined since."""
+    _readmit(validation.recover_quarantined(warehouse.table(QUARANTINE), reason), warehouse, clock)
 
 
 def repair_quarantined(warehouse: Warehouse, fixes: DataFrame, clock: Clock = None) -> DataFrame:
@@ -35,12 +31,8 @@ def repair_quarantined(warehouse: Warehouse, fixes: DataFrame, clock: Clock = No
     """
     checked = validation.apply_fixes(warehouse.table(QUARANTINE), fixes)
     outcomes = materialize(checked, warehouse.path("repair_outcomes"))
-
     passing = outcomes.filter(F.col("outcome") == "REINJECTED")
-    additions = validation.as_silver(_not_readmitted(passing, warehouse), clock)
-    target = warehouse.readmitted_path("REPAIRED")
-    table_schema(warehouse.spark, target).save(additions.schema)
-    additions.write.mode("append").parquet(target)
+    _readmit(validation.as_silver(passing), warehouse, clock)
     return outcomes
 
 
@@ -49,8 +41,18 @@ def still_quarantined(warehouse: Warehouse) -> DataFrame:
     return _not_readmitted(warehouse.table(QUARANTINE), warehouse)
 
 
+def _readmit(orders: DataFrame, warehouse: Warehouse, clock: Clock) -> None:
+    """Append the orders that are missing, which also completes a run that failed halfway."""
+    missing = _not_readmitted(orders.drop("processed_time"), warehouse)
+    stamped = missing.withColumn("processed_time", instant(clock))
+    stamped.write.mode("append").parquet(warehouse.path(READMITTED))
+
+
 def _not_readmitted(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Records are recognised by their number if they have one, and else by all their values."""
+    if not storage.exists(warehouse.spark, warehouse.path(READMITTED)):
+        return rows
+    readmitted = warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(READMITTED))
     if "record_id" in rows.columns:
-        for readmitted in warehouse.readmitted():
-            rows = rows.join(readmitted.select("record_id").distinct(), "record_id", "left_anti")
-    return rows
+        return rows.join(readmitted.select("record_id").distinct(), "record_id", "left_anti")
+    return rows.exceptAll(readmitted)

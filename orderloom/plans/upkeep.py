@@ -1,20 +1,15 @@
-"""Scheduled upkeep of stored tables: restating days, history, backups, retention, strict loads."""
+"""Scheduled upkeep of stored tables: restating days, history, backups and strict loads."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import DAY, Clock, instant, pinned, utc_date
+from orderloom.functions.clock import Clock, instant, utc_date
 from orderloom.functions.money import exact_sum
 from orderloom.operators.expectations import ALL_RULES, Rules, expect_or_fail, rule_report
 from orderloom.operators.figures import stacked
 from orderloom.operators.sales import gold_daily_user_sales
-from orderloom.plans.layouts import AUDIT, QUARANTINE
-from orderloom.session import in_parallel
 from orderloom.sources import storage
 from orderloom.sources.tables import materialize, materialize_partitioned, read_table, write_once
 
@@ -89,49 +84,3 @@ def load_strictly(df: DataFrame, rules: Rules, target: str) -> DataFrame:
         failed = {name: row.failed_rows for name, row in report.items()}
         raise RulesViolated(failed, overall.failed_rows, overall.passed_rows + overall.failed_rows)
     return materialize(expect_or_fail(df, rules), target)
-
-
-@dataclass(frozen=True)
-class Retention:
-    """How long a table keeps its rows. It is partitioned by ``grain``: a day, week or month."""
-
-    time_column: str
-    keep: timedelta
-    grain: str = "month"
-
-    def period(self, time: Column | str) -> Column:
-        return utc_date(time) if self.grain == "day" else F.trunc(utc_date(time), self.grain)
-
-    def write(self, df: DataFrame, target: str) -> None:
-        materialize_partitioned(df.withColumn("period", self.period(self.time_column)), target, "period")
-
-    def purge(self, spark: SparkSession, target: str, as_of: datetime | None = None) -> int:
-        """Rewrite the partitions that hold expired rows without them, and count those rows.
-
-        Newer partitions are not even read. A row exactly on the limit stays.
-        """
-        limit = instant(pinned(as_of) - self.keep)
-        expired = (F.col(self.time_column) < limit).eqNullSafe(True)
-        old = read_table(spark, target).filter(F.col("period") <= self.period(limit))
-        counts = old.groupBy("period").agg(
-            F.count_if(expired).alias("expired"), F.count_if(~expired).alias("kept")
-        )
-        periods = counts.filter(F.col("expired") > 0).collect()
-
-        def rewrite(period: date, kept: int) -> None:
-            survivors = old.filter((F.col("period") == period) & ~expired)
-            if kept:
-                materialize_partitioned(survivors, target, "period")
-            else:
-                partition = storage.join(target, f"period={period}")
-                survivors.drop("period").limit(0).write.mode("overwrite").parquet(partition)
-
-        in_parallel(spark, lambda row: rewrite(row.period, row.kept), periods)
-        return sum(row.expired for row in periods)
-
-
-# Quarantined rows are kept for analysis, audit rows for compliance.
-RETENTION = {
-    QUARANTINE: Retention("quarantine_time", 90 * DAY),
-    AUDIT: Retention("processed_time", 365 * DAY),
-}

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.changes import winning_changes
-from orderloom.operators.figures import stacked
 from orderloom.plans.layouts import BRONZE, SILVER, Layout, Upserted
 from orderloom.session import in_parallel
 from orderloom.sources import storage
 from orderloom.sources.tables import materialize, read_table
 from orderloom.streaming.upserts import CurrentRows
 
+# A stream owns the folder it appends to, so orders re-admitted to silver are stored beside it.
+READMITTED = f"{SILVER}_readmitted"
+
 
 class Tables(Protocol):
     """What dashboards and reports read from."""
@@ -23,7 +26,8 @@ class Tables(Protocol):
     spark: SparkSession
     layout: Layout
 
-    def table(self, name: str) -> DataFrame: ...
+    def table(self, name: str, since: datetime | None = None) -> DataFrame:
+        """A snapshot of the table, which may leave out rows that were loaded before ``since``."""
 
 
 class Warehouse:
@@ -37,36 +41,40 @@ class Warehouse:
     def path(self, name: str) -> str:
         return storage.join(self.folder, name)
 
-    def table(self, name: str) -> DataFrame:
-        """A snapshot of the table."""
+    def table(self, name: str, since: datetime | None = None) -> DataFrame:
+        """A snapshot of the table, without the load dates before that of ``since``."""
         if name == SILVER:
-            return self.silver().drop("is_recovered")
+            return self.silver(since=since).drop("is_recovered")
         if isinstance(self.layout.find(name), Upserted):
             return self.upserted(name).read()
-        return read_table(self.spark, self.path(name))
+        return read_table(self.spark, self.path(name), since=since)
 
     def stream(self, name: str) -> DataFrame:
+        """The rows of an appended table as they arrive."""
+        if name == SILVER:
+            return self.silver(stream=True).drop("is_recovered")
         return read_table(self.spark, self.path(name), stream=True)
 
     def upserted(self, name: str) -> CurrentRows:
         return CurrentRows(self.spark, self.path(name), self.layout.find(name).feed)
 
-    def silver(self) -> DataFrame:
-        """Validated orders and those re-admitted from quarantine, told apart by ``is_recovered``.
-
-        A stream owns the folder it appends to, so re-admitted orders are stored beside it.
-        """
-        validated = read_table(self.spark, self.path(SILVER))
-        parts = [validated.withColumn("is_recovered", F.lit(False))]
-        parts += [part.withColumn("is_recovered", F.lit(True)) for part in self.readmitted()]
-        return stacked(parts).select(*validated.columns, "is_recovered")
-
-    def readmitted(self) -> list[DataFrame]:
-        grounds = storage.find(self.spark, self.readmitted_path(""), "*")
-        return [read_table(self.spark, self.readmitted_path(ground)) for ground in grounds]
-
-    def readmitted_path(self, ground: str) -> str:
-        return storage.join(self.path(f"{SILVER}_readmitted"), ground)
+    def silver(self, stream: bool = False, since: datetime | None = None) -> DataFrame:
+        """Validated orders and those re-admitted from quarantine, which are ``is_recovered``."""
+        validated = read_table(self.spark, self.path(SILVER), stream, since)
+        orders = validated.withColumn("is_recovered", F.lit(False))
+        if stream:
+            # A stream cannot gain a source later on, so it watches this one from the start.
+            storage.make_folder(self.spark, self.path(READMITTED))
+        elif not storage.exists(self.spark, self.path(READMITTED)):
+            return orders
+        reader = self.spark.readStream if stream else self.spark.read
+        readmitted = reader.schema(validated.schema).parquet(self.path(READMITTED))
+        return orders.unionByName(readmitted.withColumn("is_recovered", F.lit(True)))
+
+    def register(self) -> None:
+        """Make a snapshot of every table available to ``spark.sql`` under its name."""
+        for name in self.layout.names:
+            self.table(name).createOrReplaceTempView(name)
 
 
 class DerivedTables:
@@ -77,11 +85,10 @@ class DerivedTables:
         self.layout = layout
         self._tables = {BRONZE: bronze}
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, since: datetime | None = None) -> DataFrame:
+        """The whole table, since it has no partitions that could be left out."""
         if name not in self._tables:
             table = self.layout.find(name)
-            if table is None:
-                raise KeyError(f"The layout has no table {name}")
             source = self.table(table.source)
             upserted = isinstance(table, Upserted)
             self._tables[name] = (

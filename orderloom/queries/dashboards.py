@@ -99,8 +99,10 @@ FROM totals"""
 
 def sla_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Refresh the scorecard's eight widgets, and grade the load against its service levels."""
-    tables, target = feed.tables(spark, data_dir, as_of), scratch_folder(spark, "scorecard")
-    return dashboards.refresh_scorecard(tables, target, as_of)["grades"]
+    tables = feed.tables(spark, data_dir, as_of).store(
+        scratch_folder(spark, "tables"), [layouts.HOURLY, layouts.USERS]
+    )
+    return dashboards.refresh_scorecard(tables, scratch_folder(spark, "scorecard"), as_of)["grades"]
 
 
 SLA_SCORECARD_SQL = f"""{_TOTALS_SQL}, gauges AS (

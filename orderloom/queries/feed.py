@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import utc
 from orderloom.operators.dedup import latest_per_key, silver_orders_deduped
 from orderloom.operators.validation import quarantine_orders, silver_orders
-from orderloom.plans.layouts import Layout, standard_layout
+from orderloom.plans.layouts import Layout, QualityGate, standard_layout
 from orderloom.plans.warehouse import DerivedTables
 from orderloom.sources.exports import read_export
 from orderloom.sources.storage import scratch_folder
@@ -53,7 +53,7 @@ def newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout(as_of: datetime = AS_OF) -> Layout:
-    return standard_layout(F.col("processed_time"), as_of, numbered=True)
+    return standard_layout(QualityGate(F.col("processed_time"), keep=["record_id"]), as_of)
 
 
 def tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DerivedTables:

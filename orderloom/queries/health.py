@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import health
 from orderloom.plans import monitoring
 from orderloom.queries.feed import AS_OF, utc_sql
+from orderloom.session import library_defaults
 from orderloom.sources.exports import read_export
 from orderloom.sources.storage import scratch_folder
 from orderloom.streaming.alerts import GradedReadings
@@ -113,7 +114,9 @@ def sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the jobs' metric readings into a table, each graded once by the alert rules."""
     rules = read_export(spark, data_dir, "alert_rules")
     graded = GradedReadings(spark, scratch_folder(spark, "graded_readings"), rules)
-    graded.follow(read_export(spark, data_dir, "metric_readings", stream=True)).awaitTermination()
+    readings = read_export(spark, data_dir, "metric_readings", stream=True)
+    with library_defaults(spark):
+        graded.follow(readings).awaitTermination()
     return graded.read()
 
 

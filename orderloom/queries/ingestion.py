@@ -12,6 +12,7 @@ from orderloom.plans.layouts import INGESTION_SUMMARY
 from orderloom.queries import feed
 from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, utc_sql
 from orderloom.sources.exports import read_export
+from orderloom.sources.landing import rescue_columns
 
 
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,19 @@ SELECT ingestion_time::DATE AS metric_date, hour(ingestion_time)::INT AS metric_
 FROM bronze GROUP BY 1, 2"""
 
 
+def ingestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly ingestion metrics, newest first, without storing them."""
+    return ingestion.ingestion_report(_hours(spark, data_dir))
+
+
+INGESTION_REPORT_SQL = f"{DATA_QUALITY_METRICS_SQL} ORDER BY 1 DESC, 2 DESC"
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown and mistyped fields of the landed files, and when each began to appear."""
+    return ingestion.schema_drift(rescue_columns(read_export(spark, data_dir, "landing_lines")))
+
+
 def bronze_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and time span of the raw table."""
     return ingestion.bronze_stats(feed.bronze(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,12 @@ from orderloom.operators.figures import labelled
 from orderloom.operators.validation import ORDER_COLUMNS, silver_orders
 from orderloom.plans.layouts import DAILY_SALES, HOURLY, PRODUCTS, WINDOWS
 from orderloom.queries import feed
-from orderloom.queries.feed import LAYERS_SQL, percentage_sql, rounded_sql
+from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, percentage_sql, rounded_sql
 from orderloom.streaming import windows
 
 
 def _user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.user_day_totals(feed.silver(spark, data_dir))
+    return sales.gold_daily_user_sales(feed.silver(spark, data_dir))
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ _SALES_SQL = f"""{LAYERS_SQL}, user_days AS (
 
 def gold_daily_user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what each customer ordered and spent on each day."""
-    return feed.stored_view(sales.gold_daily_user_sales(feed.silver(spark, data_dir)), DAILY_SALES)
+    return feed.stored_view(_user_days(spark, data_dir), DAILY_SALES)
 
 
 GOLD_DAILY_USER_SALES_SQL = f"""{_SALES_SQL}
@@ -156,6 +158,18 @@ SELECT row_number() OVER (ORDER BY n DESC, product_id NULLS LAST)::INT AS rank_n
 FROM by_product QUALIFY rank_no <= 10"""
 
 
+def slow_moving_products(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Products whose orders have at least halved from one 30 days to the next."""
+    return sales.slow_moving_products(feed.silver(spark, data_dir), as_of)
+
+
+SLOW_MOVING_PRODUCTS_SQL = f"""{LAYERS_SQL}
+SELECT product_id, count(*) FILTER (order_time < {NOW_SQL} - INTERVAL 30 DAY) AS earlier_orders,
+       count(*) - earlier_orders AS recent_orders, max(order_time) AS last_ordered
+FROM silver WHERE product_id IS NOT NULL AND order_time >= {NOW_SQL} - INTERVAL 60 DAY
+GROUP BY 1 HAVING 2 * recent_orders <= earlier_orders"""
+
+
 def gold_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders, revenue, reach and late share per processing hour, each order counted once."""
     return feed.stored_view(_hours(spark, data_dir), HOURLY)

@@ -49,6 +49,19 @@ SELECT is_late_data, count(*) AS record_count,
 FROM deduped GROUP BY 1"""
 
 
+def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of each day that arrived too late for the report at eight the next morning."""
+    return lateness.late_arrival_impact(feed.silver(spark, data_dir))
+
+
+LATE_ARRIVAL_IMPACT_SQL = f"""{LAYERS_SQL}
+SELECT order_date, count(*) FILTER (NOT missed) AS reported_orders,
+       sum(if(missed, 0, amount)) AS reported_revenue, count(*) FILTER (missed) AS missed_orders,
+       sum(if(missed, amount, 0)) AS missed_revenue, max(processed_time) AS last_arrival
+FROM (SELECT *, processed_time > order_date + INTERVAL 32 HOUR AS missed FROM silver)
+WHERE order_date IS NOT NULL GROUP BY 1"""
+
+
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and revenue per day that a ten-minute tolerance leaves out of the live windows."""
     return lateness.watermark_loss_audit(feed.silver(spark, data_dir))

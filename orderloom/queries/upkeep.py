@@ -13,10 +13,11 @@ from orderloom.operators.customers import gold_user_dimension
 from orderloom.operators.figures import labelled
 from orderloom.plans import upkeep
 from orderloom.plans.layouts import DAILY_SALES, USERS
+from orderloom.plans.retention import RETENTION
 from orderloom.queries import feed
 from orderloom.queries.customers import STANDARD_TIER_SQL
 from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, VALID_SQL, percentage_sql
-from orderloom.session import in_parallel
+from orderloom.session import in_parallel, library_defaults
 from orderloom.sources.storage import join, scratch_folder
 from orderloom.sources.tables import read_table
 
@@ -31,8 +32,9 @@ def materialize_partitioned(
     """Build daily sales by date as of the morning, then restate the dates that later rows touch."""
     silver, target = feed.silver(spark, data_dir), scratch_folder(spark, DAILY_SALES)
     earlier = F.col("processed_time") < built_at
-    upkeep.build_daily_sales(silver.filter(earlier), target)
-    return upkeep.restate_daily_sales(silver, silver.filter(~earlier), target)
+    with library_defaults(spark):
+        upkeep.build_daily_sales(silver.filter(earlier), target)
+        return upkeep.restate_daily_sales(silver, silver.filter(~earlier), target)
 
 
 MATERIALIZE_PARTITIONED_SQL = f"""{LAYERS_SQL}
@@ -75,9 +77,9 @@ def retention_purge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     tables = feed.tables(spark, data_dir, as_of)
 
     def store_and_purge(name: str) -> tuple[str, DataFrame]:
-        retention, target = upkeep.RETENTION[name], scratch_folder(spark, name)
+        retention, target = RETENTION[name], scratch_folder(spark, name)
         retention.write(tables.table(name), target)
-        purged = F.lit(retention.purge(spark, target, as_of)).cast("long")
+        purged = F.lit(retention.purge(spark, target, as_of).rows_purged).cast("long")
         return name, read_table(spark, target).agg(
             (F.count("*") + purged).alias("rows_before"),
             purged.alias("rows_purged"),
@@ -85,7 +87,7 @@ def retention_purge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
             F.min(retention.time_column).alias("oldest_kept"),
         )
 
-    return labelled("table_name", dict(in_parallel(spark, store_and_purge, upkeep.RETENTION)))
+    return labelled("table_name", dict(in_parallel(spark, store_and_purge, RETENTION)))
 
 
 RETENTION_PURGE_SQL = f"""{LAYERS_SQL}, counts AS (

@@ -18,8 +18,7 @@ from orderloom.session import in_parallel
 from orderloom.sources import landing
 from orderloom.sources.exports import read_export
 from orderloom.sources.storage import scratch_folder
-from orderloom.sources.tables import read_table, view_version
-from orderloom.streaming.appends import catch_up
+from orderloom.sources.tables import materialize, read_table, view_version
 
 
 def rescue_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +122,8 @@ FROM bronze GROUP BY source_file"""
 
 def recover_quarantined(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Silver after re-admitting the orders quarantined for their amount, such as refunds."""
-    warehouse = _loaded(
-        spark,
-        {
-            SILVER: feed.silver(spark, data_dir, stream=True),
-            QUARANTINE: feed.quarantine(spark, data_dir, stream=True),
-        },
-    )
+    layers = {SILVER: feed.silver(spark, data_dir), QUARANTINE: feed.quarantine(spark, data_dir)}
+    warehouse = _stored(spark, layers)
     readmission.recover_quarantined(warehouse, "INVALID_AMOUNT", as_of)
     return warehouse.silver().drop("record_id")
 
@@ -147,9 +141,9 @@ FROM quarantine WHERE quarantine_reason = 'INVALID_AMOUNT'"""
 
 def repair_quarantined(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Apply manual fixes to rejected orders, re-inject those that pass, and list the outcomes."""
-    rejected = feed.quarantine(spark, data_dir, stream=True, complete=True)
+    warehouse = _stored(spark, {QUARANTINE: feed.quarantine(spark, data_dir, complete=True)})
     fixes = read_export(spark, data_dir, "quarantine_fixes")
-    outcomes = readmission.repair_quarantined(_loaded(spark, {QUARANTINE: rejected}), fixes, as_of)
+    outcomes = readmission.repair_quarantined(warehouse, fixes, as_of)
     return outcomes.select("record_id", "fix_id", *validation.FIXABLE_COLUMNS, "outcome")
 
 
@@ -171,7 +165,7 @@ SELECT *, CASE WHEN fix_id IS NULL THEN 'NO_FIX' WHEN {VALID_SQL} THEN 'REINJECT
 FROM fixed"""
 
 
-def _loaded(spark: SparkSession, streams: dict[str, DataFrame]) -> Warehouse:
+def _stored(spark: SparkSession, tables: dict[str, DataFrame]) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), feed.layout())
-    in_parallel(spark, lambda name: catch_up(streams[name], warehouse.path(name)), streams)
+    in_parallel(spark, lambda name: materialize(tables[name], warehouse.path(name)), tables)
     return warehouse

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,10 +15,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# None of these settings changes a result, and a value that the user has set always stands.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default timestamp encoding has no min/max statistics, so time filters skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch falls on a single load date, so sorting it by partition would be wasted work.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -30,6 +34,8 @@ SINGLE_MACHINE_DEFAULTS = {
     ),
     # Listing a local disk directly is quicker than launching a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Opening a local file costs next to nothing, so tasks are best balanced by bytes.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
@@ -48,18 +54,21 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-
-    defaults = dict(DEFAULTS)
-    if on_single_machine(spark):
-        defaults |= SINGLE_MACHINE_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    submitted = spark.sparkContext.getConf()
-    for key, value in defaults.items():
-        if not submitted.contains(key):
-            spark.conf.set(key, value)
+    _fill_in_defaults(spark)
     return spark
 
 
+@contextmanager
+def library_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the defaults to a session that was built elsewhere, and leave it as it was found."""
+    lent = _fill_in_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def on_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -74,3 +83,14 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _fill_in_defaults(spark: SparkSession) -> list[str]:
+    defaults = dict(DEFAULTS)
+    if on_single_machine(spark):
+        defaults |= SINGLE_MACHINE_DEFAULTS
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

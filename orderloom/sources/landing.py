@@ -31,8 +31,9 @@ BOOKKEEPING_COLUMNS = (
     "_rescued_data",
 )
 
-# Left to itself, Spark silently skips a file that lands with a time a week older than the newest.
-_SOURCE_DEFAULTS = {"maxFileAge": "36500d"}
+# Left to itself, Spark silently skips subfolders, and any file that lands with a time a week older
+# than the newest.
+_SOURCE_DEFAULTS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -46,7 +47,7 @@ def read_lines(
     """The lines of a landing folder with the path, name and modification time of their files.
 
     As a stream it reads each file once. ``options`` go to Spark's file source, for instance
-    ``maxFilesPerTrigger`` to pace a backlog or ``recursiveFileLookup`` for dated subfolders.
+    ``maxFilesPerTrigger`` to pace a backlog or ``pathGlobFilter`` to pass over other files.
     """
     reader = spark.readStream if stream else spark.read
     files = reader.options(**{**_SOURCE_DEFAULTS, **(options or {})}).text(folder)
@@ -62,17 +63,19 @@ def with_members(lines: DataFrame, where: Column | None = None) -> DataFrame:
     """Add ``_members``, a map of the line's fields as text, to all lines or only ``where`` true.
 
     The map is null unless the line is exactly one JSON object. Spark's parser stops after the
-    first value of a text; putting the line into an array, ahead of an empty object, makes it read
-    on, so that trailing text counts as malformed too.
+    first value of a text. Putting the line into an array makes it read on, up to an end mark that
+    no line can imitate, so that trailing text counts as malformed too.
     """
-    wrapped = F.concat(F.lit("["), "line", F.lit(",{}]"))
+    end_mark = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit("["), "line", F.lit(',{"end":"'), end_mark, F.lit('"}]'))
     if where is not None:
         wrapped = F.when(where, wrapped)
-    objects = F.col("_members")
     parsed = lines.withColumn(
         "_members", F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     )
-    return parsed.withColumn("_members", F.when(F.size(objects) == 2, objects[0]))
+    objects = F.col("_members")
+    is_one_object = F.when(F.size(objects) == 2, objects[1]["end"] == end_mark)
+    return parsed.withColumn("_members", F.when(is_one_object, objects[0]))
 
 
 def rescue_columns(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:

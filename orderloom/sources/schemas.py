@@ -16,6 +16,9 @@ from orderloom.sources.landing import BOOKKEEPING_COLUMNS, read_lines, with_memb
 
 MAX_NEW_FIELDS = 10_000
 
+# The partition column of tables that streams append to. Readers do not see it.
+LOAD_DATE = "_load_date"
+
 
 class SchemaStore:
     """The versions of a schema, one JSON file each."""
@@ -110,7 +113,7 @@ def widened(known: T.StructType, fields: Iterable[T.StructField]) -> T.StructTyp
     no column, so its values stay in the rescued data.
     """
     columns = list(known)
-    taken = {name.lower() for name in (*known.names, *BOOKKEEPING_COLUMNS)}
+    taken = {name.lower() for name in (*known.names, *BOOKKEEPING_COLUMNS, LOAD_DATE)}
     for field in fields:
         if field.name.lower() not in taken:
             taken.add(field.name.lower())

@@ -5,6 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,9 @@ from orderloom.session import on_single_machine
 
 join = posixpath.join
 
+# The scratch folders that this process has made; nothing outside them is ever deleted.
+_own_folders: list[str] = []
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that holds the path, and the path as that file system takes it."""
@@ -24,6 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to the folder and sorted."""
     file_system, location = hadoop_path(spark, join(folder, pattern))
@@ -72,9 +83,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _own_folder(spark, _shared_area(spark), label)
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder that lasts for one step of a job that may run for months."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        discard(spark, folder)
+        _own_folders.remove(folder)
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete a path if it lies in a scratch folder of this run, and say whether it did."""
+    parts = PurePosixPath(path)
+    if ".." in parts.parts or not any(map(parts.is_relative_to, _own_folders)):
+        return False
+    file_system, location = hadoop_path(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    return file_system.delete(location, True)
+
+
+def stage(df: DataFrame, label: str, scratch: str | None = None) -> DataFrame:
     """Compute ``df`` once into shared storage, where losing an executor cannot change it."""
-    folder = join(scratch_folder(df.sparkSession, label), "rows")
+    folder = join(scratch or scratch_folder(df.sparkSession, "stage"), label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -95,4 +127,5 @@ def _own_folder(spark: SparkSession, parent: str, label: str) -> str:
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _own_folders.append(folder)
     return folder

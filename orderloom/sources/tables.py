@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.functions.clock import instant, utc_date
 from orderloom.sources import storage
-from orderloom.sources.schemas import SchemaStore, read_schema
+from orderloom.sources.schemas import LOAD_DATE, SchemaStore, read_schema
 
 
 def table_schema(spark: SparkSession, target: str) -> SchemaStore:
@@ -17,52 +23,54 @@ def table_schema(spark: SparkSession, target: str) -> SchemaStore:
     return SchemaStore(spark, storage.join(target, "_schema"))
 
 
-def read_table(spark: SparkSession, target: str, stream: bool = False) -> DataFrame:
-    """Read a stored table or view as a snapshot, or an append-only table as a stream."""
-    version = view_version(spark, target)
-    if version:
+def read_table(
+    spark: SparkSession, target: str, stream: bool = False, since: datetime | None = None
+) -> DataFrame:
+    """Read a stored table or view as a snapshot, or an append-only table as a stream.
+
+    A table that is partitioned by load date leaves out the days before that of ``since``.
+    """
+    copy = _current_copy(spark, target)
+    if copy.version:
         if stream:
             raise ValueError(f"{target} is replaced on refresh, so it cannot be read as a stream")
-        schema = read_schema(spark, _view_marker(target, version))
-        return spark.read.schema(schema).parquet(_view_copy(target, version))
+        return spark.read.schema(read_schema(spark, copy.marker)).parquet(copy.folder)
 
-    schema = table_schema(spark, target).latest()
-    if schema is None:
-        snapshot = spark.read.parquet(target)
-        if not stream:
-            return snapshot
-        schema = snapshot.schema
-    return (spark.readStream if stream else spark.read).schema(schema).parquet(target)
+    schema = table_schema(spark, target).latest() or spark.read.parquet(target).schema
+    rows = (spark.readStream if stream else spark.read).schema(schema).parquet(target)
+    if since and LOAD_DATE in schema.names:
+        rows = rows.filter(F.col(LOAD_DATE) >= utc_date(instant(since)))
+    return rows.drop(LOAD_DATE)
 
 
-def materialize(df: DataFrame, target: str) -> DataFrame:
+def materialize(df: DataFrame, target: str, version: int | None = None) -> DataFrame:
     """Create or refresh a stored view, and return it as read back.
 
     Refreshes alternate between two copies and mark a copy once it is complete. Readers get the
-    previous contents while a refresh runs, and keep them if it fails.
+    previous contents while a refresh runs and keep them if it fails, and ``df`` may itself be built
+    on those contents. A ``version`` must be greater than the last; by default it is the next.
     """
     spark = df.sparkSession
-    version = view_version(spark, target) + 1
-    copy = _view_copy(target, version)
-    df.write.mode("overwrite").parquet(copy)
-    storage.write_text(spark, _view_marker(target, version), df.schema.json())
-    return spark.read.schema(df.schema).parquet(copy)
+    current = _current_copy(spark, target)
+    copy = _Copy(version or current.version + 1, 1 - current.slot, target)
+    df.write.mode("overwrite").parquet(copy.folder)
+    storage.write_text(spark, copy.marker, df.schema.json())
+    return spark.read.schema(df.schema).parquet(copy.folder)
 
 
 def view_version(spark: SparkSession, target: str) -> int:
-    """How often the view has been refreshed; 0 if there is none."""
-    markers = storage.find(spark, target, "copy-[01]/_version-*")
-    return max((int(marker.rpartition("-")[2]) for marker in markers), default=0)
+    """The version of the view's last finished refresh; 0 if there is no view."""
+    return _current_copy(spark, target).version
 
 
-def materialize_partitioned(df: DataFrame, target: str, by: str) -> None:
+def materialize_partitioned(df: DataFrame, target: str, by: str, rebalance: bool = True) -> None:
     """Write the partitions that ``df`` has rows for, and leave all others as they are stored.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
     table_schema(df.sparkSession, target).save(df.schema)
     (
-        df.hint("rebalance", by)
+        (df.hint("rebalance", by) if rebalance else df)
         .write.partitionBy(by)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,9 +92,25 @@ def write_once(df: DataFrame, target: str) -> bool:
     return True
 
 
-def _view_copy(target: str, version: int) -> str:
-    return storage.join(target, f"copy-{version % 2}")
+class _Copy(NamedTuple):
+    """One of the two copies of a view."""
+
+    version: int
+    slot: int
+    target: str
+
+    @property
+    def folder(self) -> str:
+        return storage.join(self.target, f"copy-{self.slot}")
+
+    @property
+    def marker(self) -> str:
+        return storage.join(self.folder, f"_version-{self.version}")
 
 
-def _view_marker(target: str, version: int) -> str:
-    return storage.join(_view_copy(target, version), f"_version-{version}")
+def _current_copy(spark: SparkSession, target: str) -> _Copy:
+    copies = [_Copy(version=0, slot=0, target=target)]
+    for marker in storage.find(spark, target, "copy-[01]/_version-*"):
+        slot, version = map(int, re.findall(r"\d+", marker))
+        copies.append(_Copy(version, slot, target))
+    return max(copies)

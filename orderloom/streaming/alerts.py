@@ -22,15 +22,15 @@ class GradedReadings(MergedTable):
         self.rules = rules
         self.stored = BatchedTable(spark, folder)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def read(self) -> DataFrame:
+        return self.stored.read()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         graded = sla_alerts(batch, self.rules)
-        if self.stored.last_batch() >= 0:
+        if batch_id:
             observed = F.unix_micros("observed_at")
             span = batch.agg(F.min(observed), F.max(observed)).first()
             earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in span)
             seen = self.stored.rows().filter(F.col("observed_at").between(earliest, latest))
             graded = graded.join(seen, "reading_id", "left_anti").select(*graded.columns)
         self.stored.write(batch_id, graded)
-
-    def read(self) -> DataFrame:
-        return self.stored.read()

@@ -7,15 +7,21 @@ A stream runs until it has caught up with its input, or, given an interval such
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderloom.functions.clock import SECOND, utc_date
+from orderloom.session import library_defaults
+from orderloom.sources.schemas import LOAD_DATE
 from orderloom.sources.storage import join
 from orderloom.sources.tables import table_schema
 
+BatchAction = Callable[[DataFrame, int], object]
+
 
 class Progress(NamedTuple):
     rows_read: int
@@ -27,18 +33,31 @@ def checkpoint_of(target: str) -> str:
     return join(target, "_checkpoint")
 
 
-def append_table(stream: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to a table exactly once; a restart goes on where the last run ended."""
+def append_table(
+    stream: DataFrame,
+    target: str,
+    every: str | None = None,
+    dated_by: str | None = None,
+    keep: timedelta | None = None,
+) -> StreamingQuery:
+    """Append a stream to a table exactly once; a restart goes on where the last run ended.
+
+    The table is partitioned by the date of the clock column ``dated_by``. Files older than ``keep``
+    drop out of it as the stream goes on, after which a lifecycle rule of the store may delete them.
+    """
+    if dated_by:
+        stream = stream.withColumn(LOAD_DATE, utc_date(dated_by))
     table_schema(stream.sparkSession, target).save(stream.schema)
     writer = stream.writeStream.format("parquet").option("path", target)
+    if dated_by:
+        writer = writer.partitionBy(LOAD_DATE)
+    if keep:
+        writer = writer.option("retention", f"{keep // SECOND}s")
     return _start(writer, checkpoint_of(target), every)
 
 
 def on_each_batch(
-    stream: DataFrame,
-    action: Callable[[DataFrame, int], object],
-    checkpoint: str,
-    every: str | None = None,
+    stream: DataFrame, action: BatchAction, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Call ``action`` for each micro-batch. One that did not finish is offered again on restart."""
     return _start(stream.writeStream.foreachBatch(action), checkpoint, every)
@@ -46,7 +65,8 @@ def on_each_batch(
 
 def catch_up(stream: DataFrame, target: str) -> DataFrame:
     """Append all that the stream has to offer, and return the table as read back."""
-    append_table(stream, target).awaitTermination()
+    with library_defaults(stream.sparkSession):
+        append_table(stream, target).awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(target)
 
 

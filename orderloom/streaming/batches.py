@@ -15,72 +15,82 @@ from pyspark.sql.types import LongType, StructType
 
 from orderloom.operators.ranking import Order, first_per_key
 from orderloom.sources import storage
-from orderloom.sources.tables import table_schema
+from orderloom.sources.tables import materialize, read_table, table_schema, view_version
 
 BATCH = "_batch"
 
+# How many batches readers may have to open before they are folded into one copy.
+MAX_LOOSE_BATCHES = 100
+
 
 class BatchedTable:
-    """The rows of all finished batches, each marked with its batch number."""
+    """The rows of all finished batches, each marked with its batch number, counted from 0."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._compacted = storage.join(folder, "compacted")
 
     def declare(self, schema: StructType) -> None:
         """Record the columns, which makes the table readable before its first batch."""
         table_schema(self.spark, self.folder).save(StructType(list(schema)).add(BATCH, LongType()))
 
-    def last_batch(self) -> int:
-        """The number of the newest finished batch, or -1."""
-        return max(self._finished("batch"), default=-1)
+    def batches_written(self) -> int:
+        return self._loose_batches().stop
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        if batch_id > self.last_batch():
+        """Store the next batch; one that is stored already is left as it is."""
+        expected = self.batches_written()
+        if batch_id > expected:
+            raise ValueError(f"{self.folder} lacks batch {expected}, so it cannot take {batch_id}")
+        if batch_id == expected:
             self.declare(rows.schema)
-            self._write("batch", batch_id, rows.withColumn(BATCH, F.lit(batch_id).cast("long")))
+            (
+                rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+                .mode("overwrite")
+                .parquet(self._folder_of(batch_id))
+            )
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self._read([self._part("batch", batch_id)])
+        return self._read([batch_id])
 
     def rows(self) -> DataFrame:
-        """The newest compacted copy, if there is one, and the batches since."""
-        compacted = self._finished("compacted")[-1:]
-        since = [number for number in self._finished("batch") if [number] > compacted]
-        return self._read(
-            [self._part("compacted", number) for number in compacted]
-            + [self._part("batch", number) for number in since]
-        )
+        """The compacted copy, if there is one, and the batches since."""
+        loose = self._loose_batches()
+        rows = self._read(loose)
+        if loose.start:
+            compacted = read_table(self.spark, self._compacted)
+            rows = rows.unionByName(compacted.filter(~F.col(BATCH).isin(*loose)))
+        return rows
 
     def read(self) -> DataFrame:
         return self._live(self.rows()).drop(BATCH)
 
-    def compact(self) -> None:
-        """Fold all batches so far into one copy, so that readers open fewer files."""
-        last = self.last_batch()
-        if last > max(self._finished("compacted"), default=-1):
-            settled = self._live(self.rows().filter(F.col(BATCH) <= last))
-            self._write("compacted", last, settled)
+    def compact(self, min_batches: int = 1) -> None:
+        """Fold all batches into one copy, if at least ``min_batches`` are not in it yet."""
+        loose = self._loose_batches()
+        if len(loose) >= min_batches:
+            settled = self._live(self.rows().filter(F.col(BATCH) < loose.stop))
+            materialize(settled, self._compacted, version=loose.stop)
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _part(self, kind: str, number: int) -> str:
-        return storage.join(self.folder, f"{kind}-{number:010}")
+    def _folder_of(self, batch_id: int) -> str:
+        return storage.join(self.folder, f"batch-{batch_id:010}")
 
-    def _finished(self, kind: str) -> list[int]:
-        markers = storage.find(self.spark, self.folder, f"{kind}-*/_SUCCESS")
-        return [int(marker.split("/")[0].removeprefix(f"{kind}-")) for marker in markers]
+    def _loose_batches(self) -> range:
+        first = end = view_version(self.spark, self._compacted)
+        while storage.exists(self.spark, storage.join(self._folder_of(end), "_SUCCESS")):
+            end += 1
+        return range(first, end)
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._part(kind, number))
-
-    def _read(self, parts: list[str]) -> DataFrame:
+    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         schema = table_schema(self.spark, self.folder).latest()
         if schema is None:
             raise FileNotFoundError(f"No table at {self.folder}")
-        return self.spark.read.schema(schema).parquet(*parts)
+        return self.spark.read.schema(schema).parquet(*map(self._folder_of, batch_ids))
 
 
 class UpsertTable(BatchedTable):
@@ -93,13 +103,10 @@ class UpsertTable(BatchedTable):
         self.keys = list(keys)
         self.precedence = [*precedence, BATCH] if precedence else [F.desc(BATCH)]
 
-    def rows_of(self, wanted: DataFrame) -> DataFrame:
-        """Every stored row, superseded or not, of the keys that occur in ``wanted``."""
-        return self.rows().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """Like :meth:`read` for the keys in ``wanted``, without ranking the rest of the table."""
-        return self._live(self.rows_of(wanted)).drop(BATCH)
-
     def _live(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, self.precedence)
+
+
+def having_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``; Spark broadcasts those keys while they are few."""
+    return rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi")

@@ -30,7 +30,8 @@ def load_bronze(
     """Start appending the files that the bronze table at ``target`` has not seen yet."""
     schema = record_schema(spark, landing, target, schema_mode, options)
     lines = read_lines(spark, landing, stream=True, options=options)
-    return append_table(bronze_orders(lines, schema, clock, full_path), target, every)
+    bronze = bronze_orders(lines, schema, clock, full_path)
+    return append_table(bronze, target, every, dated_by="ingestion_time")
 
 
 def record_schema(

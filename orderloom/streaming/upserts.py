@@ -6,11 +6,13 @@ Each ends up the same however the stream is cut into batches and however often i
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.money import exact_sum
 from orderloom.functions.segments import RFM_TIERS, TierScheme
 from orderloom.operators.changes import (
     ORDER_CHANGES,
@@ -18,13 +20,18 @@ from orderloom.operators.changes import (
     history_updates,
     winning_changes,
 )
-from orderloom.operators.customers import gold_user_dimension
-from orderloom.operators.expectations import expect_or_drop
+from orderloom.operators.expectations import passes
 from orderloom.operators.ranking import top_per_key
 from orderloom.operators.validation import ORDER_RULES
-from orderloom.sources.storage import join
+from orderloom.sources.storage import join, temporary_folder
 from orderloom.streaming.appends import checkpoint_of, on_each_batch
-from orderloom.streaming.batches import BATCH, BatchedTable, UpsertTable
+from orderloom.streaming.batches import (
+    BATCH,
+    MAX_LOOSE_BATCHES,
+    BatchedTable,
+    UpsertTable,
+    having_keys_of,
+)
 
 
 class MergedTable(ABC):
@@ -32,20 +39,26 @@ class MergedTable(ABC):
 
     stored: BatchedTable
 
-    @abstractmethod
+    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start merging the stream, from where the last run ended."""
+        return on_each_batch(stream, self.merge, checkpoint_of(self.stored.folder), every)
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again changes nothing."""
+        if batch_id >= self.stored.batches_written():
+            self._apply(batch, batch_id)
+        self.compact(MAX_LOOSE_BATCHES)
+
+    def compact(self, min_batches: int = 1) -> None:
+        self.stored.compact(min_batches)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table after all finished batches."""
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start merging the stream, from where the last run ended."""
-        return on_each_batch(stream, self.merge, checkpoint_of(self.stored.folder), every)
-
-    def compact(self) -> None:
-        self.stored.compact()
+    @abstractmethod
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Work out what the batch changes, and end by writing that to ``stored``."""
 
 
 class CurrentRows(MergedTable):
@@ -59,12 +72,12 @@ class CurrentRows(MergedTable):
         self.feed = feed
         self.stored = UpsertTable(spark, folder, feed.keys, feed.precedence())
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.stored.write(batch_id, winning_changes(batch, self.feed))
-
     def read(self) -> DataFrame:
         return self.stored.read().filter(~self.feed.is_delete())
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.stored.write(batch_id, winning_changes(batch, self.feed))
+
 
 class RowHistory(MergedTable):
     """Every version of each key with its validity (a slowly changing dimension of type 2).
@@ -76,16 +89,14 @@ class RowHistory(MergedTable):
         self.feed = feed
         self.stored = UpsertTable(spark, folder, feed.identity())
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = None
-        if self.stored.last_batch() >= 0:
-            keys = list(self.feed.keys)
-            accepted = self._accepted().join(batch.select(*keys).distinct(), keys, "left_semi")
-        self.stored.write(batch_id, history_updates(accepted, batch, self.feed))
-
     def read(self) -> DataFrame:
         return self._accepted().filter(~self.feed.is_delete())
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        accepted = having_keys_of(self._accepted(), batch, self.feed.keys) if batch_id else None
+        with temporary_folder(self.stored.spark, "history") as scratch:
+            self.stored.write(batch_id, history_updates(accepted, batch, self.feed, scratch))
+
     def _accepted(self) -> DataFrame:
         return self.stored.read().filter(~F.col("_stale")).drop("_stale")
 
@@ -93,10 +104,11 @@ class RowHistory(MergedTable):
 class CustomerTotals(MergedTable):
     """Lifetime totals and tiers of customers, over the present state of their orders.
 
-    A batch restates only the customers who gained, lost or changed an order through it.
+    A ledger credits a customer with an order version when it becomes current, and debits them when
+    it is replaced. A batch restates only the customers that it made ledger entries for.
     """
 
-    COLUMNS = ("user_id", "lifetime_orders", "lifetime_value", "last_order_date", "customer_tier")
+    _ENTRY = ("user_id", "order_id", "order_timestamp", "amount")
 
     def __init__(
         self,
@@ -107,38 +119,54 @@ class CustomerTotals(MergedTable):
     ):
         self.tiers = tiers
         self.orders = CurrentRows(spark, join(folder, "orders"), feed)
-        self.affected = BatchedTable(spark, join(folder, "affected_customers"))
+        self.ledger = BatchedTable(spark, join(folder, "ledger"))
         self.stored = UpsertTable(spark, join(folder, "customers"), ["user_id"])
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.merge(batch, batch_id)
-        self.affected.write(batch_id, self._owners(batch_id))
-        self.stored.write(batch_id, self._restated(self.affected.batch(batch_id).drop(BATCH)))
-
     def read(self) -> DataFrame:
-        return self.stored.read().filter(F.col("lifetime_orders").isNotNull())
-
-    def compact(self) -> None:
-        self.orders.compact()
-        self.stored.compact()
-
-    def _owners(self, batch_id: int) -> DataFrame:
-        """The new and the former owner of every order whose winning change is in this batch."""
-        orders = self.orders.stored
-        touched = orders.rows_of(orders.batch(batch_id))
-        won = F.bool_or((F.col("rank_no") == 1) & (F.col(BATCH) == batch_id))
+        return self.stored.read().filter(F.col("lifetime_orders") > 0)
+
+    def compact(self, min_batches: int = 1) -> None:
+        """A half-applied batch still needs the versions it replaces, so compaction waits for it."""
+        if self.orders.stored.batches_written() == self.stored.batches_written():
+            for table in (self.orders, self.ledger, self.stored):
+                table.compact(min_batches)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.orders.stored.write(batch_id, winning_changes(batch, self.orders.feed))
+        self.ledger.write(batch_id, self._entries(batch_id))
+        self.stored.write(batch_id, self._totals(_touched(self.ledger, batch_id, ["user_id"])))
+
+    def _entries(self, batch_id: int) -> DataFrame:
+        """For every order that the batch wins: its new version, and the one that this replaces."""
+        orders, is_new = self.orders.stored, F.col("rank_no") == 1
+        won = F.bool_or(is_new & (F.col(BATCH) == batch_id))
         return (
-            top_per_key(touched, orders.keys, orders.precedence, 2)
+            top_per_key(_touched(orders, batch_id, orders.keys), orders.keys, orders.precedence, 2)
             .withColumn("won", won.over(Window.partitionBy(*orders.keys)))
-            .filter(F.col("won") & F.col("user_id").isNotNull())
-            .select("user_id")
-            .distinct()
+            .filter(F.col("won") & ~self.orders.feed.is_delete() & passes(ORDER_RULES))
+            .select(*self._ENTRY, F.when(is_new, 1).otherwise(-1).alias("sign"))
         )
 
-    def _restated(self, customers: DataFrame) -> DataFrame:
-        """The customers' totals; null totals mark one who has no order left."""
-        orders = self.orders.stored
-        ever_held = orders.rows().join(customers, "user_id", "left_semi")
-        present = orders.lookup(ever_held).filter(~self.orders.feed.is_delete())
-        totals = gold_user_dimension(expect_or_drop(present, ORDER_RULES), tiers=self.tiers)
-        return customers.join(totals, "user_id", "left").select(*self.COLUMNS)
+    def _totals(self, entries: DataFrame) -> DataFrame:
+        """A customer whose entries all cancel out gets a row without orders, which hides them."""
+        held, value = F.col("held"), F.col("lifetime_value")
+        return (
+            entries.groupBy(*self._ENTRY)
+            .agg((F.sum("sign") > 0).alias("held"))
+            .groupBy("user_id")
+            .agg(
+                F.count_if(held).alias("lifetime_orders"),
+                exact_sum(F.when(held, F.col("amount"))).alias("lifetime_value"),
+                F.max(F.when(held, F.col("order_timestamp"))).alias("last_order_date"),
+            )
+            .withColumn("customer_tier", self.tiers.tier(value))
+        )
+
+
+def _touched(table: BatchedTable, batch_id: int, keys: Sequence[str]) -> DataFrame:
+    """A stored batch together with the earlier rows of its keys."""
+    batch = table.batch(batch_id)
+    if not batch_id:
+        return batch
+    earlier = table.rows().filter(F.col(BATCH) < batch_id)
+    return batch.unionByName(having_keys_of(earlier, batch, keys))

@@ -1,6 +1,9 @@
 import pytest
 
+from orderloom.plans.config import LoadConfig
+from orderloom.plans.medallion import MedallionLoad
 from orderloom.session import build_session
+from tests.support import NOW
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +34,21 @@ def many_partitions(configure):
     """Keep small shuffles in several partitions and unbroadcast, as large ones would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def landing(tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def new_load(spark, tmp_path, landing):
+    """Configure a load of the landing folder; all loads of a test share one target."""
+
+    def configured(clock=NOW, **settings):
+        config = LoadConfig(str(landing), str(tmp_path / "target"), clock=clock, **settings)
+        return MedallionLoad(spark, config)
+
+    return configured
