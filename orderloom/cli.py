@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import signal
+import sys
 import threading
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import queries
@@ -17,13 +21,18 @@ from orderloom.operators.layers import dashboard_history
 from orderloom.operators.validation import QUARANTINE_REASONS
 from orderloom.plans import analysis, dashboards, layouts, monitoring, readmission, upkeep
 from orderloom.plans.config import LoadConfig
+from orderloom.plans.diagnosis import diagnose
 from orderloom.plans.medallion import MedallionLoad
 from orderloom.plans.supervisor import COMPLETED, Supervisor
 from orderloom.session import build_session
+from orderloom.sources import storage
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load failed or a check found a problem."""
+    """Run one command.
+
+    The exit status is 1 if a load failed or a check found a problem, and 2 for a faulty request.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
@@ -32,13 +41,19 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28} {query.__doc__}")
         return 0
     spark = build_session(args.master)
-    if args.command == "query":
-        return _query(spark, args)
-    return args.action(MedallionLoad(spark, args.config), args)
+    try:
+        if args.command == "query":
+            return _query(spark, args)
+        return args.action(MedallionLoad(spark, args.config), args)
+    except (AnalysisException, FileNotFoundError, layouts.NoSuchTable) as error:
+        print(f"orderloom: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+        return 2
 
 
 def _load(load: MedallionLoad, args: argparse.Namespace) -> int:
     """Load new files, once or continuously as configured, and recover from failures."""
+    if not storage.matches_anything(load.spark, load.config.landing):
+        raise FileNotFoundError(f"The landing folder {load.config.landing} does not exist")
     supervisor = Supervisor(load)
     if args.full_refresh:
         outcome = supervisor.attempt(load.full_refresh)
@@ -95,6 +110,12 @@ def _analyse(load: MedallionLoad, args: argparse.Namespace) -> int:
     return 0
 
 
+def _diagnose(load: MedallionLoad, args: argparse.Namespace) -> int:
+    """Show unread files, gaps, broken rules, resent orders and unusual quarantine counts."""
+    _show(diagnose(load), args)
+    return 0
+
+
 def _sql(load: MedallionLoad, args: argparse.Namespace) -> int:
     """Run a Spark SQL query over the load's tables, which go by their names."""
     load.warehouse().register()
@@ -110,6 +131,17 @@ def _recover(load: MedallionLoad, args: argparse.Namespace) -> int:
     return 0
 
 
+def _repair(load: MedallionLoad, args: argparse.Namespace) -> int:
+    """Apply manual fixes to quarantined orders, if any are given, and show those that remain."""
+    warehouse, config = load.warehouse(), load.config
+    if args.fixes:
+        fixes = load.spark.read.json(args.fixes, readmission.FIXES_SCHEMA, mode="FAILFAST")
+        outcomes = readmission.repair_quarantined(warehouse, fixes, config.clock, config.all_rules)
+        _show({"outcomes": outcomes.groupBy("outcome").count()}, args)
+    _show({"still quarantined": readmission.still_quarantined(warehouse)}, args)
+    return 0
+
+
 def _history(load: MedallionLoad, args: argparse.Namespace) -> int:
     """Export the dashboard's daily counts to a history table."""
     sources = map(load.warehouse().table, (layouts.BRONZE, layouts.QUARANTINE, layouts.SILVER))
@@ -125,7 +157,9 @@ def _backup(load: MedallionLoad, args: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    result = queries.by_name()[args.name](spark, args.data_dir)
+    query = queries.by_name()[args.name]
+    is_dated = args.as_of and "as_of" in inspect.signature(query).parameters
+    result = query(spark, args.data_dir, **({"as_of": args.as_of} if is_dated else {}))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -136,7 +170,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 def _show(results: Mapping[str, DataFrame], args: argparse.Namespace) -> None:
     for title, df in results.items():
         print(title)
-        df.show(args.rows, truncate=80)
+        df.show(args.rows, truncate=120)
 
 
 def _config(path: str) -> LoadConfig:
@@ -167,10 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     on_load("dashboard", _dashboard)
     on_load("scorecard", _scorecard)
     on_load("analyse", _analyse)
+    on_load("diagnose", _diagnose)
     on_load("sql", _sql).add_argument("statement")
     on_load("recover", _recover).add_argument(
         "--reason", choices=QUARANTINE_REASONS, default="INVALID_AMOUNT"
     )
+    on_load("repair", _repair).add_argument("fixes", nargs="?", help="JSON-lines file of fixes")
     on_load("history", _history).add_argument("target")
     backup = on_load("backup", _backup)
     backup.add_argument("target")
@@ -180,5 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a query over a folder of exported tables.")
     query.add_argument("name", choices=queries.by_name(), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time to take as now")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser

@@ -16,8 +16,8 @@ from orderloom.operators.figures import side_by_side
 from orderloom.sources.storage import stage
 
 CHURN_HORIZON = 90 * DAY
-CHURN_FEATURES = ("recency_days", "tenure_days", "lifetime_orders", "recent_orders", "lifetime_value")
 RFM_FEATURES = ("recency_days", "lifetime_orders", "lifetime_value")
+CHURN_FEATURES = (*RFM_FEATURES, "tenure_days", "recent_orders")
 
 
 def churn_snapshot(orders: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
@@ -120,7 +120,8 @@ def customer_rfm_clusters(
     users = stage(users, "rfm")
 
     logs = [F.log1p(name) for name in RFM_FEATURES]
-    means, spreads = users.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = (F.array(*map(moment, logs)) for moment in (F.avg, F.stddev_pop))
+    means, spreads = users.agg(*moments).first()
     axes = [(log - mean) / spread for log, mean, spread in zip(logs, means, spreads) if spread]
     if not axes:
         return users.withColumn("segment", F.lit(1))

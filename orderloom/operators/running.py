@@ -10,15 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.ranking import Order
 from orderloom.sources.storage import stage
 
-
-def _add(a: Column, b: Column) -> Column:
-    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+Aggregate = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -49,38 +47,50 @@ class History:
 
     def with_sum(self, name: str, value: Column) -> History:
         """Add the total of ``value`` so far, 0 at the start."""
-        return self._with(name, value, F.sum, _add)
+        parts = F.sum(value).over(self._earlier_rows), F.col("_carried")
+        return self._with(name, sum(map(F.zeroifnull, parts)), F.sum, value)
 
     def with_max(self, name: str, value: Column) -> History:
         """Add the greatest ``value`` so far, null at the start."""
-        return self._with(name, value, F.max, F.greatest)
+        greatest = F.greatest(F.max(value).over(self._earlier_rows), "_carried")
+        return self._with(name, greatest, F.max, value)
 
     def with_min(self, name: str, value: Column) -> History:
         """Add the least ``value`` so far, null at the start."""
-        return self._with(name, value, F.min, F.least)
+        least = F.least(F.min(value).over(self._earlier_rows), "_carried")
+        return self._with(name, least, F.min, value)
 
     def with_previous(self, name: str, value: Column) -> History:
         """Add the previous row's ``value``. The order must be unique and given by column names."""
-        latest = self.with_max(name, F.struct(*self.order, value.alias("_value")))
-        return replace(latest, sliced=latest.sliced.withColumn(name, F.col(name)["_value"]))
-
-    def _with(
-        self,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> History:
-        before = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_rows = before.partitionBy("_slice", *self.keys).orderBy(*self.order)
-        within_slice = self.sliced.withColumn(name, aggregate(value).over(earlier_rows))
+        starts_slice = F.row_number().over(self._slice) == 1
+        previous = F.when(starts_slice, F.col("_carried._value")).otherwise(
+            F.lag(value).over(self._slice)
+        )
+        return self._with(name, previous, F.max, F.struct(*self.order, value.alias("_value")))
+
+    @property
+    def _slice(self) -> WindowSpec:
+        return Window.partitionBy("_slice", *self.keys).orderBy(*self.order)
+
+    @property
+    def _earlier_rows(self) -> WindowSpec:
+        return self._slice.rowsBetween(Window.unboundedPreceding, -1)
+
+    def _with(self, name: str, result: Column, aggregate: Aggregate, value: Column) -> History:
+        """Add a ``result`` that may use ``_carried``, the aggregate of the key's earlier slices."""
+        rows = self._carrying(aggregate, value).withColumn(name, result).drop("_carried")
+        return replace(self, sliced=rows)
+
+    def _carrying(self, aggregate: Aggregate, value: Column) -> DataFrame:
         if self.cut_keys is None:
-            whole = within_slice.withColumn(name, combine(F.col(name), F.lit(None)))
-            return replace(self, sliced=whole)
+            return self.sliced.withColumn("_carried", F.when(F.lit(False), value))
 
         # Only the last key of a slice can go on in the next, so both broadcasts are bounded by
         # the number of slices: one row for each in the first, at most two in the second.
-        key, earlier_slices = _key(self.keys), before.partitionBy("_key").orderBy("_into")
+        key = _key(self.keys)
+        earlier_slices = (
+            Window.partitionBy("_key").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
+        )
         carried = (
             self.sliced.join(F.broadcast(self.cut_keys), key == F.col("_key"), "left_semi")
             .groupBy(key.alias("_key"), F.col("_slice").alias("_into"))
@@ -88,12 +98,7 @@ class History:
             .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
         )
         belongs = (key == F.col("_key")) & (F.col("_slice") == F.col("_into"))
-        whole = (
-            within_slice.join(F.broadcast(carried), belongs, "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_key", "_into", "_carried")
-        )
-        return replace(self, sliced=whole)
+        return self.sliced.join(F.broadcast(carried), belongs, "left").drop("_key", "_into")
 
 
 def _key(keys: Sequence[str]) -> Column:

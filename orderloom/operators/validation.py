@@ -110,6 +110,17 @@ def layer_reconciliation(bronze: DataFrame, silver: DataFrame, quarantine: DataF
     )
 
 
+def with_record_id(quarantine: DataFrame) -> DataFrame:
+    """Unless the feed numbers its records, identify each by its file and values.
+
+    Such an id stays the same when the tables are rebuilt, so fixes can be applied again.
+    """
+    if "record_id" in quarantine.columns:
+        return quarantine
+    as_arrived = F.to_json(F.struct("source_file", *ORDER_COLUMNS, "order_timestamp"))
+    return quarantine.select(F.md5(as_arrived).alias("record_id"), "*")
+
+
 def as_silver(quarantined: DataFrame, clock: Clock = None) -> DataFrame:
     """Quarantined rows in the shape of silver, with nulls for what quarantine does not keep."""
     keep = ["record_id"] if "record_id" in quarantined.columns else []
@@ -135,7 +146,7 @@ def apply_fixes(quarantine: DataFrame, fixes: DataFrame, rules: Rules = ORDER_RU
         "record_id", "fix_id", F.struct(*FIXABLE_COLUMNS).alias("fix")
     )
     outcome = first_label(
-        [("NO_FIX", F.col("fix_id").isNull()), ("REINJECTED", passes(rules))], "STILL_INVALID"
+        [("NO_FIX", F.col("fix").isNull()), ("REINJECTED", passes(rules))], "STILL_INVALID"
     )
     return (
         first_per_key(quarantine, ["record_id"], ["quarantine_time"])

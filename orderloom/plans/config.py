@@ -64,10 +64,14 @@ class LoadConfig:
             settings["clock"] = datetime.fromisoformat(settings["clock"])
         return cls(**settings)
 
+    @property
+    def all_rules(self) -> dict[str, str]:
+        return {**ORDER_RULES, **self.rules}
+
     def build_layout(self) -> Layout:
         gate = QualityGate(
             self.clock,
-            rules={**ORDER_RULES, **self.rules},
+            self.all_rules,
             fail=self.on_violation == "fail",
             complete=self.complete_quarantine,
         )

@@ -57,6 +57,10 @@ LOAD_CLOCKS = {
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class NoSuchTable(LookupError):
+    """A table was asked for that the layout does not build."""
+
+
 @dataclass(frozen=True)
 class Appended:
     """A table that grows by ``build`` applied to the stream of its source."""
@@ -106,7 +110,7 @@ class Layout:
     def find(self, name: str) -> Table | None:
         """How a table is built; nothing for bronze, which comes from the files."""
         if name not in self.names:
-            raise LookupError(f"This layout has no table {name}")
+            raise NoSuchTable(f"This layout has no table {name}")
         return next((table for table in self.tables if table.name == name), None)
 
     def fed_by(self, source: str, kind: type) -> list:

@@ -92,6 +92,7 @@ class MedallionLoad:
             stream.start().awaitTermination()
             in_parallel(self.spark, run, streams.following(stream))
 
+        log.info("Loading %s into %s", self.config.landing, warehouse.folder)
         with library_defaults(self.spark):
             run(streams.bronze())
             for name in self.layout.names:

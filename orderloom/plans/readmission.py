@@ -9,50 +9,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import Clock, instant
+from orderloom.functions.clock import Clock
 from orderloom.operators import validation
+from orderloom.operators.expectations import Rules
 from orderloom.plans.layouts import QUARANTINE
 from orderloom.plans.warehouse import READMITTED, Warehouse
 from orderloom.sources import storage
 from orderloom.sources.tables import materialize
 
+# Corrections for the records of a load; null leaves a value as it is, and the newest fix applies.
+FIXES_SCHEMA = """
+    fix_id bigint, record_id string, order_id string, user_id string, amount double,
+    fixed_at timestamp"""
+
 
 def recover_quarantined(
     warehouse: Warehouse, reason: str = "INVALID_AMOUNT", clock: Clock = None
 ) -> None:
     """Re-admit the orders of one reason. Another run takes only what was quarantined since."""
-    _readmit(validation.recover_quarantined(warehouse.table(QUARANTINE), reason), warehouse, clock)
+    _readmit(validation.recover_quarantined(_records(warehouse), reason, clock), warehouse)
 
 
-def repair_quarantined(warehouse: Warehouse, fixes: DataFrame, clock: Clock = None) -> DataFrame:
+def repair_quarantined(
+    warehouse: Warehouse,
+    fixes: DataFrame,
+    clock: Clock = None,
+    rules: Rules = validation.ORDER_RULES,
+) -> DataFrame:
     """Apply fixes by ``record_id`` and return the outcome for every quarantined record.
 
     A record that now passes is added to silver unless an earlier run has done so.
     """
-    checked = validation.apply_fixes(warehouse.table(QUARANTINE), fixes)
+    checked = validation.apply_fixes(_records(warehouse), fixes, rules)
     outcomes = materialize(checked, warehouse.path("repair_outcomes"))
     passing = outcomes.filter(F.col("outcome") == "REINJECTED")
-    _readmit(validation.as_silver(passing), warehouse, clock)
+    _readmit(validation.as_silver(passing, clock), warehouse)
     return outcomes
 
 
 def still_quarantined(warehouse: Warehouse) -> DataFrame:
-    """The numbered records in quarantine that have not been re-admitted."""
-    return _not_readmitted(warehouse.table(QUARANTINE), warehouse)
+    """The records that have not been re-admitted, with the ``record_id`` that a fix must name."""
+    return _not_readmitted(_records(warehouse), warehouse)
+
+
+def _records(warehouse: Warehouse) -> DataFrame:
+    return validation.with_record_id(warehouse.table(QUARANTINE))
 
 
-def _readmit(orders: DataFrame, warehouse: Warehouse, clock: Clock) -> None:
-    """Append the orders that are missing, which also completes a run that failed halfway."""
-    missing = _not_readmitted(orders.drop("processed_time"), warehouse)
-    stamped = missing.withColumn("processed_time", instant(clock))
-    stamped.write.mode("append").parquet(warehouse.path(READMITTED))
+def _readmit(orders: DataFrame, warehouse: Warehouse) -> None:
+    _not_readmitted(orders, warehouse).write.mode("append").parquet(warehouse.path(READMITTED))
 
 
-def _not_readmitted(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Records are recognised by their number if they have one, and else by all their values."""
-    if not storage.exists(warehouse.spark, warehouse.path(READMITTED)):
-        return rows
-    readmitted = warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(READMITTED))
-    if "record_id" in rows.columns:
-        return rows.join(readmitted.select("record_id").distinct(), "record_id", "left_anti")
-    return rows.exceptAll(readmitted)
+def _not_readmitted(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    spark, path = warehouse.spark, warehouse.path(READMITTED)
+    if not storage.exists(spark, path):
+        return records
+    readmitted = spark.read.schema(records.select("record_id").schema).parquet(path)
+    return records.join(readmitted.distinct(), "record_id", "left_anti")

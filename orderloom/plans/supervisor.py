@@ -109,7 +109,7 @@ class Supervisor:
                 return Outcome(COMPLETED, strategy, attempt)
             if attempt < self.max_attempts:
                 time.sleep(self.pause.total_seconds())
-        log.error("%s needs manual action: %s", self.load.config.name, error)
+        log.error("%s needs manual action", self.load.config.name)
         return Outcome(FAILED, MANUAL_INTERVENTION, self.max_attempts, str(error))
 
     def _recorded(self, step: Callable[[], object]) -> Exception | None:
@@ -117,6 +117,7 @@ class Supervisor:
         try:
             step()
         except Exception as error:
+            log.error("%s failed: %s", self.load.config.name, error)
             self._record(FAILED, FAILED, started, f"{type(error).__name__}: {error}")
             return error
         self._record("IDLE", COMPLETED, started)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import audit
 from orderloom.plans.layouts import AUDIT, AUDIT_SUMMARY
 from orderloom.queries import feed
-from orderloom.queries.feed import LAYERS_SQL, rounded_sql, utc_sql
+from orderloom.queries.sql import LAYERS_SQL, rounded_sql, utc_sql
 from orderloom.sources.exports import read_export
 
 
@@ -19,7 +19,8 @@ def _audited_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.cdc_audit_log(read_export(spark, data_dir, "order_changes"))
 
 
-_PERIOD_SQL = "processed_time::DATE AS processing_date, hour(processed_time)::INT AS processing_hour"
+_PERIOD_SQL = """
+    processed_time::DATE AS processing_date, hour(processed_time)::INT AS processing_hour"""
 
 
 def cdc_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

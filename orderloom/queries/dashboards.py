@@ -12,8 +12,9 @@ from orderloom.operators.ranking import preview
 from orderloom.operators.validation import ORDER_COLUMNS
 from orderloom.plans import analysis, dashboards, layouts, monitoring
 from orderloom.queries import feed
-from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, VALID_SQL, percentage_sql
+from orderloom.queries.feed import AS_OF
 from orderloom.queries.sales import LATEST_LATE_PCT_SQL
+from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, VALID_SQL, percentage_sql
 from orderloom.queries.timeliness import PROCESSING_LATENCY_SQL, ROW_LATENCY_SQL
 from orderloom.sources.storage import scratch_folder
 
@@ -117,7 +118,8 @@ SELECT unnest(['rows_per_5min', 'silver_minus_bronze', 'latency_seconds', 'quara
            CASE WHEN latency < 10 THEN 'REAL_TIME' WHEN latency < 60 THEN 'NEAR_REAL_TIME'
                 WHEN latency < 300 THEN 'BATCH' WHEN latency >= 300 THEN 'ALERT' END,
            CASE WHEN quarantined_pct > 10 THEN 'ALERT' WHEN quarantined_pct <= 10 THEN 'OK' END,
-           CASE WHEN late < 5 THEN 'GREEN' WHEN late <= 10 THEN 'YELLOW' WHEN late > 10 THEN 'RED' END
+           CASE WHEN late < 5 THEN 'GREEN' WHEN late <= 10 THEN 'YELLOW'
+                WHEN late > 10 THEN 'RED' END
        ]) AS level
 FROM gauges"""
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import dedup
 from orderloom.plans.layouts import DEDUPED
 from orderloom.queries import feed
-from orderloom.queries.feed import LAYERS_SQL
+from orderloom.queries.sql import LAYERS_SQL
 
 
 def silver_orders_deduped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,62 +67,3 @@ def stored_view(df: DataFrame, name: str) -> DataFrame:
 
 def stored_stream(stream: DataFrame, name: str) -> DataFrame:
     return catch_up(stream, scratch_folder(stream.sparkSession, name))
-
-
-NOW_SQL = f"TIMESTAMP '{AS_OF:%Y-%m-%d %H:%M:%S}'"
-
-
-def utc_sql(*columns: str) -> str:
-    """Select items that turn instants into UTC wall-clock times, whatever the session's zone."""
-    return ", ".join(f"make_timestamp(epoch_us({name})) AS {name}" for name in columns)
-
-
-def rounded_sql(picos: str, divisor: str = "1") -> str:
-    """A non-negative amount in trillionths, divided and then rounded half up to two places."""
-    return f"((2 * ({picos}) // ({divisor}) + 10000000000) // 20000000000 / 100.0)::DOUBLE"
-
-
-def percentage_sql(part: str, whole: str) -> str:
-    return f"((20000 * ({part}) // nullif({whole}, 0) + 1) // 2 / 100.0)::DOUBLE"
-
-
-ORDER_TIME_SQL = r"""
-    CASE WHEN regexp_full_match(order_timestamp,
-                                '\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?')
-         THEN try_cast(order_timestamp AS TIMESTAMP)
-         WHEN regexp_full_match(order_timestamp,
-                                '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
-         THEN make_timestamp(epoch_us(try_cast(order_timestamp AS TIMESTAMPTZ)))
-    END"""
-
-# An amount in trillionths: a whole number, so that sums and quotients of it are exact.
-PICOS_SQL = "(amount::VARCHAR::DECIMAL(24, 12) * 1000000000000::DECIMAL(13, 0))::HUGEINT"
-
-VALID_SQL = "order_id IS NOT NULL AND user_id IS NOT NULL AND amount > 0"
-
-REASON_SQL = """
-    CASE WHEN user_id IS NULL THEN 'NULL_USER_ID'
-         WHEN amount <= 0 THEN 'INVALID_AMOUNT'
-         WHEN order_id IS NULL THEN 'NULL_ORDER_ID'
-    END"""
-
-LAYERS_SQL = f"""
-WITH bronze AS (
-    SELECT * REPLACE ({utc_sql("ingestion_time", "file_modified_time", "processed_time")}),
-           {ORDER_TIME_SQL} AS order_time, {PICOS_SQL} AS picos, {REASON_SQL} AS quarantine_reason
-    FROM order_feed
-), silver AS (
-    SELECT *, order_time::DATE AS order_date,
-           coalesce(ingestion_time > file_modified_time + INTERVAL 1 HOUR, false) AS is_late_data
-    FROM bronze WHERE {VALID_SQL}
-), quarantine AS (
-    FROM bronze WHERE quarantine_reason IS NOT NULL
-), deduped AS (
-    FROM silver
-    QUALIFY row_number() OVER (
-        PARTITION BY order_id ORDER BY processed_time DESC, record_id DESC) = 1
-), newest AS (
-    FROM silver
-    QUALIFY row_number() OVER (
-        PARTITION BY order_id ORDER BY order_time DESC NULLS LAST, processed_time, record_id) = 1
-)"""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import health
 from orderloom.plans import monitoring
-from orderloom.queries.feed import AS_OF, utc_sql
+from orderloom.queries.feed import AS_OF
+from orderloom.queries.sql import utc_sql
 from orderloom.session import library_defaults
 from orderloom.sources.exports import read_export
 from orderloom.sources.storage import scratch_folder

@@ -10,7 +10,8 @@ from orderloom.functions.clock import HOUR
 from orderloom.operators import ingestion
 from orderloom.plans.layouts import INGESTION_SUMMARY
 from orderloom.queries import feed
-from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, utc_sql
+from orderloom.queries.feed import AS_OF
+from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, utc_sql
 from orderloom.sources.exports import read_export
 from orderloom.sources.landing import rescue_columns
 

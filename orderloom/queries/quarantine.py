@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import quarantine
 from orderloom.plans.layouts import QUARANTINE_SUMMARY
 from orderloom.queries import feed
-from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, percentage_sql
+from orderloom.queries.feed import AS_OF
+from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, percentage_sql
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:

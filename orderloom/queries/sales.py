@@ -13,7 +13,8 @@ from orderloom.operators.figures import labelled
 from orderloom.operators.validation import ORDER_COLUMNS, silver_orders
 from orderloom.plans.layouts import DAILY_SALES, HOURLY, PRODUCTS, WINDOWS
 from orderloom.queries import feed
-from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, percentage_sql, rounded_sql
+from orderloom.queries.feed import AS_OF
+from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, percentage_sql, rounded_sql
 from orderloom.streaming import windows
 
 

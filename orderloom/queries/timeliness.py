@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import latency, lateness
 from orderloom.queries import feed
-from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, percentage_sql
+from orderloom.queries.feed import AS_OF
+from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, percentage_sql
 
 
 def flag_late_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from orderloom.plans.layouts import DAILY_SALES, USERS
 from orderloom.plans.retention import RETENTION
 from orderloom.queries import feed
 from orderloom.queries.customers import STANDARD_TIER_SQL
-from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, VALID_SQL, percentage_sql
+from orderloom.queries.feed import AS_OF
+from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, VALID_SQL, percentage_sql
 from orderloom.session import in_parallel, library_defaults
 from orderloom.sources.storage import join, scratch_folder
 from orderloom.sources.tables import read_table

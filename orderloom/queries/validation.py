@@ -13,7 +13,8 @@ from orderloom.plans.layouts import QUARANTINE, SILVER
 from orderloom.plans.upkeep import RulesViolated, load_strictly
 from orderloom.plans.warehouse import Warehouse
 from orderloom.queries import feed
-from orderloom.queries.feed import AS_OF, LAYERS_SQL, NOW_SQL, VALID_SQL
+from orderloom.queries.feed import AS_OF
+from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, VALID_SQL
 from orderloom.session import in_parallel
 from orderloom.sources import landing
 from orderloom.sources.exports import read_export

@@ -26,6 +26,14 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+CLUSTER_DEFAULTS = {
+    # Keep the state of open windows off the heap, which a large backlog could exhaust.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SINGLE_MACHINE_DEFAULTS = {
     # On a local disk the default manager starts several processes for every checkpoint file.
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -90,6 +98,8 @@ def _fill_in_defaults(spark: SparkSession) -> list[str]:
     if on_single_machine(spark):
         defaults |= SINGLE_MACHINE_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        defaults |= CLUSTER_DEFAULTS
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -53,12 +53,24 @@ def read_lines(
     files = reader.options(**{**_SOURCE_DEFAULTS, **(options or {})}).text(folder)
     return files.select(
         F.col("value").alias("line"),
-        _unescaped("_metadata.file_path").alias("file_path"),
+        _file_path().alias("file_path"),
         _unescaped("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_modified_time"),
     )
 
 
+def list_files(
+    spark: SparkSession, folder: str, options: Mapping[str, object] | None = None
+) -> DataFrame:
+    """The files of a landing folder that are not empty, named as in bronze. None is opened."""
+    reader = spark.read.format("binaryFile").options(**{**_SOURCE_DEFAULTS, **(options or {})})
+    return reader.load(folder).select(
+        _file_path().alias("source_file"),
+        F.col("modificationTime").alias("file_modified_time"),
+        F.col("length").alias("size_bytes"),
+    )
+
+
 def with_members(lines: DataFrame, where: Column | None = None) -> DataFrame:
     """Add ``_members``, a map of the line's fields as text, to all lines or only ``where`` true.
 
@@ -160,6 +172,11 @@ def _no_names() -> Column:
     return F.array().cast("array<string>")
 
 
+def _file_path() -> Column:
+    """Streams spell a local path ``file:///``, and snapshots ``file:/``."""
+    return F.replace(_unescaped("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
+
+
 def _unescaped(uri_column: str) -> Column:
     """Spark reports file names percent-encoded, where a plus sign stands for itself."""
     uri = F.col(uri_column)

@@ -30,6 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)

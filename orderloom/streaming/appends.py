@@ -84,4 +84,5 @@ def consume(
 
 def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    # The name labels the stream's logs and metrics, and keeps it from being started twice.
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint, queryName=checkpoint)

@@ -11,6 +11,16 @@ from orderloom.functions.clock import MICROSECOND
 from orderloom.functions.money import exact_sum
 from orderloom.operators.lateness import WATERMARK_DELAY, WINDOW_SIZE, flag_late_file
 
+# All that the windows need of an order.
+WINDOW_INPUTS = (
+    "order_timestamp",
+    "user_id",
+    "product_id",
+    "amount",
+    "ingestion_time",
+    "file_modified_time",
+)
+
 
 def gold_realtime_metrics(
     silver: DataFrame,
@@ -24,7 +34,7 @@ def gold_realtime_metrics(
     has been seen; orders that come for it later are dropped. ``late_data_count`` is another
     matter: it counts accepted orders whose file was picked up more than ``delay`` after landing.
     """
-    timed = silver.filter(F.col("order_timestamp").isNotNull())
+    timed = silver.select(*WINDOW_INPUTS).filter(F.col("order_timestamp").isNotNull())
     orders = flag_late_file(timed, delay).withWatermark("order_timestamp", _interval(delay))
     window = F.window("order_timestamp", _interval(size))
     windows = _exact_reach(orders, window) if exact else _estimated_reach(orders, window)

@@ -21,12 +21,15 @@ def configure(spark):
     originals = {}
 
     def change(key, value):
-        originals.setdefault(key, spark.conf.get(key))
+        originals.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in originals.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

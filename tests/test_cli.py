@@ -68,6 +68,19 @@ def test_quarantined_orders_can_be_readmitted(config, capsys):
     assert "1 re-admitted" in capsys.readouterr().out
 
 
+def test_a_file_that_was_never_read_is_found(config, folder, capsys):
+    land(folder / "in", "missed one.json", [order("o9")], modified=NOW - DAY)
+    assert main(["diagnose", config]) == 0
+    unprocessed = capsys.readouterr().out.split("unprocessed_files")[1].split("ingestion_gaps")[0]
+    assert "missed one.json" in unprocessed and "STUCK" in unprocessed
+    assert "1.json" not in unprocessed
+
+
+def test_a_query_can_be_asked_as_of_another_time(spark, capsys):
+    assert main(["query", "status_stats", sample_dir("sf0.001"), "--as-of", "2030-01-01"]) == 0
+    assert "Active" not in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_run(spark, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(queries.by_name())
@@ -76,6 +89,13 @@ def test_queries_are_listed_and_run(spark, tmp_path, capsys):
     assert spark.read.parquet(output).count() == 10
 
 
+def test_faulty_requests_are_reported_in_one_line(config, tmp_path, capsys):
+    assert main(["sql", config, "SELECT nope FROM silver_orders"]) == 2
+    assert "`nope`" in capsys.readouterr().err.splitlines()[-1]
+    assert main(["load", write_config(tmp_path, "load.json", NOW)]) == 2
+    assert "does not exist" in capsys.readouterr().err
+
+
 def test_a_bad_configuration_is_reported_without_a_traceback(tmp_path, capsys):
     (tmp_path / "load.json").write_text('{"landing": "in", "target": "out", "mode": "often"}')
     with pytest.raises(SystemExit):

@@ -24,7 +24,7 @@ READABLE = {
     "2025-03-30 02:30:00.250": utc(2025, 3, 30, 2, 30, 0, 250_000),
     "2025-03-30": utc(2025, 3, 30),
 }
-UNREADABLE = [None, "", "now", "2025", "12:00:00", "30/03/2025", "2025-02-30", "2025-3-30 02:30:00Z"]
+UNREADABLE = [None, "", "now", "2025", "12:00:00", "30/3/2025", "2025-02-30", "2025-3-30 02:30:00Z"]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])

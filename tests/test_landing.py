@@ -25,7 +25,7 @@ AWKWARD_LINES = [
     json.dumps(order()) + json.dumps(order()),
     json.dumps(order())[:-1],
     json.dumps([order()]),
-    *(json.dumps(order(amount=amount)) for amount in ("12.5", "", "NaN", True, None, [1], {"a": 1})),
+    *(json.dumps(order(amount=value)) for value in ("12.5", "", "NaN", True, None, [1], {"a": 1})),
     '  {"amount" : 1e2 , "order_id" : "o2"}  ',
     '{"Amount": 5, "a.b": 1, "": 2}',
     '{"amount": NaN}',
@@ -74,7 +74,8 @@ def lines_dir(request, tmp_path):
 
 
 def filled_lines(spark, folder):
-    return [row for row in records(read_export(spark, folder, "landing_lines")) if row["line"].strip()]
+    lines = records(read_export(spark, folder, "landing_lines"))
+    return [row for row in lines if row["line"].strip()]
 
 
 def test_rescued_columns_match_a_json_parser(spark, lines_dir):
@@ -173,7 +174,8 @@ def test_an_inferred_schema_is_stored_and_reused(load, tmp_path):
 def test_new_fields_become_columns_that_older_rows_read_as_null(load, tmp_path):
     land(tmp_path / "in", "1.json", [order("o1")])
     load("evolve")
-    land(tmp_path / "in", "2.json", [order("o2", channel="web", coupon=None, Amount=3), '{"cut": 1'])
+    wider = order("o2", channel="web", coupon=None, Amount=3)
+    land(tmp_path / "in", "2.json", [wider, '{"cut": 1'])
     bronze = load("evolve")
     assert bronze.columns == [*ORDER_SCHEMA.names, "channel", "coupon", *BOOKKEEPING_COLUMNS]
     assert rows(bronze.sort("order_id"), "order_id", "channel", "_rescued_data") == [

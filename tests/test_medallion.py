@@ -10,9 +10,14 @@ from orderloom.functions.clock import DAY, HOUR
 from orderloom.plans import layouts, views
 from orderloom.plans.config import LoadConfig
 from orderloom.plans.monitoring import control_totals, file_totals
-from orderloom.plans.readmission import recover_quarantined
+from orderloom.plans.readmission import (
+    FIXES_SCHEMA,
+    recover_quarantined,
+    repair_quarantined,
+    still_quarantined,
+)
 from orderloom.streaming.ingest import load_bronze
-from tests.support import NOW, data_files, land, order, rows, values
+from tests.support import NOW, data_files, frame, land, order, rows, values
 
 FIRST_FILE = [
     order("o1", amount=10.0),
@@ -101,8 +106,8 @@ def test_daily_summaries_restate_only_the_days_of_new_rows(new_load, landing):
         (yesterday, "INSERT", 3, 2, 45.0),
         (today, "INSERT", 4, 3, 55.0),
     ]
-    ingested = rows(warehouse.table(layouts.INGESTION_SUMMARY))
-    assert sorted(row[:3] for row in ingested) == [(yesterday, 18, 7), (today, 17, 7), (today, 18, 2)]
+    ingested = sorted(row[:3] for row in rows(warehouse.table(layouts.INGESTION_SUMMARY)))
+    assert ingested == [(yesterday, 18, 7), (today, 17, 7), (today, 18, 2)]
     assert sum(values(warehouse.table(layouts.QUARANTINE_SUMMARY), "quarantine_count")) == 7
 
 
@@ -155,8 +160,8 @@ def test_the_upsert_layout_keeps_the_version_with_the_latest_order_time(new_load
     resent = [order("o1", amount=99.0), order("o1", order_timestamp=old), order("o2", amount=2e3)]
     land(landing, "2.json", [*resent, order("o3", order_timestamp=None)])
     warehouse = new_load(layout="upsert").run()
-    users = warehouse.table(layouts.USERS)
-    assert rows(users, "lifetime_orders", "lifetime_value", "customer_tier") == [(2, 2010, "SILVER")]
+    figures = ("lifetime_orders", "lifetime_value", "customer_tier")
+    assert rows(warehouse.table(layouts.USERS), *figures) == [(2, 2010.0, "SILVER")]
     assert sum(values(warehouse.table(layouts.SILVER), "is_late_data")) == 2
 
 
@@ -194,6 +199,17 @@ def test_readmitted_orders_reach_audit_and_gold_once(new_load, landing, layout,
     assert found[layouts.USERS] == (1, revenue)
 
 
+def test_a_fix_names_a_record_by_an_id_that_survives_a_rebuild(spark, new_load, landing):
+    land(landing, "1.json", [order("o1", amount=None), order("o2", user_id=None)])
+    waiting = still_quarantined(new_load(NOW - DAY, complete_quarantine=True).run())
+    fix = {"record_id": dict(rows(waiting, "order_id", "record_id"))["o1"], "amount": 8.0}
+
+    rebuilt = new_load(complete_quarantine=True).full_refresh()
+    repair_quarantined(rebuilt, frame(spark, [fix], FIXES_SCHEMA))
+    assert rows(rebuilt.table(layouts.SILVER), "order_id", "amount") == [("o1", 8.0)]
+    assert values(still_quarantined(rebuilt), "order_id") == ["o2"]
+
+
 @pytest.mark.parametrize(
     "settings",
     [

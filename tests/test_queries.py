@@ -38,7 +38,7 @@ def awkward_feed(rng):
             user_id=rng.choice([None, "", "U1", "é", "é", "u1", "u1", f"u{record_id}"]),
             product_id=rng.choice([None, "", "p1", "P1", "p2", f"p{record_id % 40}"]),
             amount=rng.choice([None, 0.0, -1.2345678, 0.1, 0.2, 1.005, 249.99, 250.0, 1e3, 5e3]),
-            status=rng.choice([None, "", "pending", "refunded", "Pending", "on hold", "\U0001f4e6"]),
+            status=rng.choice([None, "", "pending", "refunded", "Pending", "on hold", "📦"]),
             order_timestamp=rng.choice(readable * 6 + unreadable),
             ingestion_time=ingested,
             source_file=rng.choice(["a.json", "A.json", "b c.json"]),

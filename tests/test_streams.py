@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import DAY, MINUTE, SECOND
 from orderloom.operators.ingestion import trailing_rows
 from orderloom.queries import feed, sales
+from orderloom.session import CLUSTER_DEFAULTS
 from orderloom.sources.tables import read_table
 from orderloom.streaming.appends import append_table, catch_up, consume
 from orderloom.streaming.windows import gold_realtime_metrics
@@ -24,8 +25,12 @@ def stream_of(spark, folder, schema):
     return spark.readStream.schema(schema).parquet(str(folder))
 
 
+@pytest.mark.parametrize("settings", [{}, CLUSTER_DEFAULTS], ids=["on heap", "off heap"])
 @pytest.mark.parametrize("exact", [False, True], ids=["estimated", "exact"])
-def test_windows_close_once_and_survive_a_restart(spark, tmp_path, exact):
+def test_windows_close_once_and_survive_a_restart(spark, configure, tmp_path, exact, settings):
+    for key, value in settings.items():
+        configure(key, value)
+
     def after(*orders):
         placed = [
             (user, product, 0.1, minute and NOW + minute * MINUTE, NOW, NOW - wait * MINUTE)

@@ -62,11 +62,12 @@ def test_a_record_enters_silver_once_whichever_way_it_is_readmitted(spark, tmp_p
     materialize(silver_orders(bronze, keep=keep), warehouse.path(SILVER))
     materialize(quarantine_orders(bronze, complete=True, keep=keep), warehouse.path(QUARANTINE))
 
-    fixes = [(1, 1, None, None, 5.0, NOW), (2, 3, None, "u2", None, NOW)]
+    sent = [(1, 1, None, None, 5.0, NOW), (2, 3, None, "u2", None, NOW)]
+    fixes = frame(spark, sent, "quarantine_fixes")
     for _ in range(2):
-        outcomes = readmission.repair_quarantined(warehouse, frame(spark, fixes, "quarantine_fixes"))
+        outcomes = readmission.repair_quarantined(warehouse, fixes).sort("record_id")
         readmission.recover_quarantined(warehouse)
-    assert values(outcomes.sort("record_id"), "outcome") == ["REINJECTED", "NO_FIX", "STILL_INVALID"]
+    assert values(outcomes, "outcome") == ["REINJECTED", "NO_FIX", "STILL_INVALID"]
     assert values(warehouse.table(SILVER).sort("record_id"), "amount") == [5.0, -6.0, 7.0]
     assert values(readmission.still_quarantined(warehouse), "record_id") == [3]
 
