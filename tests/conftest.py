@@ -3,7 +3,7 @@ import pytest
 from orderloom.plans.config import LoadConfig
 from orderloom.plans.medallion import MedallionLoad
 from orderloom.session import build_session
-from tests.support import NOW
+from tests.support import AS_IF_LARGE, NOW
 
 
 @pytest.fixture(scope="session")
@@ -34,9 +34,8 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure):
-    """Keep small shuffles in several partitions and unbroadcast, as large ones would be."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture

@@ -17,6 +17,12 @@ from orderloom.sources.exports import SCHEMAS
 
 NOW = utc(2025, 6, 30, 18)
 
+# Keep small shuffles in several partitions and unbroadcast, as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def sample_dir(scale):
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

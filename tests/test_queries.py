@@ -2,12 +2,22 @@
 
 import inspect
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
 
 from orderloom import queries
-from tests.support import NOW, assert_matches_sql, plan_of, raw_order, sample_dir, write_export
+from orderloom.session import library_defaults
+from tests.support import (
+    AS_IF_LARGE,
+    NOW,
+    assert_matches_sql,
+    plan_of,
+    raw_order,
+    sample_dir,
+    write_export,
+)
 
 QUERIES = queries.by_name()
 SQL = {
@@ -48,7 +58,7 @@ def awkward_feed(rng):
         yield from [row] * rng.choice([1, 1, 1, 2])
 
 
-def awkward_checks(rng):
+def awkward_run_log(rng):
     for check_id in rng.sample(range(1000), 150):
         yield {
             "check_id": check_id,
@@ -79,7 +89,7 @@ def awkward_dir(tmp_path_factory):
         order_feed=feed,
         order_changes=changes,
         quarantine_fixes=fixes,
-        run_log=list(awkward_checks(rng)),
+        run_log=list(awkward_run_log(rng)),
         metric_readings=[(n, "a", metric, NOW, v) for n, (metric, v) in enumerate(gauges)] * 2,
         alert_rules=[
             (4, "lag", ">=", 5.0, "YELLOW", 1),
@@ -97,30 +107,61 @@ def awkward_dir(tmp_path_factory):
     )
 
 
+def side_by_side(check, names):
+    """Small queries leave most cores idle, so several are checked at once; one future for each."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("empty"))
+def sample_checks(spark):
+    def check(name):
+        result = QUERIES[name](spark, sample_dir("sf0.01"))
+        assert_matches_sql(result, SQL[name], sample_dir("sf0.01"))
+        plan = plan_of(result)
+        assert not [step for step in COSTLY_STEPS if step in plan]
+
+    return side_by_side(check, SQL)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(spark, awkward_dir):
+    abroad = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}.items():
+        abroad.conf.set(key, value)
+
+    def check(name):
+        assert_matches_sql(QUERIES[name](abroad, awkward_dir), SQL[name], awkward_dir)
+
+    with library_defaults(abroad):
+        return side_by_side(check, SQL)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(spark, tmp_path_factory):
+    folder = write_export(tmp_path_factory.mktemp("empty"))
+    summary_rows = {"churn_model_quality": 1, "data_freshness": 5, "table_analysis_report": 3}
+
+    def check(name):
+        result = QUERIES[name](spark, folder)
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], folder)
+        else:
+            assert result.count() == summary_rows.get(name, 0)
+
+    return side_by_side(check, QUERIES)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, name):
-    result = QUERIES[name](spark, sample_dir("sf0.01"))
-    assert_matches_sql(result, SQL[name], sample_dir("sf0.01"))
-    plan = plan_of(result)
-    assert not [step for step in COSTLY_STEPS if step in plan]
+def test_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_awkward_rows_in_another_time_zone(spark, configure, many_partitions, awkward_dir, name):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_awkward_rows_in_another_time_zone(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], empty_dir)
-    else:
-        summaries = {"churn_model_quality": 1, "data_freshness": 5, "table_analysis_report": 3}
-        assert result.count() == summaries.get(name, 0)
+def test_empty_tables(empty_checks, name):
+    empty_checks[name].result()

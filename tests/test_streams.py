@@ -1,6 +1,6 @@
 """Appending streams and event-time windows, across restarts."""
 
-import time
+import re
 from collections import defaultdict
 
 import pytest
@@ -99,11 +99,16 @@ def test_a_trailing_window_opens_only_recent_load_dates(spark, configure, tmp_pa
 
 
 def test_files_drop_out_of_a_table_with_a_retention(spark, configure, tmp_path):
-    configure("spark.sql.streaming.fileSink.log.compactInterval", "2")
-    target = str(tmp_path / "table")
-    for number, pause in ((1, 3.5), (2, 0)):
+    def append(number):
         deliver(tmp_path / "in", [(number, NOW)], EVENTS)
         events = stream_of(spark, tmp_path / "in", EVENTS)
-        append_table(events, target, keep=3 * SECOND).awaitTermination()
-        time.sleep(pause)
-    assert values(read_table(spark, target), "id") == [2]
+        append_table(events, str(tmp_path / "table"), keep=DAY).awaitTermination()
+
+    configure("spark.sql.streaming.fileSink.log.compactInterval", "2")
+    append(1)
+    # Make the table's own record say that the first file was written in 1970.
+    record = tmp_path / "table" / "_spark_metadata" / "0"
+    record.write_text(re.sub(r'"modificationTime":\d+', '"modificationTime":1', record.read_text()))
+    record.with_name(".0.crc").unlink()
+    append(2)
+    assert values(read_table(spark, str(tmp_path / "table")), "id") == [2]
