@@ -24,6 +24,7 @@ from orderloom.plans.config import LoadConfig
 from orderloom.plans.diagnosis import diagnose
 from orderloom.plans.medallion import MedallionLoad
 from orderloom.plans.supervisor import COMPLETED, Supervisor
+from orderloom.plans.warehouse import DASHBOARD, SCORECARD
 from orderloom.session import build_session
 from orderloom.sources import storage
 
@@ -92,14 +93,14 @@ def _totals(load: MedallionLoad, args: argparse.Namespace) -> int:
 def _dashboard(load: MedallionLoad, args: argparse.Namespace) -> int:
     """Refresh and show the operations dashboard."""
     tables = load.warehouse()
-    _show(dashboards.refresh_operations(tables, tables.path("dashboard"), load.config.clock), args)
+    _show(dashboards.refresh_operations(tables, tables.path(DASHBOARD), load.config.clock), args)
     return 0
 
 
 def _scorecard(load: MedallionLoad, args: argparse.Namespace) -> int:
     """Refresh and show the service-level scorecard."""
     tables = load.warehouse()
-    widgets = dashboards.refresh_scorecard(tables, tables.path("scorecard"), load.config.clock)
+    widgets = dashboards.refresh_scorecard(tables, tables.path(SCORECARD), load.config.clock)
     _show(widgets, args)
     return int(not breaches(widgets["grades"]).isEmpty())
 
@@ -156,6 +157,13 @@ def _backup(load: MedallionLoad, args: argparse.Namespace) -> int:
     return 0
 
 
+def _obsolete(load: MedallionLoad, args: argparse.Namespace) -> int:
+    """List the folders that nothing reads any more, one on each line, for you to delete."""
+    for folder in load.obsolete_folders():
+        print(folder)
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     query = queries.by_name()[args.name]
     is_dated = args.as_of and "as_of" in inspect.signature(query).parameters
@@ -202,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     on_load("scorecard", _scorecard)
     on_load("analyse", _analyse)
     on_load("diagnose", _diagnose)
+    on_load("obsolete", _obsolete)
     on_load("sql", _sql).add_argument("statement")
     on_load("recover", _recover).add_argument(
         "--reason", choices=QUARANTINE_REASONS, default="INVALID_AMOUNT"

@@ -22,17 +22,20 @@ class ChangeFeed:
 
     ``sequence_by`` says when a change was made. ``tiebreak`` decides between changes with the same
     key and sequence; for a history it must name the columns that give the order of arrival.
-    ``delete_when`` is the SQL condition that marks a delete.
+    ``delete_when`` is the SQL condition that marks a delete. A change with a null key is skipped,
+    unless ``null_is_key``.
     """
 
     keys: Sequence[str]
     sequence_by: str
     tiebreak: Order = ()
     delete_when: str = "false"
+    null_is_key: bool = False
 
     def usable(self, changes: DataFrame) -> DataFrame:
         """The changes that have a key and a sequence."""
-        return changes.dropna(subset=[*self.keys, self.sequence_by])
+        required = [] if self.null_is_key else self.keys
+        return changes.dropna(subset=[*required, self.sequence_by])
 
     def precedence(self) -> Order:
         return [F.desc(self.sequence_by), *self.tiebreak]

@@ -21,15 +21,19 @@ def latest_per_key(
     return first_per_key(df, keys, [F.desc_nulls_last(sequence_by), *tiebreak])
 
 
+def greatest_amount_first() -> Order:
+    """Settles ties between versions of an order by their values alone, so that reruns agree."""
+    values = ("user_id", "product_id", "status", "order_timestamp", "created_at")
+    return [F.desc("amount"), *values, "source_file", "ingestion_time", "file_modified_time"]
+
+
 def silver_orders_deduped(silver: DataFrame, tiebreak: Order | None = None) -> DataFrame:
     """The last processed version of each order, flagged if its file was picked up late.
 
     The rows of a micro-batch share their ``processed_time``, so ties are normal. By default the
-    greatest amount wins them and the other columns settle the rest, so that reruns agree.
+    greatest amount wins them.
     """
-    if tiebreak is None:
-        decided = ("order_id", "processed_time", "amount")
-        tiebreak = [F.desc("amount"), *(name for name in silver.columns if name not in decided)]
+    tiebreak = greatest_amount_first() if tiebreak is None else tiebreak
     return flag_late_file(latest_per_key(silver, ["order_id"], "processed_time", tiebreak))
 
 

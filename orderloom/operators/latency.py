@@ -31,9 +31,9 @@ from orderloom.functions.clock import (
 from orderloom.operators.figures import literal_table, side_by_side, stacked
 from orderloom.operators.ingestion import trailing_rows
 from orderloom.operators.running import History
+from orderloom.operators.sieve import sift
 from orderloom.sources.storage import stage
 
-MAX_BROADCAST_IDS = 1_000_000
 MAX_JOINED_TICKS = 1_000_000
 SEARCH_BINS = 128
 
@@ -107,16 +107,18 @@ def latency_stats(
 
 
 def _ticks(silver: DataFrame, bronze: DataFrame, as_of: Clock, lookback: timedelta) -> DataFrame:
-    """Per recent order and microsecond ``at``: the rows ``ingested`` and ``processed`` then."""
+    """Per recent order and microsecond ``at``: the rows ``ingested`` and ``processed`` then.
+
+    The few other orders that pass the sieve have no processing to pair with, so they add nothing.
+    """
     recent = trailing_rows(silver, "processed_time", lookback, as_of)
-    ids = recent.select("order_id")
-    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.distinct()
+    partners = sift(bronze, recent, ["order_id"]).candidates
 
     def per_tick(df: DataFrame, clock: str, name: str) -> DataFrame:
         at = F.unix_micros(clock).alias("at")
         return df.groupBy("order_id", at).agg(F.count("*").alias(name))
 
-    ingested = per_tick(bronze.join(ids, "order_id", "left_semi"), "ingestion_time", "ingested")
+    ingested = per_tick(partners, "ingestion_time", "ingested")
     processed = per_tick(recent, "processed_time", "processed")
     return stage(stacked([ingested, processed]).dropna(subset=["order_id", "at"]), "ticks")
 

@@ -1,0 +1,38 @@
+"""Narrowing a large table down to the keys of a smaller one, without shuffling the large one.
+
+A semi-join shuffles both sides as soon as the keys are too many to broadcast. Here the keys are
+hashed into a bitmap of fixed size instead, which can always be broadcast. The price is that some
+other keys slip through: about one in 130 for every million that are wanted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Held as words of 64 bits, so the broadcast never has more than about two million rows.
+SIEVE_BITS = 1 << 27
+
+
+class Sifted(NamedTuple):
+    """A table in two parts; all rows of one key are in the same part."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Sifted:
+    """Split ``rows`` into those whose key may occur in ``wanted`` and those whose key does not.
+
+    Null is a key like any other. The keys must have the same types on both sides.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_BITS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = wanted.select(word.alias("_word"), mask.alias("_bits"))
+    bitmap = F.broadcast(marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return Sifted(rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti"))

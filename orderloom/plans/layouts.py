@@ -6,18 +6,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import Clock, instant
-from orderloom.functions.segments import RFM_TIERS, STANDARD_TIERS, TierScheme
+from orderloom.functions.clock import Clock, instant, utc_date, utc_hour
+from orderloom.functions.segments import (
+    RFM_RECENCY,
+    RFM_TIERS,
+    STANDARD_RECENCY,
+    STANDARD_TIERS,
+    RecencyScheme,
+    TierScheme,
+)
 from orderloom.operators.audit import cdc_audit_log, cdc_metrics_summary
 from orderloom.operators.changes import ChangeFeed
-from orderloom.operators.customers import gold_user_dimension, user_dimension_rfm
-from orderloom.operators.dedup import silver_orders_deduped
+from orderloom.operators.customers import gold_user_dimension
+from orderloom.operators.dedup import greatest_amount_first
 from orderloom.operators.expectations import Rules, expect_or_fail
 from orderloom.operators.ingestion import data_quality_metrics
-from orderloom.operators.lateness import flag_late_event
+from orderloom.operators.lateness import flag_late_event, flag_late_file
 from orderloom.operators.quarantine import quarantine_summary
 from orderloom.operators.sales import (
     gold_daily_user_sales,
@@ -72,25 +79,30 @@ class Appended:
 
 @dataclass(frozen=True)
 class Upserted:
-    """A table with one row for each key, kept current from the stream of its source."""
+    """A table with one row for each key, kept current from ``build`` of its source's stream."""
 
     name: str
     source: str
     feed: ChangeFeed
+    build: Transform = lambda rows: rows
 
 
 @dataclass(frozen=True)
 class View:
     """A table that is replaced by ``build`` applied to its source whenever that has changed.
 
-    If the view groups by the source's load date, ``day_column`` names that date. Days before the
-    new rows are then carried over instead of being computed again.
+    A view can say how to spare most of that work. If it groups by the source's load date,
+    ``day_column`` names that date, and days before the new rows are carried over. Otherwise
+    ``groups`` gives its key columns in terms of a source row, and only the groups of changed rows
+    are restated, along with any whose stored row the passing of time has made ``outdated``.
     """
 
     name: str
     source: str
     build: Transform
     day_column: str | None = None
+    groups: dict[str, Column] | None = None
+    outdated: Column | None = None
 
 
 Table = Appended | Upserted | View
@@ -146,18 +158,16 @@ def standard_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
     ``as_of`` dates customer status. If the gate keeps a ``record_id``, that settles ties in
     deduplication.
     """
-    tiebreak = [F.desc("record_id")] if "record_id" in gate.keep else None
+    tiebreak = [F.desc("record_id")] if "record_id" in gate.keep else greatest_amount_first()
+    last_processed = ChangeFeed(["order_id"], "processed_time", tiebreak, null_is_key=True)
     return Layout(
         (
             Appended(QUARANTINE, BRONZE, gate.quarantine),
             Appended(SILVER, BRONZE, gate.silver),
             Appended(AUDIT, SILVER, cdc_audit_log),
             Appended(WINDOWS, SILVER, gold_realtime_metrics),
-            View(DEDUPED, SILVER, partial(silver_orders_deduped, tiebreak=tiebreak)),
-            View(DAILY_SALES, SILVER, gold_daily_user_sales),
-            View(PRODUCTS, SILVER, gold_product_performance),
-            View(USERS, SILVER, partial(gold_user_dimension, as_of=as_of)),
-            View(HOURLY, DEDUPED, gold_hourly_metrics),
+            Upserted(DEDUPED, SILVER, last_processed, flag_late_file),
+            *_gold(SILVER, as_of, STANDARD_TIERS, STANDARD_RECENCY),
             *_summaries(audit_by_hour=False),
         )
     )
@@ -188,31 +198,34 @@ def upsert_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
         return flag_late_event(gate.silver(bronze), F.col("processed_time")).drop("age_hours")
 
     # Of two versions with the same order time, the one that landed first stays.
-    landed_first = (
-        F.asc_nulls_last("file_modified_time"),
-        F.desc("amount"),
-        "user_id",
-        "product_id",
-        "status",
-        "created_at",
-        "source_file",
-    )
+    landed_first = [F.asc_nulls_last("file_modified_time"), *greatest_amount_first()]
     return Layout(
         (
             Appended(QUARANTINE, BRONZE, gate.quarantine),
             Appended(SILVER, BRONZE, silver),
             Appended(AUDIT, SILVER, cdc_audit_log),
             Upserted(DEDUPED, SILVER, ChangeFeed(["order_id"], "order_timestamp", landed_first)),
-            View(DAILY_SALES, DEDUPED, gold_daily_user_sales),
-            View(PRODUCTS, DEDUPED, gold_product_performance),
-            View(USERS, DEDUPED, partial(user_dimension_rfm, as_of=as_of)),
-            View(HOURLY, DEDUPED, gold_hourly_metrics),
+            *_gold(DEDUPED, as_of, RFM_TIERS, RFM_RECENCY),
             *_summaries(audit_by_hour=True),
         ),
         RFM_TIERS,
     )
 
 
+def _gold(orders: str, as_of: Clock, tiers: TierScheme, recency: RecencyScheme) -> list[View]:
+    user, product = {"user_id": F.col("user_id")}, {"product_id": F.col("product_id")}
+    user_day = {"order_date": utc_date("order_timestamp"), **user}
+    hour = {"metric_date": utc_date("processed_time"), "metric_hour": utc_hour("processed_time")}
+    users = partial(gold_user_dimension, as_of=as_of, tiers=tiers, recency=recency)
+    has_aged = F.col("customer_status") != recency.status("last_order_date", as_of)
+    return [
+        View(DAILY_SALES, orders, gold_daily_user_sales, groups=user_day),
+        View(PRODUCTS, orders, gold_product_performance, groups=product),
+        View(USERS, orders, users, groups=user, outdated=has_aged),
+        View(HOURLY, DEDUPED, gold_hourly_metrics, groups=hour),
+    ]
+
+
 def _summaries(audit_by_hour: bool) -> list[View]:
     audit_summary = partial(cdc_metrics_summary, by_hour=audit_by_hour)
     return [

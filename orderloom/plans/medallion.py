@@ -1,8 +1,8 @@
 """The main job: from a landing folder of JSON files to bronze, silver and gold tables.
 
 Every table follows its source through a stream with a checkpoint of its own. For stored views the
-stream only signals that the source has grown. A run without new files therefore changes nothing,
-and a refresh that failed is made up for at the next start.
+stream only tells which rows are new. A run without new files therefore changes nothing, and a
+refresh that failed is made up for at the next start.
 """
 
 from __future__ import annotations
@@ -85,6 +85,13 @@ class MedallionLoad:
             refresh_all_views(warehouse)
         return warehouse
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that earlier runs wrote and that nothing reads any more."""
+        live = self._newest_generation(f"/{_LIVE_MARKER}")
+        rebuilt = [self._generation(number).folder for number in range(live)]
+        remaining = [folder for folder in rebuilt if storage.exists(self.spark, folder)]
+        return remaining + self._generation(live).obsolete_folders()
+
     def _catch_up(self, warehouse: Warehouse) -> Warehouse:
         streams = _Streams(self.config, warehouse, continuous=False)
 
@@ -194,13 +201,13 @@ class _Streams:
         )
 
     def _upsert(self, table: Upserted) -> StreamingQuery:
-        changes = self.warehouse.stream(table.source)
+        changes = table.build(self.warehouse.stream(table.source))
         current = self.warehouse.upserted(table.name)
         current.stored.declare(changes.schema)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
             current.merge(batch, batch_id)
-            refresh_views_of(self.warehouse, table.name)
+            refresh_views_of(self.warehouse, table.name, current.stored.changed_by(batch_id))
 
         return self._keep_views(table.name, changes, merge, current.stored.folder)
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import DAY, instant, pinned, utc_date
 from orderloom.plans.layouts import AUDIT, QUARANTINE
-from orderloom.sources import storage
-from orderloom.sources.tables import materialize_partitioned, read_table
+from orderloom.sources.tables import materialize_partitioned, obsolete_folders, read_table
 
 
 class Purge(NamedTuple):
-    """The rows that are gone, and the wholly expired folders that are left for their owner."""
+    """How many rows left the table, and the replaced folders that are left for their owner."""
 
     rows_purged: int
     folders_to_delete: list[str]
@@ -38,27 +37,17 @@ class Retention:
     def purge(self, spark: SparkSession, target: str, as_of: datetime | None = None) -> Purge:
         """Remove the rows older than ``keep``; one exactly on the limit stays.
 
-        The period that holds the limit is rewritten, and newer ones are not even read. Older ones
-        are deleted if this run made the table in a scratch folder, and are otherwise only listed.
+        Older periods are emptied, the one that holds the limit is rewritten, and newer ones are not
+        even read. Replaced files are deleted if this run wrote them, and otherwise only listed.
         """
         limit = instant(pinned(as_of) - self.keep)
         expired = F.col(self.time_column) < limit
         old = read_table(spark, target).filter(F.col("period") <= self._period(limit))
-        periods = old.groupBy("period").agg(
-            F.count_if(expired).alias("expired"), F.count_if(~expired).alias("kept")
-        )
-
-        purged, left = 0, []
-        for row in periods.filter(F.col("expired") > 0).collect():
-            folder = storage.join(target, f"period={row.period}")
-            if row.kept:
-                survivors = old.filter((F.col("period") == row.period) & ~expired)
-                materialize_partitioned(survivors, target, "period", rebalance=False)
-            elif not storage.discard(spark, folder):
-                left.append(folder)
-                continue
-            purged += row.expired
-        return Purge(purged, sorted(left))
+        purged = dict(old.filter(expired).groupBy("period").count().collect())
+        if purged:
+            survivors = old.filter((F.col("period") == self._period(limit)) & ~expired)
+            materialize_partitioned(survivors, target, "period", rebalance=False, emptied=purged)
+        return Purge(sum(purged.values()), obsolete_folders(spark, target))
 
     def _period(self, time: Column | str) -> Column:
         return utc_date(time) if self.grain == "day" else F.trunc(utc_date(time), self.grain)

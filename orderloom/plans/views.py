@@ -1,60 +1,74 @@
-"""Bringing the stored views of a warehouse up to date."""
+"""Bringing the stored views of a warehouse up to date.
+
+Every way of refreshing computes rows afresh from the source table and never adds to stored
+figures, so a refresh that is repeated after a failure does no harm.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import from_micros
-from orderloom.plans.layouts import LOAD_CLOCKS, Upserted, View
+from orderloom.operators.sieve import sift
+from orderloom.plans.layouts import LOAD_CLOCKS, View
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import in_parallel
+from orderloom.sources.storage import stage, temporary_folder
 from orderloom.sources.tables import materialize, view_version
 
+# With more of a table changed than this, recomputing its views is cheaper than restating groups.
+MAX_RESTATED_SHARE = 0.05
+
 
 def refresh_all_views(warehouse: Warehouse) -> None:
     """Recompute every view in full."""
-    layout = warehouse.layout
-    sources = [name for name in layout.names if not isinstance(layout.find(name), View)]
-    in_parallel(warehouse.spark, partial(refresh_views_of, warehouse), sources)
+    in_parallel(warehouse.spark, partial(refresh_views_of, warehouse), warehouse.layout.names)
 
 
 def create_missing_views(warehouse: Warehouse, source: str) -> None:
     """Give readers empty views, rather than none, of a source that has had no rows yet."""
-    if not all(_is_stored(warehouse, view) for view in warehouse.layout.fed_by(source, View)):
+    if not _has_all_views(warehouse, source):
         refresh_views_of(warehouse, source)
 
 
-def refresh_views_of(warehouse: Warehouse, source: str, arrivals: DataFrame | None = None) -> None:
-    """Replace the views of one table, and after each of them the views that read it in turn.
+def refresh_views_of(warehouse: Warehouse, source: str, changed: DataFrame | None = None) -> None:
+    """Bring the views of one table up to date.
 
-    Given the ``arrivals`` since the last refresh, views by load date restate only their days.
+    Given the rows that were added to it or replaced since the last refresh, a view restates only
+    the days or groups that those ``changed`` rows fall into.
     """
     views = warehouse.layout.fed_by(source, View)
-    if not views:
-        return
-    rows = warehouse.table(source)
+    piecemeal = changed is not None and _has_all_views(warehouse, source)
+    by_group = (
+        piecemeal
+        and any(view.groups for view in views)
+        and changed.count() <= MAX_RESTATED_SHARE * warehouse.stored_rows(source)
+    )
 
     def refresh(view: View) -> None:
-        if view.day_column and arrivals is not None and _is_stored(warehouse, view):
-            _restate_days(warehouse, view, arrivals)
+        if view.day_column and piecemeal:
+            _restate_days(warehouse, view, changed)
+        elif view.groups and by_group:
+            _restate_groups(warehouse, view, changed)
         else:
-            materialize(view.build(rows), warehouse.path(view.name))
-        refresh_views_of(warehouse, view.name)
+            _recompute(warehouse, view)
+
+    in_parallel(warehouse.spark, refresh, views)
 
-    # Reading an upserted table takes a shuffle, which its views can share.
-    if isinstance(warehouse.layout.find(source), Upserted):
-        rows.persist(StorageLevel.DISK_ONLY)
-    try:
-        in_parallel(warehouse.spark, refresh, views)
-    finally:
-        rows.unpersist()
+
+def _recompute(warehouse: Warehouse, view: View) -> None:
+    rows = view.build(warehouse.table(view.source))
+    if view.groups:
+        warehouse.grouped(view.name).replace(rows)
+    else:
+        materialize(rows, warehouse.path(view.name))
 
 
 def _restate_days(warehouse: Warehouse, view: View, arrivals: DataFrame) -> None:
+    """Only the source's newest partitions are opened."""
     (earliest,) = arrivals.agg(F.unix_micros(F.min(LOAD_CLOCKS[view.source]))).first()
     if earliest is None:
         return
@@ -64,5 +78,22 @@ def _restate_days(warehouse: Warehouse, view: View, arrivals: DataFrame) -> None
     materialize(settled.unionByName(restated), warehouse.path(view.name))
 
 
-def _is_stored(warehouse: Warehouse, view: View) -> bool:
-    return view_version(warehouse.spark, warehouse.path(view.name)) > 0
+def _restate_groups(warehouse: Warehouse, view: View, changed: DataFrame) -> None:
+    """The source is scanned, but only the touched groups are shuffled and written."""
+    stored = warehouse.grouped(view.name)
+    touched = changed.withColumns(view.groups).select(*stored.keys)
+    if view.outdated is not None:
+        touched = touched.union(stored.read().filter(view.outdated).select(*stored.keys))
+    with temporary_folder(warehouse.spark, view.name) as scratch:
+        touched = stage(touched.distinct(), "groups", scratch)
+        source = warehouse.table(view.source).withColumns(view.groups)
+        stored.restate(touched, view.build(sift(source, touched, stored.keys).candidates))
+
+
+def _has_all_views(warehouse: Warehouse, source: str) -> bool:
+    def refreshes(view: View) -> int:
+        if view.groups:
+            return warehouse.grouped(view.name).batches_written()
+        return view_version(warehouse.spark, warehouse.path(view.name))
+
+    return all(map(refreshes, warehouse.layout.fed_by(source, View)))

@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.changes import winning_changes
-from orderloom.plans.layouts import BRONZE, SILVER, Layout, Upserted
+from orderloom.plans.layouts import BRONZE, SILVER, Layout, Upserted, View
 from orderloom.session import in_parallel
 from orderloom.sources import storage
-from orderloom.sources.tables import materialize, read_table
+from orderloom.sources.tables import materialize, obsolete_folders, read_table
+from orderloom.streaming.batches import BatchedTable, GroupedView
 from orderloom.streaming.upserts import CurrentRows
 
 # A stream owns the folder it appends to, so orders re-admitted to silver are stored beside it.
 READMITTED = f"{SILVER}_readmitted"
 
+# The folders that hold one view for each panel.
+DASHBOARD = "dashboard"
+SCORECARD = "scorecard"
+
 
 class Tables(Protocol):
     """What dashboards and reports read from."""
@@ -45,10 +50,18 @@ class Warehouse:
         """A snapshot of the table, without the load dates before that of ``since``."""
         if name == SILVER:
             return self.silver(since=since).drop("is_recovered")
-        if isinstance(self.layout.find(name), Upserted):
+        table = self.layout.find(name)
+        if isinstance(table, Upserted):
             return self.upserted(name).read()
+        if isinstance(table, View) and table.groups:
+            return self.grouped(name).read()
         return read_table(self.spark, self.path(name), since=since)
 
+    def stored_rows(self, name: str) -> int:
+        """The table's size from its files' footers, which includes rows that have been replaced."""
+        is_upserted = isinstance(self.layout.find(name), Upserted)
+        return (self.upserted(name).stored.rows() if is_upserted else self.table(name)).count()
+
     def stream(self, name: str) -> DataFrame:
         """The rows of an appended table as they arrive."""
         if name == SILVER:
@@ -58,6 +71,9 @@ class Warehouse:
     def upserted(self, name: str) -> CurrentRows:
         return CurrentRows(self.spark, self.path(name), self.layout.find(name).feed)
 
+    def grouped(self, name: str) -> GroupedView:
+        return GroupedView(self.spark, self.path(name), list(self.layout.find(name).groups))
+
     def silver(self, stream: bool = False, since: datetime | None = None) -> DataFrame:
         """Validated orders and those re-admitted from quarantine, which are ``is_recovered``."""
         validated = read_table(self.spark, self.path(SILVER), stream, since)
@@ -76,6 +92,16 @@ class Warehouse:
         for name in self.layout.names:
             self.table(name).createOrReplaceTempView(name)
 
+    def obsolete_folders(self) -> list[str]:
+        """What tables, dashboards and their panels have replaced, and nothing reads any more."""
+        tables = storage.find(self.spark, self.folder, "*")
+        panels = storage.find(self.spark, self.folder, f"{{{DASHBOARD},{SCORECARD}}}/*")
+        found = []
+        for path in map(self.path, tables + panels):
+            found += obsolete_folders(self.spark, path)
+            found += BatchedTable(self.spark, path).obsolete_folders()
+        return found
+
 
 class DerivedTables:
     """The tables as queries over a bronze DataFrame, for data that no load has built them for."""
@@ -89,11 +115,9 @@ class DerivedTables:
         """The whole table, since it has no partitions that could be left out."""
         if name not in self._tables:
             table = self.layout.find(name)
-            source = self.table(table.source)
-            upserted = isinstance(table, Upserted)
-            self._tables[name] = (
-                winning_changes(source, table.feed) if upserted else table.build(source)
-            )
+            rows = table.build(self.table(table.source))
+            is_upserted = isinstance(table, Upserted)
+            self._tables[name] = winning_changes(rows, table.feed) if is_upserted else rows
         return self._tables[name]
 
     def store(self, folder: str, names: Iterable[str]) -> DerivedTables:

@@ -15,8 +15,8 @@ from orderloom.session import on_single_machine
 
 join = posixpath.join
 
-# The scratch folders that this process has made; nothing outside them is ever deleted.
-_own_folders: list[str] = []
+# The folders that this process has made; nothing outside them is ever deleted.
+_own_folders: set[PurePosixPath] = set()
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -85,7 +85,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the cluster's shared checkpoint area, kept until the application ends."""
-    return _own_folder(spark, _shared_area(spark), label)
+    return _folder_until_exit(spark, _shared_area(spark), label)
 
 
 @contextmanager
@@ -96,14 +96,21 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
     finally:
         discard(spark, folder)
-        _own_folders.remove(folder)
+
+
+def own_name(parent: str, label: str) -> str:
+    """A unique name for a new folder, which this run may therefore :func:`discard` again."""
+    folder = join(parent, f"{label}-{uuid.uuid4().hex}")
+    _own_folders.add(PurePosixPath(folder))
+    return folder
 
 
 def discard(spark: SparkSession, path: str) -> bool:
-    """Delete a path if it lies in a scratch folder of this run, and say whether it did."""
+    """Delete a path if it lies in a folder that this run made, and say whether it did."""
     parts = PurePosixPath(path)
-    if ".." in parts.parts or not any(map(parts.is_relative_to, _own_folders)):
+    if ".." in parts.parts or _own_folders.isdisjoint([parts, *parts.parents]):
         return False
+    _own_folders.discard(parts)
     file_system, location = hadoop_path(spark, path)
     file_system.cancelDeleteOnExit(location)
     return file_system.delete(location, True)
@@ -123,14 +130,14 @@ def _shared_area(spark: SparkSession) -> str:
         return area
     if not on_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(_own_folder(spark, f"file:{tempfile.gettempdir()}", "orderloom"))
+    local_area = _folder_until_exit(spark, f"file:{tempfile.gettempdir()}", "orderloom")
+    context.setCheckpointDir(local_area)
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession, parent: str, label: str) -> str:
-    folder = join(parent, f"{label}-{uuid.uuid4().hex}")
+def _folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
+    folder = own_name(parent, label)
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    _own_folders.append(folder)
     return folder

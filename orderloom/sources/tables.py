@@ -1,17 +1,44 @@
-"""Stored Parquet tables: views, partitioned tables and backups."""
+"""Stored Parquet tables: views, partitioned tables and backups.
+
+Nothing is overwritten. A refresh goes into a new version folder, which counts once its marker is
+written. Readers therefore get the previous contents while it runs, and keep them if it fails.
+"""
 
 from __future__ import annotations
 
-import re
+import json
+import posixpath
+from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.functions.clock import instant, utc_date
 from orderloom.sources import storage
-from orderloom.sources.schemas import LOAD_DATE, SchemaStore, read_schema
+from orderloom.sources.schemas import LOAD_DATE, SchemaStore
+
+_MARKER = "_finished.json"
+
+
+class Version(NamedTuple):
+    """One finished refresh of a view."""
+
+    number: int
+    folder: str
+
+
+def versions(spark: SparkSession, target: str) -> list[Version]:
+    """The stored versions of a view, oldest first; none if there is no view."""
+    names = map(posixpath.dirname, storage.find(spark, target, f"version-*/{_MARKER}"))
+    return [Version(int(name.split("-")[1]), storage.join(target, name)) for name in names]
+
+
+def view_version(spark: SparkSession, target: str) -> int:
+    """The number of the view's last finished refresh; 0 if there is no view."""
+    return max((version.number for version in versions(spark, target)), default=0)
 
 
 def table_schema(spark: SparkSession, target: str) -> SchemaStore:
@@ -30,11 +57,10 @@ def read_table(
 
     A table that is partitioned by load date leaves out the days before that of ``since``.
     """
-    copy = _current_copy(spark, target)
-    if copy.version:
+    if stored := versions(spark, target):
         if stream:
             raise ValueError(f"{target} is replaced on refresh, so it cannot be read as a stream")
-        return spark.read.schema(read_schema(spark, copy.marker)).parquet(copy.folder)
+        return _read_view(spark, target, stored[-1])
 
     schema = table_schema(spark, target).latest() or spark.read.parquet(target).schema
     rows = (spark.readStream if stream else spark.read).schema(schema).parquet(target)
@@ -46,36 +72,40 @@ def read_table(
 def materialize(df: DataFrame, target: str, version: int | None = None) -> DataFrame:
     """Create or refresh a stored view, and return it as read back.
 
-    Refreshes alternate between two copies and mark a copy once it is complete. Readers get the
-    previous contents while a refresh runs and keep them if it fails, and ``df`` may itself be built
-    on those contents. A ``version`` must be greater than the last; by default it is the next.
+    ``df`` may itself be built on the previous contents, which stay until the next refresh for the
+    sake of running queries. A ``version`` must be greater than the last; by default it is the next.
     """
     spark = df.sparkSession
-    current = _current_copy(spark, target)
-    copy = _Copy(version or current.version + 1, 1 - current.slot, target)
-    df.write.mode("overwrite").parquet(copy.folder)
-    storage.write_text(spark, copy.marker, df.schema.json())
-    return spark.read.schema(df.schema).parquet(copy.folder)
+    earlier = versions(spark, target)
+    folder = _write_version(df, target, version or (earlier[-1].number + 1 if earlier else 1))
+    for old in earlier[:-1]:
+        storage.discard(spark, old.folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
-def view_version(spark: SparkSession, target: str) -> int:
-    """The version of the view's last finished refresh; 0 if there is no view."""
-    return _current_copy(spark, target).version
+def materialize_partitioned(
+    df: DataFrame, target: str, by: str, rebalance: bool = True, emptied: Iterable[object] = ()
+) -> None:
+    """Replace the partitions that ``df`` has rows for, all at once, and leave the others as stored.
 
+    Partitions whose value is listed as ``emptied`` are replaced even if ``df`` has no rows for
+    them. Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    """
+    spark = df.sparkSession
+    last = view_version(spark, target)
+    _write_version(df.hint("rebalance", by) if rebalance else df, target, last + 1, by, emptied)
+    if last:
+        for folder in obsolete_folders(spark, target):
+            storage.discard(spark, folder)
 
-def materialize_partitioned(df: DataFrame, target: str, by: str, rebalance: bool = True) -> None:
-    """Write the partitions that ``df`` has rows for, and leave all others as they are stored.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    """
-    table_schema(df.sparkSession, target).save(df.schema)
-    (
-        (df.hint("rebalance", by) if rebalance else df)
-        .write.partitionBy(by)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(target)
-    )
+def obsolete_folders(spark: SparkSession, target: str) -> list[str]:
+    """What is left of a view's replaced contents, because another run had written them."""
+    stored = versions(spark, target)
+    partitions = _partition_copies(spark, stored)
+    if partitions:
+        return sorted(folder for copies in partitions for folder in copies[:-1])
+    return [version.folder for version in stored[:-2]]
 
 
 def write_once(df: DataFrame, target: str) -> bool:
@@ -92,25 +122,37 @@ def write_once(df: DataFrame, target: str) -> bool:
     return True
 
 
-class _Copy(NamedTuple):
-    """One of the two copies of a view."""
-
-    version: int
-    slot: int
-    target: str
-
-    @property
-    def folder(self) -> str:
-        return storage.join(self.target, f"copy-{self.slot}")
-
-    @property
-    def marker(self) -> str:
-        return storage.join(self.folder, f"_version-{self.version}")
-
-
-def _current_copy(spark: SparkSession, target: str) -> _Copy:
-    copies = [_Copy(version=0, slot=0, target=target)]
-    for marker in storage.find(spark, target, "copy-[01]/_version-*"):
-        slot, version = map(int, re.findall(r"\d+", marker))
-        copies.append(_Copy(version, slot, target))
-    return max(copies)
+def _write_version(
+    df: DataFrame, target: str, number: int, by: str | None = None, emptied: Iterable[object] = ()
+) -> str:
+    spark = df.sparkSession
+    folder = storage.own_name(target, f"version-{number:010}")
+    try:
+        df.write.parquet(folder, partitionBy=by)
+    except Exception:
+        storage.discard(spark, folder)
+        raise
+    for value in emptied:
+        storage.make_folder(spark, storage.join(folder, f"{by}={value}"))
+    description = {"schema": df.schema.jsonValue(), "partitioned": bool(by)}
+    storage.write_text(spark, storage.join(folder, _MARKER), json.dumps(description))
+    return folder
+
+
+def _read_view(spark: SparkSession, target: str, newest: Version) -> DataFrame:
+    description = json.loads(storage.read_text(spark, storage.join(newest.folder, _MARKER)))
+    reader = spark.read.schema(StructType.fromJson(description["schema"]))
+    if not description["partitioned"]:
+        return reader.parquet(newest.folder)
+    current = [copies[-1] for copies in _partition_copies(spark, versions(spark, target))]
+    # The second option lets partitions of one table lie in different version folders.
+    return reader.options(basePath=target, ignoreInvalidPartitionPaths=True).parquet(*current)
+
+
+def _partition_copies(spark: SparkSession, stored: list[Version]) -> list[list[str]]:
+    """For each partition, its folders in the order of their versions."""
+    copies: dict[str, list[str]] = {}
+    for version in stored:
+        for name in storage.find(spark, version.folder, "*=*"):
+            copies.setdefault(name, []).append(storage.join(version.folder, name))
+    return list(copies.values())

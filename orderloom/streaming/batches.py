@@ -1,21 +1,22 @@
 """Tables written one micro-batch at a time, for streams that do more than append.
 
 Plain Parquet has no ``MERGE``, and rewriting a large table for every batch is out of the question.
-Each batch instead writes only its own rows into a folder of its own. Replaying a batch finds that
-folder and changes nothing.
+Each batch instead writes only its own rows into a folder of its own, and now and then the batches
+are folded into one copy. Replaying a batch finds its folder and changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from orderloom.operators.ranking import Order, first_per_key
-from orderloom.sources import storage
-from orderloom.sources.tables import materialize, read_table, table_schema, view_version
+from orderloom.operators.sieve import sift
+from orderloom.sources import storage, tables
 
 BATCH = "_batch"
 
@@ -23,6 +24,13 @@ BATCH = "_batch"
 MAX_LOOSE_BATCHES = 100
 
 
+class _Contents(NamedTuple):
+    """The folders that make up a table, oldest first, and the batches that are not folded yet."""
+
+    folders: list[str]
+    loose: range
+
+
 class BatchedTable:
     """The rows of all finished batches, each marked with its batch number, counted from 0."""
 
@@ -30,13 +38,20 @@ class BatchedTable:
         self.spark = spark
         self.folder = folder
         self._compacted = storage.join(folder, "compacted")
+        self._schema: StructType | None = None
 
     def declare(self, schema: StructType) -> None:
         """Record the columns, which makes the table readable before its first batch."""
-        table_schema(self.spark, self.folder).save(StructType(list(schema)).add(BATCH, LongType()))
+        marked = StructType(list(schema)).add(BATCH, LongType()).toNullable()
+        if marked != self._schema:
+            tables.table_schema(self.spark, self.folder).save(marked)
+            self._schema = marked
+
+    def loose_batches(self) -> range:
+        return self._contents().loose
 
     def batches_written(self) -> int:
-        return self._loose_batches().stop
+        return self.loose_batches().stop
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the next batch; one that is stored already is left as it is."""
@@ -44,57 +59,72 @@ class BatchedTable:
         if batch_id > expected:
             raise ValueError(f"{self.folder} lacks batch {expected}, so it cannot take {batch_id}")
         if batch_id == expected:
-            self.declare(rows.schema)
-            (
-                rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .mode("overwrite")
-                .parquet(self._folder_of(batch_id))
-            )
+            tables.materialize(self._marked(rows, batch_id), self._folder_of(batch_id))
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self._read([batch_id])
+        return tables.read_table(self.spark, self._folder_of(batch_id))
 
     def rows(self) -> DataFrame:
-        """The compacted copy, if there is one, and the batches since."""
-        loose = self._loose_batches()
-        rows = self._read(loose)
-        if loose.start:
-            compacted = read_table(self.spark, self._compacted)
-            rows = rows.unionByName(compacted.filter(~F.col(BATCH).isin(*loose)))
-        return rows
+        """All stored rows, also those that a later batch has replaced."""
+        return self._read(self._contents().folders)
 
     def read(self) -> DataFrame:
-        return self._live(self.rows()).drop(BATCH)
+        return self._live(self._contents().folders).drop(BATCH)
+
+    def with_earlier_rows(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
+        """A loose batch and the earlier rows of its keys, along with those of a few other keys."""
+        batch = self.batch(batch_id)
+        if not batch_id:
+            return batch
+        earlier = self.rows().filter(F.col(BATCH) < batch_id)
+        return batch.unionByName(sift(earlier, batch, keys).candidates)
 
     def compact(self, min_batches: int = 1) -> None:
         """Fold all batches into one copy, if at least ``min_batches`` are not in it yet."""
-        loose = self._loose_batches()
+        folders, loose = self._contents()
         if len(loose) >= min_batches:
-            settled = self._live(self.rows().filter(F.col(BATCH) < loose.stop))
-            materialize(settled, self._compacted, version=loose.stop)
+            tables.materialize(self._live(folders), self._compacted, version=loose.stop)
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def obsolete_folders(self) -> list[str]:
+        """The copies and batches that even a query begun before the last fold does not read."""
+        copies = tables.versions(self.spark, self._compacted)
+        first_needed = self._folder_of(copies[-2].number if len(copies) > 1 else 0)
+        names = storage.find(self.spark, self.folder, "batch-*")
+        batches = (storage.join(self.folder, name) for name in names)
+        folded = [batch for batch in batches if batch < first_needed]
+        return folded + tables.obsolete_folders(self.spark, self._compacted)
+
+    def _live(self, folders: list[str]) -> DataFrame:
+        return self._read(folders)
+
+    def _marked(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        self.declare(rows.schema)
+        return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
 
     def _folder_of(self, batch_id: int) -> str:
         return storage.join(self.folder, f"batch-{batch_id:010}")
 
-    def _loose_batches(self) -> range:
-        first = end = view_version(self.spark, self._compacted)
-        while storage.exists(self.spark, storage.join(self._folder_of(end), "_SUCCESS")):
+    def _contents(self) -> _Contents:
+        parts = tables.versions(self.spark, self._compacted)[-1:]
+        first = end = parts[0].number if parts else 0
+        while finished := tables.versions(self.spark, self._folder_of(end)):
+            parts.append(finished[-1])
             end += 1
-        return range(first, end)
+        return _Contents([part.folder for part in parts], range(first, end))
 
-    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
-        schema = table_schema(self.spark, self.folder).latest()
-        if schema is None:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        self._schema = self._schema or tables.table_schema(self.spark, self.folder).latest()
+        if self._schema is None:
             raise FileNotFoundError(f"No table at {self.folder}")
-        return self.spark.read.schema(schema).parquet(*map(self._folder_of, batch_ids))
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
 
 class UpsertTable(BatchedTable):
-    """One row for each key: the first by ``precedence``, by default the one written last."""
+    """One row for each key: the first by ``precedence``, by default the one written last.
+
+    A batch must hold each key at most once. Reading shuffles only the rows whose keys occur in
+    later batches; the bulk of the table is simply scanned.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, keys: Sequence[str], precedence: Order = ()
@@ -103,10 +133,51 @@ class UpsertTable(BatchedTable):
         self.keys = list(keys)
         self.precedence = [*precedence, BATCH] if precedence else [F.desc(BATCH)]
 
-    def _live(self, rows: DataFrame) -> DataFrame:
+    def look_up(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that agree with a ``wanted`` one in some of the table's keys, and a few more."""
+        return self._winners(sift(self.rows(), wanted, keys).candidates).drop(BATCH)
+
+    def changed_by(self, batch_id: int) -> DataFrame | None:
+        """The rows of a batch and those that they may replace; unknown once it is folded."""
+        if batch_id not in self.loose_batches():
+            return None
+        related = self.with_earlier_rows(batch_id, self.keys)
+        return related.join(self.batch(batch_id), self.keys, "left_semi").drop(BATCH)
+
+    def _live(self, folders: list[str]) -> DataFrame:
+        bulk = self._read(folders[:1])
+        if len(folders) <= 1:
+            return bulk
+        later = self._read(folders[1:])
+        contested, settled = sift(bulk, later, self.keys)
+        return settled.unionByName(self._winners(contested.unionByName(later)))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, self.precedence)
 
 
-def having_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``; Spark broadcasts those keys while they are few."""
-    return rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+class GroupedView(UpsertTable):
+    """A stored aggregate that is replaced as a whole or a few groups at a time."""
+
+    def read(self) -> DataFrame:
+        return super().read().drop("_exists")
+
+    def replace(self, rows: DataFrame) -> None:
+        number = self.batches_written()
+        whole = self._marked(rows.withColumn("_exists", F.lit(True)), number)
+        tables.materialize(whole, self._compacted, version=number + 1)
+
+    def restate(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Replace each of the distinct ``groups`` by its row; one that has no row disappears."""
+        wanted = groups.select(F.struct(*self.keys).alias("_group"))
+        found = rows.withColumn("_exists", F.lit(True))
+        restated = (
+            wanted.join(found, F.col("_group") == F.struct(*self.keys), "left")
+            .withColumns({key: F.col("_group")[key] for key in self.keys})
+            .drop("_group")
+        )
+        self.write(self.batches_written(), restated)
+        self.compact(MAX_LOOSE_BATCHES)
+
+    def _live(self, folders: list[str]) -> DataFrame:
+        return super()._live(folders).filter("_exists")

@@ -6,7 +6,6 @@ Each ends up the same however the stream is cut into batches and however often i
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,13 +24,7 @@ from orderloom.operators.ranking import top_per_key
 from orderloom.operators.validation import ORDER_RULES
 from orderloom.sources.storage import join, temporary_folder
 from orderloom.streaming.appends import checkpoint_of, on_each_batch
-from orderloom.streaming.batches import (
-    BATCH,
-    MAX_LOOSE_BATCHES,
-    BatchedTable,
-    UpsertTable,
-    having_keys_of,
-)
+from orderloom.streaming.batches import BATCH, MAX_LOOSE_BATCHES, BatchedTable, UpsertTable
 
 
 class MergedTable(ABC):
@@ -90,15 +83,16 @@ class RowHistory(MergedTable):
         self.stored = UpsertTable(spark, folder, feed.identity())
 
     def read(self) -> DataFrame:
-        return self._accepted().filter(~self.feed.is_delete())
+        return self._accepted(self.stored.read()).filter(~self.feed.is_delete())
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = having_keys_of(self._accepted(), batch, self.feed.keys) if batch_id else None
+        accepted = self._accepted(self.stored.look_up(batch, self.feed.keys)) if batch_id else None
         with temporary_folder(self.stored.spark, "history") as scratch:
             self.stored.write(batch_id, history_updates(accepted, batch, self.feed, scratch))
 
-    def _accepted(self) -> DataFrame:
-        return self.stored.read().filter(~F.col("_stale")).drop("_stale")
+    @staticmethod
+    def _accepted(changes: DataFrame) -> DataFrame:
+        return changes.filter(~F.col("_stale")).drop("_stale")
 
 
 class CustomerTotals(MergedTable):
@@ -134,39 +128,35 @@ class CustomerTotals(MergedTable):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.stored.write(batch_id, winning_changes(batch, self.orders.feed))
         self.ledger.write(batch_id, self._entries(batch_id))
-        self.stored.write(batch_id, self._totals(_touched(self.ledger, batch_id, ["user_id"])))
+        self.stored.write(batch_id, self._totals(batch_id))
 
     def _entries(self, batch_id: int) -> DataFrame:
         """For every order that the batch wins: its new version, and the one that this replaces."""
         orders, is_new = self.orders.stored, F.col("rank_no") == 1
         won = F.bool_or(is_new & (F.col(BATCH) == batch_id))
+        versions = orders.with_earlier_rows(batch_id, orders.keys)
         return (
-            top_per_key(_touched(orders, batch_id, orders.keys), orders.keys, orders.precedence, 2)
+            top_per_key(versions, orders.keys, orders.precedence, 2)
             .withColumn("won", won.over(Window.partitionBy(*orders.keys)))
             .filter(F.col("won") & ~self.orders.feed.is_delete() & passes(ORDER_RULES))
             .select(*self._ENTRY, F.when(is_new, 1).otherwise(-1).alias("sign"))
         )
 
-    def _totals(self, entries: DataFrame) -> DataFrame:
+    def _totals(self, batch_id: int) -> DataFrame:
         """A customer whose entries all cancel out gets a row without orders, which hides them."""
         held, value = F.col("held"), F.col("lifetime_value")
         return (
-            entries.groupBy(*self._ENTRY)
-            .agg((F.sum("sign") > 0).alias("held"))
+            self.ledger.with_earlier_rows(batch_id, ["user_id"])
+            .groupBy(*self._ENTRY)
+            .agg((F.sum("sign") > 0).alias("held"), F.max(BATCH).alias(BATCH))
             .groupBy("user_id")
             .agg(
                 F.count_if(held).alias("lifetime_orders"),
                 exact_sum(F.when(held, F.col("amount"))).alias("lifetime_value"),
                 F.max(F.when(held, F.col("order_timestamp"))).alias("last_order_date"),
+                F.max(BATCH).alias(BATCH),
             )
+            .filter(F.col(BATCH) == batch_id)
+            .drop(BATCH)
             .withColumn("customer_tier", self.tiers.tier(value))
         )
-
-
-def _touched(table: BatchedTable, batch_id: int, keys: Sequence[str]) -> DataFrame:
-    """A stored batch together with the earlier rows of its keys."""
-    batch = table.batch(batch_id)
-    if not batch_id:
-        return batch
-    earlier = table.rows().filter(F.col(BATCH) < batch_id)
-    return batch.unionByName(having_keys_of(earlier, batch, keys))

@@ -3,6 +3,7 @@ import pytest
 from orderloom.plans.config import LoadConfig
 from orderloom.plans.medallion import MedallionLoad
 from orderloom.session import build_session
+from orderloom.sources import storage
 from tests.support import AS_IF_LARGE, NOW
 
 
@@ -38,6 +39,12 @@ def many_partitions(configure):
         configure(key, value)
 
 
+@pytest.fixture
+def as_new_run(monkeypatch):
+    """Forget which folders this process has made, as a later run would not know them."""
+    return lambda: monkeypatch.setattr(storage, "_own_folders", set())
+
+
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from orderloom.functions.clock import MINUTE, SECOND
-from orderloom.operators import latency
+from orderloom.operators import latency, sieve
 from orderloom.queries import feed, timeliness
 from tests.support import NOW, frame, records, rows, sample_dir
 
@@ -49,9 +49,13 @@ def test_counting_interpolates_between_negative_latencies(spark):
     assert stats(spark, [("a", NOW)], ingested, max_joined=0) == pytest.approx(expected)
 
 
-def test_too_many_recent_orders_are_not_broadcast(spark, many_partitions, monkeypatch):
-    monkeypatch.setattr(latency, "MAX_BROADCAST_IDS", 0)
-    assert stats(spark, [("a", NOW)] * 2, [("a", NOW - MINUTE), ("b", NOW)]) == (60, 60, 60, 60)
+@pytest.mark.parametrize("max_joined", [0, 10**6], ids=["by counting", "by joining"])
+def test_so_many_recent_orders_that_the_sieve_holds_nothing_back(
+    spark, many_partitions, monkeypatch, max_joined
+):
+    monkeypatch.setattr(sieve, "SIEVE_BITS", 1)
+    processed, ingested = [("a", NOW)] * 2, [("a", NOW - MINUTE), ("b", NOW), (None, NOW)]
+    assert stats(spark, processed, ingested, max_joined=max_joined) == (60, 60, 60, 60)
 
 
 def test_daily_percentiles_are_within_one_percent_of_their_rank(spark):

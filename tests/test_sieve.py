@@ -1,0 +1,32 @@
+"""Sifting a table by the keys of another."""
+
+import pytest
+
+from orderloom.operators import sieve
+from tests.support import assert_same_rows, frame, plan_of, rows
+
+SCHEMA = "user string, day int"
+TABLE = [(user, day) for user in (None, "", "a", "A", "é") for day in (None, *range(40))] * 2
+WANTED = [(None, None), ("", 0), ("a", None), *[("A", day) for day in range(20)] * 2, ("new", 1)]
+
+
+def sifted(spark):
+    return sieve.sift(frame(spark, TABLE, SCHEMA), frame(spark, WANTED, SCHEMA), ["user", "day"])
+
+
+@pytest.mark.parametrize("bits", [1, 100, sieve.SIEVE_BITS])
+def test_no_row_is_lost_and_no_key_is_torn_however_full_the_sieve(spark, monkeypatch, bits):
+    monkeypatch.setattr(sieve, "SIEVE_BITS", bits)
+    candidates, others = map(rows, sifted(spark))
+    assert_same_rows(candidates + others, TABLE)
+    assert set(others).isdisjoint([*WANTED, *candidates])
+
+
+def test_a_roomy_sieve_lets_only_wanted_keys_through(spark):
+    assert set(rows(sifted(spark).candidates)) == set(WANTED) & set(TABLE)
+
+
+def test_only_the_bitmap_is_shuffled(spark, many_partitions):
+    for part in sifted(spark):
+        shuffles = [line for line in plan_of(part).splitlines() if "hashpartitioning" in line]
+        assert len(shuffles) == 1 and "_word" in shuffles[0]

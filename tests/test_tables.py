@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from orderloom.session import in_parallel, library_defaults
 from orderloom.sources import storage
 from orderloom.sources.exports import read_export
-from orderloom.sources.tables import materialize, read_table, view_version, write_once
+from orderloom.sources.tables import (
+    materialize,
+    materialize_partitioned,
+    obsolete_folders,
+    read_table,
+    versions,
+    view_version,
+    write_once,
+)
 from orderloom.streaming.appends import catch_up
 from tests.support import deliver, raw_order, values
 
@@ -36,6 +44,26 @@ def test_a_failed_refresh_keeps_the_previous_contents(spark, tmp_path):
     assert values(read_table(spark, str(tmp_path)), "id") == [0]
 
 
+def test_a_failed_restatement_changes_no_partition(spark, tmp_path):
+    days = spark.range(4).withColumn("day", F.col("id"))
+    materialize_partitioned(days, str(tmp_path), "day")
+    broken = days.withColumn("id", F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(9))
+    with pytest.raises(PySparkException, match="lost"):
+        materialize_partitioned(broken, str(tmp_path), "day", rebalance=False)
+    assert sorted(values(read_table(spark, str(tmp_path)), "id")) == [0, 1, 2, 3]
+
+
+def test_versions_of_an_earlier_run_are_listed_but_not_deleted(spark, tmp_path, as_new_run):
+    target = str(tmp_path)
+    materialize(spark.range(1), target)
+    as_new_run()
+    for size in (2, 3, 4):
+        materialize(spark.range(size), target)
+    stored = versions(spark, target)
+    assert [version.number for version in stored] == [1, 3, 4]
+    assert obsolete_folders(spark, target) == [stored[0].folder]
+
+
 def test_a_view_cannot_be_streamed(spark, tmp_path):
     materialize(spark.range(1), str(tmp_path))
     with pytest.raises(ValueError, match="replaced on refresh"):

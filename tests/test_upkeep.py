@@ -11,9 +11,9 @@ from orderloom.plans.layouts import QUARANTINE, SILVER
 from orderloom.plans.retention import Retention
 from orderloom.plans.warehouse import Warehouse
 from orderloom.queries import feed
-from orderloom.sources.storage import scratch_folder
+from orderloom.sources import storage
 from orderloom.sources.tables import materialize, read_table
-from tests.support import NOW, data_files, frame, raw_order, rows, values
+from tests.support import NOW, assert_same_rows, data_files, frame, plan_of, raw_order, rows, values
 
 
 def test_only_the_dates_of_new_orders_are_rewritten(spark, tmp_path):
@@ -22,7 +22,8 @@ def test_only_the_dates_of_new_orders_are_rewritten(spark, tmp_path):
         return silver_orders(frame(spark, orders, "order_feed"), NOW)
 
     upkeep.build_daily_sales(silver(1, 2, None), str(tmp_path))
-    untouched = data_files(tmp_path / "order_date=2025-06-01")
+    (first_day,) = tmp_path.glob("*/order_date=2025-06-01")
+    untouched = data_files(first_day)
     for _ in range(2):
         arrivals, everything = silver(2, 3, None), silver(1, 2, None, 2, 3, None)
         dates = upkeep.restate_daily_sales(everything, arrivals, str(tmp_path))
@@ -32,7 +33,11 @@ def test_only_the_dates_of_new_orders_are_rewritten(spark, tmp_path):
             (date(2025, 6, 3), 1, "new"),
             (None, 2, "restated"),
         }
-    assert untouched and data_files(tmp_path / "order_date=2025-06-01") == untouched
+    assert untouched and data_files(first_day) == untouched
+    assert len(list(tmp_path.glob("*/order_date=*"))) == 4
+
+    recent = read_table(spark, str(tmp_path)).filter("order_date >= '2025-06-03'")
+    assert ">= 2025-06-03" in plan_of(recent).partition("PartitionFilters")[2]
 
 
 def test_exporting_a_day_again_replaces_it(spark, tmp_path):
@@ -78,15 +83,22 @@ TIMES = [(LIMIT - 100 * DAY,), (LIMIT - SECOND,), (LIMIT,), (NOW,), (None,)]
 
 @pytest.mark.parametrize("grain", ["day", "week", "month"])
 def test_expired_rows_leave_storage(spark, grain):
-    retention, target = Retention("time", 45 * DAY, grain), scratch_folder(spark, "log")
+    retention, target = Retention("time", 45 * DAY, grain), storage.scratch_folder(spark, "log")
     retention.write(frame(spark, TIMES, "time timestamp"), target)
     assert retention.purge(spark, target, NOW) == (2, [])
     assert retention.purge(spark, target, NOW) == (0, [])
-    assert set(values(spark.read.parquet(target), "time")) == {LIMIT, NOW, None}
+    all_files = spark.read.parquet(target, recursiveFileLookup=True)
+    for table in (all_files, read_table(spark, target)):
+        assert_same_rows(rows(table, "time"), TIMES[2:])
 
 
-def test_expired_folders_of_a_given_table_are_only_listed(spark, tmp_path):
+def test_expired_files_of_an_earlier_run_leave_the_table_but_are_only_listed(
+    spark, tmp_path, as_new_run
+):
     retention, target = Retention("time", 45 * DAY), str(tmp_path)
     retention.write(frame(spark, TIMES, "time timestamp"), target)
-    assert retention.purge(spark, target, NOW) == (1, [f"{target}/period=2025-02-01"])
-    assert read_table(spark, target).count() == 4
+    written, replaced = data_files(target), sorted(map(str, tmp_path.glob("*/period=2025-0[25]*")))
+    as_new_run()
+    assert retention.purge(spark, target, NOW) == (2, replaced)
+    assert_same_rows(rows(read_table(spark, target), "time"), TIMES[2:])
+    assert written.items() <= data_files(target).items()
