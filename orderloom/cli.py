@@ -1,4 +1,4 @@
-"""The command line: run a load, look at its tables, or answer a query over an export."""
+"""The command line: run a load, look at its tables, follow a feed, or query an export."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import logging
 import signal
 import sys
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -27,6 +27,12 @@ from orderloom.plans.supervisor import COMPLETED, Supervisor
 from orderloom.plans.warehouse import DASHBOARD, SCORECARD
 from orderloom.session import build_session
 from orderloom.sources import storage
+from orderloom.sources.exports import SCHEMAS
+from orderloom.streaming.alerts import GradedReadings
+from orderloom.streaming.upserts import CurrentRows, CustomerTotals, MergedTable, RowHistory
+
+# The tables that can be kept from a feed of order changes.
+CHANGE_TABLES = {"orders": CurrentRows, "history": RowHistory, "customers": CustomerTotals}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,9 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     spark = build_session(args.master)
     try:
-        if args.command == "query":
-            return _query(spark, args)
-        return args.action(MedallionLoad(spark, args.config), args)
+        return args.action(MedallionLoad(spark, args.config) if "config" in args else spark, args)
     except (AnalysisException, FileNotFoundError, layouts.NoSuchTable) as error:
         print(f"orderloom: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 2
@@ -164,7 +168,29 @@ def _obsolete(load: MedallionLoad, args: argparse.Namespace) -> int:
     return 0
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge new files of order changes into current orders, their history or customer totals."""
+    table = CHANGE_TABLES[args.table](spark, args.target)
+    _show({args.table: _merged(table, "order_changes", args)}, args)
+    return 0
+
+
+def _grade(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Grade new files of metric readings against alert rules, and show the newest breaches."""
+    rules = spark.read.schema(SCHEMAS["alert_rules"]).parquet(args.rules)
+    graded = _merged(GradedReadings(spark, args.target, rules), "metric_readings", args)
+    _show({"breaches": breaches(graded).orderBy("observed_at", ascending=False)}, args)
+    return 0
+
+
+def _merged(table: MergedTable, feed: str, args: argparse.Namespace) -> DataFrame:
+    stream = table.stored.spark.readStream.schema(SCHEMAS[feed]).parquet(args.source)
+    table.follow(stream, args.every).awaitTermination()
+    return table.read()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a query over a folder of exported tables."""
     query = queries.by_name()[args.name]
     is_dated = args.as_of and "as_of" in inspect.signature(query).parameters
     result = query(spark, args.data_dir, **({"as_of": args.as_of} if is_dated else {}))
@@ -194,12 +220,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=25, help="rows to show of each result")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def on_load(name: str, action) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=action.__doc__)
-        command.add_argument("config", type=_config, help="JSON file with the load's settings")
+    def add(name: str, action: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         return command
 
+    def on_load(name: str, action: Callable) -> argparse.ArgumentParser:
+        command = add(name, action)
+        command.add_argument("config", type=_config, help="JSON file with the load's settings")
+        return command
+
+    def on_feed(name: str, action: Callable) -> argparse.ArgumentParser:
+        command = add(name, action)
+        command.add_argument("source", help="folder in which the feed's Parquet files arrive")
+        command.add_argument("target", help="folder for the table and its checkpoint")
+        command.add_argument("--every", help="keep running, at an interval such as '30 seconds'")
+        return command
+
     on_load("load", _load).add_argument(
         "--full-refresh", action="store_true", help="rebuild everything from the source files"
     )
@@ -221,8 +258,11 @@ def _parser() -> argparse.ArgumentParser:
     backup.add_argument("target")
     backup.add_argument("--table", default=layouts.USERS)
 
+    on_feed("follow", _follow).add_argument("--table", choices=CHANGE_TABLES, required=True)
+    on_feed("grade", _grade).add_argument("--rules", required=True, help="Parquet table of rules")
+
     commands.add_parser("list", help="List the queries over exported tables.")
-    query = commands.add_parser("query", help="Run a query over a folder of exported tables.")
+    query = add("query", _query)
     query.add_argument("name", choices=queries.by_name(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time to take as now")

@@ -17,6 +17,7 @@ from orderloom.functions.segments import (
 )
 from orderloom.operators.ranking import top_per_key, top_rows
 from orderloom.operators.running import History
+from orderloom.sources.storage import stage
 
 
 def gold_user_dimension(
@@ -163,7 +164,7 @@ def cross_sell_products(deduped: DataFrame, tiebreak: str = "order_id", n: int =
     purchases = deduped.select("user_id", "order_timestamp", tiebreak, "product_id").dropna(
         subset=["order_timestamp", "product_id"]
     )
-    history = History.of(purchases, keys=["user_id"], order=["order_timestamp", tiebreak])
+    history = History.of(stage(purchases, "purchases"), ["user_id"], ["order_timestamp", tiebreak])
     steps = history.with_previous("previous", F.col("product_id")).rows.select(
         "user_id",
         F.col("previous").alias("product_id"),

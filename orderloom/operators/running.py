@@ -1,8 +1,9 @@
 """Running aggregates over histories that may be too long for one task.
 
-A plain window sends all rows of a key to a single task. Here the rows are range-partitioned by key
-and order, so a frequent key is cut into as many slices as its share of the data calls for. Each
-slice is windowed on its own and then combined with a summary of the key's earlier slices.
+A plain window sends all rows of a key to a single task, which is right for all but a few keys. The
+rows of those few are range-partitioned by key and order, so each is cut into as many slices as its
+share of the data calls for. A slice is windowed on its own and then combined with a summary of the
+key's earlier slices.
 """
 
 from __future__ import annotations
@@ -18,13 +19,23 @@ from orderloom.sources.storage import stage
 
 Aggregate = Callable[[Column], Column]
 
+# The session setting that says from how many rows on a key's history is sliced.
+LONG_HISTORY_SETTING = "spark.orderloom.longHistoryRows"
+LONG_HISTORY_ROWS = 20_000
+
+# A key that ranks below this many others is too small a share of the rows to need slicing.
+MAX_SLICED_KEYS = 10_000
+
+# A sample that catches this many rows of a long history tells it from a short one.
+_SAMPLED_ROWS = 50
+
 
 @dataclass(frozen=True)
 class History:
     """Rows in order within each key. Every ``with_*`` looks only at a row's predecessors."""
 
-    sliced: DataFrame
-    cut_keys: DataFrame | None
+    whole: DataFrame
+    sliced: DataFrame | None
     keys: Sequence[str]
     order: Order
 
@@ -32,18 +43,23 @@ class History:
     def of(
         cls, df: DataFrame, keys: Sequence[str], order: Order, scratch: str | None = None
     ) -> History:
-        """Cut ``df`` into slices, which Spark sizes like any other shuffle partitions."""
-        ranges = df.repartitionByRange(*keys, *order)
+        """Cut the long histories into slices, which Spark sizes like any shuffle partitions.
+
+        ``df`` is read several times, so one that is costly to compute should be staged.
+        """
+        is_long = _has_long_history(df, keys) if keys else F.lit(True)
+        unsliced = df.withColumn("_slice", F.lit(0))
+        if is_long is None:
+            return cls(unsliced, None, keys, order)
+        ranges = df.filter(is_long).repartitionByRange(*keys, *order)
         # Range bounds come from a sample, so the slices are stored for all readers to agree.
         sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()), "slices", scratch)
-        if len(sliced.inputFiles()) == 1:
-            return cls(sliced, None, keys, order)
-        last_keys = sliced.groupBy("_slice").agg(F.max(_key(keys)).alias("_key"))
-        return cls(sliced, last_keys.select("_key"), keys, order)
+        return cls(unsliced.filter(~is_long), sliced, keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice")
+        rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced)
+        return rows.drop("_slice")
 
     def with_sum(self, name: str, value: Column) -> History:
         """Add the total of ``value`` so far, 0 at the start."""
@@ -70,7 +86,7 @@ class History:
 
     @property
     def _slice(self) -> WindowSpec:
-        return Window.partitionBy("_slice", *self.keys).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
     @property
     def _earlier_rows(self) -> WindowSpec:
@@ -78,29 +94,37 @@ class History:
 
     def _with(self, name: str, result: Column, aggregate: Aggregate, value: Column) -> History:
         """Add a ``result`` that may use ``_carried``, the aggregate of the key's earlier slices."""
-        rows = self._carrying(aggregate, value).withColumn(name, result).drop("_carried")
-        return replace(self, sliced=rows)
+
+        def extended(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, result).drop("_carried")
+
+        whole = extended(self.whole.withColumn("_carried", F.when(F.lit(False), value)))
+        sliced = None if self.sliced is None else extended(self._carrying(aggregate, value))
+        return replace(self, whole=whole, sliced=sliced)
 
     def _carrying(self, aggregate: Aggregate, value: Column) -> DataFrame:
-        if self.cut_keys is None:
-            return self.sliced.withColumn("_carried", F.when(F.lit(False), value))
-
-        # Only the last key of a slice can go on in the next, so both broadcasts are bounded by
-        # the number of slices: one row for each in the first, at most two in the second.
-        key = _key(self.keys)
-        earlier_slices = (
-            Window.partitionBy("_key").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        """The broadcast has at most one row for each sliced key and one for each slice."""
+        by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        place = F.struct(*self.keys, "_slice")
         carried = (
-            self.sliced.join(F.broadcast(self.cut_keys), key == F.col("_key"), "left_semi")
-            .groupBy(key.alias("_key"), F.col("_slice").alias("_into"))
-            .agg(aggregate(value).alias("_carried"))
-            .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
+            self.sliced.groupBy(*self.keys, "_slice")
+            .agg(aggregate(value).alias("_own"))
+            .select(
+                place.alias("_place"),
+                aggregate(F.col("_own")).over(earlier_slices).alias("_carried"),
+            )
         )
-        belongs = (key == F.col("_key")) & (F.col("_slice") == F.col("_into"))
-        return self.sliced.join(F.broadcast(carried), belongs, "left").drop("_key", "_into")
-
-
-def _key(keys: Sequence[str]) -> Column:
-    """The key as one value, in which nulls are equal. Without columns, all rows share it."""
-    return F.struct(*keys) if keys else F.lit(True)
+        belongs = place == F.col("_place")
+        return self.sliced.join(F.broadcast(carried), belongs, "left").drop("_place")
+
+
+def _has_long_history(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the frequent keys, if there are any. The sample decides no result, only speed."""
+    long_history = int(df.sparkSession.conf.get(LONG_HISTORY_SETTING, str(LONG_HISTORY_ROWS)))
+    share = min(1.0, _SAMPLED_ROWS / long_history)
+    key = F.xxhash64(*keys)
+    counts = df.select(key.alias("key")).sample(share, seed=0).groupBy("key").count()
+    frequent = counts.filter(F.col("count") >= long_history * share).orderBy(F.desc("count"))
+    hashes = [row.key for row in frequent.take(MAX_SLICED_KEYS)]
+    return key.isin(hashes) if hashes else None

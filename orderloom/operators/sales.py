@@ -31,7 +31,6 @@ from orderloom.functions.money import (
 )
 from orderloom.operators.ranking import Order, top_rows
 
-
 # The statuses that nearly all orders have. Any other text is handled too, at a higher cost.
 USUAL_STATUSES = ("pending", "completed", "cancelled", "refunded")
 

@@ -163,6 +163,8 @@ class _Streams:
     """The streams that fill one warehouse."""
 
     def __init__(self, config: LoadConfig, warehouse: Warehouse, continuous: bool):
+        # Only later batches need scratch space, but its absence should show at the start.
+        storage.shared_area(warehouse.spark)
         self.config = config
         self.warehouse = warehouse
         self.every = config.interval if continuous else None

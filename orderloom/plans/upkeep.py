@@ -27,8 +27,9 @@ def restate_daily_sales(silver: DataFrame, arrivals: DataFrame, target: str) ->
     order_date = utc_date("order_timestamp")
     touched = arrivals.groupBy(order_date.alias("order_date")).agg(F.count("*").alias("arrived"))
     touched = storage.stage(touched, "touched-dates")
-    affected = silver.join(touched, order_date.eqNullSafe(F.col("order_date")), "left_semi")
-    build_daily_sales(affected, target)
+    is_touched = order_date.eqNullSafe(F.col("order_date"))
+    # The calendar bounds the broadcast, whatever the number of orders.
+    build_daily_sales(silver.join(F.broadcast(touched), is_touched, "left_semi"), target)
 
     arrived, orders = F.sum("arrived"), F.sum("total_orders")
     action = F.when(arrived.isNull(), "kept").when(arrived == orders, "new").otherwise("restated")

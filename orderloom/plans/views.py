@@ -18,6 +18,7 @@ from orderloom.plans.warehouse import Warehouse
 from orderloom.session import in_parallel
 from orderloom.sources.storage import stage, temporary_folder
 from orderloom.sources.tables import materialize, view_version
+from orderloom.streaming.batches import GroupedView
 
 # With more of a table changed than this, recomputing its views is cheaper than restating groups.
 MAX_RESTATED_SHARE = 0.05
@@ -52,13 +53,27 @@ def refresh_views_of(warehouse: Warehouse, source: str, changed: DataFrame | Non
         if view.day_column and piecemeal:
             _restate_days(warehouse, view, changed)
         elif view.groups and by_group:
-            _restate_groups(warehouse, view, changed)
+            restate_groups(view, warehouse.grouped(view.name), warehouse.table(source), changed)
         else:
             _recompute(warehouse, view)
 
     in_parallel(warehouse.spark, refresh, views)
 
 
+def restate_groups(view: View, stored: GroupedView, source: DataFrame, changed: DataFrame) -> None:
+    """Recompute the groups that ``changed`` rows of the source fall into.
+
+    The source is scanned, but only the rows of those groups are shuffled and written.
+    """
+    touched = changed.withColumns(view.groups).select(*stored.keys)
+    if view.outdated is not None:
+        touched = touched.union(stored.read().filter(view.outdated).select(*stored.keys))
+    with temporary_folder(stored.spark, view.name) as scratch:
+        touched = stage(touched.distinct(), "groups", scratch)
+        members = sift(source.withColumns(view.groups), touched, stored.keys).candidates
+        stored.restate(touched, view.build(members))
+
+
 def _recompute(warehouse: Warehouse, view: View) -> None:
     rows = view.build(warehouse.table(view.source))
     if view.groups:
@@ -78,18 +93,6 @@ def _restate_days(warehouse: Warehouse, view: View, arrivals: DataFrame) -> None
     materialize(settled.unionByName(restated), warehouse.path(view.name))
 
 
-def _restate_groups(warehouse: Warehouse, view: View, changed: DataFrame) -> None:
-    """The source is scanned, but only the touched groups are shuffled and written."""
-    stored = warehouse.grouped(view.name)
-    touched = changed.withColumns(view.groups).select(*stored.keys)
-    if view.outdated is not None:
-        touched = touched.union(stored.read().filter(view.outdated).select(*stored.keys))
-    with temporary_folder(warehouse.spark, view.name) as scratch:
-        touched = stage(touched.distinct(), "groups", scratch)
-        source = warehouse.table(view.source).withColumns(view.groups)
-        stored.restate(touched, view.build(sift(source, touched, stored.keys).candidates))
-
-
 def _has_all_views(warehouse: Warehouse, source: str) -> bool:
     def refreshes(view: View) -> int:
         if view.groups:

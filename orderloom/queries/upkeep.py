@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import utc
+from orderloom.functions.money import exact_sum
 from orderloom.operators import layers
 from orderloom.operators.customers import gold_user_dimension
 from orderloom.operators.figures import labelled
 from orderloom.plans import upkeep
-from orderloom.plans.layouts import DAILY_SALES, USERS
+from orderloom.plans.layouts import DAILY_SALES, SILVER, USERS, View
+from orderloom.plans.monitoring import AMOUNT_COLUMNS
 from orderloom.plans.retention import RETENTION
+from orderloom.plans.views import restate_groups
 from orderloom.queries import feed
 from orderloom.queries.customers import STANDARD_TIER_SQL
 from orderloom.queries.feed import AS_OF
@@ -21,9 +24,12 @@ from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, VALID_SQL, percentage_sql
 from orderloom.session import in_parallel, library_defaults
 from orderloom.sources.storage import join, scratch_folder
 from orderloom.sources.tables import read_table
+from orderloom.streaming.batches import GroupedView
 
-# When daily sales were last built in full, and when the user dimension was first backed up.
+# When daily sales were last built in full, when the gold tables were last refreshed, and when the
+# user dimension was first backed up.
 MORNING_BUILD = utc(2025, 6, 30, 8)
+LAST_REFRESH = utc(2025, 6, 30, 17, 45)
 FIRST_BACKUP = utc(2025, 6, 1)
 
 
@@ -47,6 +53,42 @@ SELECT order_date, count(DISTINCT user_id) AS user_rows, count(*) AS total_order
 FROM silver GROUP BY 1"""
 
 
+def restate_gold_tables(
+    spark: SparkSession, data_dir: str, refreshed_at: datetime = LAST_REFRESH
+) -> DataFrame:
+    """Build gold as of its last refresh, then restate only the groups that later orders touch."""
+    silver, folder = feed.silver(spark, data_dir), scratch_folder(spark, "gold")
+    earlier = F.col("processed_time") < refreshed_at
+
+    def build_and_restate(view: View) -> tuple[str, DataFrame]:
+        stored = GroupedView(spark, join(folder, view.name), list(view.groups))
+        stored.replace(view.build(silver.filter(earlier)))
+        restate_groups(view, stored, silver, silver.filter(~earlier))
+        return view.name, stored.read().agg(
+            F.count("*").alias("row_count"),
+            F.lit(stored.batch(1).count()).cast("long").alias("restated_rows"),
+            exact_sum(AMOUNT_COLUMNS[view.name]).alias("amount_total"),
+        )
+
+    views = feed.layout().fed_by(SILVER, View)
+    return labelled("table_name", dict(in_parallel(spark, build_and_restate, views)))
+
+
+RESTATE_GOLD_TABLES_SQL = f"""{LAYERS_SQL}, members AS (
+    SELECT amount, processed_time >= '{LAST_REFRESH:%F %T}' AS is_new,
+           (order_date, user_id) AS user_day, [product_id] AS product, user_id
+    FROM silver
+)
+SELECT unnest(['gold_daily_user_sales', 'gold_product_performance', 'gold_user_dimension'])
+           AS table_name,
+       unnest([count(DISTINCT user_day), count(DISTINCT product), count(DISTINCT user_id)])
+           AS row_count,
+       unnest([count(DISTINCT user_day) FILTER (is_new), count(DISTINCT product) FILTER (is_new),
+               count(DISTINCT user_id) FILTER (is_new)]) AS restated_rows,
+       sum(amount) AS amount_total
+FROM members"""
+
+
 def snapshot_table(
     spark: SparkSession, data_dir: str, first: datetime = FIRST_BACKUP, as_of: datetime = AS_OF
 ) -> DataFrame:

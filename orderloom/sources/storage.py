@@ -85,7 +85,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the cluster's shared checkpoint area, kept until the application ends."""
-    return _folder_until_exit(spark, _shared_area(spark), label)
+    return _folder_until_exit(spark, shared_area(spark), label)
 
 
 @contextmanager
@@ -123,7 +123,8 @@ def stage(df: DataFrame, label: str, scratch: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _shared_area(spark: SparkSession) -> str:
+def shared_area(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only on a single machine is one made up if it has none."""
     context = spark.sparkContext
     area = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if area:

@@ -2,12 +2,13 @@
 
 Nothing is overwritten. A refresh goes into a new version folder, which counts once its marker is
 written. Readers therefore get the previous contents while it runs, and keep them if it fails.
+Replaced contents are deleted by the run that wrote them; a later run only lists them as obsolete.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
@@ -32,8 +33,7 @@ class Version(NamedTuple):
 
 def versions(spark: SparkSession, target: str) -> list[Version]:
     """The stored versions of a view, oldest first; none if there is no view."""
-    names = map(posixpath.dirname, storage.find(spark, target, f"version-*/{_MARKER}"))
-    return [Version(int(name.split("-")[1]), storage.join(target, name)) for name in names]
+    return _version_folders(spark, target, f"version-*/{_MARKER}")
 
 
 def view_version(spark: SparkSession, target: str) -> int:
@@ -60,7 +60,7 @@ def read_table(
     if stored := versions(spark, target):
         if stream:
             raise ValueError(f"{target} is replaced on refresh, so it cannot be read as a stream")
-        return _read_view(spark, target, stored[-1])
+        return _read_view(spark, target, stored)
 
     schema = table_schema(spark, target).latest() or spark.read.parquet(target).schema
     rows = (spark.readStream if stream else spark.read).schema(schema).parquet(target)
@@ -76,10 +76,10 @@ def materialize(df: DataFrame, target: str, version: int | None = None) -> DataF
     sake of running queries. A ``version`` must be greater than the last; by default it is the next.
     """
     spark = df.sparkSession
-    earlier = versions(spark, target)
-    folder = _write_version(df, target, version or (earlier[-1].number + 1 if earlier else 1))
-    for old in earlier[:-1]:
-        storage.discard(spark, old.folder)
+    last = view_version(spark, target)
+    folder = add_version(df, target, version or last + 1)
+    if last:
+        _discard_obsolete(spark, target)
     return spark.read.schema(df.schema).parquet(folder)
 
 
@@ -93,19 +93,39 @@ def materialize_partitioned(
     """
     spark = df.sparkSession
     last = view_version(spark, target)
-    _write_version(df.hint("rebalance", by) if rebalance else df, target, last + 1, by, emptied)
+    add_version(df.hint("rebalance", by) if rebalance else df, target, last + 1, by, emptied)
     if last:
-        for folder in obsolete_folders(spark, target):
-            storage.discard(spark, folder)
+        _discard_obsolete(spark, target)
+
+
+def add_version(
+    df: DataFrame, target: str, number: int, by: str | None = None, emptied: Iterable[object] = ()
+) -> str:
+    """Write a version beside those that the target has, and return its folder."""
+    spark = df.sparkSession
+    folder = storage.own_name(target, f"version-{number:010}")
+    df.write.parquet(folder, partitionBy=by)
+    for value in emptied:
+        storage.make_folder(spark, storage.join(folder, f"{by}={value}"))
+    description = {"schema": df.schema.jsonValue(), "partitioned": bool(by)}
+    storage.write_text(spark, storage.join(folder, _MARKER), json.dumps(description))
+    return folder
 
 
 def obsolete_folders(spark: SparkSession, target: str) -> list[str]:
-    """What is left of a view's replaced contents, because another run had written them."""
+    """What is left of a view's replaced contents, and of failed attempts to replace them."""
     stored = versions(spark, target)
-    partitions = _partition_copies(spark, stored)
-    if partitions:
-        return sorted(folder for copies in partitions for folder in copies[:-1])
-    return [version.folder for version in stored[:-2]]
+    if not stored:
+        return []
+    needed, replaced = set(stored[-2:]), []
+    for name, holders in _partitions(spark, stored).items():
+        needed.add(holders[-1])
+        replaced += [(version, name) for version in holders[:-1]]
+
+    attempts = _version_folders(spark, target, "version-*")
+    whole = [v.folder for v in attempts if v not in needed and v.number <= stored[-1].number]
+    parts = [storage.join(version.folder, name) for version, name in replaced if version in needed]
+    return sorted(whole + parts)
 
 
 def write_once(df: DataFrame, target: str) -> bool:
@@ -122,37 +142,32 @@ def write_once(df: DataFrame, target: str) -> bool:
     return True
 
 
-def _write_version(
-    df: DataFrame, target: str, number: int, by: str | None = None, emptied: Iterable[object] = ()
-) -> str:
-    spark = df.sparkSession
-    folder = storage.own_name(target, f"version-{number:010}")
-    try:
-        df.write.parquet(folder, partitionBy=by)
-    except Exception:
+def _discard_obsolete(spark: SparkSession, target: str) -> None:
+    for folder in obsolete_folders(spark, target):
         storage.discard(spark, folder)
-        raise
-    for value in emptied:
-        storage.make_folder(spark, storage.join(folder, f"{by}={value}"))
-    description = {"schema": df.schema.jsonValue(), "partitioned": bool(by)}
-    storage.write_text(spark, storage.join(folder, _MARKER), json.dumps(description))
-    return folder
 
 
-def _read_view(spark: SparkSession, target: str, newest: Version) -> DataFrame:
-    description = json.loads(storage.read_text(spark, storage.join(newest.folder, _MARKER)))
+def _version_folders(spark: SparkSession, target: str, pattern: str) -> list[Version]:
+    names = (path.partition("/")[0] for path in storage.find(spark, target, pattern))
+    return [Version(int(name.split("-")[1]), storage.join(target, name)) for name in names]
+
+
+def _read_view(spark: SparkSession, target: str, stored: list[Version]) -> DataFrame:
+    newest = stored[-1].folder
+    description = json.loads(storage.read_text(spark, storage.join(newest, _MARKER)))
     reader = spark.read.schema(StructType.fromJson(description["schema"]))
     if not description["partitioned"]:
-        return reader.parquet(newest.folder)
-    current = [copies[-1] for copies in _partition_copies(spark, versions(spark, target))]
-    # The second option lets partitions of one table lie in different version folders.
+        return reader.parquet(newest)
+    partitions = _partitions(spark, stored).items()
+    current = [storage.join(holders[-1].folder, name) for name, holders in partitions]
+    # The second option lets the partitions of one table lie in different version folders.
     return reader.options(basePath=target, ignoreInvalidPartitionPaths=True).parquet(*current)
 
 
-def _partition_copies(spark: SparkSession, stored: list[Version]) -> list[list[str]]:
-    """For each partition, its folders in the order of their versions."""
-    copies: dict[str, list[str]] = {}
+def _partitions(spark: SparkSession, stored: list[Version]) -> dict[str, list[Version]]:
+    """The name of each partition folder, with the versions that have one, oldest first."""
+    holders = defaultdict(list)
     for version in stored:
         for name in storage.find(spark, version.folder, "*=*"):
-            copies.setdefault(name, []).append(storage.join(version.folder, name))
-    return list(copies.values())
+            holders[name].append(version)
+    return holders

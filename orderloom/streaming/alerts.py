@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.alerts import sla_alerts
+from orderloom.operators.sieve import sift
 from orderloom.streaming.batches import BatchedTable
 from orderloom.streaming.upserts import MergedTable
 
@@ -31,6 +32,7 @@ class GradedReadings(MergedTable):
             observed = F.unix_micros("observed_at")
             span = batch.agg(F.min(observed), F.max(observed)).first()
             earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in span)
-            seen = self.stored.rows().filter(F.col("observed_at").between(earliest, latest))
+            stored = self.stored.rows().filter(F.col("observed_at").between(earliest, latest))
+            seen = sift(stored, batch, ["reading_id"]).candidates
             graded = graded.join(seen, "reading_id", "left_anti").select(*graded.columns)
         self.stored.write(batch_id, graded)

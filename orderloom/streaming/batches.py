@@ -25,10 +25,18 @@ MAX_LOOSE_BATCHES = 100
 
 
 class _Contents(NamedTuple):
-    """The folders that make up a table, oldest first, and the batches that are not folded yet."""
+    """The folded copy of a table's first batches, if any, and the folders of the batches since."""
 
-    folders: list[str]
-    loose: range
+    folded: tables.Version | None
+    loose: dict[int, str]
+
+    @property
+    def folders(self) -> list[str]:
+        return ([self.folded.folder] if self.folded else []) + list(self.loose.values())
+
+    @property
+    def batches(self) -> int:
+        return (self.folded.number if self.folded else 0) + len(self.loose)
 
 
 class BatchedTable:
@@ -37,6 +45,7 @@ class BatchedTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._batches = storage.join(folder, "batches")
         self._compacted = storage.join(folder, "compacted")
         self._schema: StructType | None = None
 
@@ -47,11 +56,8 @@ class BatchedTable:
             tables.table_schema(self.spark, self.folder).save(marked)
             self._schema = marked
 
-    def loose_batches(self) -> range:
-        return self._contents().loose
-
     def batches_written(self) -> int:
-        return self.loose_batches().stop
+        return self._contents().batches
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the next batch; one that is stored already is left as it is."""
@@ -59,10 +65,11 @@ class BatchedTable:
         if batch_id > expected:
             raise ValueError(f"{self.folder} lacks batch {expected}, so it cannot take {batch_id}")
         if batch_id == expected:
-            tables.materialize(self._marked(rows, batch_id), self._folder_of(batch_id))
+            tables.add_version(self._marked(rows, batch_id), self._batches, batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:
-        return tables.read_table(self.spark, self._folder_of(batch_id))
+        """The rows of a batch that has not been folded yet."""
+        return self._read([self._contents().loose[batch_id]])
 
     def rows(self) -> DataFrame:
         """All stored rows, also those that a later batch has replaced."""
@@ -72,7 +79,7 @@ class BatchedTable:
         return self._live(self._contents().folders).drop(BATCH)
 
     def with_earlier_rows(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """A loose batch and the earlier rows of its keys, along with those of a few other keys."""
+        """A batch and the earlier rows of its keys, along with those of a few other keys."""
         batch = self.batch(batch_id)
         if not batch_id:
             return batch
@@ -81,17 +88,17 @@ class BatchedTable:
 
     def compact(self, min_batches: int = 1) -> None:
         """Fold all batches into one copy, if at least ``min_batches`` are not in it yet."""
-        folders, loose = self._contents()
-        if len(loose) >= min_batches:
-            tables.materialize(self._live(folders), self._compacted, version=loose.stop)
+        contents = self._contents()
+        if len(contents.loose) >= min_batches:
+            self._fold(self._live(contents.folders), contents.batches)
 
     def obsolete_folders(self) -> list[str]:
         """The copies and batches that even a query begun before the last fold does not read."""
         copies = tables.versions(self.spark, self._compacted)
-        first_needed = self._folder_of(copies[-2].number if len(copies) > 1 else 0)
-        names = storage.find(self.spark, self.folder, "batch-*")
-        batches = (storage.join(self.folder, name) for name in names)
-        folded = [batch for batch in batches if batch < first_needed]
+        if len(copies) < 2:
+            return []
+        batches = tables.versions(self.spark, self._batches)
+        folded = [batch.folder for batch in batches if batch.number < copies[-2].number]
         return folded + tables.obsolete_folders(self.spark, self._compacted)
 
     def _live(self, folders: list[str]) -> DataFrame:
@@ -101,16 +108,17 @@ class BatchedTable:
         self.declare(rows.schema)
         return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
 
-    def _folder_of(self, batch_id: int) -> str:
-        return storage.join(self.folder, f"batch-{batch_id:010}")
+    def _fold(self, rows: DataFrame, batches: int) -> None:
+        """Let ``rows`` stand for that many batches from now on."""
+        tables.add_version(rows, self._compacted, batches)
+        for folder in self.obsolete_folders():
+            storage.discard(self.spark, folder)
 
     def _contents(self) -> _Contents:
-        parts = tables.versions(self.spark, self._compacted)[-1:]
-        first = end = parts[0].number if parts else 0
-        while finished := tables.versions(self.spark, self._folder_of(end)):
-            parts.append(finished[-1])
-            end += 1
-        return _Contents([part.folder for part in parts], range(first, end))
+        folded = max(tables.versions(self.spark, self._compacted), default=None)
+        first = folded.number if folded else 0
+        batches = tables.versions(self.spark, self._batches)
+        return _Contents(folded, {number: folder for number, folder in batches if number >= first})
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         self._schema = self._schema or tables.table_schema(self.spark, self.folder).latest()
@@ -139,7 +147,7 @@ class UpsertTable(BatchedTable):
 
     def changed_by(self, batch_id: int) -> DataFrame | None:
         """The rows of a batch and those that they may replace; unknown once it is folded."""
-        if batch_id not in self.loose_batches():
+        if batch_id not in self._contents().loose:
             return None
         related = self.with_earlier_rows(batch_id, self.keys)
         return related.join(self.batch(batch_id), self.keys, "left_semi").drop(BATCH)
@@ -164,8 +172,7 @@ class GroupedView(UpsertTable):
 
     def replace(self, rows: DataFrame) -> None:
         number = self.batches_written()
-        whole = self._marked(rows.withColumn("_exists", F.lit(True)), number)
-        tables.materialize(whole, self._compacted, version=number + 1)
+        self._fold(self._marked(rows.withColumn("_exists", F.lit(True)), number), number + 1)
 
     def restate(self, groups: DataFrame, rows: DataFrame) -> None:
         """Replace each of the distinct ``groups`` by its row; one that has no row disappears."""

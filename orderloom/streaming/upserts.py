@@ -22,7 +22,7 @@ from orderloom.operators.changes import (
 from orderloom.operators.expectations import passes
 from orderloom.operators.ranking import top_per_key
 from orderloom.operators.validation import ORDER_RULES
-from orderloom.sources.storage import join, temporary_folder
+from orderloom.sources.storage import join, stage, temporary_folder
 from orderloom.streaming.appends import checkpoint_of, on_each_batch
 from orderloom.streaming.batches import BATCH, MAX_LOOSE_BATCHES, BatchedTable, UpsertTable
 
@@ -86,8 +86,11 @@ class RowHistory(MergedTable):
         return self._accepted(self.stored.read()).filter(~self.feed.is_delete())
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = self._accepted(self.stored.look_up(batch, self.feed.keys)) if batch_id else None
         with temporary_folder(self.stored.spark, "history") as scratch:
+            accepted = None
+            if batch_id:
+                known = self.stored.look_up(batch, self.feed.keys)
+                accepted = stage(self._accepted(known), "accepted", scratch)
             self.stored.write(batch_id, history_updates(accepted, batch, self.feed, scratch))
 
     @staticmethod

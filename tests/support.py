@@ -13,12 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.functions.clock import utc
+from orderloom.operators.running import LONG_HISTORY_SETTING
 from orderloom.sources.exports import SCHEMAS
 
 NOW = utc(2025, 6, 30, 18)
 
-# Keep small shuffles in several partitions and unbroadcast, as large ones would be.
+# Treat small data like large: sliced, shuffled into several partitions and not broadcast.
 AS_IF_LARGE = {
+    LONG_HISTORY_SETTING: "10",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

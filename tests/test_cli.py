@@ -7,7 +7,7 @@ import pytest
 from orderloom import queries
 from orderloom.cli import main
 from orderloom.functions.clock import DAY
-from tests.support import NOW, land, order, sample_dir, values
+from tests.support import NOW, deliver, land, order, sample_dir, values
 
 
 def write_config(folder, name, clock):
@@ -76,6 +76,36 @@ def test_a_file_that_was_never_read_is_found(config, folder, capsys):
     assert "1.json" not in unprocessed
 
 
+def test_a_rebuilt_generation_is_listed_as_obsolete(spark, landing, tmp_path, capsys):
+    settings = {"landing": str(landing), "target": str(tmp_path / "out"), "layout": "strict"}
+    (tmp_path / "load.json").write_text(json.dumps(settings))
+    for options in ([], ["--full-refresh"]):
+        assert main(["load", str(tmp_path / "load.json"), *options]) == 0
+    capsys.readouterr()
+    assert main(["obsolete", str(tmp_path / "load.json")]) == 0
+    assert capsys.readouterr().out.split() == [str(tmp_path / "out" / "generation-0")]
+
+
+def test_a_change_feed_is_followed_from_where_it_was_left(spark, tmp_path, capsys):
+    command = ["follow", str(tmp_path / "in"), str(tmp_path / "out"), "--table", "orders"]
+    for days, status in enumerate(["pending", "shipped"]):
+        change = {"order_id": "o1", "status": status, "order_timestamp": NOW + days * DAY}
+        deliver(tmp_path / "in", [change], "order_changes")
+        assert main(command) == 0
+        (shown,) = (line for line in capsys.readouterr().out.splitlines() if "o1" in line)
+        assert status in shown
+
+
+def test_readings_are_graded_and_breaches_shown(spark, tmp_path, capsys):
+    deliver(tmp_path / "rules", [(1, "lag", ">", 30.0, "ALERT", 3)], "alert_rules")
+    readings = [(1, "slow job", "lag", NOW, 31.0), (2, "quick job", "lag", NOW, 30.0)]
+    deliver(tmp_path / "in", readings, "metric_readings")
+    folders = [str(tmp_path / "in"), str(tmp_path / "out")]
+    assert main(["grade", *folders, "--rules", str(tmp_path / "rules")]) == 0
+    shown = capsys.readouterr().out
+    assert "slow job" in shown and "quick job" not in shown
+
+
 def test_a_query_can_be_asked_as_of_another_time(spark, capsys):
     assert main(["query", "status_stats", sample_dir("sf0.001"), "--as-of", "2030-01-01"]) == 0
     assert "Active" not in capsys.readouterr().out

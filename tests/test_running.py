@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import MINUTE
 from orderloom.operators import health
-from orderloom.operators.running import History
+from orderloom.operators.running import LONG_HISTORY_SETTING, History
 from tests.support import NOW, assert_same_rows, frame, rows, values
 
 SCHEMA = "key string, position int, value long"
 
 
-@pytest.fixture(params=["one slice", "many slices"])
-def any_slicing(request):
-    if request.param == "many slices":
-        request.getfixturevalue("many_partitions")
+@pytest.fixture(params=[1000, 100, 1], ids=["no key sliced", "some sliced", "all sliced"])
+def any_slicing(request, many_partitions, configure):
+    configure(LONG_HISTORY_SETTING, str(request.param))
 
 
 def skewed_rows():
@@ -41,6 +40,12 @@ def test_every_aggregate_sees_exactly_the_earlier_rows(spark, any_slicing):
     assert_same_rows(rows(result.rows), expected)
 
 
+def test_only_long_histories_are_sliced(spark, configure):
+    configure(LONG_HISTORY_SETTING, "100")
+    history = History.of(frame(spark, skewed_rows(), SCHEMA), ["key"], ["position"])
+    assert set(values(history.sliced, "key")) == {"hot", None}
+
+
 def test_a_hot_key_is_cut_into_even_slices(spark, many_partitions):
     history = History.of(frame(spark, skewed_rows(), SCHEMA), ["key"], ["position"])
     assert max(Counter(values(history.sliced, "_slice")).values()) < 600 / 5
