@@ -106,7 +106,7 @@ def _scorecard(load: MedallionLoad, args: argparse.Namespace) -> int:
     tables = load.warehouse()
     widgets = dashboards.refresh_scorecard(tables, tables.path(SCORECARD), load.config.clock)
     _show(widgets, args)
-    return int(not breaches(widgets["grades"]).isEmpty())
+    return int(not widgets["breaches"].isEmpty())
 
 
 def _analyse(load: MedallionLoad, args: argparse.Namespace) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import HOUR, pinned
 from orderloom.operators import layers
-from orderloom.operators.alerts import service_level_rules, sla_alerts
+from orderloom.operators.alerts import breaches, service_level_rules, sla_alerts
 from orderloom.operators.customers import tier_distribution
 from orderloom.operators.figures import labelled, side_by_side
 from orderloom.operators.ingestion import ingestion_rate
@@ -126,7 +126,7 @@ def operations_headline(panels: Panels) -> DataFrame:
 
 
 def refresh_scorecard(tables: Tables, target: str, as_of: datetime | None = None) -> Panels:
-    """Refresh the scorecard's eight widgets as of one moment, and grade them under ``grades``."""
+    """Refresh the scorecard's eight widgets as of one moment; add their grades and breaches."""
     now = pinned(as_of)
     bronze, hourly = tables.table(BRONZE), tables.table(HOURLY)
     new_bronze, new_silver = _recent_layers(tables, now)
@@ -144,7 +144,7 @@ def refresh_scorecard(tables: Tables, target: str, as_of: datetime | None = None
     stored = _refresh(tables, widgets, target)
     rules = service_level_rules(tables.spark)
     grades = sla_alerts(_gauges(stored), rules, key="metric", no_data=None).drop("rule_id")
-    return {**stored, "grades": grades}
+    return {**stored, "grades": grades, "breaches": breaches(grades)}
 
 
 def _recent_layers(tables: Tables, now: datetime) -> tuple[DataFrame, DataFrame]:

@@ -51,6 +51,11 @@ def is_checkpoint_error(error: Exception) -> bool:
     return any(sign in report for sign in _CHECKPOINT_DAMAGE)
 
 
+def _message(error: Exception) -> str:
+    """The error without the stream's plan, which is long and always names a checkpoint."""
+    return str(error).partition("=== Streaming Query ===")[0].strip()
+
+
 class Supervisor:
     """Runs a load, records how each run ends, and recovers from failures."""
 
@@ -68,7 +73,7 @@ class Supervisor:
     def attempt(self, step: Callable[[], object]) -> Outcome:
         """Run one step of the load, such as its ``full_refresh``, and report without recovering."""
         error = self._recorded(step)
-        return Outcome(FAILED, error=str(error)) if error else Outcome(COMPLETED)
+        return Outcome(FAILED, error=_message(error)) if error else Outcome(COMPLETED)
 
     def run(self) -> Outcome:
         """Catch up once, recovering if that fails."""
@@ -110,15 +115,15 @@ class Supervisor:
             if attempt < self.max_attempts:
                 time.sleep(self.pause.total_seconds())
         log.error("%s needs manual action", self.load.config.name)
-        return Outcome(FAILED, MANUAL_INTERVENTION, self.max_attempts, str(error))
+        return Outcome(FAILED, MANUAL_INTERVENTION, self.max_attempts, _message(error))
 
     def _recorded(self, step: Callable[[], object]) -> Exception | None:
         started = datetime.now(timezone.utc)
         try:
             step()
         except Exception as error:
-            log.error("%s failed: %s", self.load.config.name, error)
-            self._record(FAILED, FAILED, started, f"{type(error).__name__}: {error}")
+            log.error("%s failed: %s", self.load.config.name, _message(error))
+            self._record(FAILED, FAILED, started, f"{type(error).__name__}: {_message(error)}")
             return error
         self._record("IDLE", COMPLETED, started)
         return None

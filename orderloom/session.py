@@ -44,6 +44,8 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Opening a local file costs next to nothing, so tasks are best balanced by bytes.
     "spark.sql.files.openCostInBytes": "256k",
+    # Streams that share a class loader share compiled code, also from one start to the next.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -59,6 +61,8 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One batch of a load generates more classes than Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

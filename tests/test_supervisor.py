@@ -76,7 +76,9 @@ def test_a_failed_rebuild_leaves_the_old_tables_in_use(new_load, landing):
     land(landing, "1.json", [order("o1"), order("o2", amount=0)])
     new_load(layout="strict").run()
     load = new_load(layout="strict", on_violation="fail")
-    assert Supervisor(load).attempt(load.full_refresh).state == "FAILED"
+    outcome = Supervisor(load).attempt(load.full_refresh)
+    assert outcome.state == "FAILED"
+    assert "valid_amount" in outcome.error and "checkpoint" not in outcome.error
     assert values(load.warehouse().table(PRODUCTS), "total_orders") == [1]
 
 
