@@ -74,14 +74,15 @@ def _load(load: MedallionLoad, args: argparse.Namespace) -> int:
 
 
 def _refresh(load: MedallionLoad, args: argparse.Namespace) -> int:
-    """Recompute all stored views."""
-    load.refresh_views()
+    """Recompute the named views, or all of them, from scratch."""
+    load.refresh_views(args.views)
     return 0
 
 
 def _status(load: MedallionLoad, args: argparse.Namespace) -> int:
     """Show the load's health, and the size and freshness of its main tables."""
-    report = monitoring.monitoring_report(load.warehouse(), load.config.clock)
+    config = load.config
+    report = monitoring.monitoring_report(load.warehouse(), config.clock, config.max_lag_minutes)
     health = job_health(Supervisor(load).run_log())
     _show({"health": health, "tables": report}, args)
     all_well = report.filter("NOT is_fresh").isEmpty() and health.filter("NOT is_healthy").isEmpty()
@@ -104,7 +105,8 @@ def _dashboard(load: MedallionLoad, args: argparse.Namespace) -> int:
 def _scorecard(load: MedallionLoad, args: argparse.Namespace) -> int:
     """Refresh and show the service-level scorecard."""
     tables = load.warehouse()
-    widgets = dashboards.refresh_scorecard(tables, tables.path(SCORECARD), load.config.clock)
+    rules = _alert_rules(load.spark, args.rules) if args.rules else None
+    widgets = dashboards.refresh_scorecard(tables, tables.path(SCORECARD), load.config.clock, rules)
     _show(widgets, args)
     return int(not widgets["breaches"].isEmpty())
 
@@ -116,7 +118,7 @@ def _analyse(load: MedallionLoad, args: argparse.Namespace) -> int:
 
 
 def _diagnose(load: MedallionLoad, args: argparse.Namespace) -> int:
-    """Show unread files, gaps, broken rules, resent orders and unusual quarantine counts."""
+    """Show unread files, gaps, broken rules, resent orders, stale views and quarantine spikes."""
     _show(diagnose(load), args)
     return 0
 
@@ -177,12 +179,16 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _grade(spark: SparkSession, args: argparse.Namespace) -> int:
     """Grade new files of metric readings against alert rules, and show the newest breaches."""
-    rules = spark.read.schema(SCHEMAS["alert_rules"]).parquet(args.rules)
+    rules = _alert_rules(spark, args.rules)
     graded = _merged(GradedReadings(spark, args.target, rules), "metric_readings", args)
     _show({"breaches": breaches(graded).orderBy("observed_at", ascending=False)}, args)
     return 0
 
 
+def _alert_rules(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["alert_rules"]).parquet(path)
+
+
 def _merged(table: MergedTable, feed: str, args: argparse.Namespace) -> DataFrame:
     stream = table.stored.spark.readStream.schema(SCHEMAS[feed]).parquet(args.source)
     table.follow(stream, args.every).awaitTermination()
@@ -240,11 +246,11 @@ def _parser() -> argparse.ArgumentParser:
     on_load("load", _load).add_argument(
         "--full-refresh", action="store_true", help="rebuild everything from the source files"
     )
-    on_load("refresh", _refresh)
+    on_load("refresh", _refresh).add_argument("views", nargs="*")
     on_load("status", _status)
     on_load("totals", _totals)
     on_load("dashboard", _dashboard)
-    on_load("scorecard", _scorecard)
+    on_load("scorecard", _scorecard).add_argument("--rules", help="Parquet table of other limits")
     on_load("analyse", _analyse)
     on_load("diagnose", _diagnose)
     on_load("obsolete", _obsolete)

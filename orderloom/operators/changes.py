@@ -15,6 +15,10 @@ START_AT = "__START_AT"
 END_AT = "__END_AT"
 IS_CURRENT = "__IS_CURRENT"
 
+# Bookkeeping of a history: whether a change was overtaken, and the arrival that ended its validity.
+STALE = "_stale"
+SUCCESSOR = "_successor"
+
 
 @dataclass(frozen=True)
 class ChangeFeed:
@@ -43,6 +47,10 @@ class ChangeFeed:
     def is_delete(self) -> Column:
         return F.expr(self.delete_when).eqNullSafe(True)
 
+    def arrival(self) -> Column:
+        """A value that sorts changes in their order of arrival, and carries their sequence."""
+        return F.struct(*self.tiebreak, F.col(self.sequence_by).alias("_sequence"))
+
     def identity(self) -> list[str]:
         """The columns that tell one change from another."""
         return list(dict.fromkeys([*self.keys, self.sequence_by, *self.tiebreak]))
@@ -61,6 +69,16 @@ def winning_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     return first_per_key(feed.usable(changes), feed.keys, feed.precedence())
 
 
+def still_affected(accepted: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """The ``accepted`` rows of a history that had not ended when the first new change arrived.
+
+    Only those bear on the new ``changes``. While a feed comes in order that is one row for each
+    key, however long its history.
+    """
+    first_arrival = changes.agg(F.min(feed.arrival())).scalar()
+    return accepted.filter(F.col(SUCCESSOR).isNull() | (F.col(SUCCESSOR) >= first_arrival))
+
+
 def history_updates(
     accepted: DataFrame | None, changes: DataFrame, feed: ChangeFeed, scratch: str | None = None
 ) -> DataFrame:
@@ -70,34 +88,33 @@ def history_updates(
     greatest sequence down, the earliest arrival so far settles that, and for a change that is not
     stale it is also the one that ends its validity. Of equal copies only the first gets through.
 
-    A stored change comes back as ``_stale`` if the new ones show that it had been overtaken before
+    A stored change comes back as stale if the new ones show that it had been overtaken before
     it arrived. The history is therefore the same however the feed is cut into batches.
     """
-    sequence_type = changes.schema[feed.sequence_by].dataType
+    arrival, successor = feed.arrival(), F.col(SUCCESSOR)
     candidates = feed.usable(changes).withColumns(
-        {"_stored": F.lit(False), "_stored_end": F.lit(None).cast(sequence_type)}
+        {"_stored": F.lit(False), "_stored_successor": F.when(F.lit(False), arrival)}
     )
     if accepted is not None:
-        stored = accepted.withColumns({"_stored": F.lit(True), "_stored_end": F.col(END_AT)})
+        stored = accepted.withColumns({"_stored": F.lit(True), "_stored_successor": successor})
         candidates = candidates.unionByName(stored.select(*candidates.columns))
 
-    arrival = F.struct(*feed.tiebreak, F.col(feed.sequence_by).alias("_sequence"))
     # Copies are told apart by the task that read them, so that even they can be cut into slices.
     walk = [*feed.precedence(), F.desc("_stored"), "_reader"]
     history = History.of(
         candidates.withColumn("_reader", F.spark_partition_id()), feed.keys, walk, scratch
     )
-    successor = F.col("_successor")
     stale, end = F.coalesce(successor <= arrival, F.lit(False)), successor["_sequence"]
-    differs = F.when(F.col("_stored"), stale | ~end.eqNullSafe(F.col("_stored_end")))
+    differs = F.when(F.col("_stored"), stale | ~successor.eqNullSafe(F.col("_stored_successor")))
     return (
-        history.with_min("_successor", arrival)
+        history.with_min(SUCCESSOR, arrival)
         .rows.filter(differs.otherwise(~stale))
         .select(
             *changes.columns,
             F.col(feed.sequence_by).alias(START_AT),
             end.alias(END_AT),
             (end.isNull() & ~feed.is_delete()).alias(IS_CURRENT),
-            stale.alias("_stale"),
+            stale.alias(STALE),
+            successor,
         )
     )

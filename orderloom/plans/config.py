@@ -10,6 +10,7 @@ from pathlib import Path
 
 from orderloom.operators.validation import ORDER_RULES
 from orderloom.plans.layouts import AUDIT, LAYOUTS, QUARANTINE, Layout, QualityGate
+from orderloom.plans.monitoring import MAX_LAG_MINUTES
 from orderloom.streaming.ingest import SCHEMA_MODES
 
 _CHOICES = {
@@ -29,6 +30,8 @@ class LoadConfig:
     that. ``source_options`` go to Spark's file source. ``rules`` add to or replace the standard
     quality rules by name. ``retention_days`` limits how long quarantine and the audit log keep
     their files. ``clock`` fixes the time that is stamped on rows, which makes a load repeatable.
+    Without ``auto_recover`` a failed load is left to a person. Tables count as fresh for
+    ``max_lag_minutes``.
     """
 
     landing: str
@@ -45,6 +48,8 @@ class LoadConfig:
     complete_quarantine: bool = False
     retention_days: Mapping[str, float] = field(default_factory=dict)
     clock: datetime | None = None
+    auto_recover: bool = True
+    max_lag_minutes: int = MAX_LAG_MINUTES
 
     def __post_init__(self) -> None:
         for setting, choices in _CHOICES.items():

@@ -125,8 +125,13 @@ def operations_headline(panels: Panels) -> DataFrame:
     )
 
 
-def refresh_scorecard(tables: Tables, target: str, as_of: datetime | None = None) -> Panels:
-    """Refresh the scorecard's eight widgets as of one moment; add their grades and breaches."""
+def refresh_scorecard(
+    tables: Tables, target: str, as_of: datetime | None = None, rules: DataFrame | None = None
+) -> Panels:
+    """Refresh the scorecard's eight widgets as of one moment, and add their grades and breaches.
+
+    A table of alert ``rules`` takes the place of the standard service levels.
+    """
     now = pinned(as_of)
     bronze, hourly = tables.table(BRONZE), tables.table(HOURLY)
     new_bronze, new_silver = _recent_layers(tables, now)
@@ -142,7 +147,7 @@ def refresh_scorecard(tables: Tables, target: str, as_of: datetime | None = None
         "hourly": lambda: hourly_report(hourly, 24),
     }
     stored = _refresh(tables, widgets, target)
-    rules = service_level_rules(tables.spark)
+    rules = service_level_rules(tables.spark) if rules is None else rules
     grades = sla_alerts(_gauges(stored), rules, key="metric", no_data=None).drop("rule_id")
     return {**stored, "grades": grades, "breaches": breaches(grades)}
 

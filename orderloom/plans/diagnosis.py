@@ -11,11 +11,12 @@ from orderloom.operators.dedup import duplicate_keys
 from orderloom.operators.expectations import rule_report
 from orderloom.plans.layouts import BRONZE, QUARANTINE, QUARANTINE_SUMMARY, SILVER
 from orderloom.plans.medallion import MedallionLoad
+from orderloom.plans.monitoring import view_lag
 from orderloom.sources.landing import list_files
 
 
 def diagnose(load: MedallionLoad) -> dict[str, DataFrame]:
-    """Findings by title, from the landing folder down to silver, each with the worst rows first."""
+    """Findings by title, from the landing folder down to gold, each with the worst rows first."""
     config, warehouse, now = load.config, load.warehouse(), pinned(load.config.clock)
     bronze = warehouse.table(BRONZE)
     listing = list_files(load.spark, config.landing, config.source_options)
@@ -29,6 +30,7 @@ def diagnose(load: MedallionLoad) -> dict[str, DataFrame]:
         "ingestion_gaps": gaps.orderBy(F.desc("gap_end")),
         "quality_rules": rule_report(bronze, config.all_rules),
         "resent_orders": resent.orderBy(F.desc("dup_count")),
+        "view_lag": view_lag(warehouse).orderBy(F.desc("rows_behind"), "view"),
     }
     if QUARANTINE in load.layout.names:
         days = quarantine.quarantine_anomalies(warehouse.table(QUARANTINE_SUMMARY))

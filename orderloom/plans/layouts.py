@@ -119,6 +119,10 @@ class Layout:
     def names(self) -> list[str]:
         return [BRONZE, *(table.name for table in self.tables)]
 
+    @property
+    def views(self) -> list[View]:
+        return [table for table in self.tables if isinstance(table, View)]
+
     def find(self, name: str) -> Table | None:
         """How a table is built; nothing for bronze, which comes from the files."""
         if name not in self.names:

@@ -8,7 +8,7 @@ refresh that failed is made up for at the next start.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.clock import DAY
 from orderloom.plans.config import LoadConfig
 from orderloom.plans.layouts import BRONZE, LOAD_CLOCKS, Appended, Upserted, View
-from orderloom.plans.views import create_missing_views, refresh_all_views, refresh_views_of
+from orderloom.plans.views import create_missing_views, recompute_views, refresh_views_of
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import in_parallel, library_defaults
 from orderloom.sources import storage
@@ -78,11 +78,11 @@ class MedallionLoad:
             log.info("%s is no longer read and can be deleted", old.folder)
         return new
 
-    def refresh_views(self) -> Warehouse:
-        """Recompute all views now, for instance to age customer status while no files arrive."""
+    def refresh_views(self, names: Collection[str] = ()) -> Warehouse:
+        """Recompute some or all views now, as is needed to age customer status without files."""
         warehouse = self.warehouse()
         with library_defaults(self.spark):
-            refresh_all_views(warehouse)
+            recompute_views(warehouse, names)
         return warehouse
 
     def obsolete_folders(self) -> list[str]:

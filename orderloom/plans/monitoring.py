@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import MINUTE, elapsed, instant, pinned
 from orderloom.functions.money import exact_sum, percentage
-from orderloom.operators.figures import labelled, literal_table
+from orderloom.operators.figures import labelled, literal_table, side_by_side
 from orderloom.operators.lateness import flag_late_file
 from orderloom.plans import layouts
 from orderloom.plans.warehouse import Tables
@@ -44,6 +44,17 @@ AMOUNT_COLUMNS = {
     layouts.AUDIT_SUMMARY: "total_amount",
 }
 
+# The column in which a view counts the rows of its source.
+ORDER_COUNT_COLUMNS = {
+    layouts.DAILY_SALES: "total_orders",
+    layouts.PRODUCTS: "total_orders",
+    layouts.HOURLY: "orders_count",
+    layouts.USERS: "lifetime_orders",
+    layouts.QUARANTINE_SUMMARY: "quarantine_count",
+    layouts.INGESTION_SUMMARY: "total_records_ingested",
+    layouts.AUDIT_SUMMARY: "operation_count",
+}
+
 
 def data_freshness(
     spark: SparkSession,
@@ -106,6 +117,20 @@ def monitoring_report(
     return report.withColumn("rejection_rate_pct", rate)
 
 
+def view_lag(tables: Tables) -> DataFrame:
+    """For each view: the rows of its source, and how many of them it does not reflect yet."""
+
+    def counts(view: layouts.View) -> DataFrame:
+        covered = F.zeroifnull(F.sum(ORDER_COUNT_COLUMNS[view.name]))
+        return side_by_side(
+            tables.table(view.source).agg(F.count("*").alias("source_rows")),
+            tables.table(view.name).agg(covered.alias("covered_rows")),
+        )
+
+    lags = labelled("view", {view.name: counts(view) for view in tables.layout.views})
+    return lags.withColumn("rows_behind", F.col("source_rows") - F.col("covered_rows"))
+
+
 def control_totals(tables: Tables) -> DataFrame:
     """The rows of every table and the order amounts behind them, to reconcile a load."""
 

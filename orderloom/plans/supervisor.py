@@ -66,7 +66,7 @@ class Supervisor:
         pause: timedelta = timedelta(minutes=2),
     ):
         self.load = load
-        self.max_attempts = max_attempts
+        self.max_attempts = max_attempts if load.config.auto_recover else 0
         self.pause = pause
         self._log_folder = storage.join(load.config.target, "run_log")
 

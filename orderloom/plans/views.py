@@ -6,6 +6,7 @@ figures, so a refresh that is repeated after a failure does no harm.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import from_micros
 from orderloom.operators.sieve import sift
-from orderloom.plans.layouts import LOAD_CLOCKS, View
+from orderloom.plans.layouts import LOAD_CLOCKS, NoSuchTable, View
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import in_parallel
 from orderloom.sources.storage import stage, temporary_folder
@@ -24,9 +25,13 @@ from orderloom.streaming.batches import GroupedView
 MAX_RESTATED_SHARE = 0.05
 
 
-def refresh_all_views(warehouse: Warehouse) -> None:
-    """Recompute every view in full."""
-    in_parallel(warehouse.spark, partial(refresh_views_of, warehouse), warehouse.layout.names)
+def recompute_views(warehouse: Warehouse, names: Collection[str] = ()) -> None:
+    """Recompute the named views in full, or all of them."""
+    views = {view.name: view for view in warehouse.layout.views}
+    if unknown := [name for name in names if name not in views]:
+        raise NoSuchTable(f"This layout has no view {', '.join(unknown)}")
+    chosen = [view for name, view in views.items() if name in names or not names]
+    in_parallel(warehouse.spark, partial(_recompute, warehouse), chosen)
 
 
 def create_missing_views(warehouse: Warehouse, source: str) -> None:

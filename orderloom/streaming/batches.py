@@ -143,7 +143,8 @@ class UpsertTable(BatchedTable):
 
     def look_up(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that agree with a ``wanted`` one in some of the table's keys, and a few more."""
-        return self._winners(sift(self.rows(), wanted, keys).candidates).drop(BATCH)
+        parts = self._bulk_and_later(self._contents().folders)
+        return self._merged(*(sift(part, wanted, keys).candidates for part in parts)).drop(BATCH)
 
     def changed_by(self, batch_id: int) -> DataFrame | None:
         """The rows of a batch and those that they may replace; unknown once it is folded."""
@@ -153,15 +154,18 @@ class UpsertTable(BatchedTable):
         return related.join(self.batch(batch_id), self.keys, "left_semi").drop(BATCH)
 
     def _live(self, folders: list[str]) -> DataFrame:
-        bulk = self._read(folders[:1])
-        if len(folders) <= 1:
+        return self._merged(*self._bulk_and_later(folders))
+
+    def _bulk_and_later(self, folders: list[str]) -> list[DataFrame]:
+        parts = [folders[:1], folders[1:]] if len(folders) > 1 else [folders]
+        return [self._read(part) for part in parts]
+
+    def _merged(self, bulk: DataFrame, later: DataFrame | None = None) -> DataFrame:
+        if later is None:
             return bulk
-        later = self._read(folders[1:])
         contested, settled = sift(bulk, later, self.keys)
-        return settled.unionByName(self._winners(contested.unionByName(later)))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, self.precedence)
+        winners = first_per_key(contested.unionByName(later), self.keys, self.precedence)
+        return settled.unionByName(winners)
 
 
 class GroupedView(UpsertTable):

@@ -15,8 +15,11 @@ from orderloom.functions.money import exact_sum
 from orderloom.functions.segments import RFM_TIERS, TierScheme
 from orderloom.operators.changes import (
     ORDER_CHANGES,
+    STALE,
+    SUCCESSOR,
     ChangeFeed,
     history_updates,
+    still_affected,
     winning_changes,
 )
 from orderloom.operators.expectations import passes
@@ -83,20 +86,17 @@ class RowHistory(MergedTable):
         self.stored = UpsertTable(spark, folder, feed.identity())
 
     def read(self) -> DataFrame:
-        return self._accepted(self.stored.read()).filter(~self.feed.is_delete())
+        is_version = ~F.col(STALE) & ~self.feed.is_delete()
+        return self.stored.read().filter(is_version).drop(STALE, SUCCESSOR)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_folder(self.stored.spark, "history") as scratch:
             accepted = None
             if batch_id:
-                known = self.stored.look_up(batch, self.feed.keys)
-                accepted = stage(self._accepted(known), "accepted", scratch)
+                known = self.stored.look_up(batch, self.feed.keys).filter(~F.col(STALE))
+                accepted = stage(still_affected(known, batch, self.feed), "accepted", scratch)
             self.stored.write(batch_id, history_updates(accepted, batch, self.feed, scratch))
 
-    @staticmethod
-    def _accepted(changes: DataFrame) -> DataFrame:
-        return changes.filter(~F.col("_stale")).drop("_stale")
-
 
 class CustomerTotals(MergedTable):
     """Lifetime totals and tiers of customers, over the present state of their orders.

@@ -10,9 +10,9 @@ from orderloom.functions.clock import DAY
 from tests.support import NOW, deliver, land, order, sample_dir, values
 
 
-def write_config(folder, name, clock):
+def write_config(folder, name, clock, **others):
     settings = {"landing": f"{folder}/in", "target": f"{folder}/out", "clock": clock.isoformat()}
-    (folder / name).write_text(json.dumps(settings))
+    (folder / name).write_text(json.dumps(settings | others))
     return str(folder / name)
 
 
@@ -44,6 +44,11 @@ def test_reports_on_a_load(config, capsys, command, status, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_the_scorecard_takes_other_limits(config, tmp_path):
+    deliver(tmp_path, [(1, "quarantine_pct", ">", 60.0, "ALERT", 3)], "alert_rules")
+    assert main(["scorecard", config, "--rules", str(tmp_path)]) == 0
+
+
 def test_tables_can_be_queried_by_name(config, capsys):
     assert main(["sql", config, "SELECT customer_tier FROM gold_user_dimension"]) == 0
     assert "GOLD" in capsys.readouterr().out
@@ -58,6 +63,12 @@ def test_history_and_backup_are_written(spark, config, tmp_path):
 def test_tables_go_stale_and_customers_lapse_without_new_files(config, folder, capsys):
     later = write_config(folder, "later.json", NOW + 60 * DAY)
     assert main(["status", later]) == 1
+    patient = write_config(folder, "patient.json", NOW + DAY, max_lag_minutes=24 * 60)
+    assert main(["status", patient]) == 0
+    assert main(["refresh", later, "silver_orders"]) == 2
+    assert main(["refresh", later, "gold_product_performance"]) == 0
+    main(["sql", later, "SELECT customer_status FROM gold_user_dimension"])
+    assert "At Risk" not in capsys.readouterr().out
     assert main(["refresh", later]) == 0
     main(["sql", later, "SELECT customer_status FROM gold_user_dimension"])
     assert "At Risk" in capsys.readouterr().out

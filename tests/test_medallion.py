@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from orderloom.functions.clock import DAY, HOUR
 from orderloom.plans import layouts, views
 from orderloom.plans.config import LoadConfig
-from orderloom.plans.monitoring import control_totals, file_totals
+from orderloom.plans.monitoring import control_totals, file_totals, view_lag
 from orderloom.plans.readmission import (
     FIXES_SCHEMA,
     recover_quarantined,
@@ -120,7 +120,9 @@ def test_a_failed_refresh_is_made_up_for_at_the_next_start(new_load, landing, mo
         patch.setattr(views, "materialize", lambda *_: 1 / 0)
         load.run()
     assert values(load.warehouse().table(layouts.PRODUCTS), "total_orders") == [1]
+    assert (layouts.PRODUCTS, 2, 1, 1) in rows(view_lag(load.warehouse()))
     assert values(load.run().table(layouts.PRODUCTS), "total_orders") == [2]
+    assert values(view_lag(load.warehouse()), "rows_behind") == [0, 0]
 
 
 def test_a_full_refresh_stamps_rows_again_and_later_runs_go_on_from_it(new_load, landing):

@@ -49,6 +49,13 @@ def test_two_restarts_then_a_rebuild_then_a_person(new_load, failures, outcome):
     assert values(job_health(supervisor.run_log()), "is_healthy") == [failures < 4]
 
 
+def test_recovery_can_be_switched_off(new_load):
+    load = new_load(auto_recover=False)
+    steps = failing_at_first(load, [OSError("timeout")])
+    assert Supervisor(load).run() == Outcome("FAILED", "manual_intervention", 0, "timeout")
+    assert steps == ["run"]
+
+
 def test_attempts_start_over_once_the_load_is_healthy(new_load):
     load = new_load()
     supervisor = Supervisor(load, pause=NO_PAUSE)

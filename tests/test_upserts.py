@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from orderloom.functions.clock import DAY, MINUTE
-from orderloom.operators.changes import END_AT, IS_CURRENT, START_AT
+from orderloom.operators.changes import END_AT, IS_CURRENT, START_AT, still_affected
 from orderloom.sources.exports import SCHEMAS
 from orderloom.streaming import upserts
 from orderloom.streaming.alerts import GradedReadings
@@ -108,6 +108,23 @@ def test_batching_replays_and_compaction_do_not_matter(
     assert all("compacted" in path for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("overlap", [0, 25])
+def test_a_history_that_arrives_more_or_less_in_order(spark, tmp_path, overlap):
+    rng, table = random.Random(4), RowHistory(spark, str(tmp_path))
+    changes = sorted(shuffled_changes(), key=lambda c: c["change_id"] + rng.uniform(0, overlap))
+    for batch_id, start in enumerate(range(0, 300, 100)):
+        table.merge(frame(spark, changes[start : start + 100], "order_changes"), batch_id)
+    check_history(table, changes)
+
+
+def test_a_new_change_is_compared_with_the_end_of_a_long_history_only(spark, tmp_path):
+    table = RowHistory(spark, str(tmp_path))
+    table.merge(frame(spark, [change(n, n) for n in range(50)], "order_changes"), 0)
+    batch = frame(spark, [change(60, 7)], "order_changes")
+    known = table.stored.look_up(batch, table.feed.keys)
+    assert rows(still_affected(known, batch, table.feed), "change_id") == [(49,)]
+
+
 def follow(spark, table, inbox, data, schema="order_changes"):
     deliver(inbox, data, schema)
     table.follow(spark.readStream.schema(SCHEMAS[schema]).parquet(str(inbox))).awaitTermination()
