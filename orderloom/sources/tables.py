@@ -69,15 +69,15 @@ def read_table(
     return rows.drop(LOAD_DATE)
 
 
-def materialize(df: DataFrame, target: str, version: int | None = None) -> DataFrame:
+def materialize(df: DataFrame, target: str) -> DataFrame:
     """Create or refresh a stored view, and return it as read back.
 
     ``df`` may itself be built on the previous contents, which stay until the next refresh for the
-    sake of running queries. A ``version`` must be greater than the last; by default it is the next.
+    sake of running queries.
     """
     spark = df.sparkSession
     last = view_version(spark, target)
-    folder = add_version(df, target, version or last + 1)
+    folder = add_version(df, target, last + 1)
     if last:
         _discard_obsolete(spark, target)
     return spark.read.schema(df.schema).parquet(folder)
@@ -106,7 +106,8 @@ def add_version(
     folder = storage.own_name(target, f"version-{number:010}")
     df.write.parquet(folder, partitionBy=by)
     for value in emptied:
-        storage.make_folder(spark, storage.join(folder, f"{by}={value}"))
+        # Not every store keeps a folder that has no file in it.
+        storage.write_text(spark, storage.join(folder, f"{by}={value}", "_replaced"), "")
     description = {"schema": df.schema.jsonValue(), "partitioned": bool(by)}
     storage.write_text(spark, storage.join(folder, _MARKER), json.dumps(description))
     return folder

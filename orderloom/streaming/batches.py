@@ -7,7 +7,7 @@ are folded into one copy. Replaying a batch finds its folder and changes nothing
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ BATCH = "_batch"
 # How many batches readers may have to open before they are folded into one copy.
 MAX_LOOSE_BATCHES = 100
 
+# How much larger than all later batches a table's oldest part must be for sifting it to pay.
+MIN_BULK_RATIO = 4
+
 
 class _Contents(NamedTuple):
     """The folded copy of a table's first batches, if any, and the folders of the batches since."""
@@ -130,8 +133,8 @@ class BatchedTable:
 class UpsertTable(BatchedTable):
     """One row for each key: the first by ``precedence``, by default the one written last.
 
-    A batch must hold each key at most once. Reading shuffles only the rows whose keys occur in
-    later batches; the bulk of the table is simply scanned.
+    A batch must hold each key at most once. Where the oldest part is the bulk of the table, reading
+    shuffles only those of its rows whose keys occur in later batches.
     """
 
     def __init__(
@@ -143,8 +146,11 @@ class UpsertTable(BatchedTable):
 
     def look_up(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that agree with a ``wanted`` one in some of the table's keys, and a few more."""
-        parts = self._bulk_and_later(self._contents().folders)
-        return self._merged(*(sift(part, wanted, keys).candidates for part in parts)).drop(BATCH)
+
+        def read(folders: list[str]) -> DataFrame:
+            return sift(self._read(folders), wanted, keys).candidates
+
+        return self._resolved(self._contents().folders, read).drop(BATCH)
 
     def changed_by(self, batch_id: int) -> DataFrame | None:
         """The rows of a batch and those that they may replace; unknown once it is folded."""
@@ -154,16 +160,16 @@ class UpsertTable(BatchedTable):
         return related.join(self.batch(batch_id), self.keys, "left_semi").drop(BATCH)
 
     def _live(self, folders: list[str]) -> DataFrame:
-        return self._merged(*self._bulk_and_later(folders))
-
-    def _bulk_and_later(self, folders: list[str]) -> list[DataFrame]:
-        parts = [folders[:1], folders[1:]] if len(folders) > 1 else [folders]
-        return [self._read(part) for part in parts]
-
-    def _merged(self, bulk: DataFrame, later: DataFrame | None = None) -> DataFrame:
-        if later is None:
-            return bulk
-        contested, settled = sift(bulk, later, self.keys)
+        return self._resolved(folders, self._read)
+
+    def _resolved(self, folders: list[str], read: Callable[[list[str]], DataFrame]) -> DataFrame:
+        if len(folders) <= 1:
+            return read(folders)
+        oldest_size, *later_sizes = (storage.size_of(self.spark, folder) for folder in folders)
+        if oldest_size < MIN_BULK_RATIO * sum(later_sizes):
+            return first_per_key(read(folders), self.keys, self.precedence)
+        later = read(folders[1:])
+        contested, settled = sift(read(folders[:1]), later, self.keys)
         winners = first_per_key(contested.unionByName(later), self.keys, self.precedence)
         return settled.unionByName(winners)
 

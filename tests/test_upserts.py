@@ -11,8 +11,9 @@ from orderloom.operators.changes import END_AT, IS_CURRENT, START_AT, still_affe
 from orderloom.sources.exports import SCHEMAS
 from orderloom.streaming import upserts
 from orderloom.streaming.alerts import GradedReadings
+from orderloom.streaming.batches import UpsertTable
 from orderloom.streaming.upserts import CurrentRows, CustomerTotals, RowHistory
-from tests.support import NOW, assert_same_rows, data_files, deliver, frame, rows
+from tests.support import NOW, assert_same_rows, data_files, deliver, frame, plan_of, rows
 
 
 def change(change_id, minute, order_id="o1", operation="UPDATE", **fields):
@@ -93,7 +94,7 @@ CHECKS = {CurrentRows: check_current_rows, RowHistory: check_history, CustomerTo
 
 @pytest.mark.parametrize("kind", CHECKS)
 def test_batching_replays_and_compaction_do_not_matter(
-    spark, many_partitions, tmp_path, monkeypatch, kind
+    spark, many_partitions, bulky_tables, tmp_path, monkeypatch, kind
 ):
     monkeypatch.setattr(upserts, "MAX_LOOSE_BATCHES", 2)
     table, changes = kind(spark, str(tmp_path)), shuffled_changes()
@@ -163,6 +164,14 @@ def test_a_half_applied_batch_is_completed_on_replay(spark, tmp_path, monkeypatc
     assert rows(totals.read(), "user_id", "lifetime_orders") == [("buyer", 1)]
 
 
+def test_the_bulk_of_a_table_is_read_past_the_shuffle(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    for batch_id, size in enumerate([20_000, 3]):
+        table.write(batch_id, spark.range(size).selectExpr("id", f"{batch_id} AS version"))
+    assert sorted(rows(table.read().groupBy("version").count())) == [(0, 19_997), (1, 3)]
+    assert "LeftAnti" in plan_of(table.read()).partition("Exchange")[0]
+
+
 def test_a_missing_batch_is_noticed(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks batch 0"):
         CurrentRows(spark, str(tmp_path)).merge(frame(spark, [], "order_changes"), 1)

@@ -38,6 +38,7 @@ def random_orders(rng, count):
     ]
 
 
+@pytest.mark.usefixtures("bulky_tables")
 @pytest.mark.parametrize("layout", ["standard", "upsert"])
 def test_restated_views_equal_a_rebuild(new_load, landing, monkeypatch, as_new_run, layout):
     monkeypatch.setattr(views, "MAX_RESTATED_SHARE", 1)
