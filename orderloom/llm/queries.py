@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import chat, mixing, packing, sharding
+from orderloom.llm import chat, jaccard, mixing, packing, sharding, substrings
 from orderloom.llm.frames import settle
 from orderloom.sources import storage
 from orderloom.sources.exports import read_export
@@ -77,3 +77,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other one continues, rendered as ChatML."""
     return chat.format_chats(read_export(spark, data_dir, "conversations"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links need 85% of the 4-word shingles of two texts in common."""
+    docs = read_export(spark, data_dir, "documents")
+    return jaccard.jaccard_groups(docs, words=4, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 50 bytes that an earlier one holds are cut out."""
+    cleaned = substrings.remove_repeats(read_export(spark, data_dir, "documents"), length=50)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
