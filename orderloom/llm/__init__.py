@@ -13,9 +13,9 @@
 ``queries``          each of them applied to a folder of exported tables
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need only its third-party dependencies.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import orderloom
+
+# Tasks carry the code that they use, so executors need only the third-party dependencies.
+cloudpickle.register_pickle_by_value(orderloom)

@@ -17,6 +17,7 @@ def mix_sources(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    numbered: bool = True,
 ) -> DataFrame:
     """Repeat or leave out documents so that each ``source`` gets its share of the text.
 
@@ -24,10 +25,10 @@ def mix_sources(
     mean is its source's rate; see :func:`source_rates`. Shares are therefore met in expectation,
     and a draw depends neither on partitioning nor on retries.
 
-    Returns the input columns, ``copy`` (from 0) and ``shuffle_key``, sorted by that key, which puts
-    all copies into one random order. Input columns of those two names are replaced. Null and empty
-    texts are drawn like any other. Rows that share an id, null included, share their draw. An empty
-    table gives an empty one.
+    Returns all copies in one random order. If ``numbered``, each has its ``copy`` number from 0 and
+    the ``shuffle_key`` that it was sorted by, which replace input columns of those names. Null and
+    empty texts are drawn like any other. Rows that share an id, null included, share their draw. An
+    empty table gives an empty one.
     """
     # Stored, the table has a known size: Spark broadcasts it if small, or else splits hot sources.
     tables = settle(poisson_tables(source_rates(docs, weights, temperature, epochs)))
@@ -37,8 +38,9 @@ def mix_sources(
     copies = rows.join(tables, F.col("row.source").eqNullSafe(F.col("source"))).select(
         "row", "draw", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))).alias("copy")
     )
-    mixed = unboxed(copies, copy=F.col("copy"), shuffle_key=F.xxhash64("draw", "copy"))
-    return mixed.orderBy("shuffle_key")
+    mixed = copies.withColumn("key", F.xxhash64("draw", "copy")).orderBy("key")
+    numbers = {"copy": F.col("copy"), "shuffle_key": F.col("key")} if numbered else {}
+    return unboxed(mixed, **numbers)
 
 
 def source_rates(

@@ -12,8 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import chat, jaccard, mixing, packing, sharding, substrings
+from orderloom.llm import (
+    chat,
+    embedding_dedup,
+    jaccard,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    substrings,
+)
 from orderloom.llm.frames import settle
+from orderloom.llm.secret_findings import starter_findings
 from orderloom.sources import storage
 from orderloom.sources.exports import read_export
 
@@ -26,6 +38,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good."""
+    return read_export(spark, data_dir, "labels").filter(F.col("quality") == 1).select("doc_id")
+
+
 def piece_digests(sequences: DataFrame) -> DataFrame:
     """Where each piece of packed sequences lies, with a checksum in place of its ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -95,3 +112,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the good ones, and whether it passes."""
+    docs = read_export(spark, data_dir, "documents")
+    return quality.judge_quality(docs, trusted_ids(spark, data_dir))
+
+
+def secret_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that looks like a credential in the documents, with the forest's verdict on each."""
+    forest = secret_scan.SecretForest.train(starter_findings(spark))
+    return secret_scan.find_secrets(read_export(spark, data_dir, "documents"), forest)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found for each vector whose id is divisible by 20."""
+    vectors = read_export(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, where a link needs a cosine of 0.95."""
+    return embedding_dedup.embedding_groups(read_export(spark, data_dir, "embeddings"), 0.95)

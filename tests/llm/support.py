@@ -37,3 +37,8 @@ def smallest_reachable(nodes, links):
 
 def in_any_order(rows):
     return sorted((tuple(row) for row in rows), key=repr)
+
+
+def assert_native(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
