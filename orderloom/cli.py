@@ -62,6 +62,8 @@ def _load(load: MedallionLoad, args: argparse.Namespace) -> int:
     supervisor = Supervisor(load)
     if args.full_refresh:
         outcome = supervisor.attempt(load.full_refresh)
+    elif args.from_bronze:
+        outcome = supervisor.attempt(load.reprocess)
     elif load.config.mode == "continuous":
         stop = threading.Event()
         for request in (signal.SIGINT, signal.SIGTERM):
@@ -163,9 +165,16 @@ def _backup(load: MedallionLoad, args: argparse.Namespace) -> int:
     return 0
 
 
+def _purge(load: MedallionLoad, args: argparse.Namespace) -> int:
+    """Take the rows past their retention out of quarantine and the audit log."""
+    for name, rows in load.purge().items():
+        print(f"{name}: {rows} rows purged")
+    return 0
+
+
 def _obsolete(load: MedallionLoad, args: argparse.Namespace) -> int:
     """List the folders that nothing reads any more, one on each line, for you to delete."""
-    for folder in load.obsolete_folders():
+    for folder in load.warehouse().obsolete_folders():
         print(folder)
     return 0
 
@@ -177,6 +186,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fold the batches of a table that follows a feed into one, while the feed is not followed."""
+    CHANGE_TABLES[args.table](spark, args.target).compact()
+    return 0
+
+
 def _grade(spark: SparkSession, args: argparse.Namespace) -> int:
     """Grade new files of metric readings against alert rules, and show the newest breaches."""
     rules = _alert_rules(spark, args.rules)
@@ -243,9 +258,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--every", help="keep running, at an interval such as '30 seconds'")
         return command
 
-    on_load("load", _load).add_argument(
-        "--full-refresh", action="store_true", help="rebuild everything from the source files"
-    )
+    anew = on_load("load", _load).add_mutually_exclusive_group()
+    anew.add_argument("--full-refresh", action="store_true", help="rebuild from the source files")
+    anew.add_argument("--from-bronze", action="store_true", help="apply changed rules to history")
     on_load("refresh", _refresh).add_argument("views", nargs="*")
     on_load("status", _status)
     on_load("totals", _totals)
@@ -253,6 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     on_load("scorecard", _scorecard).add_argument("--rules", help="Parquet table of other limits")
     on_load("analyse", _analyse)
     on_load("diagnose", _diagnose)
+    on_load("purge", _purge)
     on_load("obsolete", _obsolete)
     on_load("sql", _sql).add_argument("statement")
     on_load("recover", _recover).add_argument(
@@ -265,6 +281,9 @@ def _parser() -> argparse.ArgumentParser:
     backup.add_argument("--table", default=layouts.USERS)
 
     on_feed("follow", _follow).add_argument("--table", choices=CHANGE_TABLES, required=True)
+    compact = add("compact", _compact)
+    compact.add_argument("target")
+    compact.add_argument("--table", choices=CHANGE_TABLES, required=True)
     on_feed("grade", _grade).add_argument("--rules", required=True, help="Parquet table of rules")
 
     commands.add_parser("list", help="List the queries over exported tables.")

@@ -24,8 +24,8 @@ SUCCESSOR = "_successor"
 class ChangeFeed:
     """How to read a feed of changes.
 
-    ``sequence_by`` says when a change was made. ``tiebreak`` decides between changes with the same
-    key and sequence; for a history it must name the columns that give the order of arrival.
+    ``sequence_by`` says when a change was made. Of changes with the same key and sequence, the
+    least by ``tiebreak`` wins; for a history it must name the columns of the order of arrival.
     ``delete_when`` is the SQL condition that marks a delete. A change with a null key is skipped,
     unless ``null_is_key``.
     """
@@ -44,6 +44,10 @@ class ChangeFeed:
     def precedence(self) -> Order:
         return [F.desc(self.sequence_by), *self.tiebreak]
 
+    def rank(self) -> Column:
+        """The precedence as one value that is least for the winner, if the sequence is a time."""
+        return F.struct(-F.unix_micros(self.sequence_by), *self.tiebreak)
+
     def is_delete(self) -> Column:
         return F.expr(self.delete_when).eqNullSafe(True)
 
@@ -69,16 +73,6 @@ def winning_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     return first_per_key(feed.usable(changes), feed.keys, feed.precedence())
 
 
-def still_affected(accepted: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The ``accepted`` rows of a history that had not ended when the first new change arrived.
-
-    Only those bear on the new ``changes``. While a feed comes in order that is one row for each
-    key, however long its history.
-    """
-    first_arrival = changes.agg(F.min(feed.arrival())).scalar()
-    return accepted.filter(F.col(SUCCESSOR).isNull() | (F.col(SUCCESSOR) >= first_arrival))
-
-
 def history_updates(
     accepted: DataFrame | None, changes: DataFrame, feed: ChangeFeed, scratch: str | None = None
 ) -> DataFrame:

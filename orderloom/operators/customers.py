@@ -97,6 +97,30 @@ def top_customers(users: DataFrame, n: int = 10) -> DataFrame:
     return top_rows(customers, [F.desc("lifetime_value"), "user_id"], n)
 
 
+def reengagement_list(orders: DataFrame, as_of: Clock = None) -> DataFrame:
+    """Customers who are at risk or inactive, ranked by value within their status.
+
+    Each comes with the product that they ordered most often, for a personal offer.
+    """
+    users = gold_user_dimension(orders, as_of).dropna(subset=["last_order_date"])
+    bought = orders.dropna(subset=["product_id"]).groupBy("user_id", "product_id").count()
+    favourite = F.min(F.struct(-F.col("count"), "product_id"))["product_id"]
+    favourites = bought.groupBy("user_id").agg(favourite.alias("favourite_product"))
+    lapsed = users.filter(F.col("customer_status") != "Active").join(favourites, "user_id", "left")
+    by_value = [F.desc("lifetime_value"), "user_id"]
+    ranked = History.of(stage(lapsed, "lapsed"), ["customer_status"], by_value)
+    return ranked.with_sum("ahead", F.lit(1)).rows.select(
+        "user_id",
+        "customer_status",
+        (F.col("ahead") + 1).alias("rank_no"),
+        "last_order_date",
+        "lifetime_orders",
+        "lifetime_value",
+        "customer_tier",
+        "favourite_product",
+    )
+
+
 def _user_months(orders: DataFrame) -> DataFrame:
     """Sales per user and month. A window over these has one row a month, however busy the user."""
     return (

@@ -24,7 +24,8 @@ def latest_per_key(
 def greatest_amount_first() -> Order:
     """Settles ties between versions of an order by their values alone, so that reruns agree."""
     values = ("user_id", "product_id", "status", "order_timestamp", "created_at")
-    return [F.desc("amount"), *values, "source_file", "ingestion_time", "file_modified_time"]
+    lineage = ("source_file", "ingestion_time", "file_modified_time")
+    return [F.isnull("amount"), -F.col("amount"), *values, *lineage]
 
 
 def silver_orders_deduped(silver: DataFrame, tiebreak: Order | None = None) -> DataFrame:

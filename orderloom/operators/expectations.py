@@ -47,8 +47,11 @@ def expect_or_fail(df: DataFrame, rules: Rules) -> DataFrame:
     return df
 
 
-def rule_report(df: DataFrame, rules: Rules) -> DataFrame:
-    """Rows that pass and fail each rule on its own, and ``all_rules`` together, in one scan."""
+def rule_report(df: DataFrame, rules: Rules, *figures: Column) -> DataFrame:
+    """Rows that pass and fail each rule on its own, and ``all_rules`` together, in one scan.
+
+    Any other aggregate ``figures`` of the rows stand beside every rule.
+    """
     checks = {**conditions(rules), ALL_RULES: passes(rules)}
     outcomes = [
         F.struct(
@@ -58,4 +61,12 @@ def rule_report(df: DataFrame, rules: Rules) -> DataFrame:
         )
         for name, check in checks.items()
     ]
-    return df.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    counted = df.agg(F.array(*outcomes).alias("outcomes"), *figures)
+    return counted.select(F.inline("outcomes"), *counted.columns[1:])
+
+
+def rule_totals(reports: DataFrame, *by: Column | str) -> DataFrame:
+    """The sums of many rule reports, per rule and any other keys that had rows to judge."""
+    counts = (F.sum(name).alias(name) for name in ("passed_rows", "failed_rows"))
+    judged = reports.filter(F.col("passed_rows") + F.col("failed_rows") > 0)
+    return judged.groupBy(*by, "rule_name").agg(*counts)

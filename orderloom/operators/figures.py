@@ -44,3 +44,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     ]
     values = F.array(*structs).cast(f"array<{fields.simpleString()}>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(values))
+
+
+def collected(figures: DataFrame) -> DataFrame:
+    """Compute a result of a few rows once, for several readers."""
+    rows = [row.values() for row in figures.toArrow().to_pylist()]
+    return literal_table(figures.sparkSession, rows, figures.schema.toDDL())

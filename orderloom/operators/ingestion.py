@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import (
@@ -151,11 +152,11 @@ def schema_drift(rescued: DataFrame) -> DataFrame:
     )
 
 
-def field_coverage(bronze: DataFrame, fields: list[str]) -> DataFrame:
-    """How many rows have and lack a value in each of the fields, in one scan."""
+def field_coverage(bronze: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """How many rows have and lack a value, for fields given with their columns, in one scan."""
     counts = []
-    for name in fields:
-        filled = F.count(F.col("`" + name.replace("`", "``") + "`"))
+    for name, column in fields.items():
+        filled = F.count(_quoted(column))
         counts.append(
             F.struct(
                 F.lit(name).alias("field_name"),
@@ -164,3 +165,17 @@ def field_coverage(bronze: DataFrame, fields: list[str]) -> DataFrame:
             )
         )
     return bronze.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def field_values(bronze: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """One row for each value that a raw order has in these text fields; one of nulls for none."""
+    entries = (part for name, column in fields.items() for part in (F.lit(name), _quoted(column)))
+    values = F.create_map(*entries).cast("map<string,string>")
+    present = F.map_filter(values, lambda _, value: value.isNotNull())
+    return bronze.select(
+        "source_file", "order_id", F.explode_outer(present).alias("field_name", "field_value")
+    )
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -2,20 +2,16 @@
 
 :func:`latency_stats` pairs every recently processed silver row with every bronze row of its order.
 Order ids are unique on neither side, so a placeholder id can stand for an enormous number of pairs.
-Rows are therefore reduced to ticks, one for each order and clock reading, and the ticks are joined
-only if that is known to give few rows. Otherwise the same figures are found by counting, for a
-bronze tick, how many silver rows lie before some moment, which takes a running sum and no pairs.
+Rows are therefore reduced to ticks, one for each order and clock reading; all rows of a micro-batch
+share a reading. Ticks are joined straight into a weighted histogram of whole seconds, and an order
+with many of them is split over as many tasks as it needs.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from fractions import Fraction
-from functools import cache
-from itertools import accumulate
-from math import ceil, floor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import (
@@ -26,20 +22,12 @@ from orderloom.functions.clock import (
     elapsed,
     seconds_between,
     utc_date,
-    whole_units,
 )
-from orderloom.operators.figures import literal_table, side_by_side, stacked
+from orderloom.operators.figures import collected
 from orderloom.operators.ingestion import trailing_rows
-from orderloom.operators.running import History
-from orderloom.operators.sieve import sift
-from orderloom.sources.storage import stage
+from orderloom.sources.storage import stage, temporary_folder
 
-MAX_JOINED_TICKS = 1_000_000
-SEARCH_BINS = 128
-
-_MICROS = 1_000_000
-# A count of pairs is a product of two row counts and can exceed 64 bits.
-_PAIR_COUNT = "decimal(38,0)"
+TICK_PAIRS_PER_SPLIT = 5_000_000
 
 # The two clocks that bound each stage of an order's way into silver.
 STAGES = {
@@ -79,193 +67,66 @@ def daily_latency_percentiles(silver: DataFrame, accuracy: int = 1000) -> DataFr
 
 
 def processing_latency(
-    silver: DataFrame,
-    bronze: DataFrame,
-    as_of: Clock = None,
-    lookback: timedelta = 10 * MINUTE,
-    max_joined: int = MAX_JOINED_TICKS,
+    silver: DataFrame, bronze: DataFrame, as_of: Clock = None, lookback: timedelta = 10 * MINUTE
 ) -> DataFrame:
     """The mean whole seconds from any ingestion of an order to its recent processing."""
-    ticks = _ticks(silver, bronze, as_of, lookback)
-    if _joined_size(ticks) <= max_joined:
-        return _stats_by_join(ticks).select("avg_latency_seconds")
-    return _mean_by_counting(ticks)
+    return latency_stats(silver, bronze, as_of, lookback).select("avg_latency_seconds")
 
 
 def latency_stats(
-    silver: DataFrame,
-    bronze: DataFrame,
-    as_of: Clock = None,
-    lookback: timedelta = 10 * MINUTE,
-    max_joined: int = MAX_JOINED_TICKS,
+    silver: DataFrame, bronze: DataFrame, as_of: Clock = None, lookback: timedelta = 10 * MINUTE
 ) -> DataFrame:
     """Mean, least, greatest and exact 95th percentile of :func:`processing_latency`'s pairs."""
-    ticks = _ticks(silver, bronze, as_of, lookback)
-    if _joined_size(ticks) <= max_joined:
-        return _stats_by_join(ticks)
-    return side_by_side(_mean_by_counting(ticks), _range_by_counting(ticks))
-
-
-def _ticks(silver: DataFrame, bronze: DataFrame, as_of: Clock, lookback: timedelta) -> DataFrame:
-    """Per recent order and microsecond ``at``: the rows ``ingested`` and ``processed`` then.
-
-    The few other orders that pass the sieve have no processing to pair with, so they add nothing.
-    """
     recent = trailing_rows(silver, "processed_time", lookback, as_of)
-    partners = sift(bronze, recent, ["order_id"]).candidates
-
-    def per_tick(df: DataFrame, clock: str, name: str) -> DataFrame:
-        at = F.unix_micros(clock).alias("at")
-        return df.groupBy("order_id", at).agg(F.count("*").alias(name))
-
-    ingested = per_tick(partners, "ingestion_time", "ingested")
-    processed = per_tick(recent, "processed_time", "processed")
-    return stage(stacked([ingested, processed]).dropna(subset=["order_id", "at"]), "ticks")
-
-
-def _side(ticks: DataFrame, name: str) -> DataFrame:
-    return ticks.filter(F.col(name).isNotNull()).select("order_id", "at", name)
-
-
-def _times(a: Column | str, b: Column | str) -> Column:
-    a, b = (F.col(value) if isinstance(value, str) else value for value in (a, b))
-    return a.cast(_PAIR_COUNT) * b
-
-
-def _joined_size(ticks: DataFrame) -> int:
-    sizes = ticks.groupBy("order_id").agg(
-        _times(F.count("ingested"), F.count("processed")).alias("size")
-    )
-    return int(sizes.agg(F.sum("size")).first()[0] or 0)
-
-
-def _stats_by_join(ticks: DataFrame) -> DataFrame:
-    done = _side(ticks, "processed").withColumnRenamed("at", "done_at")
-    latencies = done.join(_side(ticks, "ingested"), "order_id").select(
-        whole_units(F.col("done_at") - F.col("at"), SECOND).alias("latency"),
-        (F.col("processed") * F.col("ingested")).alias("pairs"),
-    )
-    total = F.sum(_times("latency", "pairs")).cast("double")
-    return latencies.agg(
-        (total / F.sum("pairs")).alias("avg_latency_seconds"),
-        F.min("latency").alias("min_latency_seconds"),
-        F.max("latency").alias("max_latency_seconds"),
-        F.percentile("latency", 0.95, F.col("pairs")).alias("p95_latency_seconds"),
-    )
-
-
-def _mean_by_counting(ticks: DataFrame) -> DataFrame:
-    """The mean latency from sums per order and three corrections for the truncation.
-
-    A pair's latency is the difference of its two whole seconds, less one if the processing has the
-    smaller fraction of a second. Truncating toward zero gives one back to a negative latency,
-    unless the two fractions are equal. Each correction counts the pairs in which the processing
-    comes first by some measure.
-    """
-    at = F.col("at")
-    fraction = F.pmod(at, F.lit(_MICROS))
-    second = whole_units(at - fraction, SECOND)
-    whole = ticks.groupBy("order_id").agg(
-        _times(F.sum("ingested"), F.sum("processed")).alias("pairs"),
-        (
-            F.sum(_times(second, "processed")) * F.sum("ingested")
-            - F.sum(_times(second, "ingested")) * F.sum("processed")
-        ).alias("seconds"),
+    with temporary_folder(silver.sparkSession, "latency") as scratch:
+        # Stored, the recent ticks have a known size, so Spark broadcasts them if that is safe.
+        processed = stage(_ticks(recent, "processed_time", "processed"), "processed", scratch)
+        partners = bronze.join(processed, "order_id", "left_semi")
+        ingested = stage(_ticks(partners, "ingestion_time", "ingested"), "ingested", scratch)
+        return collected(_statistics(_histogram(processed, ingested)))
+
+
+def _ticks(rows: DataFrame, clock: str, name: str) -> DataFrame:
+    return rows.groupBy("order_id", clock).agg(F.count("*").alias(name)).dropna()
+
+
+def _histogram(processed: DataFrame, ingested: DataFrame) -> DataFrame:
+    """The ``pairs`` of each ``latency``. As products of row counts, they can exceed 64 bits."""
+    sizes = [side.groupBy("order_id").count() for side in (processed, ingested)]
+    needed = F.ceil(sizes[0]["count"] * sizes[1]["count"] / TICK_PAIRS_PER_SPLIT).alias("splits")
+    frequent = sizes[0].join(sizes[1], "order_id").select("order_id", needed).filter("splits > 1")
+    splits = F.coalesce("splits", F.lit(1))
+    in_one = ingested.join(frequent, "order_id", "left").withColumn(
+        "split", F.pmod(F.xxhash64("ingestion_time"), splits)
     )
-
-    def correction(sign: int, among: Column, measure: Column) -> Column:
-        return F.struct(F.lit(sign).alias("sign"), among.alias("among"), measure.alias("measure"))
-
-    everything = F.lit(-1).cast("long")
-    corrections = F.array(
-        correction(-1, everything, fraction),
-        correction(+1, everything, at),
-        correction(-1, fraction, at),
+    in_all = processed.join(frequent, "order_id", "left").withColumn(
+        "split", F.explode(F.sequence(F.lit(0), splits - 1))
     )
-    measured = ticks.select("order_id", "ingested", "processed", F.inline(corrections))
-    corrected = _processed_before(measured, ["order_id", "sign", "among"], "measure").select(
-        (F.col("sign") * F.col("pairs")).alias("seconds")
-    )
-    mean = F.sum("seconds").cast("double") / F.sum("pairs").cast("double")
-    return stacked([whole, corrected]).agg(mean.alias("avg_latency_seconds"))
-
-
-def _processed_before(ticks: DataFrame, keys: list[str], position: str) -> DataFrame:
-    """The ingestion ticks, each with its ``pairs`` whose processing lies strictly before it."""
-    # Nulls sort first, which puts an ingestion ahead of a processing in the same position.
-    history = History.of(ticks, keys, order=[position, "processed"])
     return (
-        history.with_sum("before", F.col("processed"))
-        .rows.filter(F.col("ingested").isNotNull())
-        .withColumn("pairs", _times("before", "ingested"))
+        in_one.join(in_all, ["order_id", "split"])
+        .groupBy(elapsed("ingestion_time", "processed_time", SECOND).alias("latency"))
+        .agg(F.sum(F.col("processed").cast("decimal(19,0)") * F.col("ingested")).alias("pairs"))
     )
 
 
-def _range_by_counting(ticks: DataFrame) -> DataFrame:
-    """Least, greatest and 95th-percentile latency; the last by narrowing a range around it."""
-    processed = _side(ticks, "processed")
-    orders = processed.groupBy("order_id").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.sum("processed").alias("partners")
-    )
-    spans = _side(ticks, "ingested").join(orders, "order_id")
-    spans = spans.select(
-        "order_id",
-        "at",
-        "ingested",
-        _times("ingested", "partners").alias("pairs"),
-        whole_units(F.col("first") - F.col("at"), SECOND).alias("least"),
-        whole_units(F.col("last") - F.col("at"), SECOND).alias("greatest"),
+def _statistics(histogram: DataFrame) -> DataFrame:
+    """The histogram has a row per second at most, so the calendar bounds its one window."""
+    latency, pairs = F.col("latency"), F.col("pairs")
+    # The percentile's position among the sorted pairs, in hundredths.
+    position = (F.sum(pairs).over(Window.partitionBy()) - 1) * 95
+    placed = histogram.withColumns(
+        {"reached": F.sum(pairs).over(Window.orderBy(latency)) * 100, "position": position}
     )
-    spans = stage(spans, "spans")
-    pairs, least, greatest = spans.agg(F.sum("pairs"), F.min("least"), F.max("greatest")).first()
 
-    @cache
-    def counts_from(low: int, width: int) -> list[int]:
-        return _cumulative_counts(spans, processed, low, width)
-
-    def latency_at(rank: int) -> int:
-        low, width = least, greatest - least + 1
-        while width > 1:
-            width = ceil(width / SEARCH_BINS)
-            low += width * sum(count <= rank for count in counts_from(low, width))
-        return low
-
-    p95 = None
-    if pairs:
-        position = Fraction(95, 100) * (int(pairs) - 1)
-        below, above = latency_at(floor(position)), latency_at(ceil(position))
-        p95 = float(below + (above - below) * (position % 1))
-    schema = "min_latency_seconds bigint, max_latency_seconds bigint, p95_latency_seconds double"
-    return literal_table(ticks.sparkSession, [(least, greatest, p95)], schema)
-
-
-def _cumulative_counts(spans: DataFrame, processed: DataFrame, low: int, width: int) -> list[int]:
-    """For bins of ``width`` seconds from ``low`` on, the pairs up to the end of each bin.
-
-    An ingestion tick counts in full from the bin of its greatest latency on. It has to be looked up
-    among the order's processings only for a bin that ends within its own span of latencies.
-    """
-
-    def bin_of(latency: str) -> Column:
-        number = F.floor((F.col(latency) - low) / width)
-        return F.greatest(F.lit(0), F.least(number, F.lit(SEARCH_BINS)))
-
-    first_bin, last_bin = bin_of("least"), bin_of("greatest")
-    limit = low + (F.col("bin") + 1) * width - 1
-    beyond_limit = F.when(limit >= 0, (limit + 1) * _MICROS).otherwise(limit * _MICROS + 1)
-    lookups = (
-        spans.filter(first_bin < last_bin)
-        .withColumn("bin", F.explode(F.sequence(first_bin, last_bin - 1)))
-        .select("order_id", (F.col("at") + beyond_limit).alias("at"), "ingested", "bin")
-    )
-    in_part = _processed_before(stacked([lookups, processed]), ["order_id"], "at")
-    in_full = spans.select(last_bin.alias("bin"), F.col("pairs").alias("finished"))
-    totals = (
-        stacked([in_full, in_part.select("bin", "pairs")])
-        .groupBy("bin")
-        .agg(F.sum("finished").alias("finished"), F.sum("pairs").alias("begun"))
+    def latency_at(position: Column) -> Column:
+        return F.min(F.when(F.col("reached") > position, latency))
+
+    below, above = latency_at(F.col("position")), latency_at(F.col("position") + 99)
+    fraction = (F.max("position") % 100).cast("double") / 100
+    mean = F.sum(latency * pairs).cast("double") / F.sum(pairs).cast("double")
+    return placed.agg(
+        mean.alias("avg_latency_seconds"),
+        F.min(latency).alias("min_latency_seconds"),
+        F.max(latency).alias("max_latency_seconds"),
+        (below + (above - below) * fraction).alias("p95_latency_seconds"),
     )
-    finished, begun = [0] * (SEARCH_BINS + 1), [0] * (SEARCH_BINS + 1)
-    for row in totals.collect():
-        finished[row.bin], begun[row.bin] = int(row.finished or 0), int(row.begun or 0)
-    return [full + part for full, part in zip(accumulate(finished), begun)]

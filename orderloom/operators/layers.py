@@ -1,14 +1,13 @@
-"""Comparing the layers with each other: counts, rates, freshness and their history."""
+"""Comparing the layers with each other: throughput, rates and the history of their counts."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import MINUTE, Clock, elapsed, instant, utc_date
+from orderloom.functions.clock import MINUTE, Clock, utc_date
 from orderloom.functions.money import percentage
 from orderloom.operators.figures import labelled, side_by_side, stacked
 from orderloom.operators.ingestion import trailing_rows
@@ -29,12 +28,6 @@ def throughput_counter(
     return labelled("layer", {name: _count(df, "rows_processed") for name, df in recent.items()})
 
 
-def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of each layer, largest first."""
-    counts = labelled("layer", {name: _count(df, "record_count") for name, df in layers.items()})
-    return counts.orderBy(F.desc("record_count"), "layer")
-
-
 def rejection_rate(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The percentage of raw rows that are missing from silver; null without raw rows."""
     counts = side_by_side(_count(bronze, "raw"), _count(silver, "valid"))
@@ -48,24 +41,6 @@ def quarantine_rate(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
     return counts.select(percentage("quarantined", "raw").alias("rejection_rate_pct"))
 
 
-def freshness(df: DataFrame, time_column: str, as_of: Clock = None) -> DataFrame:
-    """A table's rows, its latest time and that time's age; the last two are null if it is empty."""
-    latest = F.max(time_column)
-    return df.agg(
-        F.count("*").alias("total_rows"),
-        latest.alias("last_updated"),
-        elapsed(latest, instant(as_of), MINUTE).alias("minutes_ago"),
-    )
-
-
-def freshness_board(
-    datasets: Mapping[str, tuple[DataFrame, str]], as_of: Clock = None
-) -> DataFrame:
-    """The :func:`freshness` of several datasets, each given with its time column."""
-    rows = {name: freshness(df, column, as_of) for name, (df, column) in datasets.items()}
-    return labelled("dataset", rows)
-
-
 def dashboard_history(
     bronze: DataFrame,
     quarantine: DataFrame,
@@ -77,26 +52,33 @@ def dashboard_history(
     An order, user or product counts on the day it was first seen. Running totals over one row per
     day then give exact distinct counts for all past days at once.
     """
-
-    def first_seen(key: str) -> DataFrame:
-        return silver.groupBy(key).agg(F.min("processed_time").alias("processed_time"))
-
-    additions = {
-        "bronze_rows": (bronze, bronze_time),
-        "quarantine_rows": (quarantine, "quarantine_time"),
-        "silver_rows": (silver, "processed_time"),
-        "deduped_rows": (first_seen("order_id"), "processed_time"),
-        "gold_users": (first_seen("user_id"), "processed_time"),
-        "gold_products": (first_seen("product_id"), "processed_time"),
-    }
+    names = ["silver_rows", "deduped_rows", "gold_users", "gold_products"]
+    keys = ["day", "order_id", "user_id", "product_id"]
+    # One pass over silver groups it by each key. A day brings its rows, any other key just itself.
+    first_seen = (
+        silver.withColumn("day", utc_date("processed_time"))
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(
+            utc_date(F.min("processed_time")).alias("snapshot_date"),
+            ((1 - F.grouping("day")) * F.count("*")).alias(names[0]),
+            *((1 - F.grouping(key)).alias(name) for key, name in zip(keys[1:], names[1:])),
+        )
+    )
     per_day = stacked(
-        df.groupBy(utc_date(time).alias("snapshot_date")).agg(F.count("*").alias(name))
-        for name, (df, time) in additions.items()
+        [
+            _rows_per_day(bronze, bronze_time, "bronze_rows"),
+            _rows_per_day(quarantine, "quarantine_time", "quarantine_rows"),
+            first_seen.drop(*keys),
+        ]
     )
     so_far = Window.orderBy("snapshot_date")
     return (
         per_day.fillna(0)
         .groupBy("snapshot_date")
-        .agg(*(F.sum(F.sum(name)).over(so_far).alias(name) for name in additions))
+        .agg(*(F.sum(F.sum(name)).over(so_far).alias(name) for name in per_day.columns[1:]))
         .withColumn("rejection_rate_pct", percentage("quarantine_rows", "bronze_rows"))
     )
+
+
+def _rows_per_day(df: DataFrame, clock: str, name: str) -> DataFrame:
+    return df.groupBy(utc_date(clock).alias("snapshot_date")).agg(F.count("*").alias(name))

@@ -35,3 +35,14 @@ def preview(df: DataFrame, columns: Sequence[str], n: int) -> DataFrame:
     """Any ``n`` rows, numbered by ``row_no``."""
     number = F.row_number().over(Window.orderBy(*columns))
     return df.limit(n).select(number.alias("row_no"), *columns)
+
+
+def rows_of_any_keys(df: DataFrame, key: str, n: int) -> DataFrame:
+    """All rows of any ``n`` keys other than null, which are found without a shuffle."""
+    found: set = set()
+    while len(found) < n:
+        others = df.select(key).dropna().filter(~F.col(key).isin(found)).take(10 * n)
+        if not others:
+            break
+        found.update(value for (value,) in others)
+    return df.filter(F.col(key).isin(sorted(found)[:n]))

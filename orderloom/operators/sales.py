@@ -15,7 +15,9 @@ from orderloom.functions.clock import (
     DAY,
     HOUR,
     Clock,
+    floor_to,
     hour_start,
+    instant,
     shifted,
     utc_date,
     utc_hour,
@@ -31,9 +33,6 @@ from orderloom.functions.money import (
 )
 from orderloom.operators.ranking import Order, top_rows
 
-# The statuses that nearly all orders have. Any other text is handled too, at a higher cost.
-USUAL_STATUSES = ("pending", "completed", "cancelled", "refunded")
-
 
 def _sum_and_mean(sum_name: str, mean_name: str) -> tuple[Column, Column]:
     total = exact_sum("amount")
@@ -47,34 +46,38 @@ def _newest_hour_first() -> Order:
 def gold_daily_user_sales(orders: DataFrame) -> DataFrame:
     """What each customer ordered and spent on each day.
 
-    Statuses are counted rather than collected, which spreads a very busy user-day over many tasks;
-    the list is spelled out only in the finished row. The usual ones get a counter each, so that the
-    bulk of the rows stays in Spark's fast hash aggregation.
+    One pass counts a user-day's orders by status and by product, which spreads a very busy one over
+    many tasks. The list of statuses is sorted as counts and spelled out only in the finished row.
     """
-    dated = orders.withColumn("order_date", utc_date("order_timestamp"))
-    status, user_day = F.col("status"), F.struct("order_date", "user_id")
-    usual = (F.array_repeat(F.lit(s), F.count_if(status == s).cast("int")) for s in USUAL_STATUSES)
-    totals = dated.groupBy("order_date", "user_id").agg(
-        F.count("*").alias("total_orders"),
-        *_sum_and_mean("total_sales", "avg_order_value"),
-        F.min("amount").alias("min_order_value"),
-        F.max("amount").alias("max_order_value"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.concat(*usual).alias("order_statuses"),
-        F.max("processed_time").alias("last_updated"),
-    )
-    unusual = (
-        dated.filter(~status.isin(*USUAL_STATUSES))
-        .groupBy("order_date", "user_id", "status")
-        .count()
-        .groupBy(user_day.alias("user_day"))
-        .agg(repeated_list("status", "count").alias("unusual"))
+    user_day = ["order_date", "user_id"]
+    keys = [*user_day, "status", "product_id"]
+    parts = (
+        orders.withColumn("order_date", utc_date("order_timestamp"))
+        .groupingSets([[*user_day, "status"], [*user_day, "product_id"]], *keys)
+        .agg(
+            (F.grouping("status") == 0).alias("by_status"),
+            F.count("*").alias("orders"),
+            F.count("amount").alias("amounts"),
+            exact_sum("amount").alias("sales"),
+            F.min("amount").alias("least"),
+            F.max("amount").alias("greatest"),
+            F.max("processed_time").alias("processed_time"),
+        )
     )
-    statuses = F.coalesce(F.concat("order_statuses", "unusual"), "order_statuses")
-    return (
-        totals.join(unusual, user_day == F.col("user_day"), "left")
-        .withColumn("order_statuses", F.sort_array(statuses))
-        .drop("user_day", "unusual")
+
+    def once(name: str) -> Column:
+        return F.when(F.col("by_status"), F.col(name))
+
+    total = exact_sum(once("sales"))
+    return parts.groupBy(*user_day).agg(
+        F.sum(once("orders")).alias("total_orders"),
+        total.alias("total_sales"),
+        F.try_divide(total, F.sum(once("amounts"))).alias("avg_order_value"),
+        F.min("least").alias("min_order_value"),
+        F.max("greatest").alias("max_order_value"),
+        F.count("product_id").alias("unique_products"),
+        repeated_list("status", "orders").alias("order_statuses"),
+        F.max("processed_time").alias("last_updated"),
     )
 
 
@@ -134,6 +137,23 @@ def sales_summary(daily: DataFrame) -> DataFrame:
     )
 
 
+def recent_customer_days(
+    daily: DataFrame, users: DataFrame, as_of: Clock = None, days: int = 30
+) -> DataFrame:
+    """Every customer's last ``days`` dates up to ``as_of``, beside their lifetime figures."""
+    today = utc_date(instant(as_of))
+    recent = daily.filter(F.col("order_date").between(F.date_sub(today, days - 1), today))
+    return recent.join(users, "user_id").select(
+        "user_id",
+        "order_date",
+        "total_orders",
+        "total_sales",
+        "unique_products",
+        "lifetime_orders",
+        "lifetime_value",
+    )
+
+
 def top_user_days(daily: DataFrame, n: int = 10) -> DataFrame:
     """The biggest shopping days of single customers."""
     days = daily.select(
@@ -196,10 +216,11 @@ def top_products_by_orders(products: DataFrame, n: int = 10) -> DataFrame:
 def slow_moving_products(
     orders: DataFrame, as_of: Clock = None, period: timedelta = 30 * DAY, share: float = 0.5
 ) -> DataFrame:
-    """Products whose orders in the last ``period`` are at most ``share`` of the period before."""
+    """Products whose orders in the ``period`` up to ``as_of`` fell to ``share`` of the one before."""
     recent = within_last("order_timestamp", period, as_of)
     return (
         orders.filter(within_last("order_timestamp", 2 * period, as_of))
+        .filter(F.col("order_timestamp") <= instant(as_of))
         .dropna(subset=["product_id"])
         .groupBy("product_id")
         .agg(
@@ -233,6 +254,15 @@ def hourly_report(hourly: DataFrame, n: int | None = None) -> DataFrame:
     return report.orderBy(*order) if n is None else top_rows(report, order, n)
 
 
+def newest_hour(silver: DataFrame) -> DataFrame:
+    """The rows of the last clock hour of processing.
+
+    The last processed version of an order wins, so deduplicating these alone gives that hour.
+    """
+    (start,) = silver.agg(F.unix_micros(floor_to(F.max("processed_time"), HOUR))).first()
+    return silver.filter(F.col("processed_time") >= F.timestamp_micros(F.lit(start)))
+
+
 def latest_late_pct(hourly: DataFrame) -> DataFrame:
     """The late share of the newest hour that has orders."""
     return hourly.orderBy(*_newest_hour_first()).limit(1).select("late_data_pct")

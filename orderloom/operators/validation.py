@@ -61,6 +61,11 @@ def quarantine_reason() -> Column:
     return first_label(conditions(QUARANTINE_REASONS).items(), UNKNOWN_REASON)
 
 
+def is_quarantined(complete: bool = False, rules: Rules = ORDER_RULES) -> Column:
+    has_reason = reduce(operator.or_, conditions(QUARANTINE_REASONS).values())
+    return breaks(rules) if complete else has_reason & breaks(rules)
+
+
 def quarantine_orders(
     bronze: DataFrame,
     clock: Clock = None,
@@ -73,8 +78,7 @@ def quarantine_orders(
     An order with both ids and no amount fails silver without having a reason. ``complete`` takes
     those too, as ``UNKNOWN``, so that silver and quarantine add up to bronze.
     """
-    has_reason = reduce(operator.or_, conditions(QUARANTINE_REASONS).values())
-    return bronze.filter(breaks(rules) if complete else has_reason & breaks(rules)).select(
+    return bronze.filter(is_quarantined(complete, rules)).select(
         *keep,
         *ORDER_COLUMNS,
         "order_timestamp",

@@ -11,6 +11,7 @@ from pathlib import Path
 from orderloom.operators.validation import ORDER_RULES
 from orderloom.plans.layouts import AUDIT, LAYOUTS, QUARANTINE, Layout, QualityGate
 from orderloom.plans.monitoring import MAX_LAG_MINUTES
+from orderloom.sources.schemas import MAX_NEW_FIELDS
 from orderloom.streaming.ingest import SCHEMA_MODES
 
 _CHOICES = {
@@ -26,11 +27,12 @@ class LoadConfig:
     """Where a load reads and writes, which tables it builds, and how it is paced.
 
     A ``triggered`` load ends when it has caught up; a ``continuous`` one looks for new files every
-    ``interval``. ``view_interval`` lets a large continuous load refresh its views less often than
-    that. ``source_options`` go to Spark's file source. ``rules`` add to or replace the standard
-    quality rules by name. ``retention_days`` limits how long quarantine and the audit log keep
-    their files. ``clock`` fixes the time that is stamped on rows, which makes a load repeatable.
-    Without ``auto_recover`` a failed load is left to a person. Tables count as fresh for
+    ``interval``. It restates the dates that they touch every ``view_interval``, and the views over
+    all time every ``roll_up_minutes``. ``source_options`` go to Spark's file source. More than
+    ``max_new_fields`` new columns at once stop the load. ``rules`` add to or replace the standard
+    quality rules by name. ``retention_days`` says what a purge keeps of quarantine and the audit
+    log. ``clock`` fixes the time that is stamped on rows, which makes a load repeatable. Without
+    ``auto_recover`` a failed load is left to a person. Tables count as fresh for
     ``max_lag_minutes``.
     """
 
@@ -41,7 +43,9 @@ class LoadConfig:
     mode: str = "triggered"
     interval: str = "5 seconds"
     view_interval: str | None = None
+    roll_up_minutes: float = 15
     schema_mode: str = "fixed"
+    max_new_fields: int = MAX_NEW_FIELDS
     source_options: Mapping[str, object] = field(default_factory=dict)
     rules: Mapping[str, str] = field(default_factory=dict)
     on_violation: str = "drop"

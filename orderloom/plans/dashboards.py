@@ -1,25 +1,37 @@
 """The operations dashboard and the service-level scorecard.
 
-A refresh stores every panel as a small view, so that viewers never query the large tables.
+A refresh stores every panel as a small view, so that viewers never query the large tables. All
+counts and latest times come from one table of figures, which reads each layer once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import HOUR, pinned
-from orderloom.operators import layers
+from orderloom.functions.clock import (
+    HOUR,
+    MINUTE,
+    elapsed,
+    instant,
+    parse_instant,
+    pinned,
+    utc_date,
+    within_last,
+)
+from orderloom.functions.money import percentage
 from orderloom.operators.alerts import breaches, service_level_rules, sla_alerts
 from orderloom.operators.customers import tier_distribution
-from orderloom.operators.figures import labelled, side_by_side
+from orderloom.operators.expectations import passes
+from orderloom.operators.figures import collected, labelled, side_by_side
 from orderloom.operators.ingestion import ingestion_rate
 from orderloom.operators.latency import processing_latency, row_latency
 from orderloom.operators.quarantine import quarantine_trend
 from orderloom.operators.sales import hourly_report, latest_late_pct
+from orderloom.operators.validation import is_quarantined
 from orderloom.plans.layouts import (
     BRONZE,
     DAILY_SALES,
@@ -40,6 +52,7 @@ Panels = Mapping[str, DataFrame]
 
 # No trailing window of a panel is longer than this, so older load dates need not be opened.
 LONGEST_LOOKBACK = HOUR
+THROUGHPUT_PERIOD = 5 * MINUTE
 
 # The labels on the panels, and the tables behind them.
 OPERATIONS_LAYERS = {
@@ -57,35 +70,73 @@ SCORECARD_LAYERS = {
     "Gold Products": PRODUCTS,
 }
 FRESHNESS_DATASETS = {
-    "Bronze Orders": (BRONZE, "ingestion_time"),
-    "Silver Orders": (SILVER, "processed_time"),
-    "Gold User Sales": (DAILY_SALES, "last_updated"),
+    "Bronze Orders": BRONZE,
+    "Silver Orders": SILVER,
+    "Gold User Sales": DAILY_SALES,
 }
+UPDATE_CLOCKS = {BRONZE: "ingestion_time", SILVER: "processed_time", DAILY_SALES: "last_updated"}
+
+# Gives one row per named table: table_name, total_rows, recent_rows and last_updated.
+Measure = Callable[[Tables, Iterable[str], datetime], DataFrame]
+
 
+def stored_figures(tables: Tables, names: Iterable[str], now: datetime) -> DataFrame:
+    """Measure each table as it is stored, so that one that lags behind shows."""
 
-def layer_panel(tables: Tables, shown: Mapping[str, str] = OPERATIONS_LAYERS) -> DataFrame:
-    return layers.layer_counts({label: tables.table(name) for label, name in shown.items()})
+    def measure(name: str) -> DataFrame:
+        return tables.table(name).agg(*_figures(name, F.lit(True), None, now))
 
+    return labelled("table_name", {name: measure(name) for name in names})
 
-def freshness_panel(tables: Tables, as_of: datetime | None = None) -> DataFrame:
-    datasets = {
-        label: (tables.table(name), column) for label, (name, column) in FRESHNESS_DATASETS.items()
+
+def figures_from_bronze(tables: Tables, names: Iterable[str], now: datetime) -> DataFrame:
+    """Measure the tables of the standard layout without building them, in one scan of bronze."""
+    gate = tables.layout.gate
+    valid, order_date = passes(gate.rules), utc_date(parse_instant("order_timestamp"))
+    members_and_keys = {
+        BRONZE: (F.lit(True), None),
+        QUARANTINE: (is_quarantined(gate.complete, gate.rules), None),
+        SILVER: (valid, None),
+        DEDUPED: (valid, F.struct("order_id")),
+        USERS: (valid, F.struct("user_id")),
+        PRODUCTS: (valid, F.struct("product_id")),
+        DAILY_SALES: (valid, F.struct("user_id", order_date)),
     }
-    return layers.freshness_board(datasets, as_of)
+    figures = [
+        F.struct(F.lit(name).alias("table_name"), *_figures(name, *members_and_keys[name], now))
+        for name in names
+    ]
+    stamps = dict.fromkeys(["processed_time", "last_updated"], instant(gate.clock))
+    bronze = tables.table(BRONZE).withColumns(stamps)
+    return bronze.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
 
+def layer_panel(figures: DataFrame, shown: Mapping[str, str] = OPERATIONS_LAYERS) -> DataFrame:
+    """The rows of each layer, largest first."""
+    counts = _panel(figures, "layer", shown, F.col("total_rows").alias("record_count"))
+    return counts.orderBy(F.desc("record_count"), "layer")
 
-def refresh_operations(tables: Tables, target: str, as_of: datetime | None = None) -> Panels:
+
+def freshness_panel(figures: DataFrame, now: datetime) -> DataFrame:
+    """Rows, latest time and its age for the main tables; the last two are null for an empty one."""
+    age = elapsed("last_updated", instant(now), MINUTE).alias("minutes_ago")
+    return _panel(figures, "dataset", FRESHNESS_DATASETS, "total_rows", "last_updated", age)
+
+
+def refresh_operations(
+    tables: Tables, target: str, as_of: datetime | None = None, measure: Measure = stored_figures
+) -> Panels:
     """Refresh the six panels of the operations dashboard, all as of the same moment."""
     now = pinned(as_of)
-    bronze, silver = tables.table(BRONZE), tables.table(SILVER)
+    figures = collected(measure(tables, OPERATIONS_LAYERS.values(), now))
     new_bronze, new_silver = _recent_layers(tables, now)
     panels = {
-        "latency": lambda: processing_latency(new_silver, bronze, now),
-        "throughput": lambda: layers.throughput_counter(new_bronze, new_silver, now),
-        "layers": lambda: layer_panel(tables),
-        "rejection_rate": lambda: layers.rejection_rate(bronze, silver),
+        "latency": lambda: processing_latency(new_silver, tables.table(BRONZE), now),
+        "throughput": lambda: _throughput_panel(figures, {"Bronze": BRONZE, "Silver": SILVER}),
+        "layers": lambda: layer_panel(figures),
+        "rejection_rate": lambda: _rate_panel(figures, _rows(BRONZE) - _rows(SILVER)),
         "ingestion_rate": lambda: ingestion_rate(new_bronze, now),
-        "freshness": lambda: freshness_panel(tables, now),
+        "freshness": lambda: freshness_panel(figures, now),
     }
     return _refresh(tables, panels, target)
 
@@ -126,21 +177,24 @@ def operations_headline(panels: Panels) -> DataFrame:
 
 
 def refresh_scorecard(
-    tables: Tables, target: str, as_of: datetime | None = None, rules: DataFrame | None = None
+    tables: Tables,
+    target: str,
+    as_of: datetime | None = None,
+    rules: DataFrame | None = None,
+    measure: Measure = stored_figures,
 ) -> Panels:
     """Refresh the scorecard's eight widgets as of one moment, and add their grades and breaches.
 
     A table of alert ``rules`` takes the place of the standard service levels.
     """
     now = pinned(as_of)
-    bronze, hourly = tables.table(BRONZE), tables.table(HOURLY)
-    new_bronze, new_silver = _recent_layers(tables, now)
-    throughput = layers.throughput_counter(new_bronze, new_silver, now)
+    figures = collected(measure(tables, SCORECARD_LAYERS.values(), now))
+    hourly, (_, new_silver) = tables.table(HOURLY), _recent_layers(tables, now)
     widgets = {
-        "throughput": lambda: throughput.filter(F.col("layer") == "Silver"),
-        "layers": lambda: layer_panel(tables, SCORECARD_LAYERS),
+        "throughput": lambda: _throughput_panel(figures, {"Silver": SILVER}),
+        "layers": lambda: layer_panel(figures, SCORECARD_LAYERS),
         "latency": lambda: row_latency(new_silver, now),
-        "quarantine_rate": lambda: layers.quarantine_rate(bronze, tables.table(QUARANTINE)),
+        "quarantine_rate": lambda: _rate_panel(figures, _rows(QUARANTINE)),
         "tiers": lambda: tier_distribution(tables.table(USERS), tables.layout.tiers),
         "quarantine_trend": lambda: quarantine_trend(tables.table(QUARANTINE_SUMMARY)),
         "late_data": lambda: latest_late_pct(hourly),
@@ -152,6 +206,36 @@ def refresh_scorecard(
     return {**stored, "grades": grades, "breaches": breaches(grades)}
 
 
+def _figures(name: str, member: Column, key: Column | None, now: datetime) -> list[Column]:
+    """The figures of a table that holds the ``member`` rows, or one row for each ``key`` of them."""
+    total = F.count_if(member) if key is None else F.count_distinct(F.when(member, key))
+    recent, latest = F.lit(None).cast("long"), F.lit(None).cast("timestamp")
+    if clock := UPDATE_CLOCKS.get(name):
+        recent = F.count_if(member & within_last(clock, THROUGHPUT_PERIOD, now))
+        latest = F.max(F.when(member, F.col(clock)))
+    return [total.alias("total_rows"), recent.alias("recent_rows"), latest.alias("last_updated")]
+
+
+def _panel(
+    figures: DataFrame, heading: str, shown: Mapping[str, str], *columns: Column | str
+) -> DataFrame:
+    name = F.col("table_name")
+    label = F.coalesce(*(F.when(name == table, label) for label, table in shown.items()))
+    return figures.filter(name.isin(*shown.values())).select(label.alias(heading), *columns)
+
+
+def _throughput_panel(figures: DataFrame, shown: Mapping[str, str]) -> DataFrame:
+    return _panel(figures, "layer", shown, F.col("recent_rows").alias("rows_processed"))
+
+
+def _rows(name: str) -> Column:
+    return F.max(F.when(F.col("table_name") == name, F.col("total_rows")))
+
+
+def _rate_panel(figures: DataFrame, rejected: Column) -> DataFrame:
+    return figures.agg(percentage(rejected, _rows(BRONZE)).alias("rejection_rate_pct"))
+
+
 def _recent_layers(tables: Tables, now: datetime) -> tuple[DataFrame, DataFrame]:
     since = now - LONGEST_LOOKBACK
     return tables.table(BRONZE, since), tables.table(SILVER, since)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import pinned
 from orderloom.operators import ingestion, quarantine
 from orderloom.operators.dedup import duplicate_keys
-from orderloom.operators.expectations import rule_report
+from orderloom.operators.expectations import rule_totals
 from orderloom.plans.layouts import BRONZE, QUARANTINE, QUARANTINE_SUMMARY, SILVER
 from orderloom.plans.medallion import MedallionLoad
 from orderloom.plans.monitoring import view_lag
@@ -28,7 +28,7 @@ def diagnose(load: MedallionLoad) -> dict[str, DataFrame]:
             "file_modified_time"
         ),
         "ingestion_gaps": gaps.orderBy(F.desc("gap_end")),
-        "quality_rules": rule_report(bronze, config.all_rules),
+        "quality_rules": rule_totals(warehouse.quality_log().read()),
         "resent_orders": resent.orderBy(F.desc("dup_count")),
         "view_lag": view_lag(warehouse).orderBy(F.desc("rows_behind"), "view"),
     }

@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import Clock, instant, utc_date, utc_hour
+from orderloom.functions.clock import Clock, instant
 from orderloom.functions.segments import (
     RFM_RECENCY,
     RFM_TIERS,
@@ -58,9 +58,12 @@ LOAD_CLOCKS = {
     BRONZE: "ingestion_time",
     QUARANTINE: "quarantine_time",
     SILVER: "processed_time",
+    DEDUPED: "processed_time",
     AUDIT: "processed_time",
 }
 
+_BY_ORDER_DATE = ("order_date", "order_timestamp")
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -70,11 +73,15 @@ class NoSuchTable(LookupError):
 
 @dataclass(frozen=True)
 class Appended:
-    """A table that grows by ``build`` applied to the stream of its source."""
+    """A table that grows by ``build`` applied to the stream of its source.
+
+    If it ``expires``, old rows can be purged from it, and only views may follow it.
+    """
 
     name: str
     source: str
     build: Transform
+    expires: bool = False
 
 
 @dataclass(frozen=True)
@@ -91,18 +98,15 @@ class Upserted:
 class View:
     """A table that is replaced by ``build`` applied to its source whenever that has changed.
 
-    A view can say how to spare most of that work. If it groups by the source's load date,
-    ``day_column`` names that date, and days before the new rows are carried over. Otherwise
-    ``groups`` gives its key columns in terms of a source row, and only the groups of changed rows
-    are restated, along with any whose stored row the passing of time has made ``outdated``.
+    A daily view groups by the date of the source's column ``clock``, which it calls ``day_column``.
+    It is partitioned by that, and only the dates of changed rows are restated.
     """
 
     name: str
     source: str
     build: Transform
     day_column: str | None = None
-    groups: dict[str, Column] | None = None
-    outdated: Column | None = None
+    clock: str | None = None
 
 
 Table = Appended | Upserted | View
@@ -112,6 +116,7 @@ Table = Appended | Upserted | View
 class Layout:
     """The tables below bronze, each listed after its source."""
 
+    gate: QualityGate
     tables: tuple[Table, ...]
     tiers: TierScheme = STANDARD_TIERS
 
@@ -123,6 +128,11 @@ class Layout:
     def views(self) -> list[View]:
         return [table for table in self.tables if isinstance(table, View)]
 
+    @property
+    def roll_ups(self) -> list[str]:
+        """The names of the views over all time."""
+        return [view.name for view in self.views if not view.day_column]
+
     def find(self, name: str) -> Table | None:
         """How a table is built; nothing for bronze, which comes from the files."""
         if name not in self.names:
@@ -132,6 +142,16 @@ class Layout:
     def fed_by(self, source: str, kind: type) -> list:
         return [t for t in self.tables if t.source == source and isinstance(t, kind)]
 
+    def daily_views(self, source: str) -> list[View]:
+        return [view for view in self.fed_by(source, View) if view.day_column]
+
+    def clocks(self, source: str) -> list[str]:
+        """The clocks by whose dates views group a table."""
+        return sorted({view.clock for view in self.daily_views(source)})
+
+    def only(self, *names: str) -> Layout:
+        return replace(self, tables=tuple(table for table in self.tables if table.name in names))
+
 
 @dataclass(frozen=True)
 class QualityGate:
@@ -162,13 +182,14 @@ def standard_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
     ``as_of`` dates customer status. If the gate keeps a ``record_id``, that settles ties in
     deduplication.
     """
-    tiebreak = [F.desc("record_id")] if "record_id" in gate.keep else greatest_amount_first()
+    tiebreak = [-F.col("record_id")] if "record_id" in gate.keep else greatest_amount_first()
     last_processed = ChangeFeed(["order_id"], "processed_time", tiebreak, null_is_key=True)
     return Layout(
+        gate,
         (
-            Appended(QUARANTINE, BRONZE, gate.quarantine),
+            Appended(QUARANTINE, BRONZE, gate.quarantine, expires=True),
             Appended(SILVER, BRONZE, gate.silver),
-            Appended(AUDIT, SILVER, cdc_audit_log),
+            Appended(AUDIT, SILVER, cdc_audit_log, expires=True),
             Appended(WINDOWS, SILVER, gold_realtime_metrics),
             Upserted(DEDUPED, SILVER, last_processed, flag_late_file),
             *_gold(SILVER, as_of, STANDARD_TIERS, STANDARD_RECENCY),
@@ -186,10 +207,12 @@ def strict_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
 
         return with_stamp
 
+    gate = replace(gate, rules={**gate.rules, **SCHEMA_RULES})
     return Layout(
+        gate,
         (
-            Appended(SILVER, BRONZE, replace(gate, rules={**gate.rules, **SCHEMA_RULES}).silver),
-            View(DAILY_SALES, SILVER, stamped(gold_daily_user_sales)),
+            Appended(SILVER, BRONZE, gate.silver),
+            View(DAILY_SALES, SILVER, stamped(gold_daily_user_sales), *_BY_ORDER_DATE),
             View(PRODUCTS, SILVER, stamped(gold_product_performance)),
         )
     )
@@ -202,12 +225,13 @@ def upsert_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
         return flag_late_event(gate.silver(bronze), F.col("processed_time")).drop("age_hours")
 
     # Of two versions with the same order time, the one that landed first stays.
-    landed_first = [F.asc_nulls_last("file_modified_time"), *greatest_amount_first()]
+    landed_first = [F.isnull("file_modified_time"), "file_modified_time", *greatest_amount_first()]
     return Layout(
+        gate,
         (
-            Appended(QUARANTINE, BRONZE, gate.quarantine),
+            Appended(QUARANTINE, BRONZE, gate.quarantine, expires=True),
             Appended(SILVER, BRONZE, silver),
-            Appended(AUDIT, SILVER, cdc_audit_log),
+            Appended(AUDIT, SILVER, cdc_audit_log, expires=True),
             Upserted(DEDUPED, SILVER, ChangeFeed(["order_id"], "order_timestamp", landed_first)),
             *_gold(DEDUPED, as_of, RFM_TIERS, RFM_RECENCY),
             *_summaries(audit_by_hour=True),
@@ -217,26 +241,26 @@ def upsert_layout(gate: QualityGate, as_of: Clock = None) -> Layout:
 
 
 def _gold(orders: str, as_of: Clock, tiers: TierScheme, recency: RecencyScheme) -> list[View]:
-    user, product = {"user_id": F.col("user_id")}, {"product_id": F.col("product_id")}
-    user_day = {"order_date": utc_date("order_timestamp"), **user}
-    hour = {"metric_date": utc_date("processed_time"), "metric_hour": utc_hour("processed_time")}
     users = partial(gold_user_dimension, as_of=as_of, tiers=tiers, recency=recency)
-    has_aged = F.col("customer_status") != recency.status("last_order_date", as_of)
     return [
-        View(DAILY_SALES, orders, gold_daily_user_sales, groups=user_day),
-        View(PRODUCTS, orders, gold_product_performance, groups=product),
-        View(USERS, orders, users, groups=user, outdated=has_aged),
-        View(HOURLY, DEDUPED, gold_hourly_metrics, groups=hour),
+        View(DAILY_SALES, orders, gold_daily_user_sales, *_BY_ORDER_DATE),
+        View(PRODUCTS, orders, gold_product_performance),
+        View(USERS, orders, users),
+        _by_load_date(HOURLY, DEDUPED, gold_hourly_metrics, "metric_date"),
     ]
 
 
 def _summaries(audit_by_hour: bool) -> list[View]:
     audit_summary = partial(cdc_metrics_summary, by_hour=audit_by_hour)
     return [
-        View(QUARANTINE_SUMMARY, QUARANTINE, quarantine_summary, "quarantine_date"),
-        View(INGESTION_SUMMARY, BRONZE, data_quality_metrics, "metric_date"),
-        View(AUDIT_SUMMARY, AUDIT, audit_summary, "processing_date"),
+        _by_load_date(QUARANTINE_SUMMARY, QUARANTINE, quarantine_summary, "quarantine_date"),
+        _by_load_date(INGESTION_SUMMARY, BRONZE, data_quality_metrics, "metric_date"),
+        _by_load_date(AUDIT_SUMMARY, AUDIT, audit_summary, "processing_date"),
     ]
 
 
+def _by_load_date(name: str, source: str, build: Transform, day_column: str) -> View:
+    return View(name, source, build, day_column, LOAD_CLOCKS[source])
+
+
 LAYOUTS = {"standard": standard_layout, "strict": strict_layout, "upsert": upsert_layout}

@@ -1,37 +1,30 @@
-"""The main job: from a landing folder of JSON files to bronze, silver and gold tables.
-
-Every table follows its source through a stream with a checkpoint of its own. For stored views the
-stream only tells which rows are new. A run without new files therefore changes nothing, and a
-refresh that failed is made up for at the next start.
-"""
+"""The main job: from a landing folder of JSON files to bronze, silver and gold tables."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
-from functools import partial
-from typing import NamedTuple
+import threading
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.clock import DAY
+from orderloom.plans import rebuild, retention
 from orderloom.plans.config import LoadConfig
-from orderloom.plans.layouts import BRONZE, LOAD_CLOCKS, Appended, Upserted, View
-from orderloom.plans.views import create_missing_views, recompute_views, refresh_views_of
+from orderloom.plans.flows import Flows
+from orderloom.plans.layouts import BRONZE
+from orderloom.plans.views import recompute_views
 from orderloom.plans.warehouse import Warehouse
-from orderloom.session import in_parallel, library_defaults
+from orderloom.session import in_background, library_defaults
 from orderloom.sources import storage
-from orderloom.streaming.appends import BatchAction, append_table, checkpoint_of, on_each_batch
-from orderloom.streaming.ingest import load_bronze
+from orderloom.streaming.ingest import EvolvingQuery, load_bronze
 
 log = logging.getLogger(__name__)
 
-_LIVE_MARKER = "_live"
-
 
 class MedallionLoad:
-    """One configured load. Its tables and checkpoints live in a generation folder of the target."""
+    """One configured load. Each of its tables is the folder of that name in the target."""
 
     def __init__(self, spark: SparkSession, config: LoadConfig):
         self.spark = spark
@@ -39,44 +32,38 @@ class MedallionLoad:
         self.layout = config.build_layout()
 
     def warehouse(self) -> Warehouse:
-        """The tables that readers should use."""
-        return self._generation(self._newest_generation(f"/{_LIVE_MARKER}"))
+        return Warehouse(self.spark, self.config.target, self.layout)
 
     def run(self) -> Warehouse:
         """Load the files not seen yet, and return once all tables have caught up.
 
         This is also how a stopped or failed load is resumed.
         """
-        return self._catch_up(self.warehouse())
+        return self._catch_up()
 
     def start(self) -> RunningLoad:
         """Start loading continuously, from where the last run ended."""
-        running = RunningLoad(self.warehouse())
-        streams = _Streams(self.config, running.warehouse, continuous=True)
-
-        def start(stream: _Stream) -> None:
-            running.queries.append(stream.start())
-            in_parallel(self.spark, start, streams.following(stream))
-
+        flows = Flows(self.warehouse(), self.config.interval, self.config.view_interval)
+        running = RunningLoad(flows)
         try:
             with library_defaults(self.spark):
-                start(streams.bronze())
+                running.queries.append(self._load_bronze(self.config.interval))
+                flows.start_below(BRONZE, running.queries.append)
+            running.roll_up_every(60 * self.config.roll_up_minutes)
         except BaseException:
             running.stop(drain=False)
             raise
         return running
 
     def full_refresh(self) -> Warehouse:
-        """Rebuild everything from the source files, with new checkpoints and new clock stamps.
+        """Rebuild everything from the source files, with new checkpoints and new clock stamps."""
+        warehouse = self.warehouse()
+        rebuild.rebuild(warehouse, warehouse.folders, self._catch_up)
+        return warehouse
 
-        The rebuild goes into a new generation, which replaces the old one only when it is complete.
-        """
-        old = self.warehouse()
-        new = self._catch_up(self._generation(self._newest_generation() + 1))
-        storage.write_text(self.spark, new.path(_LIVE_MARKER), "")
-        if storage.exists(self.spark, old.folder) and not storage.discard(self.spark, old.folder):
-            log.info("%s is no longer read and can be deleted", old.folder)
-        return new
+    def reprocess(self) -> Warehouse:
+        """Validate all of bronze again under the configured rules, and rebuild what follows."""
+        return rebuild.reprocess(self.warehouse())
 
     def refresh_views(self, names: Collection[str] = ()) -> Warehouse:
         """Recompute some or all views now, as is needed to age customer status without files."""
@@ -85,42 +72,47 @@ class MedallionLoad:
             recompute_views(warehouse, names)
         return warehouse
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that earlier runs wrote and that nothing reads any more."""
-        live = self._newest_generation(f"/{_LIVE_MARKER}")
-        rebuilt = [self._generation(number).folder for number in range(live)]
-        remaining = [folder for folder in rebuilt if storage.exists(self.spark, folder)]
-        return remaining + self._generation(live).obsolete_folders()
-
-    def _catch_up(self, warehouse: Warehouse) -> Warehouse:
-        streams = _Streams(self.config, warehouse, continuous=False)
-
-        def run(stream: _Stream) -> None:
-            stream.start().awaitTermination()
-            in_parallel(self.spark, run, streams.following(stream))
-
-        log.info("Loading %s into %s", self.config.landing, warehouse.folder)
+    def purge(self) -> dict[str, int]:
+        """Take expired rows out of quarantine and the audit log, and say how many those were."""
+        days = {**retention.RETENTION_DAYS, **self.config.retention_days}
+        return {
+            name: retention.purge(self.warehouse(), name, days[name] * DAY, self.config.clock)
+            for name in days
+            if name in self.layout.names
+        }
+
+    def _catch_up(self) -> Warehouse:
+        flows = Flows(self.warehouse())
+        log.info("Loading %s into %s", self.config.landing, self.config.target)
         with library_defaults(self.spark):
-            run(streams.bronze())
-            for name in self.layout.names:
-                create_missing_views(warehouse, name)
-        return warehouse
-
-    def _newest_generation(self, containing: str = "") -> int:
-        found = storage.find(self.spark, self.config.target, f"generation-*{containing}")
-        return max((int(path.split("/")[0].rpartition("-")[2]) for path in found), default=0)
-
-    def _generation(self, number: int) -> Warehouse:
-        folder = storage.join(self.config.target, f"generation-{number}")
-        return Warehouse(self.spark, folder, self.layout)
+            self._load_bronze().awaitTermination()
+            flows.catch_up()
+        return flows.warehouse
+
+    def _load_bronze(self, every: str | None = None) -> StreamingQuery | EvolvingQuery:
+        config, warehouse = self.config, self.warehouse()
+        for name in warehouse.folders:
+            storage.claim_if_new(self.spark, warehouse.path(name))
+        return load_bronze(
+            self.spark,
+            config.landing,
+            warehouse.path(BRONZE),
+            config.clock,
+            config.schema_mode,
+            every,
+            config.source_options,
+            max_new_fields=config.max_new_fields,
+        )
 
 
 class RunningLoad:
     """The streams of a continuous load, each after the one it reads from."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.queries: list[StreamingQuery] = []
+    def __init__(self, flows: Flows):
+        self.warehouse = flows.warehouse
+        self.queries: list[StreamingQuery | EvolvingQuery] = []
+        self._flows, self._roll_ups = flows, None
+        self._rolling_up, self._stopping = threading.Lock(), threading.Event()
 
     def __enter__(self) -> RunningLoad:
         return self
@@ -128,102 +120,44 @@ class RunningLoad:
     def __exit__(self, error_type, error, traceback) -> None:
         self.stop(drain=error is None)
 
+    def roll_up(self) -> None:
+        """Bring the views over all time up to date."""
+        with self._rolling_up, library_defaults(self.warehouse.spark):
+            self._flows.start_roll_up().awaitTermination()
+
+    def roll_up_every(self, seconds: float) -> None:
+        """Roll up now, and then again after every pause until the load is stopped."""
+
+        def repeat() -> None:
+            while not self._stopping.wait(seconds):
+                self.roll_up()
+
+        self.roll_up()
+        self._roll_ups = in_background(repeat)
+
     def wait_until_caught_up(self) -> None:
         """Return once every file that has landed so far is visible in all tables."""
         for query in self.queries:
             query.processAllAvailable()
+        self.roll_up()
 
     def check(self) -> None:
         """Raise the error of a stream that has failed."""
         for query in self.queries:
             if error := query.exception():
                 raise error
+        if self._roll_ups and self._roll_ups.done():
+            self._roll_ups.result()
 
     def stop(self, drain: bool = True) -> None:
         """Take in no more files and stop, after passing on what bronze holds if ``drain``."""
+        self._stopping.set()
         try:
             if drain:
-                bronze, *downstream = self.queries
-                bronze.stop()
-                for query in downstream:
-                    query.processAllAvailable()
+                self.queries.pop(0).stop()
+                self.wait_until_caught_up()
         finally:
             for query in self.queries:
                 query.stop()
-
-
-class _Stream(NamedTuple):
-    """How to start a stream, and the table it appends to if other streams can follow it."""
-
-    start: Callable[[], StreamingQuery]
-    appends_to: str | None = None
-
-
-class _Streams:
-    """The streams that fill one warehouse."""
-
-    def __init__(self, config: LoadConfig, warehouse: Warehouse, continuous: bool):
-        # Only later batches need scratch space, but its absence should show at the start.
-        storage.shared_area(warehouse.spark)
-        self.config = config
-        self.warehouse = warehouse
-        self.every = config.interval if continuous else None
-        self.views_every = (config.view_interval or config.interval) if continuous else None
-
-    def bronze(self) -> _Stream:
-        start = partial(
-            load_bronze,
-            self.warehouse.spark,
-            self.config.landing,
-            self.warehouse.path(BRONZE),
-            self.config.clock,
-            self.config.schema_mode,
-            self.every,
-            self.config.source_options,
-        )
-        return _Stream(start, BRONZE)
-
-    def following(self, stream: _Stream) -> list[_Stream]:
-        """The streams that read what ``stream`` appends."""
-        fed = partial(self.warehouse.layout.fed_by, stream.appends_to)
-        followers = [_Stream(partial(self._append, table), table.name) for table in fed(Appended)]
-        followers += [_Stream(partial(self._upsert, table)) for table in fed(Upserted)]
-        if fed(View):
-            followers.append(_Stream(partial(self._refresh, stream.appends_to)))
-        return followers
-
-    def _append(self, table: Appended) -> StreamingQuery:
-        days = self.config.retention_days.get(table.name)
-        return append_table(
-            table.build(self.warehouse.stream(table.source)),
-            self.warehouse.path(table.name),
-            self.every,
-            dated_by=LOAD_CLOCKS.get(table.name),
-            keep=days * DAY if days else None,
-        )
-
-    def _upsert(self, table: Upserted) -> StreamingQuery:
-        changes = table.build(self.warehouse.stream(table.source))
-        current = self.warehouse.upserted(table.name)
-        current.stored.declare(changes.schema)
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            current.merge(batch, batch_id)
-            refresh_views_of(self.warehouse, table.name, current.stored.changed_by(batch_id))
-
-        return self._keep_views(table.name, changes, merge, current.stored.folder)
-
-    def _refresh(self, source: str) -> StreamingQuery:
-        def refresh(arrivals: DataFrame, _: int) -> None:
-            refresh_views_of(self.warehouse, source, arrivals)
-
-        folder = self.warehouse.path(f"_views_of_{source}")
-        return self._keep_views(source, self.warehouse.stream(source), refresh, folder)
-
-    def _keep_views(
-        self, source: str, stream: DataFrame, action: BatchAction, folder: str
-    ) -> StreamingQuery:
-        """A continuous load may wait long for a first batch, so it creates the views up front."""
-        if self.views_every:
-            create_missing_views(self.warehouse, source)
-        return on_each_batch(stream, action, checkpoint_of(folder), self.views_every)
+            if self._roll_ups:
+                self._roll_ups.exception()

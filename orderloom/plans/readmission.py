@@ -13,7 +13,7 @@ from orderloom.functions.clock import Clock
 from orderloom.operators import validation
 from orderloom.operators.expectations import Rules
 from orderloom.plans.layouts import QUARANTINE
-from orderloom.plans.warehouse import READMITTED, Warehouse
+from orderloom.plans.warehouse import READMITTED, REPAIR_OUTCOMES, Warehouse
 from orderloom.sources import storage
 from orderloom.sources.tables import materialize
 
@@ -41,12 +41,21 @@ def repair_quarantined(
     A record that now passes is added to silver unless an earlier run has done so.
     """
     checked = validation.apply_fixes(_records(warehouse), fixes, rules)
-    outcomes = materialize(checked, warehouse.path("repair_outcomes"))
+    outcomes = materialize(checked, warehouse.path(REPAIR_OUTCOMES))
     passing = outcomes.filter(F.col("outcome") == "REINJECTED")
     _readmit(validation.as_silver(passing, clock), warehouse)
     return outcomes
 
 
+def carry_over(earlier: str, warehouse: Warehouse) -> bool:
+    """Re-admit again those orders of an earlier build that are still in quarantine, if any were."""
+    if not storage.find(warehouse.spark, earlier, "*.parquet"):
+        return False
+    orders = warehouse.spark.read.parquet(earlier)
+    _readmit(orders.join(_records(warehouse), "record_id", "left_semi"), warehouse)
+    return True
+
+
 def still_quarantined(warehouse: Warehouse) -> DataFrame:
     """The records that have not been re-admitted, with the ``record_id`` that a fix must name."""
     return _not_readmitted(_records(warehouse), warehouse)

@@ -2,59 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import DAY, instant, pinned, utc_date
-from orderloom.plans.layouts import AUDIT, QUARANTINE
-from orderloom.sources.tables import materialize_partitioned, obsolete_folders, read_table
-
-
-class Purge(NamedTuple):
-    """How many rows left the table, and the replaced folders that are left for their owner."""
-
-    rows_purged: int
-    folders_to_delete: list[str]
-
-
-@dataclass(frozen=True)
-class Retention:
-    """How long a table keeps its rows. It is partitioned by ``grain``: a day, week or month."""
-
-    time_column: str
-    keep: timedelta
-    grain: str = "month"
-
-    def write(self, df: DataFrame, target: str) -> None:
-        """Store the rows by period. A log is in time order already, so it is not shuffled."""
-        dated = df.withColumn("period", self._period(self.time_column))
-        materialize_partitioned(dated, target, "period", rebalance=False)
-
-    def purge(self, spark: SparkSession, target: str, as_of: datetime | None = None) -> Purge:
-        """Remove the rows older than ``keep``; one exactly on the limit stays.
-
-        Older periods are emptied, the one that holds the limit is rewritten, and newer ones are not
-        even read. Replaced files are deleted if this run wrote them, and otherwise only listed.
-        """
-        limit = instant(pinned(as_of) - self.keep)
-        expired = F.col(self.time_column) < limit
-        old = read_table(spark, target).filter(F.col("period") <= self._period(limit))
-        purged = dict(old.filter(expired).groupBy("period").count().collect())
-        if purged:
-            survivors = old.filter((F.col("period") == self._period(limit)) & ~expired)
-            materialize_partitioned(survivors, target, "period", rebalance=False, emptied=purged)
-        return Purge(sum(purged.values()), obsolete_folders(spark, target))
-
-    def _period(self, time: Column | str) -> Column:
-        return utc_date(time) if self.grain == "day" else F.trunc(utc_date(time), self.grain)
-
+from orderloom.functions.clock import instant, pinned, utc_date
+from orderloom.plans.layouts import AUDIT, LOAD_CLOCKS, QUARANTINE
+from orderloom.plans.warehouse import Warehouse
+from orderloom.sources import tables
+from orderloom.sources.schemas import PARTITION_DATE
 
 # Quarantined rows are kept for analysis, audit rows for compliance.
-RETENTION = {
-    QUARANTINE: Retention("quarantine_time", 90 * DAY),
-    AUDIT: Retention("processed_time", 365 * DAY),
-}
+RETENTION_DAYS = {QUARANTINE: 90, AUDIT: 365}
+
+
+def purge(warehouse: Warehouse, name: str, keep: timedelta, as_of: datetime | None = None) -> int:
+    """Remove a table's rows that are older than ``keep`` by their own clock, and count them.
+
+    A row exactly on the limit stays. Older dates go as a whole, the date of the limit is rewritten,
+    and newer ones are not even read, so a load may go on meanwhile.
+    """
+    spark, target, clock = warehouse.spark, warehouse.path(name), LOAD_CLOCKS[name]
+    limit = pinned(as_of) - keep
+    expired = F.col(clock) < instant(limit)
+    tables.finish_replacing(spark, target)
+    old = tables.read_table(spark, target, until=limit)
+    purged = dict(old.filter(expired).groupBy(utc_date(clock)).count().collect())
+    if purged:
+        survivors = tables.dated(old.filter(~expired), clock)
+        tables.materialize_partitioned(survivors, target, PARTITION_DATE, emptied=purged)
+    return sum(purged.values())

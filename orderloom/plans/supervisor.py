@@ -16,6 +16,7 @@ from orderloom.operators.health import FULL_REFRESH, MANUAL_INTERVENTION, MAX_AT
 from orderloom.plans.medallion import MedallionLoad
 from orderloom.sources import storage
 from orderloom.sources.exports import SCHEMAS
+from orderloom.sources.schemas import TooManyFields
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +107,8 @@ class Supervisor:
     def _recover(self, error: Exception) -> Outcome:
         """Every failure of a healthy load starts again from the first attempt."""
         for attempt in range(1, self.max_attempts + 1):
+            if isinstance(error, TooManyFields):
+                return Outcome(FAILED, MANUAL_INTERVENTION, attempt - 1, _message(error))
             rebuild = attempt == self.max_attempts or is_checkpoint_error(error)
             strategy = FULL_REFRESH if rebuild else RESTART
             log.warning("Recovering %s by %s, attempt %d", self.load.config.name, strategy, attempt)

@@ -2,54 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import Clock, instant, utc_date
 from orderloom.functions.money import exact_sum
 from orderloom.operators.expectations import ALL_RULES, Rules, expect_or_fail, rule_report
-from orderloom.operators.figures import stacked
-from orderloom.operators.sales import gold_daily_user_sales
+from orderloom.operators.snapshots import view_differences
+from orderloom.plans.layouts import DAILY_SALES, SILVER
+from orderloom.plans.views import declare_views, restate_dates
+from orderloom.plans.warehouse import Warehouse
 from orderloom.sources import storage
-from orderloom.sources.tables import materialize, materialize_partitioned, read_table, write_once
-
-
-def build_daily_sales(silver: DataFrame, target: str) -> None:
-    """Store daily user sales by order date, so that a read of recent days skips the others."""
-    materialize_partitioned(gold_daily_user_sales(silver), target, by="order_date")
-
-
-def restate_daily_sales(silver: DataFrame, arrivals: DataFrame, target: str) -> DataFrame:
-    """Rebuild from ``silver`` only the order dates that its newly arrived rows fall on.
-
-    Returns every stored date with its totals and whether it was ``kept``, ``restated`` or ``new``.
+from orderloom.sources.tables import (
+    append_batch,
+    finish_replacing,
+    is_one_of,
+    materialize,
+    materialize_partitioned,
+    read_table,
+    stored_dates,
+    write_once,
+)
+
+
+def restate_daily_sales(warehouse: Warehouse, arrivals: DataFrame, delivery: int) -> DataFrame:
+    """File a numbered delivery of silver rows by order date, and rebuild the dates it falls on.
+
+    No other date is opened. Returns a query for every stored date with its totals and whether it
+    was ``kept``, ``restated`` or ``new``.
     """
-    order_date = utc_date("order_timestamp")
-    touched = arrivals.groupBy(order_date.alias("order_date")).agg(F.count("*").alias("arrived"))
-    touched = storage.stage(touched, "touched-dates")
-    is_touched = order_date.eqNullSafe(F.col("order_date"))
-    # The calendar bounds the broadcast, whatever the number of orders.
-    build_daily_sales(silver.join(F.broadcast(touched), is_touched, "left_semi"), target)
-
-    arrived, orders = F.sum("arrived"), F.sum("total_orders")
-    action = F.when(arrived.isNull(), "kept").when(arrived == orders, "new").otherwise("restated")
-    return (
-        stacked([read_table(silver.sparkSession, target), touched])
-        .groupBy("order_date")
-        .agg(
-            F.count("user_id").alias("user_rows"),
-            orders.alias("total_orders"),
-            exact_sum("total_sales").alias("total_sales"),
-            action.alias("action"),
-        )
+    declare_views(warehouse, SILVER, arrivals)
+    known = stored_dates(warehouse.spark, warehouse.path(DAILY_SALES))
+    clock = warehouse.layout.find(DAILY_SALES).clock
+    touched = append_batch(arrivals, warehouse.dated_path(SILVER, clock), clock, delivery)
+    restate_dates(warehouse, SILVER, clock, touched)
+    action = (
+        F.when(~is_one_of("order_date", touched), "kept")
+        .when(is_one_of("order_date", known), "restated")
+        .otherwise("new")
+    )
+    by_date = warehouse.table(DAILY_SALES).groupBy("order_date")
+    return by_date.agg(
+        F.count("*").alias("user_rows"),
+        F.sum("total_orders").alias("total_orders"),
+        exact_sum("total_sales").alias("total_sales"),
+        action.alias("action"),
     )
 
 
+def audit_view(current: DataFrame, target: str, keys: Sequence[str], findings: str) -> DataFrame:
+    """Compare a stored view with what it should hold, keep the differences, and refresh it."""
+    spark = current.sparkSession
+    with storage.temporary_folder(spark, "audit") as scratch:
+        current = storage.stage(current, "current", scratch)
+        kept = materialize(view_differences(read_table(spark, target), current, keys), findings)
+        materialize(current, target)
+    return kept
+
+
 def export_history(days: DataFrame, target: str) -> DataFrame:
     """Add days to the dashboard's history, replacing those it has already, and return all of it."""
     spark = days.sparkSession
     rows = days.withColumn("year", F.year("snapshot_date"))
     if storage.exists(spark, target):
+        finish_replacing(spark, target)
         rows = storage.stage(rows, "history-days")
         others = read_table(spark, target).join(rows, "year", "left_semi")
         rows = rows.unionByName(others.join(rows, "snapshot_date", "left_anti"))

@@ -1,28 +1,26 @@
 """Bringing the stored views of a warehouse up to date.
 
-Every way of refreshing computes rows afresh from the source table and never adds to stored
-figures, so a refresh that is repeated after a failure does no harm.
+A view with a date among its keys is partitioned by it, and so is its source or a copy of that. New
+rows then cost only the dates that they touch. Views over all time are rolled up less often.
+
+Views are always computed afresh from their source, so a repeated refresh does no harm.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import from_micros
-from orderloom.operators.sieve import sift
-from orderloom.plans.layouts import LOAD_CLOCKS, NoSuchTable, View
-from orderloom.plans.warehouse import Warehouse
+from orderloom.functions.clock import utc_date
+from orderloom.plans.layouts import LOAD_CLOCKS, SILVER, NoSuchTable, Upserted, View
+from orderloom.plans.warehouse import DerivedTables, Warehouse
 from orderloom.session import in_parallel
+from orderloom.sources import tables
+from orderloom.sources.schemas import PARTITION_DATE
 from orderloom.sources.storage import stage, temporary_folder
-from orderloom.sources.tables import materialize, view_version
-from orderloom.streaming.batches import GroupedView
-
-# With more of a table changed than this, recomputing its views is cheaper than restating groups.
-MAX_RESTATED_SHARE = 0.05
 
 
 def recompute_views(warehouse: Warehouse, names: Collection[str] = ()) -> None:
@@ -30,78 +28,83 @@ def recompute_views(warehouse: Warehouse, names: Collection[str] = ()) -> None:
     views = {view.name: view for view in warehouse.layout.views}
     if unknown := [name for name in names if name not in views]:
         raise NoSuchTable(f"This layout has no view {', '.join(unknown)}")
-    chosen = [view for name, view in views.items() if name in names or not names]
-    in_parallel(warehouse.spark, partial(_recompute, warehouse), chosen)
 
+    def recompute(view: View) -> None:
+        source = warehouse
+        if isinstance(warehouse.layout.find(view.source), Upserted):
+            # A running load replaces that table's files, whereas silver only ever grows.
+            source = DerivedTables(warehouse.table(SILVER), warehouse.layout, SILVER)
+        rows, target = view.build(source.table(view.source)), warehouse.path(view.name)
+        if view.day_column:
+            tables.materialize_partitioned(rows, target, view.day_column, emptied=None)
+        else:
+            tables.materialize(rows, target)
 
-def create_missing_views(warehouse: Warehouse, source: str) -> None:
-    """Give readers empty views, rather than none, of a source that has had no rows yet."""
-    if not _has_all_views(warehouse, source):
-        refresh_views_of(warehouse, source)
+    in_parallel(warehouse.spark, recompute, [views[name] for name in names or views])
 
 
-def refresh_views_of(warehouse: Warehouse, source: str, changed: DataFrame | None = None) -> None:
-    """Bring the views of one table up to date.
+def declare_views(warehouse: Warehouse, source: str, rows: DataFrame) -> None:
+    """Give readers empty daily views, rather than none, of a source that has had no rows yet."""
+    for view in warehouse.layout.daily_views(source):
+        stored = tables.table_schema(warehouse.spark, warehouse.path(view.name))
+        if stored.latest() is None:
+            stored.save(view.build(rows).schema)
 
-    Given the rows that were added to it or replaced since the last refresh, a view restates only
-    the days or groups that those ``changed`` rows fall into.
-    """
-    views = warehouse.layout.fed_by(source, View)
-    piecemeal = changed is not None and _has_all_views(warehouse, source)
-    by_group = (
-        piecemeal
-        and any(view.groups for view in views)
-        and changed.count() <= MAX_RESTATED_SHARE * warehouse.stored_rows(source)
-    )
-
-    def refresh(view: View) -> None:
-        if view.day_column and piecemeal:
-            _restate_days(warehouse, view, changed)
-        elif view.groups and by_group:
-            restate_groups(view, warehouse.grouped(view.name), warehouse.table(source), changed)
-        else:
-            _recompute(warehouse, view)
 
-    in_parallel(warehouse.spark, refresh, views)
+def restate_dates(
+    warehouse: Warehouse, source: str, clock: str, dates: Collection[date | None]
+) -> None:
+    """Restate these dates in the views that group a table by the date of a clock."""
+    if dates:
+        rows = tables.read_table(warehouse.spark, warehouse.dated_path(source, clock), dates=dates)
+        for view in warehouse.layout.daily_views(source):
+            if view.clock == clock:
+                target = warehouse.path(view.name)
+                tables.materialize_partitioned(view.build(rows), target, view.day_column, dates)
+
+
+def take_arrivals(warehouse: Warehouse, source: str, arrivals: DataFrame, batch_id: int) -> None:
+    """Pass the rows that were appended to a table on to its daily views."""
+    for clock in warehouse.layout.clocks(source):
+        if clock == LOAD_CLOCKS[source]:
+            dates = tables.dates_of(arrivals, clock)
+        else:
+            copy = warehouse.dated_path(source, clock)
+            dates = tables.append_batch(arrivals, copy, clock, batch_id)
+        restate_dates(warehouse, source, clock, dates)
 
 
-def restate_groups(view: View, stored: GroupedView, source: DataFrame, changed: DataFrame) -> None:
-    """Recompute the groups that ``changed`` rows of the source fall into.
+def current_versions(warehouse: Warehouse, table: Upserted, changes: DataFrame) -> DataFrame:
+    """A stream of updates: each changed key's winning ``row``, and all dates that it has been on.
 
-    The source is scanned, but only the rows of those groups are shuffled and written.
+    Spark's keyed state remembers both, so no history is searched for the version to replace.
     """
-    touched = changed.withColumns(view.groups).select(*stored.keys)
-    if view.outdated is not None:
-        touched = touched.union(stored.read().filter(view.outdated).select(*stored.keys))
-    with temporary_folder(stored.spark, view.name) as scratch:
-        touched = stage(touched.distinct(), "groups", scratch)
-        members = sift(source.withColumns(view.groups), touched, stored.keys).candidates
-        stored.restate(touched, view.build(members))
-
-
-def _recompute(warehouse: Warehouse, view: View) -> None:
-    rows = view.build(warehouse.table(view.source))
-    if view.groups:
-        warehouse.grouped(view.name).replace(rows)
-    else:
-        materialize(rows, warehouse.path(view.name))
-
-
-def _restate_days(warehouse: Warehouse, view: View, arrivals: DataFrame) -> None:
-    """Only the source's newest partitions are opened."""
-    (earliest,) = arrivals.agg(F.unix_micros(F.min(LOAD_CLOCKS[view.source]))).first()
-    if earliest is None:
-        return
-    since = from_micros(earliest)
-    settled = warehouse.table(view.name).filter(F.col(view.day_column) < since.date())
-    restated = view.build(warehouse.table(view.source, since))
-    materialize(settled.unionByName(restated), warehouse.path(view.name))
-
-
-def _has_all_views(warehouse: Warehouse, source: str) -> bool:
-    def refreshes(view: View) -> int:
-        if view.groups:
-            return warehouse.grouped(view.name).batches_written()
-        return view_version(warehouse.spark, warehouse.path(view.name))
-
-    return all(map(refreshes, warehouse.layout.fed_by(source, View)))
+    dates = (F.collect_set(utc_date(c)).alias(c) for c in _clocks_kept(warehouse, table))
+    winner = F.min_by(F.struct(*changes.columns), table.feed.rank()).alias("row")
+    return table.feed.usable(changes).groupBy(*table.feed.keys).agg(winner, *dates)
+
+
+def take_updates(warehouse: Warehouse, table: Upserted, updates: DataFrame) -> None:
+    """Merge a batch of :func:`current_versions` into the dates it names, and restate those."""
+    spark, key = warehouse.spark, F.struct(*table.feed.keys)
+    with temporary_folder(spark, table.name) as scratch:
+        updates = stage(updates, "updates", scratch)
+        winners = updates.select("row.*").filter(~table.feed.is_delete())
+
+        def merge(clock: str) -> None:
+            target = warehouse.dated_path(table.name, clock)
+            dates = [day for (day,) in updates.select(F.explode(clock)).distinct().collect()]
+            tables.table_schema(spark, target).save(tables.dated(winners, clock).schema)
+            tables.finish_replacing(spark, target)
+            others = tables.read_table(spark, target, dates=dates).join(
+                updates.select(key.alias("_key")), key == F.col("_key"), "left_anti"
+            )
+            merged = tables.dated(others.unionByName(winners), clock)
+            tables.materialize_partitioned(merged, target, PARTITION_DATE, dates)
+            restate_dates(warehouse, table.name, clock, dates)
+
+        in_parallel(spark, merge, _clocks_kept(warehouse, table))
+
+
+def _clocks_kept(warehouse: Warehouse, table: Upserted) -> list[str]:
+    return sorted({LOAD_CLOCKS[table.name], *warehouse.layout.clocks(table.name)})

@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.changes import winning_changes
-from orderloom.plans.layouts import BRONZE, SILVER, Layout, Upserted, View
+from orderloom.plans.layouts import BRONZE, LOAD_CLOCKS, SILVER, Layout, Upserted
 from orderloom.session import in_parallel
 from orderloom.sources import storage
-from orderloom.sources.tables import materialize, obsolete_folders, read_table
-from orderloom.streaming.batches import BatchedTable, GroupedView
-from orderloom.streaming.upserts import CurrentRows
+from orderloom.sources.tables import materialize, read_table
+from orderloom.streaming.batches import BatchedTable
 
 # A stream owns the folder it appends to, so orders re-admitted to silver are stored beside it.
 READMITTED = f"{SILVER}_readmitted"
+REPAIR_OUTCOMES = "repair_outcomes"
+QUALITY_LOG = "quality_log"
+
+# The checkpoints of streams that write to no table of their own.
+PROGRESS = "_progress"
 
 # The folders that hold one view for each panel.
 DASHBOARD = "dashboard"
@@ -43,6 +47,13 @@ class Warehouse:
         self.folder = folder
         self.layout = layout
 
+    @property
+    def folders(self) -> list[str]:
+        """The names of all subfolders whose contents follow from the source files."""
+        copies = {_dated_name(view.source, view.clock) for view in self.layout.views if view.clock}
+        extras = {READMITTED, REPAIR_OUTCOMES, QUALITY_LOG, PROGRESS, DASHBOARD, SCORECARD}
+        return sorted({*self.layout.names, *copies, *extras})
+
     def path(self, name: str) -> str:
         return storage.join(self.folder, name)
 
@@ -50,17 +61,11 @@ class Warehouse:
         """A snapshot of the table, without the load dates before that of ``since``."""
         if name == SILVER:
             return self.silver(since=since).drop("is_recovered")
-        table = self.layout.find(name)
-        if isinstance(table, Upserted):
-            return self.upserted(name).read()
-        if isinstance(table, View) and table.groups:
-            return self.grouped(name).read()
         return read_table(self.spark, self.path(name), since=since)
 
-    def stored_rows(self, name: str) -> int:
-        """The table's size from its files' footers, which includes rows that have been replaced."""
-        is_upserted = isinstance(self.layout.find(name), Upserted)
-        return (self.upserted(name).stored.rows() if is_upserted else self.table(name)).count()
+    def dated_path(self, name: str, clock: str) -> str:
+        """Where a table's rows lie partitioned by the date of a clock: in it, or in a copy."""
+        return self.path(_dated_name(name, clock))
 
     def stream(self, name: str) -> DataFrame:
         """The rows of an appended table as they arrive."""
@@ -68,11 +73,9 @@ class Warehouse:
             return self.silver(stream=True).drop("is_recovered")
         return read_table(self.spark, self.path(name), stream=True)
 
-    def upserted(self, name: str) -> CurrentRows:
-        return CurrentRows(self.spark, self.path(name), self.layout.find(name).feed)
-
-    def grouped(self, name: str) -> GroupedView:
-        return GroupedView(self.spark, self.path(name), list(self.layout.find(name).groups))
+    def quality_log(self) -> BatchedTable:
+        """For every batch of bronze rows, how many passed and failed each rule."""
+        return BatchedTable(self.spark, self.path(QUALITY_LOG))
 
     def silver(self, stream: bool = False, since: datetime | None = None) -> DataFrame:
         """Validated orders and those re-admitted from quarantine, which are ``is_recovered``."""
@@ -93,23 +96,20 @@ class Warehouse:
             self.table(name).createOrReplaceTempView(name)
 
     def obsolete_folders(self) -> list[str]:
-        """What tables, dashboards and their panels have replaced, and nothing reads any more."""
-        tables = storage.find(self.spark, self.folder, "*")
-        panels = storage.find(self.spark, self.folder, f"{{{DASHBOARD},{SCORECARD}}}/*")
-        found = []
-        for path in map(self.path, tables + panels):
-            found += obsolete_folders(self.spark, path)
-            found += BatchedTable(self.spark, path).obsolete_folders()
-        return found
+        """What earlier runs wrote and later ones replaced. Nothing reads it any more."""
+        parents = ("", "*/", f"{{{DASHBOARD},{SCORECARD}}}/*/")
+        found = (storage.find(self.spark, self.folder, p + storage.REPLACED) for p in parents)
+        paths = [self.path(name) for names in found for name in names]
+        return [path for path in paths if storage.size_of(self.spark, path)]
 
 
 class DerivedTables:
-    """The tables as queries over a bronze DataFrame, for data that no load has built them for."""
+    """The tables as queries over the rows of one layer, for data that no load has stored."""
 
-    def __init__(self, bronze: DataFrame, layout: Layout):
-        self.spark = bronze.sparkSession
+    def __init__(self, rows: DataFrame, layout: Layout, layer: str = BRONZE):
+        self.spark = rows.sparkSession
         self.layout = layout
-        self._tables = {BRONZE: bronze}
+        self._tables = {layer: rows}
 
     def table(self, name: str, since: datetime | None = None) -> DataFrame:
         """The whole table, since it has no partitions that could be left out."""
@@ -128,3 +128,7 @@ class DerivedTables:
 
         self._tables.update(in_parallel(self.spark, write, names))
         return self
+
+
+def _dated_name(name: str, clock: str) -> str:
+    return name if clock == LOAD_CLOCKS[name] else f"{name}_by_{clock}"

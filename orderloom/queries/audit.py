@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import audit
+from orderloom.operators import audit, snapshots
 from orderloom.plans.layouts import AUDIT, AUDIT_SUMMARY
 from orderloom.queries import feed
-from orderloom.queries.sql import LAYERS_SQL, rounded_sql, utc_sql
+from orderloom.queries.sql import CHANGES_SQL, LAYERS_SQL, PICOS_SQL, rounded_sql, utc_sql
 from orderloom.sources.exports import read_export
 
 
@@ -89,3 +89,20 @@ SELECT order_id, count(*) AS deliveries, count(DISTINCT source_file) AS file_cou
        last(source_file ORDER BY processed_time, record_id) AS last_file,
        max(processed_time) AS last_processed
 FROM silver GROUP BY 1"""
+
+
+def order_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders, of what value, stood in each status at the end of every day."""
+    return snapshots.order_book_history(read_export(spark, data_dir, "order_changes"))
+
+
+ORDER_BOOK_HISTORY_SQL = f"""{CHANGES_SQL}, days AS (
+    SELECT unnest(generate_series(min(order_timestamp)::DATE, max(order_timestamp)::DATE,
+                                  INTERVAL 1 DAY))::DATE AS as_of_date
+    FROM versions
+)
+SELECT as_of_date, status, count(*) AS order_count,
+       coalesce(sum({PICOS_SQL}), 0) / 1e12 AS total_amount
+FROM days JOIN versions
+    ON order_timestamp::DATE <= as_of_date AND as_of_date < coalesce(end_at::DATE, 'infinity')
+WHERE operation_type IS DISTINCT FROM 'DELETE' GROUP BY 1, 2"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import layers
 from orderloom.operators.figures import labelled
-from orderloom.operators.ranking import preview
+from orderloom.operators.ranking import preview, rows_of_any_keys
 from orderloom.operators.validation import ORDER_COLUMNS
 from orderloom.plans import analysis, dashboards, layouts, monitoring
+from orderloom.plans.dashboards import figures_from_bronze
 from orderloom.queries import feed
 from orderloom.queries.feed import AS_OF
 from orderloom.queries.sales import LATEST_LATE_PCT_SQL
@@ -46,7 +47,8 @@ FROM totals"""
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in bronze, silver and the two main gold tables."""
-    return dashboards.layer_panel(feed.tables(spark, data_dir))
+    tables, names = feed.tables(spark, data_dir), dashboards.OPERATIONS_LAYERS.values()
+    return dashboards.layer_panel(figures_from_bronze(tables, names, AS_OF))
 
 
 LAYER_COUNTS_SQL = f"""{_TOTALS_SQL}
@@ -73,7 +75,8 @@ QUARANTINE_RATE_SQL = f"{_TOTALS_SQL} SELECT quarantined_pct AS rejection_rate_p
 
 def freshness_board(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rows, last update and age of bronze, silver and daily user sales."""
-    return dashboards.freshness_panel(feed.tables(spark, data_dir, as_of), as_of)
+    tables, names = feed.tables(spark, data_dir, as_of), dashboards.FRESHNESS_DATASETS.values()
+    return dashboards.freshness_panel(figures_from_bronze(tables, names, as_of), as_of)
 
 
 FRESHNESS_BOARD_SQL = f"""{_TOTALS_SQL}
@@ -87,7 +90,8 @@ FROM totals"""
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Refresh the six panels of the operations dashboard, and return its key figures."""
     tables, target = feed.tables(spark, data_dir, as_of), scratch_folder(spark, "dashboard")
-    return dashboards.operations_headline(dashboards.refresh_operations(tables, target, as_of))
+    panels = dashboards.refresh_operations(tables, target, as_of, figures_from_bronze)
+    return dashboards.operations_headline(panels)
 
 
 DASHBOARD_REFRESH_SQL = f"""{_TOTALS_SQL}
@@ -100,10 +104,10 @@ FROM totals"""
 
 def sla_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Refresh the scorecard's eight widgets, and grade the load against its service levels."""
-    tables = feed.tables(spark, data_dir, as_of).store(
-        scratch_folder(spark, "tables"), [layouts.HOURLY, layouts.USERS]
-    )
-    return dashboards.refresh_scorecard(tables, scratch_folder(spark, "scorecard"), as_of)["grades"]
+    target = scratch_folder(spark, "scorecard")
+    tables = feed.tables(spark, data_dir, as_of).store(target, [layouts.HOURLY])
+    widgets = dashboards.refresh_scorecard(tables, target, as_of, measure=figures_from_bronze)
+    return widgets["grades"]
 
 
 SLA_SCORECARD_SQL = f"""{_TOTALS_SQL}, gauges AS (
@@ -149,10 +153,11 @@ FROM report"""
 def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few example rows of the raw, quarantined and deduplicated layers."""
     columns = ["record_id", *ORDER_COLUMNS, "source_file"]
+    some_orders = rows_of_any_keys(feed.silver(spark, data_dir), "order_id", 10)
     previews = {
         "Bronze": preview(feed.bronze(spark, data_dir), columns, 10),
         "Quarantine": preview(feed.quarantine(spark, data_dir), columns, 5),
-        "Silver Deduped": preview(feed.deduped(spark, data_dir), columns, 10),
+        "Silver Deduped": preview(feed.deduplicated(some_orders), columns, 10),
     }
     return labelled("layer", previews)
 
@@ -160,5 +165,6 @@ def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_analysis_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The analysis of every layer in one table: each section's name, and its rows as JSON."""
     tables, folder = feed.tables(spark, data_dir, as_of), scratch_folder(spark, "tables")
-    shared = [layouts.DEDUPED, layouts.USERS, layouts.PRODUCTS, layouts.DAILY_SALES]
+    gold = [layouts.USERS, layouts.PRODUCTS, layouts.DAILY_SALES]
+    shared = [layouts.QUARANTINE, layouts.DEDUPED, *gold]
     return analysis.as_one_table(analysis.analysis_sections(tables.store(folder, shared)))

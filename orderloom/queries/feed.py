@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import utc
 from orderloom.operators.dedup import latest_per_key, silver_orders_deduped
-from orderloom.operators.validation import quarantine_orders, silver_orders
+from orderloom.operators.expectations import Rules
+from orderloom.operators.validation import ORDER_RULES, quarantine_orders, silver_orders
 from orderloom.plans.layouts import Layout, QualityGate, standard_layout
 from orderloom.plans.warehouse import DerivedTables
 from orderloom.sources.exports import read_export
@@ -42,8 +43,12 @@ def quarantine(
 
 
 def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deduplicated(silver(spark, data_dir))
+
+
+def deduplicated(orders: DataFrame) -> DataFrame:
     """Each order in the version that was processed last."""
-    return silver_orders_deduped(silver(spark, data_dir), [F.desc("record_id")])
+    return silver_orders_deduped(orders, [F.desc("record_id")])
 
 
 def newest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +57,8 @@ def newest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(silver(spark, data_dir), ["order_id"], "order_timestamp", arrival)
 
 
-def layout(as_of: datetime = AS_OF) -> Layout:
-    return standard_layout(QualityGate(F.col("processed_time"), keep=["record_id"]), as_of)
+def layout(as_of: datetime = AS_OF, rules: Rules = ORDER_RULES) -> Layout:
+    return standard_layout(QualityGate(F.col("processed_time"), rules, keep=["record_id"]), as_of)
 
 
 def tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DerivedTables:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import parse_instant
-from orderloom.operators import sales
+from orderloom.operators import prices, sales
 from orderloom.operators.figures import labelled
 from orderloom.operators.validation import ORDER_COLUMNS, silver_orders
 from orderloom.plans.layouts import DAILY_SALES, HOURLY, PRODUCTS, WINDOWS
@@ -167,10 +167,31 @@ def slow_moving_products(spark: SparkSession, data_dir: str, as_of: datetime = A
 SLOW_MOVING_PRODUCTS_SQL = f"""{LAYERS_SQL}
 SELECT product_id, count(*) FILTER (order_time < {NOW_SQL} - INTERVAL 30 DAY) AS earlier_orders,
        count(*) - earlier_orders AS recent_orders, max(order_time) AS last_ordered
-FROM silver WHERE product_id IS NOT NULL AND order_time >= {NOW_SQL} - INTERVAL 60 DAY
+FROM silver WHERE product_id IS NOT NULL AND
+            order_time BETWEEN {NOW_SQL} - INTERVAL 60 DAY AND {NOW_SQL}
 GROUP BY 1 HAVING 2 * recent_orders <= earlier_orders"""
 
 
+def product_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of prices paid for each product, and the one price that would have earned most."""
+    return prices.price_analysis(feed.silver(spark, data_dir))
+
+
+PRODUCT_PRICE_ANALYSIS_SQL = f"""{LAYERS_SQL}, priced AS (
+    SELECT product_id, amount, picos,
+           count(*) OVER (PARTITION BY product_id ORDER BY amount DESC) AS demand
+    FROM silver WHERE product_id IS NOT NULL
+)
+SELECT product_id, count(*) AS total_orders, count(DISTINCT amount) AS price_points,
+       min(amount) AS min_price, quantile_cont(amount, 0.25) AS p25_price,
+       quantile_cont(amount, 0.5) AS median_price, quantile_cont(amount, 0.75) AS p75_price,
+       max(amount) AS max_price, avg(amount) AS avg_price,
+       first(amount ORDER BY picos * demand DESC, amount) AS best_price,
+       first(demand ORDER BY picos * demand DESC, amount) AS best_price_orders,
+       best_price * best_price_orders AS best_price_revenue
+FROM priced GROUP BY 1"""
+
+
 def gold_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders, revenue, reach and late share per processing hour, each order counted once."""
     return feed.stored_view(_hours(spark, data_dir), HOURLY)
@@ -198,7 +219,8 @@ FROM by_hour QUALIFY rank_no <= 24"""
 
 def latest_late_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of late orders in the newest processing hour."""
-    return sales.latest_late_pct(_hours(spark, data_dir))
+    newest = feed.deduplicated(sales.newest_hour(feed.silver(spark, data_dir)))
+    return sales.latest_late_pct(sales.gold_hourly_metrics(newest))
 
 
 LATEST_LATE_PCT_SQL = f"{_SALES_SQL} SELECT late_data_pct FROM by_hour ORDER BY start DESC LIMIT 1"

@@ -61,3 +61,15 @@ WITH bronze AS (
     QUALIFY row_number() OVER (
         PARTITION BY order_id ORDER BY order_time DESC NULLS LAST, processed_time, record_id) = 1
 )"""
+
+CHANGES_SQL = f"""
+WITH changes AS (
+    SELECT DISTINCT * REPLACE ({utc_sql("order_timestamp", "processed_time")}) FROM order_changes
+    WHERE order_id IS NOT NULL AND order_timestamp IS NOT NULL
+), versions AS (
+    SELECT *, lead(order_timestamp) OVER (PARTITION BY order_id ORDER BY order_timestamp) AS end_at
+    FROM (FROM changes
+          QUALIFY (order_timestamp <= max(order_timestamp) OVER (
+              PARTITION BY order_id ORDER BY processed_time, order_timestamp, change_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT TRUE)
+)"""

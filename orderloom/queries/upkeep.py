@@ -7,41 +7,63 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import utc
+from orderloom.functions.clock import DAY, utc
 from orderloom.functions.money import exact_sum
 from orderloom.operators import layers
+from orderloom.operators.changes import ORDER_CHANGES, winning_changes
 from orderloom.operators.customers import gold_user_dimension
-from orderloom.operators.figures import labelled
-from orderloom.plans import upkeep
-from orderloom.plans.layouts import DAILY_SALES, SILVER, USERS, View
+from orderloom.operators.expectations import Rules, passes
+from orderloom.operators.figures import labelled, side_by_side
+from orderloom.operators.validation import ORDER_RULES
+from orderloom.plans import retention, upkeep
+from orderloom.plans.layouts import (
+    BRONZE,
+    DAILY_SALES,
+    LOAD_CLOCKS,
+    PRODUCTS,
+    QUARANTINE,
+    SILVER,
+    USERS,
+    View,
+)
 from orderloom.plans.monitoring import AMOUNT_COLUMNS
-from orderloom.plans.retention import RETENTION
-from orderloom.plans.views import restate_groups
+from orderloom.plans.rebuild import reprocess
+from orderloom.plans.warehouse import Warehouse
 from orderloom.queries import feed
 from orderloom.queries.customers import STANDARD_TIER_SQL
 from orderloom.queries.feed import AS_OF
-from orderloom.queries.sql import LAYERS_SQL, NOW_SQL, VALID_SQL, percentage_sql
+from orderloom.queries.sql import (
+    CHANGES_SQL,
+    LAYERS_SQL,
+    NOW_SQL,
+    PICOS_SQL,
+    VALID_SQL,
+    percentage_sql,
+)
 from orderloom.session import in_parallel, library_defaults
-from orderloom.sources.storage import join, scratch_folder
-from orderloom.sources.tables import read_table
-from orderloom.streaming.batches import GroupedView
+from orderloom.sources.exports import read_export
+from orderloom.sources.storage import join, scratch_folder, stage
+from orderloom.sources.tables import append_batch, materialize
 
-# When daily sales were last built in full, when the gold tables were last refreshed, and when the
-# user dimension was first backed up.
+# When daily sales were last built in full, when the gold tables were last refreshed, when the user
+# dimension was first backed up, and when the view of the change feed stopped updating.
 MORNING_BUILD = utc(2025, 6, 30, 8)
 LAST_REFRESH = utc(2025, 6, 30, 17, 45)
 FIRST_BACKUP = utc(2025, 6, 1)
+VIEW_STALLED = utc(2025, 2, 1)
+
+RULES_WITH_REFUNDS = {**ORDER_RULES, "valid_amount": "amount <> 0"}
 
 
 def materialize_partitioned(
     spark: SparkSession, data_dir: str, built_at: datetime = MORNING_BUILD
 ) -> DataFrame:
     """Build daily sales by date as of the morning, then restate the dates that later rows touch."""
-    silver, target = feed.silver(spark, data_dir), scratch_folder(spark, DAILY_SALES)
-    earlier = F.col("processed_time") < built_at
+    silver, earlier = feed.silver(spark, data_dir), F.col("processed_time") < built_at
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), feed.layout())
     with library_defaults(spark):
-        upkeep.build_daily_sales(silver.filter(earlier), target)
-        return upkeep.restate_daily_sales(silver, silver.filter(~earlier), target)
+        upkeep.restate_daily_sales(warehouse, silver.filter(earlier), delivery=0)
+        return upkeep.restate_daily_sales(warehouse, silver.filter(~earlier), delivery=1)
 
 
 MATERIALIZE_PARTITIONED_SQL = f"""{LAYERS_SQL}
@@ -56,19 +78,20 @@ FROM silver GROUP BY 1"""
 def restate_gold_tables(
     spark: SparkSession, data_dir: str, refreshed_at: datetime = LAST_REFRESH
 ) -> DataFrame:
-    """Build gold as of its last refresh, then restate only the groups that later orders touch."""
+    """Refresh gold tables that have fallen behind, and report how many of their rows changed."""
     silver, folder = feed.silver(spark, data_dir), scratch_folder(spark, "gold")
-    earlier = F.col("processed_time") < refreshed_at
+    keys = {DAILY_SALES: ["order_date", "user_id"], PRODUCTS: ["product_id"], USERS: ["user_id"]}
 
     def build_and_restate(view: View) -> tuple[str, DataFrame]:
-        stored = GroupedView(spark, join(folder, view.name), list(view.groups))
-        stored.replace(view.build(silver.filter(earlier)))
-        restate_groups(view, stored, silver, silver.filter(~earlier))
-        return view.name, stored.read().agg(
+        target = join(folder, view.name)
+        materialize(view.build(silver.filter(F.col("processed_time") < refreshed_at)), target)
+        changes = upkeep.audit_view(view.build(silver), target, keys[view.name], f"{target}_changes")
+        totals = spark.read.parquet(target).agg(
             F.count("*").alias("row_count"),
-            F.lit(stored.batch(1).count()).cast("long").alias("restated_rows"),
             exact_sum(AMOUNT_COLUMNS[view.name]).alias("amount_total"),
         )
+        report = side_by_side(totals, changes.agg(F.count("*").alias("restated_rows")))
+        return view.name, report.select("row_count", "restated_rows", "amount_total")
 
     views = feed.layout().fed_by(SILVER, View)
     return labelled("table_name", dict(in_parallel(spark, build_and_restate, views)))
@@ -118,19 +141,22 @@ FROM users"""
 def retention_purge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store quarantine and the audit log, purge what has expired, and report what is left."""
     tables = feed.tables(spark, data_dir, as_of)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), tables.layout)
 
     def store_and_purge(name: str) -> tuple[str, DataFrame]:
-        retention, target = RETENTION[name], scratch_folder(spark, name)
-        retention.write(tables.table(name), target)
-        purged = F.lit(retention.purge(spark, target, as_of).rows_purged).cast("long")
-        return name, read_table(spark, target).agg(
+        clock, keep = LOAD_CLOCKS[name], retention.RETENTION_DAYS[name] * DAY
+        append_batch(tables.table(name), warehouse.path(name), clock, batch_id=0)
+        purged = F.lit(retention.purge(warehouse, name, keep, as_of)).cast("long")
+        return name, warehouse.table(name).agg(
             (F.count("*") + purged).alias("rows_before"),
             purged.alias("rows_purged"),
             F.count("*").alias("rows_kept"),
-            F.min(retention.time_column).alias("oldest_kept"),
+            F.min(clock).alias("oldest_kept"),
         )
 
-    return labelled("table_name", dict(in_parallel(spark, store_and_purge, RETENTION)))
+    with library_defaults(spark):
+        reports = in_parallel(spark, store_and_purge, retention.RETENTION_DAYS)
+    return labelled("table_name", dict(reports))
 
 
 RETENTION_PURGE_SQL = f"""{LAYERS_SQL}, counts AS (
@@ -170,3 +196,73 @@ DASHBOARD_HISTORY_SQL = f"""{LAYERS_SQL}, marked AS (
     FROM marked WINDOW so_far AS (ORDER BY snapshot_date)
 )
 SELECT *, {percentage_sql("quarantine_rows", "bronze_rows")} AS rejection_rate_pct FROM running"""
+
+
+def reprocess_from_bronze(
+    spark: SparkSession,
+    data_dir: str,
+    old_rules: Rules = ORDER_RULES,
+    new_rules: Rules = RULES_WITH_REFUNDS,
+) -> DataFrame:
+    """Build the layers, rebuild them from bronze to admit refunds, and compare every customer."""
+    folder = scratch_folder(spark, "warehouse")
+    materialize(feed.bronze(spark, data_dir), join(folder, BRONZE))
+
+    def customers_under(rules: Rules, label: str) -> DataFrame:
+        layout = feed.layout(rules=rules).only(SILVER, QUARANTINE, DAILY_SALES, PRODUCTS, USERS)
+        users = reprocess(Warehouse(spark, folder, layout)).table(USERS)
+        figures = users.select("user_id", "lifetime_orders", "lifetime_value", "customer_tier")
+        return figures.toDF("user_id", f"orders_{label}", f"value_{label}", f"tier_{label}")
+
+    before = stage(customers_under(old_rules, "before"), "before")
+    return before.join(customers_under(new_rules, "after"), "user_id", "right")
+
+
+REPROCESS_FROM_BRONZE_SQL = f"""{LAYERS_SQL}, users AS (
+    SELECT refunds, user_id, count(*) AS n, sum(picos) AS total, {STANDARD_TIER_SQL} AS tier
+    FROM bronze, (VALUES (false), (true)) AS admitted(refunds)
+    WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND (amount > 0 OR refunds AND amount < 0)
+    GROUP BY 1, 2
+)
+SELECT user_id, a.n AS orders_before, a.total / 1e12 AS value_before, a.tier AS tier_before,
+       b.n AS orders_after, b.total / 1e12 AS value_after, b.tier AS tier_after
+FROM (FROM users WHERE NOT refunds) a RIGHT JOIN (FROM users WHERE refunds) b USING (user_id)"""
+
+
+def stale_view_audit(
+    spark: SparkSession, data_dir: str, stalled_at: datetime = VIEW_STALLED
+) -> DataFrame:
+    """List the customers that a view which stopped updating has wrong, and refresh the view."""
+
+    def customers(changes: DataFrame) -> DataFrame:
+        counts = ~ORDER_CHANGES.is_delete() & passes(ORDER_RULES)
+        by_customer = winning_changes(changes, ORDER_CHANGES).filter(counts).groupBy("user_id")
+        return by_customer.agg(
+            F.count("*").alias("orders"),
+            exact_sum("amount").alias("value"),
+            F.max("order_timestamp").alias("last_order"),
+        )
+
+    changes, folder = read_export(spark, data_dir, "order_changes"), scratch_folder(spark, "views")
+    view, findings = join(folder, "customers"), join(folder, "findings")
+    materialize(customers(changes.filter(F.col("processed_time") < stalled_at)), view)
+    return upkeep.audit_view(customers(changes), view, ["user_id"], findings)
+
+
+STALE_VIEW_AUDIT_SQL = f"""{CHANGES_SQL}, winners AS (
+    FROM changes, (VALUES (false), (true)) AS sides(is_current)
+    WHERE is_current OR processed_time < '{VIEW_STALLED:%F %T}'
+    QUALIFY row_number() OVER (PARTITION BY is_current, order_id
+                               ORDER BY order_timestamp DESC, processed_time, change_id) = 1
+), users AS (
+    SELECT is_current, user_id, count(*) AS n, sum({PICOS_SQL}) / 1e12 AS total,
+           max(order_timestamp) AS latest
+    FROM winners WHERE operation_type IS DISTINCT FROM 'DELETE' AND {VALID_SQL} GROUP BY 1, 2
+)
+SELECT user_id,
+       CASE WHEN a.n IS NULL THEN 'MISSING' WHEN b.n IS NULL THEN 'ORPHANED' ELSE 'OUTDATED'
+       END AS problem,
+       a.n AS stored_orders, a.total AS stored_value, a.latest AS stored_last_order,
+       b.n AS current_orders, b.total AS current_value, b.latest AS current_last_order
+FROM (FROM users WHERE NOT is_current) a FULL JOIN (FROM users WHERE is_current) b USING (user_id)
+WHERE (a.n, a.total, a.latest) IS DISTINCT FROM (b.n, b.total, b.latest)"""

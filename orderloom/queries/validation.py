@@ -19,7 +19,7 @@ from orderloom.session import in_parallel
 from orderloom.sources import landing
 from orderloom.sources.exports import read_export
 from orderloom.sources.storage import scratch_folder
-from orderloom.sources.tables import materialize, read_table, view_version
+from orderloom.sources.tables import materialize, read_table, table_schema
 
 
 def rescue_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def expect_or_fail(spark: SparkSession, data_dir: str) -> DataFrame:
             verdict = inputs[name].count(), 0, "COMPLETED"
         except RulesViolated as refusal:
             verdict = refusal.input_rows, refusal.violating_rows, "FAILED"
-        published = read_table(spark, target).count() if view_version(spark, target) else 0
-        return name, *verdict, published
+        is_published = table_schema(spark, target).latest() is not None
+        return name, *verdict, read_table(spark, target).count() if is_published else 0
 
     return literal_table(
         spark,
@@ -142,7 +142,8 @@ FROM quarantine WHERE quarantine_reason = 'INVALID_AMOUNT'"""
 
 def repair_quarantined(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Apply manual fixes to rejected orders, re-inject those that pass, and list the outcomes."""
-    warehouse = _stored(spark, {QUARANTINE: feed.quarantine(spark, data_dir, complete=True)})
+    rejected = feed.quarantine(spark, data_dir, complete=True)
+    warehouse = _stored(spark, {SILVER: feed.silver(spark, data_dir), QUARANTINE: rejected})
     fixes = read_export(spark, data_dir, "quarantine_fixes")
     outcomes = readmission.repair_quarantined(warehouse, fixes, as_of)
     return outcomes.select("record_id", "fix_id", *validation.FIXABLE_COLUMNS, "outcome")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -81,6 +82,17 @@ def library_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def on_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -97,6 +109,20 @@ def in_parallel(
     return [future.result() for future in futures]
 
 
+def in_background(action: Callable[[], Result]) -> Future[Result]:
+    """Run an action in a thread that does not keep the process alive."""
+    outcome: Future[Result] = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(action())
+        except Exception as error:
+            outcome.set_exception(error)
+
+    threading.Thread(target=run, daemon=True).start()
+    return outcome
+
+
 def _fill_in_defaults(spark: SparkSession) -> list[str]:
     defaults = dict(DEFAULTS)
     if on_single_machine(spark):

@@ -31,6 +31,9 @@ BOOKKEEPING_COLUMNS = (
     "_rescued_data",
 )
 
+# The key under which a column that had to be renamed keeps the name of its field.
+JSON_NAME = "json_name"
+
 # Left to itself, Spark silently skips subfolders, and any file that lands with a time a week older
 # than the newest.
 _SOURCE_DEFAULTS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -38,6 +41,15 @@ _SOURCE_DEFAULTS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def json_names(schema: StructType) -> list[str]:
+    """How the schema's columns are spelled in the data."""
+    return [field.metadata.get(JSON_NAME, field.name) for field in schema]
+
+
+def columns_by_field(schema: StructType) -> dict[str, str]:
+    return dict(zip(json_names(schema), schema.names))
+
+
 def read_lines(
     spark: SparkSession,
     folder: str,
@@ -111,15 +123,23 @@ def bronze_orders(
     schema: StructType = ORDER_SCHEMA,
     clock: Clock = None,
     full_path: bool = True,
+    stop_at_new_field: bool = False,
 ) -> DataFrame:
-    """One raw record for every non-blank line of :func:`read_lines`, with its lineage."""
+    """One raw record for every non-blank line of :func:`read_lines`, with its lineage.
+
+    A field that the schema lacks is rescued or, with ``stop_at_new_field``, fails the query.
+    """
+    rescued = F.col("_rescued_data")
+    if stop_at_new_field:
+        complaint = F.concat(F.lit("Bronze has no column for "), F.col("_unknown")[0])
+        rescued = F.when(F.size("_unknown") > 0, F.raise_error(complaint)).otherwise(rescued)
     return _parse(lines, schema).select(
         "_record.*",
         instant(clock).alias("ingestion_time"),
         F.col("file_path" if full_path else "file_name").alias("source_file"),
         "file_modified_time",
         F.lit("INSERT").alias("operation_type"),
-        "_rescued_data",
+        rescued.alias("_rescued_data"),
     )
 
 
@@ -129,19 +149,20 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     Most lines are parsed once. Only those that may hold more than the record are looked at again.
     """
     line, record, members, misfits = map(F.col, ("line", "_record", "_members", "_misfits"))
+    names = json_names(schema)
+    as_sent = StructType([StructField(name, f.dataType) for name, f in zip(names, schema)])
     typed = (
         lines.filter(line.startswith("{") | line.rlike(r"(?U)\S"))
-        .withColumn("_record", F.from_json(line, schema, _STRICT_JSON))
+        .withColumn("_record", F.from_json(line, as_sent, _STRICT_JSON).cast(schema))
         .withColumn("_settled", _is_all_in(record, line, schema))
     )
     mistyped = [
-        F.when(members[name].isNotNull() & record[name].isNull(), F.lit([name])).otherwise(
+        F.when(members[name].isNotNull() & record[field.name].isNull(), F.lit([name])).otherwise(
             _no_names()
         )
-        for name in schema.names
-        if schema[name].dataType != StringType()
+        for name, field in zip(names, schema)
+        if field.dataType != StringType()
     ]
-    unknown = F.array_except(F.map_keys(members), F.lit(schema.names))
     misfit_values = F.map_filter(
         F.from_json(line, "map<string,variant>"), lambda name, _: F.array_contains(misfits, name)
     )
@@ -150,7 +171,8 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     return (
         with_members(typed, where=~F.col("_settled"))
-        .withColumn("_misfits", F.sort_array(F.concat(unknown, *mistyped)))
+        .withColumn("_unknown", F.array_except(F.map_keys(members), F.lit(names)))
+        .withColumn("_misfits", F.sort_array(F.concat("_unknown", *mistyped)))
         .withColumn("_record", F.when(F.col("_settled") | members.isNotNull(), record))
         .withColumn("_rescued_data", rescued)
     )

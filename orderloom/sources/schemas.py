@@ -5,19 +5,31 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Mapping
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.operators.figures import literal_table
+from orderloom.session import setting
 from orderloom.sources import storage
-from orderloom.sources.landing import BOOKKEEPING_COLUMNS, read_lines, with_members
+from orderloom.sources.landing import (
+    BOOKKEEPING_COLUMNS,
+    JSON_NAME,
+    json_names,
+    read_lines,
+    with_members,
+)
 
 MAX_NEW_FIELDS = 10_000
 
-# The partition column of tables that streams append to. Readers do not see it.
-LOAD_DATE = "_load_date"
+# The partition column of tables that are stored by the date of one of their clocks.
+PARTITION_DATE = "_date"
+
+
+class TooManyFields(ValueError):
+    """The keys of the landed JSON are probably data. Trying again will not help."""
 
 
 class SchemaStore:
@@ -54,15 +66,18 @@ def infer_schema(
     landing: str,
     schema_location: str | None = None,
     options: Mapping[str, object] | None = None,
+    max_fields: int = MAX_NEW_FIELDS,
 ) -> T.StructType:
-    """The schema of all files in a landing folder.
+    """The schema of all files in a landing folder, if they have at most ``max_fields`` fields.
 
     With a ``schema_location`` the result is stored, and later calls return it without a scan.
     """
     store = SchemaStore(spark, schema_location) if schema_location else None
     schema = store.latest() if store else None
     if schema is None:
-        schema = schema_of_lines(read_lines(spark, landing, options=options))
+        lines = read_lines(spark, landing, options=options)
+        _refuse_keys_that_are_data(lines, max_fields)
+        schema = schema_of_lines(lines)
         if store and schema.fields:
             store.save(schema)
     return schema
@@ -72,10 +87,11 @@ def schema_of_lines(lines: DataFrame) -> T.StructType:
     """The fields of every well-formed line, nested ones included, merged by one aggregation.
 
     Whole numbers give bigint and other numbers double. A field that is always null, or holds
-    values of different kinds, is text.
+    values of different kinds, is text. Of a key that an object repeats, the last value counts.
     """
     record = F.when(F.col("_members").isNotNull(), F.try_parse_json("line"))
-    merged = with_members(lines).agg(F.schema_of_variant_agg(record)).first()[0]
+    with setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        merged = with_members(lines).agg(F.schema_of_variant_agg(record)).first()[0]
     if not merged.startswith("OBJECT"):
         return T.StructType()
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", merged)
@@ -88,49 +104,64 @@ def describe(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return literal_table(spark, kinds, "field_name string, data_type string")
 
 
-def new_field_names(known: T.StructType, lines: DataFrame) -> list[str]:
+def new_field_names(known: T.StructType, lines: DataFrame, most: int) -> list[str]:
     """The top-level fields of well-formed lines that ``known`` lacks."""
 
     def unknown(names: Column) -> Column:
-        return F.array_except(names, F.lit(known.names))
+        return F.array_except(names, F.lit(json_names(known)))
 
     # A lenient glance at the keys picks out the few lines that are worth parsing strictly.
     candidates = with_members(lines.filter(F.size(unknown(F.json_object_keys("line"))) > 0))
     names = candidates.select(F.explode_outer(unknown(F.map_keys("_members"))).alias("name"))
-    found = names.dropna().distinct().take(MAX_NEW_FIELDS + 1)
-    if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(
-            f"The files have more than {MAX_NEW_FIELDS} new fields, so their keys are probably "
-            "data. Load them with a fixed schema, which keeps such fields as rescued data."
-        )
-    return sorted(row.name for row in found)
+    return _distinct_names(names, most)
 
 
 def widened(known: T.StructType, fields: Iterable[T.StructField]) -> T.StructType:
     """``known`` followed by the fields that it lacks; its own columns keep their types.
 
     Spark matches column names in any letter case. A field whose name is taken in that sense gets
-    no column, so its values stay in the rescued data.
+    the first free of ``name_2``, ``name_3`` and so on, and remembers its name in the data.
     """
-    columns = list(known)
-    taken = {name.lower() for name in (*known.names, *BOOKKEEPING_COLUMNS, LOAD_DATE)}
+    columns, present = list(known), set(json_names(known))
+    taken = {name.lower() for name in ("", *known.names, *BOOKKEEPING_COLUMNS, PARTITION_DATE)}
     for field in fields:
-        if field.name.lower() not in taken:
-            taken.add(field.name.lower())
-            columns.append(T.StructField(field.name, _storable(field.dataType)))
+        if field.name not in present:
+            choices = chain([field.name], (f"{field.name}_{number}" for number in count(2)))
+            name = next(choice for choice in choices if choice.lower() not in taken)
+            taken.add(name.lower())
+            origin = {} if name == field.name else {JSON_NAME: field.name}
+            columns.append(T.StructField(name, _storable(field.dataType), metadata=origin))
     return T.StructType(columns)
 
 
-def evolve_schema(known: T.StructType, lines: DataFrame) -> T.StructType:
-    """Add a column for every new field of the lines.
+def evolve_schema(
+    known: T.StructType, lines: DataFrame, max_new_fields: int = MAX_NEW_FIELDS
+) -> T.StructType:
+    """Add a column for every new field of the lines, unless there are over ``max_new_fields``.
 
     New columns are text: the first few values of a field say little about its type, and text holds
     whatever comes later.
     """
-    names = new_field_names(known, lines)
+    names = new_field_names(known, lines, max_new_fields)
     return widened(known, (T.StructField(name, T.StringType()) for name in names))
 
 
+def _refuse_keys_that_are_data(lines: DataFrame, most: int) -> None:
+    """Count the keys at all depths in a shuffle, before they are merged into a single schema."""
+    keys = F.regexp_extract_all("line", F.lit(r'"((?:[^"\\]++|\\.)*+)"\s*+:|"(?:[^"\\]++|\\.)*+"'))
+    _distinct_names(lines.select(F.explode_outer(keys).alias("name")).filter("name != ''"), most)
+
+
+def _distinct_names(names: DataFrame, most: int) -> list[str]:
+    found = names.dropna().distinct().take(most + 1)
+    if len(found) > most:
+        raise TooManyFields(
+            f"The files have more than {most} new fields, so their keys are probably data. Raise "
+            "max_new_fields, or load them with a fixed schema, which keeps them as rescued data."
+        )
+    return sorted(row.name for row in found)
+
+
 def _column_type(kind: T.DataType) -> T.DataType:
     if isinstance(kind, T.StructType):
         return T.StructType([T.StructField(f.name, _column_type(f.dataType)) for f in kind])

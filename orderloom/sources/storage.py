@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 
@@ -15,6 +15,9 @@ from orderloom.session import on_single_machine
 
 join = posixpath.join
 
+# Where a folder keeps what it has replaced. Spark's readers pass over names with an underscore.
+REPLACED = "_replaced"
+
 # The folders that this process has made; nothing outside them is ever deleted.
 _own_folders: set[PurePosixPath] = set()
 
@@ -77,7 +80,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def draft_of(path: str) -> str:
     """A new name beside ``path`` that Spark's readers pass over."""
-    return join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+    return own_name(posixpath.dirname(path.rstrip("/")), "_draft")
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -87,6 +90,36 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path)
     if not file_system.rename(hadoop_path(spark, draft)[1], location):
         raise OSError(f"Could not publish {draft} as {path}")
+    _note_move(draft, path)
+
+
+def move_all(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    names: Iterable[str],
+    renamed: Callable[[str], str] = str,
+) -> None:
+    """Move entries of one folder to free places in another."""
+    file_system, _ = hadoop_path(spark, source)
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    moves = {join(source, name): join(target, renamed(name)) for name in names}
+    for parent in set(map(posixpath.dirname, moves.values())):
+        file_system.mkdirs(as_path(parent))
+    for old, new in moves.items():
+        if not file_system.rename(as_path(old), as_path(new)):
+            raise OSError(f"Could not move {old} to {new}")
+        _note_move(old, new)
+
+
+def place_for_replaced(folder: str) -> str:
+    return join(folder, REPLACED, uuid.uuid4().hex)
+
+
+def retire(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Take entries out of a folder. Those that this run made are deleted, and all others kept."""
+    if kept := [name for name in names if not discard(spark, join(folder, name))]:
+        move_all(spark, folder, place_for_replaced(folder), kept)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -111,12 +144,18 @@ def own_name(parent: str, label: str) -> str:
     return folder
 
 
+def claim_if_new(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it exists. Only if it did not may this run :func:`discard` it again."""
+    if not _is_own(folder) and not exists(spark, folder):
+        make_folder(spark, folder)
+        _own_folders.add(PurePosixPath(folder))
+
+
 def discard(spark: SparkSession, path: str) -> bool:
     """Delete a path if it lies in a folder that this run made, and say whether it did."""
-    parts = PurePosixPath(path)
-    if ".." in parts.parts or _own_folders.isdisjoint([parts, *parts.parents]):
+    if not _is_own(path):
         return False
-    _own_folders.discard(parts)
+    _own_folders.discard(PurePosixPath(path))
     file_system, location = hadoop_path(spark, path)
     file_system.cancelDeleteOnExit(location)
     return file_system.delete(location, True)
@@ -142,6 +181,17 @@ def shared_area(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _is_own(path: str) -> bool:
+    parts = PurePosixPath(path)
+    return ".." not in parts.parts and not _own_folders.isdisjoint([parts, *parts.parents])
+
+
+def _note_move(old: str, new: str) -> None:
+    if _is_own(old) and not _is_own(new):
+        _own_folders.add(PurePosixPath(new))
+    _own_folders.discard(PurePosixPath(old))
+
+
 def _folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
     folder = own_name(parent, label)
     file_system, location = hadoop_path(spark, folder)

@@ -1,48 +1,29 @@
-"""Stored Parquet tables: views, partitioned tables and backups.
+"""Stored tables. Each is a plain Parquet folder that ``spark.read.parquet`` can read.
 
-Nothing is overwritten. A refresh goes into a new version folder, which counts once its marker is
-written. Readers therefore get the previous contents while it runs, and keep them if it fails.
-Replaced contents are deleted by the run that wrote them; a later run only lists them as obsolete.
+New contents are written in full beside the old and then moved into place, so a failed refresh
+changes nothing. What they replace is deleted if this run wrote it. The files of earlier runs are
+never deleted: they go to the table's folder ``_replaced``, which readers pass over.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterable
-from datetime import datetime
-from typing import NamedTuple
+from collections.abc import Collection, Iterable
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom.functions.clock import instant, utc_date
 from orderloom.sources import storage
-from orderloom.sources.schemas import LOAD_DATE, SchemaStore
+from orderloom.sources.schemas import PARTITION_DATE, SchemaStore
 
-_MARKER = "_finished.json"
-
-
-class Version(NamedTuple):
-    """One finished refresh of a view."""
-
-    number: int
-    folder: str
-
-
-def versions(spark: SparkSession, target: str) -> list[Version]:
-    """The stored versions of a view, oldest first; none if there is no view."""
-    return _version_folders(spark, target, f"version-*/{_MARKER}")
-
-
-def view_version(spark: SparkSession, target: str) -> int:
-    """The number of the view's last finished refresh; 0 if there is no view."""
-    return max((version.number for version in versions(spark, target)), default=0)
+# How Spark names the partition of null.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+_DRAFT, _REPLACEMENT = "_draft", "_draft-partitions"
 
 
 def table_schema(spark: SparkSession, target: str) -> SchemaStore:
-    """The schema kept beside a table that grows.
+    """The schema kept beside a table.
 
     It lets the table be read while it is empty, and makes older files read null in newer columns
     without a pass over every file's footer.
@@ -51,82 +32,99 @@ def table_schema(spark: SparkSession, target: str) -> SchemaStore:
 
 
 def read_table(
-    spark: SparkSession, target: str, stream: bool = False, since: datetime | None = None
+    spark: SparkSession,
+    target: str,
+    stream: bool = False,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    dates: Collection[date | None] | None = None,
 ) -> DataFrame:
-    """Read a stored table or view as a snapshot, or an append-only table as a stream.
+    """Read a stored table as a snapshot, or an append-only table as a stream.
 
-    A table that is partitioned by load date leaves out the days before that of ``since``.
+    Of a table that is :func:`dated`, only the given ``dates`` are opened, or the whole days from
+    ``since`` to ``until``.
     """
-    if stored := versions(spark, target):
-        if stream:
-            raise ValueError(f"{target} is replaced on refresh, so it cannot be read as a stream")
-        return _read_view(spark, target, stored)
-
     schema = table_schema(spark, target).latest() or spark.read.parquet(target).schema
     rows = (spark.readStream if stream else spark.read).schema(schema).parquet(target)
-    if since and LOAD_DATE in schema.names:
-        rows = rows.filter(F.col(LOAD_DATE) >= utc_date(instant(since)))
-    return rows.drop(LOAD_DATE)
+    day = F.col(PARTITION_DATE)
+    if since and PARTITION_DATE in schema.names:
+        rows = rows.filter(day >= utc_date(instant(since)))
+    if until:
+        rows = rows.filter(day <= utc_date(instant(until)))
+    if dates is not None:
+        rows = rows.filter(is_one_of(PARTITION_DATE, dates))
+    # Spark moves a partition column to the end.
+    return (rows if rows.columns == schema.names else rows.to(schema)).drop(PARTITION_DATE)
 
 
-def materialize(df: DataFrame, target: str) -> DataFrame:
-    """Create or refresh a stored view, and return it as read back.
+def dated(df: DataFrame, clock: str) -> DataFrame:
+    """Add the date of a clock as the partition column, which :func:`read_table` hides again."""
+    return df.withColumn(PARTITION_DATE, utc_date(clock))
+
+
+def dates_of(df: DataFrame, clock: str) -> list[date | None]:
+    """The dates on which a clock falls; the calendar bounds their number."""
+    return [day for (day,) in df.select(utc_date(clock)).distinct().collect()]
 
-    ``df`` may itself be built on the previous contents, which stay until the next refresh for the
-    sake of running queries.
-    """
-    spark = df.sparkSession
-    last = view_version(spark, target)
-    folder = add_version(df, target, last + 1)
-    if last:
-        _discard_obsolete(spark, target)
-    return spark.read.schema(df.schema).parquet(folder)
+
+def stored_dates(spark: SparkSession, target: str) -> list[date | None]:
+    """The dates of a table that is partitioned by one."""
+    return _dates_in(storage.find(spark, target, "*=*"))
+
+
+def is_one_of(day: str, dates: Iterable[date | None]) -> Column:
+    """Whether a date column, null included, is among the dates. It is one literal however many."""
+    listed = F.split(F.lit(",".join(map(str, dates))), ",")
+    return F.array_contains(listed, F.coalesce(F.col(day).cast("string"), F.lit(str(None))))
+
+
+def materialize(df: DataFrame, target: str) -> DataFrame:
+    """Create or refresh a stored view, and return it as read back."""
+    spark, draft = df.sparkSession, _write_draft(df, target)
+    storage.retire(spark, target, storage.find(spark, target, "part-*.parquet"))
+    storage.move_all(spark, draft, target, storage.find(spark, draft, "part-*.parquet"))
+    storage.discard(spark, draft)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def materialize_partitioned(
-    df: DataFrame, target: str, by: str, rebalance: bool = True, emptied: Iterable[object] = ()
+    df: DataFrame, target: str, by: str, emptied: Iterable[object] | None = ()
 ) -> None:
-    """Replace the partitions that ``df`` has rows for, all at once, and leave the others as stored.
+    """Replace the partitions that ``df`` has rows for, and leave the others as stored.
 
-    Partitions whose value is listed as ``emptied`` are replaced even if ``df`` has no rows for
-    them. Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    The partitions listed as ``emptied``, or all if that is None, go even if ``df`` has no rows for
+    them. ``df`` may be built on the table itself.
     """
     spark = df.sparkSession
-    last = view_version(spark, target)
-    add_version(df.hint("rebalance", by) if rebalance else df, target, last + 1, by, emptied)
-    if last:
-        _discard_obsolete(spark, target)
+    finish_replacing(spark, target)
+    draft = _write_draft(df, target, by, _REPLACEMENT)
+    stored = set(storage.find(spark, target, f"{by}=*"))
+    if emptied is not None:
+        stored &= {f"{by}={_NULL if value is None else value}" for value in emptied}
+    storage.retire(spark, target, stored - _swap_in(spark, draft, target))
 
 
-def add_version(
-    df: DataFrame, target: str, number: int, by: str | None = None, emptied: Iterable[object] = ()
-) -> str:
-    """Write a version beside those that the target has, and return its folder."""
-    spark = df.sparkSession
-    folder = storage.own_name(target, f"version-{number:010}")
-    df.write.parquet(folder, partitionBy=by)
-    for value in emptied:
-        # Not every store keeps a folder that has no file in it.
-        storage.write_text(spark, storage.join(folder, f"{by}={value}", "_replaced"), "")
-    description = {"schema": df.schema.jsonValue(), "partitioned": bool(by)}
-    storage.write_text(spark, storage.join(folder, _MARKER), json.dumps(description))
-    return folder
-
-
-def obsolete_folders(spark: SparkSession, target: str) -> list[str]:
-    """What is left of a view's replaced contents, and of failed attempts to replace them."""
-    stored = versions(spark, target)
-    if not stored:
-        return []
-    needed, replaced = set(stored[-2:]), []
-    for name, holders in _partitions(spark, stored).items():
-        needed.add(holders[-1])
-        replaced += [(version, name) for version in holders[:-1]]
-
-    attempts = _version_folders(spark, target, "version-*")
-    whole = [v.folder for v in attempts if v not in needed and v.number <= stored[-1].number]
-    parts = [storage.join(version.folder, name) for version, name in replaced if version in needed]
-    return sorted(whole + parts)
+def finish_replacing(spark: SparkSession, target: str) -> None:
+    """Complete a replacement of partitions that was cut off, before a writer builds on the table."""
+    for marker in storage.find(spark, target, f"{_REPLACEMENT}-*/_SUCCESS"):
+        _swap_in(spark, storage.join(target, marker.partition("/")[0]), target)
+
+
+def append_batch(df: DataFrame, target: str, clock: str, batch_id: int) -> list[date | None]:
+    """Add a micro-batch to a :func:`dated` table, and return its dates.
+
+    The files bear the batch's number, so a replayed batch takes the place of its first attempt.
+    """
+    spark, prefix = df.sparkSession, f"batch-{batch_id}-"
+    draft = _write_draft(dated(df, clock), target, PARTITION_DATE)
+    files = storage.find(spark, draft, "*=*/part-*.parquet")
+    folders = sorted({file.partition("/")[0] for file in files})
+    if folders:
+        attempted = storage.find(spark, target, f"{{{','.join(folders)}}}/{prefix}*")
+        storage.retire(spark, target, attempted)
+        storage.move_all(spark, draft, target, files, lambda file: file.replace("/", f"/{prefix}"))
+    storage.discard(spark, draft)
+    return _dates_in(folders)
 
 
 def write_once(df: DataFrame, target: str) -> bool:
@@ -143,32 +141,22 @@ def write_once(df: DataFrame, target: str) -> bool:
     return True
 
 
-def _discard_obsolete(spark: SparkSession, target: str) -> None:
-    for folder in obsolete_folders(spark, target):
-        storage.discard(spark, folder)
-
-
-def _version_folders(spark: SparkSession, target: str, pattern: str) -> list[Version]:
-    names = (path.partition("/")[0] for path in storage.find(spark, target, pattern))
-    return [Version(int(name.split("-")[1]), storage.join(target, name)) for name in names]
+def _dates_in(folders: Iterable[str]) -> list[date | None]:
+    days = (folder.partition("=")[2] for folder in folders)
+    return [None if day == _NULL else date.fromisoformat(day) for day in days]
 
 
-def _read_view(spark: SparkSession, target: str, stored: list[Version]) -> DataFrame:
-    newest = stored[-1].folder
-    description = json.loads(storage.read_text(spark, storage.join(newest, _MARKER)))
-    reader = spark.read.schema(StructType.fromJson(description["schema"]))
-    if not description["partitioned"]:
-        return reader.parquet(newest)
-    partitions = _partitions(spark, stored).items()
-    current = [storage.join(holders[-1].folder, name) for name, holders in partitions]
-    # The second option lets the partitions of one table lie in different version folders.
-    return reader.options(basePath=target, ignoreInvalidPartitionPaths=True).parquet(*current)
+def _write_draft(df: DataFrame, target: str, by: str | None = None, label: str = _DRAFT) -> str:
+    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+    draft = storage.own_name(target, label)
+    (df.hint("rebalance", by) if by else df).write.parquet(draft, partitionBy=by)
+    table_schema(df.sparkSession, target).save(df.schema)
+    return draft
 
 
-def _partitions(spark: SparkSession, stored: list[Version]) -> dict[str, list[Version]]:
-    """The name of each partition folder, with the versions that have one, oldest first."""
-    holders = defaultdict(list)
-    for version in stored:
-        for name in storage.find(spark, version.folder, "*=*"):
-            holders[name].append(version)
-    return holders
+def _swap_in(spark: SparkSession, draft: str, target: str) -> set[str]:
+    partitions = set(storage.find(spark, draft, "*=*"))
+    storage.retire(spark, target, partitions.intersection(storage.find(spark, target, "*=*")))
+    storage.move_all(spark, draft, target, partitions)
+    storage.discard(spark, draft)
+    return partitions

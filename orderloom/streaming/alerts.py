@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.alerts import sla_alerts
-from orderloom.operators.sieve import sift
 from orderloom.streaming.batches import BatchedTable
 from orderloom.streaming.upserts import MergedTable
 
@@ -26,13 +25,12 @@ class GradedReadings(MergedTable):
     def read(self) -> DataFrame:
         return self.stored.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         graded = sla_alerts(batch, self.rules)
         if batch_id:
             observed = F.unix_micros("observed_at")
             span = batch.agg(F.min(observed), F.max(observed)).first()
             earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in span)
-            stored = self.stored.rows().filter(F.col("observed_at").between(earliest, latest))
-            seen = sift(stored, batch, ["reading_id"]).candidates
+            seen = self.stored.rows().filter(F.col("observed_at").between(earliest, latest))
             graded = graded.join(seen, "reading_id", "left_anti").select(*graded.columns)
         self.stored.write(batch_id, graded)

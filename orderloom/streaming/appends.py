@@ -6,22 +6,23 @@ A stream runs until it has caught up with its input, or, given an interval such
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from orderloom.functions.clock import SECOND, utc_date
 from orderloom.session import library_defaults
-from orderloom.sources.schemas import LOAD_DATE
+from orderloom.sources.schemas import PARTITION_DATE
 from orderloom.sources.storage import join
-from orderloom.sources.tables import table_schema
+from orderloom.sources.tables import dated, table_schema
 
 BatchAction = Callable[[DataFrame, int], object]
 
+LISTENER_PATIENCE_SECONDS = 600
+
 
 class Progress(NamedTuple):
     rows_read: int
@@ -34,33 +35,30 @@ def checkpoint_of(target: str) -> str:
 
 
 def append_table(
-    stream: DataFrame,
-    target: str,
-    every: str | None = None,
-    dated_by: str | None = None,
-    keep: timedelta | None = None,
+    stream: DataFrame, target: str, every: str | None = None, dated_by: str | None = None
 ) -> StreamingQuery:
     """Append a stream to a table exactly once; a restart goes on where the last run ended.
 
-    The table is partitioned by the date of the clock column ``dated_by``. Files older than ``keep``
-    drop out of it as the stream goes on, after which a lifecycle rule of the store may delete them.
+    The table is partitioned by the date of the clock column ``dated_by``.
     """
     if dated_by:
-        stream = stream.withColumn(LOAD_DATE, utc_date(dated_by))
+        stream = dated(stream, dated_by)
     table_schema(stream.sparkSession, target).save(stream.schema)
     writer = stream.writeStream.format("parquet").option("path", target)
     if dated_by:
-        writer = writer.partitionBy(LOAD_DATE)
-    if keep:
-        writer = writer.option("retention", f"{keep // SECOND}s")
+        writer = writer.partitionBy(PARTITION_DATE)
     return _start(writer, checkpoint_of(target), every)
 
 
 def on_each_batch(
-    stream: DataFrame, action: BatchAction, checkpoint: str, every: str | None = None
+    stream: DataFrame,
+    action: BatchAction,
+    checkpoint: str,
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``action`` for each micro-batch. One that did not finish is offered again on restart."""
-    return _start(stream.writeStream.foreachBatch(action), checkpoint, every)
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(action), checkpoint, every)
 
 
 def catch_up(stream: DataFrame, target: str) -> DataFrame:
@@ -76,10 +74,37 @@ def consume(
     """Let one consumer catch up, and report the rows that this run took in and appended."""
     rows = F.count("*").alias("rows")
     counted = transform(stream.observe("read", rows)).observe("written", rows)
-    query = append_table(counted, target)
-    query.awaitTermination()
-    batches = [batch.observedMetrics for batch in query.recentProgress if batch.observedMetrics]
-    return Progress(*(sum(seen[name].rows for seen in batches) for name in ("read", "written")))
+    streams, totals = stream.sparkSession.streams, _Totals(checkpoint_of(target))
+    streams.addListener(totals)
+    try:
+        append_table(counted, target).awaitTermination()
+        if not totals.complete.wait(LISTENER_PATIENCE_SECONDS):
+            raise TimeoutError(f"{target} has caught up, but Spark has not reported all its batches")
+    finally:
+        streams.removeListener(totals)
+    return Progress(totals.rows["read"], totals.rows["written"])
+
+
+class _Totals(StreamingQueryListener):
+    """Adds up the observed rows of every batch of one run. A query remembers only its last few."""
+
+    def __init__(self, query_name: str):
+        self.rows, self.complete = {"read": 0, "written": 0}, threading.Event()
+        self._query_name, self._run = query_name, None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self._query_name:
+            self._run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId == self._run:
+            for name, observed in event.progress.observedMetrics.items():
+                if name in self.rows:
+                    self.rows[name] += observed.rows
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run:
+            self.complete.set()
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

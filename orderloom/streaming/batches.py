@@ -1,200 +1,86 @@
-"""Tables written one micro-batch at a time, for streams that do more than append.
+"""Tables that take one folder per micro-batch, for streams that do more than append.
 
 Plain Parquet has no ``MERGE``, and rewriting a large table for every batch is out of the question.
-Each batch instead writes only its own rows into a folder of its own, and now and then the batches
-are folded into one copy. Replaying a batch finds its folder and changes nothing.
+Each batch instead appends only its own rows, and reading picks the row that counts for each key.
+Replaying a batch finds its folder and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from orderloom.operators.ranking import Order, first_per_key
-from orderloom.operators.sieve import sift
 from orderloom.sources import storage, tables
 
 BATCH = "_batch"
 
-# How many batches readers may have to open before they are folded into one copy.
-MAX_LOOSE_BATCHES = 100
-
-# How much larger than all later batches a table's oldest part must be for sifting it to pay.
-MIN_BULK_RATIO = 4
-
-
-class _Contents(NamedTuple):
-    """The folded copy of a table's first batches, if any, and the folders of the batches since."""
-
-    folded: tables.Version | None
-    loose: dict[int, str]
-
-    @property
-    def folders(self) -> list[str]:
-        return ([self.folded.folder] if self.folded else []) + list(self.loose.values())
-
-    @property
-    def batches(self) -> int:
-        return (self.folded.number if self.folded else 0) + len(self.loose)
-
 
 class BatchedTable:
-    """The rows of all finished batches, each marked with its batch number, counted from 0."""
+    """A Parquet folder that is partitioned by batch number, counted from 0.
+
+    With ``keys`` it has one row for each: the first by ``precedence``, or else the one written last.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str] = (), precedence: Order = ()
+    ):
         self.spark = spark
         self.folder = folder
-        self._batches = storage.join(folder, "batches")
-        self._compacted = storage.join(folder, "compacted")
-        self._schema: StructType | None = None
+        self.keys = list(keys)
+        self.precedence = [*precedence, BATCH] if precedence else [F.desc(BATCH)]
 
-    def declare(self, schema: StructType) -> None:
+    def declare(self, rows: DataFrame) -> None:
         """Record the columns, which makes the table readable before its first batch."""
-        marked = StructType(list(schema)).add(BATCH, LongType()).toNullable()
-        if marked != self._schema:
-            tables.table_schema(self.spark, self.folder).save(marked)
-            self._schema = marked
+        numbered = rows.withColumn(BATCH, F.lit(0).cast("long"))
+        tables.table_schema(self.spark, self.folder).save(numbered.schema)
+
+    def recover(self) -> None:
+        """Complete a compaction that was cut off."""
+        tables.finish_replacing(self.spark, self.folder)
 
     def batches_written(self) -> int:
-        return self._contents().batches
+        folders = storage.find(self.spark, self.folder, f"{BATCH}=*")
+        return max((int(folder.partition("=")[2]) + 1 for folder in folders), default=0)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the next batch; one that is stored already is left as it is."""
-        expected = self.batches_written()
-        if batch_id > expected:
-            raise ValueError(f"{self.folder} lacks batch {expected}, so it cannot take {batch_id}")
-        if batch_id == expected:
-            tables.add_version(self._marked(rows, batch_id), self._batches, batch_id)
+        """Store a batch; one that is stored already is left as it is."""
+        self.declare(rows)
+        tables.write_once(rows, self._folder_of(batch_id))
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of a batch that has not been folded yet."""
-        return self._read([self._contents().loose[batch_id]])
-
-    def rows(self) -> DataFrame:
-        """All stored rows, also those that a later batch has replaced."""
-        return self._read(self._contents().folders)
-
-    def read(self) -> DataFrame:
-        return self._live(self._contents().folders).drop(BATCH)
-
-    def with_earlier_rows(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """A batch and the earlier rows of its keys, along with those of a few other keys."""
-        batch = self.batch(batch_id)
-        if not batch_id:
-            return batch
-        earlier = self.rows().filter(F.col(BATCH) < batch_id)
-        return batch.unionByName(sift(earlier, batch, keys).candidates)
-
-    def compact(self, min_batches: int = 1) -> None:
-        """Fold all batches into one copy, if at least ``min_batches`` are not in it yet."""
-        contents = self._contents()
-        if len(contents.loose) >= min_batches:
-            self._fold(self._live(contents.folders), contents.batches)
-
-    def obsolete_folders(self) -> list[str]:
-        """The copies and batches that even a query begun before the last fold does not read."""
-        copies = tables.versions(self.spark, self._compacted)
-        if len(copies) < 2:
-            return []
-        batches = tables.versions(self.spark, self._batches)
-        folded = [batch.folder for batch in batches if batch.number < copies[-2].number]
-        return folded + tables.obsolete_folders(self.spark, self._compacted)
-
-    def _live(self, folders: list[str]) -> DataFrame:
-        return self._read(folders)
-
-    def _marked(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        self.declare(rows.schema)
-        return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-
-    def _fold(self, rows: DataFrame, batches: int) -> None:
-        """Let ``rows`` stand for that many batches from now on."""
-        tables.add_version(rows, self._compacted, batches)
-        for folder in self.obsolete_folders():
-            storage.discard(self.spark, folder)
-
-    def _contents(self) -> _Contents:
-        folded = max(tables.versions(self.spark, self._compacted), default=None)
-        first = folded.number if folded else 0
-        batches = tables.versions(self.spark, self._batches)
-        return _Contents(folded, {number: folder for number, folder in batches if number >= first})
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        self._schema = self._schema or tables.table_schema(self.spark, self.folder).latest()
-        if self._schema is None:
-            raise FileNotFoundError(f"No table at {self.folder}")
-        return self.spark.read.schema(self._schema).parquet(*folders)
-
-
-class UpsertTable(BatchedTable):
-    """One row for each key: the first by ``precedence``, by default the one written last.
-
-    A batch must hold each key at most once. Where the oldest part is the bulk of the table, reading
-    shuffles only those of its rows whose keys occur in later batches.
-    """
+    def rows(self, before: int | None = None) -> DataFrame:
+        """All stored rows with their batch number, also those that a later batch has replaced."""
+        rows = tables.read_table(self.spark, self.folder)
+        return rows if before is None else rows.filter(F.col(BATCH) < before)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], precedence: Order = ()
-    ):
-        super().__init__(spark, folder)
-        self.keys = list(keys)
-        self.precedence = [*precedence, BATCH] if precedence else [F.desc(BATCH)]
-
-    def look_up(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that agree with a ``wanted`` one in some of the table's keys, and a few more."""
-
-        def read(folders: list[str]) -> DataFrame:
-            return sift(self._read(folders), wanted, keys).candidates
-
-        return self._resolved(self._contents().folders, read).drop(BATCH)
-
-    def changed_by(self, batch_id: int) -> DataFrame | None:
-        """The rows of a batch and those that they may replace; unknown once it is folded."""
-        if batch_id not in self._contents().loose:
-            return None
-        related = self.with_earlier_rows(batch_id, self.keys)
-        return related.join(self.batch(batch_id), self.keys, "left_semi").drop(BATCH)
-
-    def _live(self, folders: list[str]) -> DataFrame:
-        return self._resolved(folders, self._read)
-
-    def _resolved(self, folders: list[str], read: Callable[[list[str]], DataFrame]) -> DataFrame:
-        if len(folders) <= 1:
-            return read(folders)
-        oldest_size, *later_sizes = (storage.size_of(self.spark, folder) for folder in folders)
-        if oldest_size < MIN_BULK_RATIO * sum(later_sizes):
-            return first_per_key(read(folders), self.keys, self.precedence)
-        later = read(folders[1:])
-        contested, settled = sift(read(folders[:1]), later, self.keys)
-        winners = first_per_key(contested.unionByName(later), self.keys, self.precedence)
-        return settled.unionByName(winners)
-
-
-class GroupedView(UpsertTable):
-    """A stored aggregate that is replaced as a whole or a few groups at a time."""
-
-    def read(self) -> DataFrame:
-        return super().read().drop("_exists")
-
-    def replace(self, rows: DataFrame) -> None:
-        number = self.batches_written()
-        self._fold(self._marked(rows.withColumn("_exists", F.lit(True)), number), number + 1)
-
-    def restate(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Replace each of the distinct ``groups`` by its row; one that has no row disappears."""
-        wanted = groups.select(F.struct(*self.keys).alias("_group"))
-        found = rows.withColumn("_exists", F.lit(True))
-        restated = (
-            wanted.join(found, F.col("_group") == F.struct(*self.keys), "left")
-            .withColumns({key: F.col("_group")[key] for key in self.keys})
-            .drop("_group")
-        )
-        self.write(self.batches_written(), restated)
-        self.compact(MAX_LOOSE_BATCHES)
-
-    def _live(self, folders: list[str]) -> DataFrame:
-        return super()._live(folders).filter("_exists")
+    def batch(self, batch_id: int) -> DataFrame:
+        schema = tables.table_schema(self.spark, self.folder).latest()
+        return self.spark.read.schema(schema).parquet(self._folder_of(batch_id)).drop(BATCH)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch."""
+        return self._resolved(self.rows(before))
+
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows of the ``wanted`` keys as they stood before a batch.
+
+        If ``wanted`` is stored and small, Spark broadcasts it and shuffles only the rows found.
+        """
+        earlier = self.rows(before)
+        found = earlier.join(wanted.select(*self.keys), self.keys, "left_semi")
+        return self._resolved(found.select(*earlier.columns))
+
+    def compact(self) -> None:
+        """Fold all batches into the last. Run it now and then, while no batch is being written."""
+        self.recover()
+        if count := self.batches_written():
+            folded = self.read().withColumn(BATCH, F.lit(count - 1).cast("long"))
+            tables.materialize_partitioned(folded, self.folder, BATCH, emptied=None)
+
+    def _folder_of(self, batch_id: int) -> str:
+        return storage.join(self.folder, f"{BATCH}={batch_id}")
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        return (first_per_key(rows, self.keys, self.precedence) if self.keys else rows).drop(BATCH)

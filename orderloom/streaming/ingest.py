@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Callable, Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderloom.functions.clock import Clock
+from orderloom.session import in_background, library_defaults
+from orderloom.sources import schemas
 from orderloom.sources.landing import ORDER_SCHEMA, bronze_orders, read_lines
-from orderloom.sources.schemas import SchemaStore, evolve_schema, infer_schema, widened
 from orderloom.sources.storage import join
 from orderloom.streaming.appends import append_table, checkpoint_of, on_each_batch
 
@@ -26,46 +29,102 @@ def load_bronze(
     every: str | None = None,
     options: Mapping[str, object] | None = None,
     full_path: bool = True,
-) -> StreamingQuery:
-    """Start appending the files that the bronze table at ``target`` has not seen yet."""
-    schema = record_schema(spark, landing, target, schema_mode, options)
-    lines = read_lines(spark, landing, stream=True, options=options)
-    bronze = bronze_orders(lines, schema, clock, full_path)
-    return append_table(bronze, target, every, dated_by="ingestion_time")
+    max_new_fields: int = schemas.MAX_NEW_FIELDS,
+) -> StreamingQuery | EvolvingQuery:
+    """Start appending the files that the bronze table at ``target`` has not seen yet.
 
-
-def record_schema(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    mode: str,
-    options: Mapping[str, object] | None = None,
-) -> StructType:
-    """The fields that get a column in bronze; any other field is kept as rescued data.
-
-    ``fixed`` takes the order fields. ``infer`` adds the typed fields of the files that are there at
-    the first load. ``evolve`` adds the fields of unseen files at every start. A column, once
-    added, stays.
+    With the mode ``fixed`` the order fields get a column. ``infer`` adds the typed fields of the
+    files that are there at the first load. ``evolve`` adds every field before the first row that
+    carries it. A column, once added, stays, and any other field is kept as rescued data.
     """
-    if mode not in SCHEMA_MODES:
-        raise ValueError(f"Unknown schema mode {mode!r}; choose one of {', '.join(SCHEMA_MODES)}")
-    store = SchemaStore(spark, join(target, "_record_schema"))
+    if schema_mode not in SCHEMA_MODES:
+        raise ValueError(f"The schema mode must be one of {', '.join(SCHEMA_MODES)}")
+    store, evolves = _schema_store(spark, target), schema_mode == "evolve"
 
-    def known() -> StructType:
-        return store.latest() or ORDER_SCHEMA
+    def start(schema: StructType) -> StreamingQuery:
+        lines = read_lines(spark, landing, stream=True, options=options)
+        bronze = bronze_orders(lines, schema, clock, full_path, stop_at_new_field=evolves)
+        with library_defaults(spark):
+            return append_table(bronze, target, every, dated_by="ingestion_time")
 
-    def add_new_fields(lines: DataFrame, _: int) -> None:
-        store.save(evolve_schema(known(), lines))
+    def evolved() -> StructType:
+        refusals = []
+
+        def add_new_fields(lines: DataFrame, _: int) -> None:
+            try:
+                store.save(schemas.evolve_schema(record_schema(spark, target), lines, max_new_fields))
+            except schemas.TooManyFields as refusal:
+                refusals.append(refusal)
+                raise
 
-    if mode == "infer":
-        inferred = infer_schema(spark, landing, inferred_schema_of(target), options)
-        store.save(widened(known(), inferred))
-    elif mode == "evolve":
         unseen = read_lines(spark, landing, stream=True, options=options)
-        on_each_batch(unseen, add_new_fields, checkpoint_of(store.folder)).awaitTermination()
-    return known()
+        try:
+            on_each_batch(unseen, add_new_fields, checkpoint_of(store.folder)).awaitTermination()
+        except StreamingQueryException as error:
+            raise next(iter(refusals), error)
+        return record_schema(spark, target)
+
+    if schema_mode == "infer":
+        stored_at = inferred_schema_of(target)
+        inferred = schemas.infer_schema(spark, landing, stored_at, options, max_new_fields)
+        store.save(schemas.widened(record_schema(spark, target), inferred))
+    return EvolvingQuery(evolved, start) if evolves else start(record_schema(spark, target))
+
+
+def record_schema(spark: SparkSession, target: str) -> StructType:
+    """The fields that have a column in a bronze table."""
+    return _schema_store(spark, target).latest() or ORDER_SCHEMA
 
 
 def inferred_schema_of(target: str) -> str:
     """Where a bronze table keeps the schema that was inferred for it."""
     return join(target, "_inferred_schema")
+
+
+class EvolvingQuery:
+    """Stands in for a streaming query whose schema grows.
+
+    A stream cannot change its schema, so the bronze stream fails at a new field, before that batch
+    is committed. The schema is then widened, and the stream repeats the batch from its checkpoint.
+    """
+
+    def __init__(
+        self, evolved: Callable[[], StructType], start: Callable[[StructType], StreamingQuery]
+    ):
+        self._evolved, self._start = evolved, start
+        self._lock, self._stopped = threading.Lock(), False
+        self._schema = evolved()
+        self._query = start(self._schema)
+        self._ended = in_background(lambda: self._across_restarts(StreamingQuery.awaitTermination))
+
+    def awaitTermination(self) -> None:
+        self._ended.result()
+
+    def processAllAvailable(self) -> None:
+        self._across_restarts(StreamingQuery.processAllAvailable)
+
+    def exception(self) -> BaseException | None:
+        return self._ended.exception() if self._ended.done() else None
+
+    def stop(self) -> None:
+        with self._lock:
+            self._stopped = True
+            self._query.stop()
+
+    def _across_restarts(self, wait: Callable[[StreamingQuery], object]) -> None:
+        while not self._stopped:
+            query = self._query
+            try:
+                wait(query)
+                return
+            except StreamingQueryException:
+                with self._lock:
+                    if self._query is query and not self._stopped:
+                        if (schema := self._evolved()) == self._schema:
+                            raise
+                        query.stop()
+                        self._schema, self._query = schema, self._start(schema)
+
+
+def _schema_store(spark: SparkSession, target: str) -> schemas.SchemaStore:
+    return schemas.SchemaStore(spark, join(target, "_record_schema"))

@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.money import exact_sum
 from orderloom.functions.segments import RFM_TIERS, TierScheme
 from orderloom.operators.changes import (
     ORDER_CHANGES,
@@ -19,21 +18,21 @@ from orderloom.operators.changes import (
     SUCCESSOR,
     ChangeFeed,
     history_updates,
-    still_affected,
     winning_changes,
 )
 from orderloom.operators.expectations import passes
-from orderloom.operators.ranking import top_per_key
+from orderloom.operators.figures import stacked
 from orderloom.operators.validation import ORDER_RULES
 from orderloom.sources.storage import join, stage, temporary_folder
 from orderloom.streaming.appends import checkpoint_of, on_each_batch
-from orderloom.streaming.batches import BATCH, MAX_LOOSE_BATCHES, BatchedTable, UpsertTable
+from orderloom.streaming.batches import BatchedTable
 
 
 class MergedTable(ABC):
-    """A table that micro-batches are merged into."""
+    """A table that micro-batches are merged into. A batch counts once it is in ``stored``."""
 
     stored: BatchedTable
+    helper: BatchedTable | None = None
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start merging the stream, from where the last run ended."""
@@ -41,19 +40,27 @@ class MergedTable(ABC):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again changes nothing."""
-        if batch_id >= self.stored.batches_written():
-            self._apply(batch, batch_id)
-        self.compact(MAX_LOOSE_BATCHES)
-
-    def compact(self, min_batches: int = 1) -> None:
-        self.stored.compact(min_batches)
+        for table in filter(None, [self.helper, self.stored]):
+            table.recover()
+        expected = self.stored.batches_written()
+        if batch_id > expected:
+            raise ValueError(f"{self.stored.folder} lacks batch {expected} before {batch_id}")
+        if batch_id == expected:
+            with temporary_folder(self.stored.spark, "merge") as scratch:
+                self._apply(batch, batch_id, scratch)
+
+    def compact(self) -> None:
+        """Drop replaced rows. A half-applied batch still needs them, so it is waited for."""
+        if self.helper and self.helper.batches_written() == self.stored.batches_written():
+            self.helper.compact()
+        self.stored.compact()
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table after all finished batches."""
 
     @abstractmethod
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         """Work out what the batch changes, and end by writing that to ``stored``."""
 
 
@@ -66,47 +73,59 @@ class CurrentRows(MergedTable):
 
     def __init__(self, spark: SparkSession, folder: str, feed: ChangeFeed = ORDER_CHANGES):
         self.feed = feed
-        self.stored = UpsertTable(spark, folder, feed.keys, feed.precedence())
+        self.stored = BatchedTable(spark, folder, feed.keys, feed.precedence())
 
     def read(self) -> DataFrame:
         return self.stored.read().filter(~self.feed.is_delete())
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         self.stored.write(batch_id, winning_changes(batch, self.feed))
 
 
 class RowHistory(MergedTable):
     """Every version of each key with its validity (a slowly changing dimension of type 2).
 
-    A batch looks up the keys that it touches and writes only the versions that it opens or closes.
+    Each key's open version is stored apart from its closed ones. A batch reads closed versions only
+    if it holds a change that arrived before its key's open version did.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: ChangeFeed = ORDER_CHANGES):
         self.feed = feed
-        self.stored = UpsertTable(spark, folder, feed.identity())
+        self.stored = BatchedTable(spark, join(folder, "open"), feed.keys)
+        self.helper = BatchedTable(spark, join(folder, "closed"), feed.identity())
 
     def read(self) -> DataFrame:
-        is_version = ~F.col(STALE) & ~self.feed.is_delete()
-        return self.stored.read().filter(is_version).drop(STALE, SUCCESSOR)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_folder(self.stored.spark, "history") as scratch:
-            accepted = None
-            if batch_id:
-                known = self.stored.look_up(batch, self.feed.keys).filter(~F.col(STALE))
-                accepted = stage(still_affected(known, batch, self.feed), "accepted", scratch)
-            self.stored.write(batch_id, history_updates(accepted, batch, self.feed, scratch))
+        closed = self.helper.read(before=self.stored.batches_written())
+        versions = self.stored.read().unionByName(closed)
+        return versions.filter(~F.col(STALE) & ~self.feed.is_delete()).drop(STALE, SUCCESSOR)
+
+    def _apply(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+        affected = self._affected(batch, batch_id, scratch) if batch_id else None
+        updates = stage(history_updates(affected, batch, self.feed, scratch), "updates", scratch)
+        is_open = F.col(SUCCESSOR).isNull()
+        self.helper.write(batch_id, updates.filter(~is_open))
+        self.stored.write(batch_id, updates.filter(is_open))
+
+    def _affected(self, batch: DataFrame, batch_id: int, scratch: str) -> DataFrame:
+        """The stored versions that had not ended when their key's first new change arrived."""
+        keys, arrival, first = list(self.feed.keys), self.feed.arrival(), F.col("_first")
+        firsts = self.feed.usable(batch).groupBy(*keys).agg(F.min(arrival).alias("_first"))
+        current = stage(self.stored.look_up(batch, batch_id).join(firsts, keys), "open", scratch)
+        overtaken = current.filter(arrival >= first).select(*keys, first)
+        if overtaken.isEmpty():
+            return current
+        closed = self.helper.look_up(overtaken, batch_id).join(overtaken, keys)
+        return current.unionByName(closed.filter(~F.col(STALE) & (F.col(SUCCESSOR) >= first)))
 
 
 class CustomerTotals(MergedTable):
     """Lifetime totals and tiers of customers, over the present state of their orders.
 
-    A ledger credits a customer with an order version when it becomes current, and debits them when
-    it is replaced. A batch restates only the customers that it made ledger entries for.
+    A batch credits customers with the order versions that become current, debits those that they
+    replace, and adds the net to the stored totals in exact decimals. A customer's other orders are
+    read only if the newest one is taken away, to find the next newest.
     """
 
-    _ENTRY = ("user_id", "order_id", "order_timestamp", "amount")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -114,52 +133,71 @@ class CustomerTotals(MergedTable):
         feed: ChangeFeed = ORDER_CHANGES,
         tiers: TierScheme = RFM_TIERS,
     ):
+        self.feed = feed
         self.tiers = tiers
-        self.orders = CurrentRows(spark, join(folder, "orders"), feed)
-        self.ledger = BatchedTable(spark, join(folder, "ledger"))
-        self.stored = UpsertTable(spark, join(folder, "customers"), ["user_id"])
+        self.stored = BatchedTable(spark, join(folder, "customers"), ["user_id"])
+        self.helper = BatchedTable(spark, join(folder, "orders"), feed.keys, feed.precedence())
 
     def read(self) -> DataFrame:
-        return self.stored.read().filter(F.col("lifetime_orders") > 0)
-
-    def compact(self, min_batches: int = 1) -> None:
-        """A half-applied batch still needs the versions it replaces, so compaction waits for it."""
-        if self.orders.stored.batches_written() == self.stored.batches_written():
-            for table in (self.orders, self.ledger, self.stored):
-                table.compact(min_batches)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.stored.write(batch_id, winning_changes(batch, self.orders.feed))
-        self.ledger.write(batch_id, self._entries(batch_id))
-        self.stored.write(batch_id, self._totals(batch_id))
-
-    def _entries(self, batch_id: int) -> DataFrame:
-        """For every order that the batch wins: its new version, and the one that this replaces."""
-        orders, is_new = self.orders.stored, F.col("rank_no") == 1
-        won = F.bool_or(is_new & (F.col(BATCH) == batch_id))
-        versions = orders.with_earlier_rows(batch_id, orders.keys)
-        return (
-            top_per_key(versions, orders.keys, orders.precedence, 2)
-            .withColumn("won", won.over(Window.partitionBy(*orders.keys)))
-            .filter(F.col("won") & ~self.orders.feed.is_delete() & passes(ORDER_RULES))
-            .select(*self._ENTRY, F.when(is_new, 1).otherwise(-1).alias("sign"))
+        value = F.col("lifetime_value").cast("double")
+        customers = self.stored.read().filter(F.col("lifetime_orders") > 0)
+        return customers.withColumns(
+            {"lifetime_value": value, "customer_tier": self.tiers.tier(value)}
         )
 
-    def _totals(self, batch_id: int) -> DataFrame:
-        """A customer whose entries all cancel out gets a row without orders, which hides them."""
-        held, value = F.col("held"), F.col("lifetime_value")
+    def _apply(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+        self.helper.write(batch_id, winning_changes(batch, self.feed))
+        parts = [stage(self._net_entries(batch_id, scratch), "entries", scratch)]
+        if batch_id:
+            totals = self.stored.look_up(parts[0], batch_id)
+            parts.append(totals.toDF("user_id", "orders", "value", "held"))
+        orders, held, lost = F.sum("orders"), F.max("held"), F.max("lost")
+        newest = F.greatest(held, F.max("gained"))
+        is_known = lost.isNull() | (newest > lost) | (F.max("gained") == lost)
+        by_customer = stacked(parts).groupBy("user_id")
+        totals = by_customer.agg(
+            orders.alias("lifetime_orders"),
+            F.sum("value").alias("lifetime_value"),
+            F.when(is_known, newest).alias("last_order_date"),
+        )
+        totals = stage(totals, "totals", scratch)
+        self.stored.write(batch_id, self._with_newest(totals, batch_id, scratch))
+
+    def _counts(self, orders: DataFrame) -> DataFrame:
+        return orders.filter(~self.feed.is_delete() & passes(ORDER_RULES))
+
+    def _net_entries(self, batch_id: int, scratch: str) -> DataFrame:
+        """The versions that the batch makes current or replaces; those that stay cancel out."""
+        new = self.helper.batch(batch_id)
+        before = stage(self.helper.look_up(new, batch_id), "before", scratch)
+        after = winning_changes(before.unionByName(new), self.feed)
+        signed = stacked([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
+        sign, time = F.col("orders"), F.col(self.feed.sequence_by)
         return (
-            self.ledger.with_earlier_rows(batch_id, ["user_id"])
-            .groupBy(*self._ENTRY)
-            .agg((F.sum("sign") > 0).alias("held"), F.max(BATCH).alias(BATCH))
-            .groupBy("user_id")
-            .agg(
-                F.count_if(held).alias("lifetime_orders"),
-                exact_sum(F.when(held, F.col("amount"))).alias("lifetime_value"),
-                F.max(F.when(held, F.col("order_timestamp"))).alias("last_order_date"),
-                F.max(BATCH).alias(BATCH),
+            self._counts(signed)
+            .groupBy(*self.feed.keys, "user_id", "amount", time)
+            .agg(F.sum("sign").alias("orders"))
+            .filter(sign != 0)
+            .select(
+                "user_id",
+                sign,
+                (sign * F.col("amount")).cast("decimal(38,16)").alias("value"),
+                F.when(F.lit(False), time).alias("held"),
+                F.when(sign > 0, time).alias("gained"),
+                F.when(sign < 0, time).alias("lost"),
             )
-            .filter(F.col(BATCH) == batch_id)
-            .drop(BATCH)
-            .withColumn("customer_tier", self.tiers.tier(value))
         )
+
+    def _with_newest(self, totals: DataFrame, batch_id: int, scratch: str) -> DataFrame:
+        is_unknown = F.col("last_order_date").isNull() & (F.col("lifetime_orders") > 0)
+        unknown = totals.filter(is_unknown).drop("last_order_date")
+        if unknown.isEmpty():
+            return totals
+        ever_held = self.helper.rows().join(unknown, "user_id", "left_semi")
+        ever_held = stage(ever_held.select(*self.feed.keys), "ever-held", scratch)
+        newest = (
+            self._counts(self.helper.look_up(ever_held, batch_id + 1))
+            .groupBy("user_id")
+            .agg(F.max(self.feed.sequence_by).alias("last_order_date"))
+        )
+        return totals.filter(~is_unknown).unionByName(unknown.join(newest, "user_id"))

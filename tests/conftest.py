@@ -4,7 +4,6 @@ from orderloom.plans.config import LoadConfig
 from orderloom.plans.medallion import MedallionLoad
 from orderloom.session import build_session
 from orderloom.sources import storage
-from orderloom.streaming import batches
 from tests.support import AS_IF_LARGE, NOW
 
 
@@ -40,12 +39,6 @@ def many_partitions(configure):
         configure(key, value)
 
 
-@pytest.fixture
-def bulky_tables(monkeypatch):
-    """Read batched tables as if their oldest part were far larger than the rest."""
-    monkeypatch.setattr(batches, "MIN_BULK_RATIO", 0)
-
-
 @pytest.fixture
 def as_new_run(monkeypatch):
     """Forget which folders this process has made, as a later run would not know them."""

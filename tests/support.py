@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -155,3 +156,20 @@ def data_files(folder):
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def unreadable(paths):
+    """Garble these files for a while, so that whatever opens one fails."""
+    originals = {path: path.read_bytes() for path in paths}
+    assert originals
+    for path in originals:
+        path.write_bytes(b"made unreadable for the test")
+    yield
+    for path, content in originals.items():
+        path.write_bytes(content)
+
+
+def scans_of(df):
+    """How often a query reads a stored table."""
+    return plan_of(df).count("FileScan")

@@ -37,6 +37,7 @@ def config(spark, folder):
         ("dashboard", 0, "Gold User Sales"),
         ("scorecard", 1, "ALERT"),
         ("analyse", 0, "top_customers"),
+        ("purge", 0, "cdc_audit_log: 0 rows purged"),
     ],
 )
 def test_reports_on_a_load(config, capsys, command, status, shown):
@@ -87,14 +88,15 @@ def test_a_file_that_was_never_read_is_found(config, folder, capsys):
     assert "1.json" not in unprocessed
 
 
-def test_a_rebuilt_generation_is_listed_as_obsolete(spark, landing, tmp_path, capsys):
+def test_rebuilt_tables_are_listed_as_obsolete(spark, landing, tmp_path, capsys, as_new_run):
     settings = {"landing": str(landing), "target": str(tmp_path / "out"), "layout": "strict"}
     (tmp_path / "load.json").write_text(json.dumps(settings))
-    for options in ([], ["--full-refresh"]):
+    for options in ([], ["--full-refresh"], ["--from-bronze"]):
+        as_new_run()
         assert main(["load", str(tmp_path / "load.json"), *options]) == 0
     capsys.readouterr()
     assert main(["obsolete", str(tmp_path / "load.json")]) == 0
-    assert capsys.readouterr().out.split() == [str(tmp_path / "out" / "generation-0")]
+    assert capsys.readouterr().out.split() == [str(tmp_path / "out" / "_replaced")]
 
 
 def test_a_change_feed_is_followed_from_where_it_was_left(spark, tmp_path, capsys):
@@ -105,6 +107,8 @@ def test_a_change_feed_is_followed_from_where_it_was_left(spark, tmp_path, capsy
         assert main(command) == 0
         (shown,) = (line for line in capsys.readouterr().out.splitlines() if "o1" in line)
         assert status in shown
+    assert main(["compact", *command[2:]]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "out")), "status") == ["shipped"]
 
 
 def test_readings_are_graded_and_breaches_shown(spark, tmp_path, capsys):

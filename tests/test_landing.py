@@ -109,6 +109,7 @@ def test_types_are_inferred_from_all_well_formed_lines(spark):
         '{"nested": {"a": [1]}, "list": [], "a b": 1, "huge": 99999999999999999999}',
         '{"nested": {"b": "x"}, "list": ["a"], "shape": [1]}',
         '{"shape": {"a": 1}}',
+        '{"twice": 1, "twice": 2, "beside": true}',
         '{"cut_off": 1',
         '{"followed": 1} by text',
     ]
@@ -126,14 +127,19 @@ def test_types_are_inferred_from_all_well_formed_lines(spark):
         "a b": "bigint",
         "huge": "double",
         "shape": "string",
+        "twice": "bigint",
+        "beside": "boolean",
     }
 
 
-def test_keys_that_are_data_do_not_become_columns(spark, monkeypatch):
-    monkeypatch.setattr(schemas, "MAX_NEW_FIELDS", 2)
+def test_keys_that_are_data_do_not_become_columns(spark, tmp_path):
     lines = frame(spark, [('{"a": 1, "b": 2, "c": 3}',)], "line string")
-    with pytest.raises(ValueError, match="fixed schema"):
-        schemas.evolve_schema(ORDER_SCHEMA, lines)
+    with pytest.raises(schemas.TooManyFields, match="fixed schema"):
+        schemas.evolve_schema(ORDER_SCHEMA, lines, max_new_fields=2)
+    land(tmp_path, "1.json", [{"a": {"b": 'not a "key": 1', "c": 2}}])
+    assert schemas.infer_schema(spark, str(tmp_path), max_fields=3).names == ["a"]
+    with pytest.raises(schemas.TooManyFields):
+        schemas.infer_schema(spark, str(tmp_path), max_fields=2)
 
 
 @pytest.fixture
@@ -177,9 +183,10 @@ def test_new_fields_become_columns_that_older_rows_read_as_null(load, tmp_path):
     wider = order("o2", channel="web", coupon=None, Amount=3)
     land(tmp_path / "in", "2.json", [wider, '{"cut": 1'])
     bronze = load("evolve")
-    assert bronze.columns == [*ORDER_SCHEMA.names, "channel", "coupon", *BOOKKEEPING_COLUMNS]
-    assert rows(bronze.sort("order_id"), "order_id", "channel", "_rescued_data") == [
-        (None, None, '{"cut": 1'),
-        ("o1", None, None),
-        ("o2", "web", '{"Amount":3}'),
+    added = ["Amount_2", "channel", "coupon"]
+    assert bronze.columns == [*ORDER_SCHEMA.names, *added, *BOOKKEEPING_COLUMNS]
+    assert rows(bronze.sort("order_id"), "order_id", "channel", "Amount_2", "_rescued_data") == [
+        (None, None, None, '{"cut": 1'),
+        ("o1", None, None, None),
+        ("o2", "web", "3", None),
     ]

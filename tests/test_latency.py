@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from orderloom.functions.clock import MINUTE, SECOND
-from orderloom.operators import latency, sieve
+from orderloom.operators import latency
 from orderloom.queries import feed, timeliness
 from tests.support import NOW, frame, records, rows, sample_dir
 
@@ -21,15 +21,16 @@ def clock_readings(seed, count):
     return [(rng.choice(ids), NOW - rng.choice(ages) * SECOND) for _ in range(count)]
 
 
-def stats(spark, processed, ingested, function=latency.latency_stats, **options):
+def stats(spark, processed, ingested, function=latency.latency_stats):
     silver = frame(spark, processed, "order_id string, processed_time timestamp")
     bronze = frame(spark, ingested, "order_id string, ingestion_time timestamp")
-    (row,) = rows(function(silver, bronze, NOW, **options))
+    (row,) = rows(function(silver, bronze, NOW))
     return row
 
 
-@pytest.mark.parametrize("max_joined", [0, 10**6], ids=["by counting", "by joining"])
-def test_statistics_equal_those_of_all_pairs(spark, many_partitions, max_joined):
+@pytest.mark.parametrize("pairs_per_split", [50, 10**6])
+def test_statistics_equal_those_of_all_pairs(spark, many_partitions, monkeypatch, pairs_per_split):
+    monkeypatch.setattr(latency, "TICK_PAIRS_PER_SPLIT", pairs_per_split)
     processed, ingested = clock_readings(1, 120), clock_readings(2, 160)
     pairs = [
         int((done - came).total_seconds())
@@ -38,24 +39,20 @@ def test_statistics_equal_those_of_all_pairs(spark, many_partitions, max_joined)
         if order_id is not None and order_id == other_id and done >= NOW - 10 * MINUTE
     ]
     expected = np.mean(pairs), min(pairs), max(pairs), np.percentile(pairs, 95)
-    assert stats(spark, processed, ingested, max_joined=max_joined) == pytest.approx(expected)
-    mean = stats(spark, processed, ingested, latency.processing_latency, max_joined=max_joined)
+    assert stats(spark, processed, ingested) == pytest.approx(expected)
+    mean = stats(spark, processed, ingested, latency.processing_latency)
     assert mean == pytest.approx(expected[:1])
 
 
-def test_counting_interpolates_between_negative_latencies(spark):
+def test_the_percentile_interpolates_between_negative_latencies(spark):
     ingested = [("a", NOW + seconds * SECOND) for seconds in (1.5, 2000, 90000)]
     expected = -92001 / 3, -90000, -1, np.percentile([-1, -2000, -90000], 95)
-    assert stats(spark, [("a", NOW)], ingested, max_joined=0) == pytest.approx(expected)
+    assert stats(spark, [("a", NOW)], ingested) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_joined", [0, 10**6], ids=["by counting", "by joining"])
-def test_so_many_recent_orders_that_the_sieve_holds_nothing_back(
-    spark, many_partitions, monkeypatch, max_joined
-):
-    monkeypatch.setattr(sieve, "SIEVE_BITS", 1)
+def test_orders_that_were_not_processed_lately_add_nothing(spark):
     processed, ingested = [("a", NOW)] * 2, [("a", NOW - MINUTE), ("b", NOW), (None, NOW)]
-    assert stats(spark, processed, ingested, max_joined=max_joined) == (60, 60, 60, 60)
+    assert stats(spark, processed, ingested) == (60, 60, 60, 60)
 
 
 def test_daily_percentiles_are_within_one_percent_of_their_rank(spark):

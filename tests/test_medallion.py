@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.functions.clock import DAY, HOUR
-from orderloom.plans import layouts, views
+from orderloom.operators.expectations import rule_totals
+from orderloom.plans import layouts
 from orderloom.plans.config import LoadConfig
 from orderloom.plans.monitoring import control_totals, file_totals, view_lag
 from orderloom.plans.readmission import (
@@ -16,6 +17,7 @@ from orderloom.plans.readmission import (
     repair_quarantined,
     still_quarantined,
 )
+from orderloom.sources import tables
 from orderloom.streaming.ingest import load_bronze
 from tests.support import NOW, data_files, frame, land, order, rows, values
 
@@ -82,13 +84,25 @@ def test_rows_that_bronze_wrote_but_never_published_are_not_doubled(spark, new_l
 def test_a_stop_of_all_streams_in_mid_batch_loses_and_doubles_nothing(new_load, landing):
     land(landing, "1.json", FIRST_FILE)
     folder = new_load(clock=NOW - DAY).run().folder
-    forget(folder, "*/_checkpoint/commits", f"{layouts.AUDIT}/_spark_metadata")
+    forget(folder, "*/_checkpoint/commits", "_progress/*/commits")
 
     land(landing, "2.json", [order("o7")])
     assert sorted(rows(file_totals(new_load().run()))) == [
         ("1.json", NOW - DAY, 7, 3, 3, 3, 0),
         ("2.json", NOW, 1, 1, 1, 0, 0),
     ]
+    warehouse = new_load().warehouse()
+    assert set(values(view_lag(warehouse), "rows_behind")) == {0}
+    assert sorted(rows(rule_totals(warehouse.quality_log().read(), "validated_at"))) == [
+        (NOW - DAY, "all_rules", 3, 4),
+        (NOW - DAY, "valid_amount", 4, 3),
+        (NOW - DAY, "valid_order_id", 6, 1),
+        (NOW - DAY, "valid_user_id", 5, 2),
+        (NOW, "all_rules", 1, 0),
+        (NOW, "valid_amount", 1, 0),
+        (NOW, "valid_order_id", 1, 0),
+        (NOW, "valid_user_id", 1, 0),
+    ]
 
 
 def test_daily_summaries_restate_only_the_days_of_new_rows(new_load, landing):
@@ -117,7 +131,7 @@ def test_a_failed_refresh_is_made_up_for_at_the_next_start(new_load, landing, mo
     load.run()
     land(landing, "2.json", [order("o2")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(views, "materialize", lambda *_: 1 / 0)
+        patch.setattr(tables, "materialize", lambda *_: 1 / 0)
         load.run()
     assert values(load.warehouse().table(layouts.PRODUCTS), "total_orders") == [1]
     assert (layouts.PRODUCTS, 2, 1, 1) in rows(view_lag(load.warehouse()))
@@ -136,6 +150,75 @@ def test_a_full_refresh_stamps_rows_again_and_later_runs_go_on_from_it(new_load,
     ]
 
 
+def test_a_rebuild_deletes_its_own_tables_and_sets_those_of_earlier_runs_aside(
+    new_load, landing, as_new_run
+):
+    land(landing, "1.json", [order("o1")])
+    load = new_load(layout="strict")
+    first = data_files(load.run().folder)
+    foreign = Path(load.config.target, "reports", "mine.txt")
+    foreign.parent.mkdir()
+    foreign.write_text("not the library's")
+    warehouse = load.full_refresh()
+    second = data_files(warehouse.folder)
+    assert len(second) == len(first) and not first.keys() & second.keys()
+    assert warehouse.obsolete_folders() == []
+
+    as_new_run()
+    (obsolete,) = load.full_refresh().obsolete_folders()
+    assert len(data_files(obsolete)) == len(second)
+    assert foreign.exists() and (landing / "1.json").exists()
+
+
+def test_history_is_judged_again_from_bronze_when_a_rule_changes(new_load, landing):
+    land(landing, "1.json", [order("o1"), order("refund", amount=-4.0), order(None, amount=1.0)])
+    warehouse = new_load().run()
+    for reason in ("INVALID_AMOUNT", "NULL_ORDER_ID"):
+        recover_quarantined(warehouse, reason)
+    bronze = data_files(warehouse.path(layouts.BRONZE))
+    (landing / "1.json").unlink()
+
+    relaxed = new_load(rules={"valid_amount": "amount <> 0"})
+    found = totals(relaxed.reprocess())
+    assert (found[layouts.SILVER], found[layouts.USERS]) == ((3, 7.0), (1, 7.0))
+    assert found[layouts.QUARANTINE] == (1, 1.0)
+    assert data_files(warehouse.path(layouts.BRONZE)) == bronze
+    stored = data_files(warehouse.folder)
+    assert data_files(relaxed.reprocess().folder) == stored
+
+
+def test_a_purge_takes_expired_rows_out_of_a_load_that_then_goes_on(new_load, landing):
+    land(landing, "1.json", FIRST_FILE)
+    new_load(clock=NOW - 100 * DAY).run()
+    load = new_load(retention_days={layouts.AUDIT: 100})
+    assert load.purge() == {layouts.QUARANTINE: 3, layouts.AUDIT: 0}
+    assert not data_files(load.warehouse().path(layouts.QUARANTINE))
+    land(landing, "2.json", [order("o7", amount=0)])
+    assert values(load.run().table(layouts.QUARANTINE), "order_id") == ["o7"]
+
+
+def test_a_field_that_lands_in_mid_run_gets_its_column_at_once(spark, new_load, landing):
+    load = new_load(layout="strict", schema_mode="evolve", interval="200 milliseconds")
+    waves = [order("o1"), order("o2", note="lower", Status="shipped"), order("o3", Note=[1])]
+    with load.start() as running:
+        for number, line in enumerate(waves):
+            land(landing, f"{number}.json", [line])
+            running.wait_until_caught_up()
+            running.check()
+    assert not spark.streams.active
+
+    land(landing, "3.json", [order("o4", Note="upper")])
+    warehouse = load.run()
+    bronze = warehouse.table(layouts.BRONZE).sort("order_id")
+    assert rows(bronze, "status", "Status_2", "note", "Note_2", "_rescued_data") == [
+        ("completed", None, None, None, None),
+        ("completed", "shipped", "lower", None, None),
+        ("completed", None, None, "[1]", None),
+        ("completed", None, None, "upper", None),
+    ]
+    assert totals(warehouse)[layouts.SILVER] == (4, 40.0)
+
+
 def test_a_continuous_load_takes_files_as_they_land(spark, new_load, landing):
     load = new_load(clock=None, mode="continuous", interval="200 milliseconds")
     with load.start() as running:

@@ -1,6 +1,5 @@
 """Appending streams and event-time windows, across restarts."""
 
-import re
 from collections import defaultdict
 
 import pytest
@@ -98,17 +97,10 @@ def test_a_trailing_window_opens_only_recent_load_dates(spark, configure, tmp_pa
     assert "GreaterThanOrEqual(time," in scan
 
 
-def test_files_drop_out_of_a_table_with_a_retention(spark, configure, tmp_path):
-    def append(number):
+def test_a_consumer_counts_more_batches_than_a_query_remembers(spark, configure, tmp_path):
+    configure("spark.sql.streaming.numRecentProgressUpdates", "5")
+    for number in range(12):
         deliver(tmp_path / "in", [(number, NOW)], EVENTS)
-        events = stream_of(spark, tmp_path / "in", EVENTS)
-        append_table(events, str(tmp_path / "table"), keep=DAY).awaitTermination()
-
-    configure("spark.sql.streaming.fileSink.log.compactInterval", "2")
-    append(1)
-    # Make the table's own record say that the first file was written in 1970.
-    record = tmp_path / "table" / "_spark_metadata" / "0"
-    record.write_text(re.sub(r'"modificationTime":\d+', '"modificationTime":1', record.read_text()))
-    record.with_name(".0.crc").unlink()
-    append(2)
-    assert values(read_table(spark, str(tmp_path / "table")), "id") == [2]
+    events = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 1)
+    events = events.parquet(str(tmp_path / "in"))
+    assert consume(events, lambda df: df.filter("id % 2 = 0"), str(tmp_path / "even")) == (12, 6)

@@ -56,6 +56,13 @@ def test_recovery_can_be_switched_off(new_load):
     assert steps == ["run"]
 
 
+def test_too_many_new_fields_are_left_to_a_person_at_once(new_load, landing):
+    land(landing, "1.json", [order("o1", a=1, b=2)])
+    outcome = Supervisor(new_load(layout="strict", schema_mode="evolve", max_new_fields=1)).run()
+    assert (outcome.strategy, outcome.attempts) == ("manual_intervention", 0)
+    assert "max_new_fields" in outcome.error
+
+
 def test_attempts_start_over_once_the_load_is_healthy(new_load):
     load = new_load()
     supervisor = Supervisor(load, pause=NO_PAUSE)

@@ -11,16 +11,15 @@ from orderloom.session import in_parallel, library_defaults
 from orderloom.sources import storage
 from orderloom.sources.exports import read_export
 from orderloom.sources.tables import (
+    append_batch,
+    finish_replacing,
     materialize,
     materialize_partitioned,
-    obsolete_folders,
     read_table,
-    versions,
-    view_version,
     write_once,
 )
 from orderloom.streaming.appends import catch_up
-from tests.support import deliver, raw_order, values
+from tests.support import NOW, data_files, deliver, frame, raw_order, values
 
 
 def failing(spark):
@@ -33,8 +32,8 @@ def test_a_view_is_replaced_on_refresh_and_may_build_on_itself(spark, tmp_path):
     for _ in range(3):
         view = materialize(view.select((F.col("id") + 10).alias("id")), target)
     assert sorted(values(read_table(spark, target), "id")) == [30, 31]
-    assert view_version(spark, target) == 4
-    assert len(os.listdir(target)) == 2
+    assert sorted(values(spark.read.parquet(target), "id")) == [30, 31]
+    assert len(data_files(target)) == len(view.inputFiles())
 
 
 def test_a_failed_refresh_keeps_the_previous_contents(spark, tmp_path):
@@ -49,25 +48,41 @@ def test_a_failed_restatement_changes_no_partition(spark, tmp_path):
     materialize_partitioned(days, str(tmp_path), "day")
     broken = days.withColumn("id", F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(9))
     with pytest.raises(PySparkException, match="lost"):
-        materialize_partitioned(broken, str(tmp_path), "day", rebalance=False)
+        materialize_partitioned(broken, str(tmp_path), "day")
     assert sorted(values(read_table(spark, str(tmp_path)), "id")) == [0, 1, 2, 3]
 
 
-def test_versions_of_an_earlier_run_are_listed_but_not_deleted(spark, tmp_path, as_new_run):
+def test_files_of_an_earlier_run_are_set_aside_but_not_deleted(spark, tmp_path, as_new_run):
     target = str(tmp_path)
-    materialize(spark.range(1), target)
+    materialize(spark.range(100, 101), target)
+    (tmp_path / "_notes.txt").write_text("not the library's")
     as_new_run()
-    for size in (2, 3, 4):
+    for size in (2, 3):
         materialize(spark.range(size), target)
-    stored = versions(spark, target)
-    assert [version.number for version in stored] == [1, 3, 4]
-    assert obsolete_folders(spark, target) == [stored[0].folder]
+    assert sorted(values(spark.read.parquet(target), "id")) == [0, 1, 2]
+    assert values(spark.read.parquet(*data_files(tmp_path / storage.REPLACED)), "id") == [100]
+    assert (tmp_path / "_notes.txt").exists()
+
+
+def test_a_replacement_that_was_cut_off_is_completed(spark, tmp_path, monkeypatch, as_new_run):
+    days, target = spark.range(3).withColumn("day", F.col("id")), str(tmp_path)
+    materialize_partitioned(days, target, "day")
+    later = read_table(spark, target).filter("day > 0").withColumn("id", F.col("id") + 10)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move_all", lambda *_: 1 / 0)
+        materialize_partitioned(later, target, "day")
+    as_new_run()
+    finish_replacing(spark, target)
+    assert sorted(values(read_table(spark, target), "id")) == [0, 11, 12]
 
 
-def test_a_view_cannot_be_streamed(spark, tmp_path):
-    materialize(spark.range(1), str(tmp_path))
-    with pytest.raises(ValueError, match="replaced on refresh"):
-        read_table(spark, str(tmp_path), stream=True)
+def test_a_replayed_batch_is_appended_once(spark, tmp_path, as_new_run):
+    events = frame(spark, [(1, NOW), (2, None)], "id long, time timestamp")
+    for batch_id in (1, 11, 1):
+        as_new_run()
+        assert append_batch(events, str(tmp_path), "time", batch_id) == [NOW.date(), None]
+    assert sorted(values(read_table(spark, str(tmp_path)), "id")) == [1, 1, 2, 2]
+    assert values(read_table(spark, str(tmp_path), dates=[None]), "id") == [2, 2]
 
 
 def test_a_failed_backup_does_not_block_the_next(spark, tmp_path):

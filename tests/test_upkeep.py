@@ -6,40 +6,63 @@ import pytest
 
 from orderloom.functions.clock import DAY, SECOND
 from orderloom.operators.validation import ORDER_RULES, quarantine_orders, silver_orders
-from orderloom.plans import readmission, upkeep
-from orderloom.plans.layouts import QUARANTINE, SILVER
-from orderloom.plans.retention import Retention
+from orderloom.plans import readmission, retention, upkeep
+from orderloom.plans.layouts import AUDIT, DAILY_SALES, QUARANTINE, SILVER
 from orderloom.plans.warehouse import Warehouse
-from orderloom.queries import feed
+from orderloom.queries import feed, validation
 from orderloom.sources import storage
-from orderloom.sources.tables import materialize, read_table
-from tests.support import NOW, assert_same_rows, data_files, frame, plan_of, raw_order, rows, values
-
-
-def test_only_the_dates_of_new_orders_are_rewritten(spark, tmp_path):
+from orderloom.sources.tables import append_batch, materialize
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    data_files,
+    frame,
+    plan_of,
+    raw_order,
+    rows,
+    unreadable,
+    values,
+    write_export,
+)
+
+
+def test_only_the_dates_of_new_orders_are_read_and_rewritten(spark, tmp_path):
     def silver(*days):
         orders = [raw_order(order_timestamp=day and f"2025-06-0{day}") for day in days]
         return silver_orders(frame(spark, orders, "order_feed"), NOW)
 
-    upkeep.build_daily_sales(silver(1, 2, None), str(tmp_path))
-    (first_day,) = tmp_path.glob("*/order_date=2025-06-01")
-    untouched = data_files(first_day)
-    for _ in range(2):
-        arrivals, everything = silver(2, 3, None), silver(1, 2, None, 2, 3, None)
-        dates = upkeep.restate_daily_sales(everything, arrivals, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path), feed.layout())
+    upkeep.restate_daily_sales(warehouse, silver(1, 2, None), delivery=0)
+    for third_day in ("new", "restated"):
+        with unreadable(tmp_path.glob("*/*=2025-06-01/*.parquet")):
+            dates = upkeep.restate_daily_sales(warehouse, silver(2, 3, None), delivery=1)
         assert set(rows(dates, "order_date", "total_orders", "action")) == {
             (date(2025, 6, 1), 1, "kept"),
             (date(2025, 6, 2), 2, "restated"),
-            (date(2025, 6, 3), 1, "new"),
+            (date(2025, 6, 3), 1, third_day),
             (None, 2, "restated"),
         }
-    assert untouched and data_files(first_day) == untouched
-    assert len(list(tmp_path.glob("*/order_date=*"))) == 4
+    assert len(data_files(warehouse.path(DAILY_SALES))) == 4
 
-    recent = read_table(spark, str(tmp_path)).filter("order_date >= '2025-06-03'")
+    recent = warehouse.table(DAILY_SALES).filter("order_date >= '2025-06-03'")
     assert ">= 2025-06-03" in plan_of(recent).partition("PartitionFilters")[2]
 
 
+def test_an_audit_finds_how_a_view_is_off_and_mends_it(spark, tmp_path):
+    def customers(*data):
+        return frame(spark, data, "user_id string, orders long")
+
+    view, findings = str(tmp_path / "view"), str(tmp_path / "findings")
+    materialize(customers(("same", None), ("gone", 1), (None, 1)), view)
+    current = customers(("same", None), ("new", 1), (None, 2))
+    assert set(rows(upkeep.audit_view(current, view, ["user_id"], findings))) == {
+        ("gone", "ORPHANED", 1, None),
+        ("new", "MISSING", None, 1),
+        (None, "OUTDATED", 1, 2),
+    }
+    assert upkeep.audit_view(current, view, ["user_id"], findings).isEmpty()
+
+
 def test_exporting_a_day_again_replaces_it(spark, tmp_path):
     def export(*days):
         history = frame(spark, days, "snapshot_date date, bronze_rows long")
@@ -77,28 +100,41 @@ def test_a_record_enters_silver_once_whichever_way_it_is_readmitted(spark, tmp_p
     assert values(readmission.still_quarantined(warehouse), "record_id") == [3]
 
 
+def test_readers_of_silver_see_a_repaired_order(spark, tmp_path, monkeypatch):
+    raw = [raw_order("o1"), raw_order("o2", record_id=2, user_id=None)]
+    folder = write_export(tmp_path, order_feed=raw, quarantine_fixes=[(1, 2, None, "u2", None, NOW)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), feed.layout())
+    monkeypatch.setattr(validation, "scratch_folder", lambda *_: warehouse.folder)
+    validation.repair_quarantined(spark, folder)
+    assert sorted(rows(warehouse.silver(), "order_id", "user_id", "is_recovered")) == [
+        ("o1", "u1", False),
+        ("o2", "u2", True),
+    ]
+
+
 LIMIT = NOW - 45 * DAY
 TIMES = [(LIMIT - 100 * DAY,), (LIMIT - SECOND,), (LIMIT,), (NOW,), (None,)]
 
 
-@pytest.mark.parametrize("grain", ["day", "week", "month"])
-def test_expired_rows_leave_storage(spark, grain):
-    retention, target = Retention("time", 45 * DAY, grain), storage.scratch_folder(spark, "log")
-    retention.write(frame(spark, TIMES, "time timestamp"), target)
-    assert retention.purge(spark, target, NOW) == (2, [])
-    assert retention.purge(spark, target, NOW) == (0, [])
-    all_files = spark.read.parquet(target, recursiveFileLookup=True)
-    for table in (all_files, read_table(spark, target)):
-        assert_same_rows(rows(table, "time"), TIMES[2:])
+@pytest.fixture
+def audited(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), feed.layout())
+    log = frame(spark, TIMES, "processed_time timestamp")
+    storage.claim_if_new(spark, warehouse.path(AUDIT))
+    append_batch(log, warehouse.path(AUDIT), "processed_time", 0)
+    return warehouse
+
+
+def test_expired_rows_leave_storage(spark, audited):
+    assert retention.purge(audited, AUDIT, 45 * DAY, NOW) == 2
+    assert retention.purge(audited, AUDIT, 45 * DAY, NOW) == 0
+    for table in (spark.read.parquet(*data_files(audited.folder)), audited.table(AUDIT)):
+        assert_same_rows(rows(table), TIMES[2:])
 
 
-def test_expired_files_of_an_earlier_run_leave_the_table_but_are_only_listed(
-    spark, tmp_path, as_new_run
-):
-    retention, target = Retention("time", 45 * DAY), str(tmp_path)
-    retention.write(frame(spark, TIMES, "time timestamp"), target)
-    written, replaced = data_files(target), sorted(map(str, tmp_path.glob("*/period=2025-0[25]*")))
+def test_expired_files_of_an_earlier_run_leave_the_table_but_are_only_listed(audited, as_new_run):
     as_new_run()
-    assert retention.purge(spark, target, NOW) == (2, replaced)
-    assert_same_rows(rows(read_table(spark, target), "time"), TIMES[2:])
-    assert written.items() <= data_files(target).items()
+    assert retention.purge(audited, AUDIT, 45 * DAY, NOW) == 2
+    assert_same_rows(rows(audited.table(AUDIT)), TIMES[2:])
+    (obsolete,) = audited.obsolete_folders()
+    assert len(data_files(obsolete)) == 2

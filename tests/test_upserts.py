@@ -7,13 +7,11 @@ from decimal import Decimal
 import pytest
 
 from orderloom.functions.clock import DAY, MINUTE
-from orderloom.operators.changes import END_AT, IS_CURRENT, START_AT, still_affected
+from orderloom.operators.changes import END_AT, IS_CURRENT, START_AT
 from orderloom.sources.exports import SCHEMAS
-from orderloom.streaming import upserts
 from orderloom.streaming.alerts import GradedReadings
-from orderloom.streaming.batches import UpsertTable
 from orderloom.streaming.upserts import CurrentRows, CustomerTotals, RowHistory
-from tests.support import NOW, assert_same_rows, data_files, deliver, frame, plan_of, rows
+from tests.support import NOW, assert_same_rows, data_files, deliver, frame, rows, unreadable
 
 
 def change(change_id, minute, order_id="o1", operation="UPDATE", **fields):
@@ -93,20 +91,20 @@ CHECKS = {CurrentRows: check_current_rows, RowHistory: check_history, CustomerTo
 
 
 @pytest.mark.parametrize("kind", CHECKS)
-def test_batching_replays_and_compaction_do_not_matter(
-    spark, many_partitions, bulky_tables, tmp_path, monkeypatch, kind
-):
-    monkeypatch.setattr(upserts, "MAX_LOOSE_BATCHES", 2)
+def test_batching_replays_and_compaction_do_not_matter(spark, many_partitions, tmp_path, kind):
     table, changes = kind(spark, str(tmp_path)), shuffled_changes()
     for batch_id, (start, end) in enumerate([(0, 90), (90, 200), (200, 200), (200, 300)]):
         batch = frame(spark, changes[start:end], "order_changes")
         table.merge(batch, batch_id)
         CHECKS[kind](table, changes[:end])
+        if batch_id % 2:
+            table.compact()
+            CHECKS[kind](table, changes[:end])
 
     stored = data_files(tmp_path)
     table.merge(batch, batch_id)
     assert data_files(tmp_path) == stored
-    assert all("compacted" in path for path in table.read().inputFiles())
+    assert all("_batch=3" in path for path in table.read().inputFiles())
 
 
 @pytest.mark.parametrize("overlap", [0, 25])
@@ -118,12 +116,13 @@ def test_a_history_that_arrives_more_or_less_in_order(spark, tmp_path, overlap):
     check_history(table, changes)
 
 
-def test_a_new_change_is_compared_with_the_end_of_a_long_history_only(spark, tmp_path):
-    table = RowHistory(spark, str(tmp_path))
-    table.merge(frame(spark, [change(n, n) for n in range(50)], "order_changes"), 0)
-    batch = frame(spark, [change(60, 7)], "order_changes")
-    known = table.stored.look_up(batch, table.feed.keys)
-    assert rows(still_affected(known, batch, table.feed), "change_id") == [(49,)]
+def test_a_batch_in_order_reads_no_closed_version(spark, tmp_path):
+    table, changes = RowHistory(spark, str(tmp_path)), [change(n, n) for n in range(50)]
+    table.merge(frame(spark, changes, "order_changes"), 0)
+    later = [change(60, 7), change(61, 70)]
+    with unreadable(tmp_path.glob("closed/*/*.parquet")):
+        table.merge(frame(spark, later, "order_changes"), 1)
+    check_history(table, changes + later)
 
 
 def follow(spark, table, inbox, data, schema="order_changes"):
@@ -157,19 +156,22 @@ def test_a_half_applied_batch_is_completed_on_replay(spark, tmp_path, monkeypatc
     totals.merge(frame(spark, [change(1, 1, user_id="seller")], "order_changes"), 0)
     moved = frame(spark, [change(3, 2, user_id="buyer")], "order_changes")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(totals.ledger, "write", lambda *_: 1 / 0)
+        patch.setattr(totals.stored, "write", lambda *_: 1 / 0)
         totals.merge(moved, 1)
     totals.compact()
     totals.merge(moved, 1)
     assert rows(totals.read(), "user_id", "lifetime_orders") == [("buyer", 1)]
 
 
-def test_the_bulk_of_a_table_is_read_past_the_shuffle(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["id"])
-    for batch_id, size in enumerate([20_000, 3]):
-        table.write(batch_id, spark.range(size).selectExpr("id", f"{batch_id} AS version"))
-    assert sorted(rows(table.read().groupBy("version").count())) == [(0, 19_997), (1, 3)]
-    assert "LeftAnti" in plan_of(table.read()).partition("Exchange")[0]
+def test_a_busy_customer_leaves_one_row_per_batch(spark, tmp_path):
+    totals = CustomerTotals(spark, str(tmp_path))
+    orders = [change(n, n, f"o{n}") for n in range(30)]
+    amended = [change(n + 30, n + 30, f"o{n}", amount=0.1) for n in range(30)]
+    newest_deleted = [change(90, 90, "o29", "DELETE")]
+    for batch_id, batch in enumerate([orders, amended, newest_deleted]):
+        totals.merge(frame(spark, batch, "order_changes"), batch_id)
+    assert totals.stored.rows().count() == 3
+    assert rows(totals.read()) == [("u1", 29, 2.9, NOW + 58 * MINUTE, "BRONZE")]
 
 
 def test_a_missing_batch_is_noticed(spark, tmp_path):

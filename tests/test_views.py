@@ -1,17 +1,20 @@
-"""Gold tables that are kept current group by group, against computing them from scratch."""
+"""Gold tables that are kept current date by date, against computing them from scratch."""
 
 import random
 import shutil
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.functions.clock import DAY, HOUR
-from orderloom.operators import sieve
 from orderloom.operators.dedup import silver_orders_deduped
 from orderloom.plans import layouts, views
-from orderloom.streaming import batches, upserts
-from tests.support import NOW, assert_same_rows, data_files, land, order, rows, values
+from orderloom.plans.flows import Flows
+from orderloom.plans.warehouse import Warehouse
+from orderloom.streaming.ingest import load_bronze
+from tests.support import NOW, assert_same_rows, data_files, land, order, rows, unreadable, values
 
 GOLD = (layouts.DAILY_SALES, layouts.PRODUCTS, layouts.USERS, layouts.HOURLY)
 
@@ -20,7 +23,8 @@ def assert_gold_is_current(warehouse):
     for view in map(warehouse.layout.find, GOLD):
         stored, afresh = warehouse.table(view.name), view.build(warehouse.table(view.source))
         assert stored.dtypes == afresh.dtypes
-        assert_same_rows(rows(stored), rows(afresh))
+        from_outside = warehouse.spark.newSession().read.parquet(warehouse.path(view.name))
+        assert_same_rows(rows(from_outside, *afresh.columns), rows(afresh))
 
 
 def random_orders(rng, count):
@@ -38,13 +42,8 @@ def random_orders(rng, count):
     ]
 
 
-@pytest.mark.usefixtures("bulky_tables")
 @pytest.mark.parametrize("layout", ["standard", "upsert"])
-def test_restated_views_equal_a_rebuild(new_load, landing, monkeypatch, as_new_run, layout):
-    monkeypatch.setattr(views, "MAX_RESTATED_SHARE", 1)
-    monkeypatch.setattr(sieve, "SIEVE_BITS", 32)
-    monkeypatch.setattr(batches, "MAX_LOOSE_BATCHES", 2)
-    monkeypatch.setattr(upserts, "MAX_LOOSE_BATCHES", 4)
+def test_restated_views_equal_a_rebuild(new_load, landing, as_new_run, layout):
     rng = random.Random(2)
     for number, count in enumerate([40, 3, 12, 6]):
         as_new_run()
@@ -53,7 +52,7 @@ def test_restated_views_equal_a_rebuild(new_load, landing, monkeypatch, as_new_r
         warehouse = load.run()
         assert_gold_is_current(warehouse)
 
-    obsolete = load.obsolete_folders()
+    obsolete = warehouse.obsolete_folders()
     assert obsolete
     for folder in obsolete:
         shutil.rmtree(folder)
@@ -64,20 +63,47 @@ def many_customers():
     return [order(f"o{n}", user_id=f"u{n}", product_id=f"p{n}") for n in range(200)]
 
 
-def test_a_small_delivery_writes_only_the_groups_it_touches(new_load, landing):
-    land(landing, "1.json", many_customers())
-    new_load(layout="upsert").run()
-    stored = data_files(new_load().warehouse().path(layouts.USERS))
-
-    moved = order("o1", user_id="u2", product_id="p2", order_timestamp="2025-06-30 13:00:00")
-    land(landing, "2.json", [moved])
+@pytest.mark.parametrize("layout", ["standard", "upsert"])
+def test_one_new_order_opens_no_other_date_of_the_daily_tables(spark, new_load, landing, layout):
+    earlier = [order(f"o{day}", order_timestamp=f"2025-06-{day}") for day in range(20, 29)]
+    land(landing, "1.json", earlier)
+    folder = new_load(clock=NOW - 2 * DAY, layout=layout).run().folder
+
+    land(landing, "2.json", [order("new")])
+    load = new_load(layout=layout)
+    daily = load.layout.only(*set(load.layout.names) - {layouts.USERS, layouts.PRODUCTS})
+    with unreadable(Path(folder).glob("*/*=2025-06-2?/*.parquet")):
+        load_bronze(spark, str(landing), f"{folder}/{layouts.BRONZE}", NOW).awaitTermination()
+        Flows(Warehouse(spark, folder, daily)).catch_up()
+    assert sum(values(load.warehouse().table(layouts.DAILY_SALES), "total_orders")) == 10
+    assert sum(values(load.warehouse().table(layouts.HOURLY), "orders_count")) == 10
+    assert_gold_is_current(load.run())
+
+
+def test_an_order_that_moves_to_another_date_and_user_leaves_no_trace(new_load, landing):
+    land(landing, "1.json", [order("o1", order_timestamp="2025-06-01"), order("o2", user_id="u2")])
+    new_load(clock=NOW - DAY, layout="upsert").run()
+    land(landing, "2.json", [order("o1", user_id="u2")])
     warehouse = new_load(layout="upsert").run()
-    assert sorted(values(warehouse.grouped(layouts.USERS).batch(1), "user_id")) == ["u1", "u2"]
-    assert "u1" not in values(warehouse.table(layouts.USERS), "user_id")
-    assert stored.items() <= data_files(warehouse.path(layouts.USERS)).items()
+    assert rows(warehouse.table(layouts.DAILY_SALES), "order_date", "user_id", "total_orders") == [
+        (NOW.date(), "u2", 2)
+    ]
     assert_gold_is_current(warehouse)
 
 
+def test_a_continuous_load_rolls_up_on_a_schedule_of_its_own(new_load, landing):
+    load = new_load(layout="strict", interval="200 milliseconds", roll_up_minutes=0.02)
+    with load.start() as running:
+        products = running.warehouse.path(layouts.PRODUCTS)
+        empty, deadline = data_files(products), time.monotonic() + 120
+        land(landing, "1.json", [order("o1")])
+        while all(Path(file).exists() for file in empty):
+            running.check()
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+    assert values(running.warehouse.table(layouts.PRODUCTS), "total_orders") == [1]
+
+
 def test_an_hour_whose_orders_were_all_resent_disappears_even_after_a_failure(
     new_load, landing, monkeypatch
 ):
@@ -88,7 +114,7 @@ def test_an_hour_whose_orders_were_all_resent_disappears_even_after_a_failure(
     land(landing, "2.json", [order("resent", amount=7.0)])
     load = new_load(clock=NOW + 2 * HOUR)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(batches.GroupedView, "restate", lambda *_: 1 / 0)
+        patch.setattr(views, "restate_dates", lambda *_: 1 / 0)
         load.run()
     warehouse = load.run()
     assert sorted(values(warehouse.table(layouts.HOURLY), "metric_hour")) == [18, 20]
