@@ -118,13 +118,15 @@ def append_batch(df: DataFrame, target: str, clock: str, batch_id: int) -> list[
     spark, prefix = df.sparkSession, f"batch-{batch_id}-"
     draft = _write_draft(dated(df, clock), target, PARTITION_DATE)
     files = storage.find(spark, draft, "*=*/part-*.parquet")
-    folders = sorted({file.partition("/")[0] for file in files})
-    if folders:
-        attempted = storage.find(spark, target, f"{{{','.join(folders)}}}/{prefix}*")
-        storage.retire(spark, target, attempted)
-        storage.move_all(spark, draft, target, files, lambda file: file.replace("/", f"/{prefix}"))
+    begun = storage.join(target, "_batches", str(batch_id))
+    if storage.exists(spark, begun):
+        # Under another clock the first attempt may have fallen on other dates.
+        storage.retire(spark, target, storage.find(spark, target, f"*=*/{prefix}*"))
+    else:
+        storage.write_text(spark, begun, "")
+    storage.move_all(spark, draft, target, files, lambda file: file.replace("/", f"/{prefix}"))
     storage.discard(spark, draft)
-    return _dates_in(folders)
+    return _dates_in(sorted({file.partition("/")[0] for file in files}))
 
 
 def write_once(df: DataFrame, target: str) -> bool:

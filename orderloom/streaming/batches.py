@@ -63,13 +63,13 @@ class BatchedTable:
         """The table as it stands, or as it stood before a batch."""
         return self._resolved(self.rows(before))
 
-    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows of the ``wanted`` keys as they stood before a batch.
+    def look_up(self, wanted: DataFrame, before: int, by: Sequence[str] = ()) -> DataFrame:
+        """The rows, as they stood before a batch, with ``wanted`` values in some or all keys.
 
         If ``wanted`` is stored and small, Spark broadcasts it and shuffles only the rows found.
         """
-        earlier = self.rows(before)
-        found = earlier.join(wanted.select(*self.keys), self.keys, "left_semi")
+        earlier, by = self.rows(before), list(by or self.keys)
+        found = earlier.join(wanted.select(*by), by, "left_semi")
         return self._resolved(found.select(*earlier.columns))
 
     def compact(self) -> None:

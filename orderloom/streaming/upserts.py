@@ -114,7 +114,7 @@ class RowHistory(MergedTable):
         overtaken = current.filter(arrival >= first).select(*keys, first)
         if overtaken.isEmpty():
             return current
-        closed = self.helper.look_up(overtaken, batch_id).join(overtaken, keys)
+        closed = self.helper.look_up(overtaken, batch_id, keys).join(overtaken, keys)
         return current.unionByName(closed.filter(~F.col(STALE) & (F.col(SUCCESSOR) >= first)))
 
 

@@ -160,11 +160,11 @@ def plan_of(df):
 
 @contextmanager
 def unreadable(paths):
-    """Garble these files for a while, so that whatever opens one fails."""
+    """Blank these files for a while, so that whatever opens one fails."""
     originals = {path: path.read_bytes() for path in paths}
     assert originals
-    for path in originals:
-        path.write_bytes(b"made unreadable for the test")
+    for path, content in originals.items():
+        path.write_bytes(bytes(len(content)))
     yield
     for path, content in originals.items():
         path.write_bytes(content)
