@@ -6,13 +6,17 @@ longer. Training on all those snapshots would repeat the opening turns many time
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.running import History
+
 UNKNOWN_ROLE = "unknown"
-PREFIX = ["position", "hash_a", "hash_b"]
+# The two halves of a 128-bit hash, and with the number of turns what identifies a prefix.
+HALVES = ["hash_a", "hash_b"]
+PREFIX = ["position", *HALVES]
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,10 @@ class ChatTemplate:
     after_turn: str = "\n"
     trained_roles: tuple[str, ...] = ("assistant",)
 
+    def turn(self, role: Column, text: Column) -> Column:
+        opening = F.concat(F.lit(self.start), self.defused(role), F.lit(self.after_role))
+        return F.concat(opening, self.defused(text), F.lit(self.end + self.after_turn))
+
     def defused(self, text: Column) -> Column:
         """The text with a space inside each turn marker, so that it cannot forge a turn."""
         for marker in (self.start, self.end):
@@ -32,52 +40,51 @@ class ChatTemplate:
         return text
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1 << 24
+) -> DataFrame:
     """Render every conversation that is not the beginning of another one.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Returns
     ``conv_id``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``: the characters, from 0
-    and end exclusive, of what the trained roles say, with their end markers.
+    and end exclusive, of what the trained roles say, with their end markers. Nothing is shortened.
+    A conversation too long for one row goes on in another, with a higher ``part``, at the first
+    turn after every ``part_chars`` characters.
 
     Of equal conversations the smallest id stays, and ``n_copies`` counts them. Turns are ordered by
     number with nulls last, and ties by role and text. Repeated rows count once. A null role is
     ``unknown`` and a null text is empty. Rows without a ``conv_id`` belong to no conversation and
-    are left out. An empty table gives an empty one. Texts are never shortened.
+    are left out. An empty table gives an empty one.
     """
-    ordered = prefix_hashes(turns)
-    return _render(ordered.join(maximal_conversations(ordered), "conv_id"), template)
+    history = prefix_hashes(turns)
+    placed = history.with_sum("offset", F.length(template.turn(F.col("role"), F.col("text"))))
+    kept = placed.rows.join(maximal_conversations(history.rows), "conv_id")
+    return _render(kept, template, part_chars)
 
 
-def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn with its ``position`` from 1, and a 128-bit hash of the conversation up to it.
+def prefix_hashes(turns: DataFrame) -> History:
+    """Each turn with its ``position`` from 0, and a hash of the conversation before it.
 
-    The hash rolls: it is the previous turn's, combined with a hash of position, role and text.
+    The hash rolls: every turn adds a hash of its position, role and text. That also lets a very
+    long conversation be hashed in slices, by many tasks.
     """
-    distinct = (
-        turns.filter(F.col("conv_id").isNotNull())
-        .select(
-            "conv_id",
-            "turn",
-            F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
-        .repartition("conv_id")
-        .distinct()
+    complete = turns.filter(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        "turn",
+        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = distinct.withColumns(
-        {
-            "position": F.row_number().over(in_order),
-            "is_last": F.lead("role").over(in_order).isNull(),
-        }
-    )
-    return numbered.withColumns(
-        {
-            half: F.bit_xor(F.xxhash64(F.lit(half), "position", "role", "text")).over(so_far)
-            for half in ("hash_a", "hash_b")
-        }
+    history = History.of(complete, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
+    # Repeats are dropped within the shuffle that the running sums need anyway.
+    history = replace(
+        history,
+        whole=history.whole.repartition("conv_id").distinct(),
+        sliced=history.sliced and history.sliced.distinct(),
     )
+    history = history.with_sum("position", F.lit(1))
+    for half in HALVES:
+        history = history.with_sum(half, _turn_hash(half))
+    return history
 
 
 def maximal_conversations(prefixes: DataFrame) -> DataFrame:
@@ -85,34 +92,35 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
 
     Both sides are aggregated first, so a greeting that opens most conversations is a single row.
     """
-    whole = (
-        prefixes.filter("is_last")
-        .groupBy(*PREFIX)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    ends = prefixes.groupBy("conv_id").agg(
+        F.count("*").alias("position"), *(F.sum(_turn_hash(half)).alias(half) for half in HALVES)
+    )
+    whole = ends.groupBy(*PREFIX).agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
-    continued = prefixes.filter(~F.col("is_last")).select(*PREFIX).distinct()
+    continued = prefixes.select(*PREFIX).distinct()
     return whole.join(continued, PREFIX, "left_anti").select("conv_id", "n_copies")
 
 
-def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    role, text = template.defused(F.col("role")), template.defused(F.col("text"))
-    body = F.concat(text, F.lit(template.end))
-    rendered = F.concat(
-        F.lit(template.start), role, F.lit(template.after_role), body, F.lit(template.after_turn)
-    )
-    so_far = Window.partitionBy("conv_id").orderBy("position")
-    stop = F.sum(F.length("rendered")).over(so_far) - len(template.after_turn)
-    span = F.struct((F.col("stop") - F.length(body)).alias("start"), "stop")
-    trained = F.when(F.col("role").isin(*template.trained_roles), span)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "rendered")))
-    return (
-        turns.withColumn("rendered", rendered)
-        .withColumn("stop", stop)
-        .groupBy("conv_id")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.max("n_copies").alias("n_copies"),
-            F.array_join(in_order["rendered"], "").alias("text"),
-            F.sort_array(F.collect_list(trained)).alias("trained_spans"),
-        )
+def _turn_hash(half: str) -> Column:
+    return F.xxhash64(F.lit(half), "position", "role", "text").cast("decimal(19,0)")
+
+
+def _render(turns: DataFrame, template: ChatTemplate, part_chars: int) -> DataFrame:
+    role, text, offset = map(F.col, ("role", "text", "offset"))
+    rendered = template.turn(role, text).alias("rendered")
+    stop = offset + F.length(rendered) - len(template.after_turn)
+    span = F.array(stop - F.length(template.defused(text)) - len(template.end), stop)
+    parts = turns.groupBy("conv_id", F.floor(offset / part_chars).alias("part")).agg(
+        F.count("*").alias("n_turns"),
+        F.max("n_copies").alias("n_copies"),
+        F.min(offset).alias("offset"),
+        F.sort_array(F.collect_list(F.struct(offset, rendered))).alias("turns"),
+        F.collect_list(F.when(role.isin(*template.trained_roles), span)).alias("spans"),
     )
+    spans = F.transform(
+        F.sort_array("spans"),
+        lambda ends: F.struct((ends[0] - offset).alias("start"), (ends[1] - offset).alias("stop")),
+    ).alias("trained_spans")
+    text = F.array_join("turns.rendered", "").alias("text")
+    return parts.select("conv_id", "n_turns", "n_copies", text, spans, "part")

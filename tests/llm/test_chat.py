@@ -67,6 +67,19 @@ def test_odd_rows(spark):
     assert format_chats(turns.limit(0)).isEmpty()
 
 
+def test_a_very_long_conversation_is_hashed_in_slices_and_rendered_in_parts(spark, many_partitions):
+    script = [(("user", "assistant")[n % 2], f"line {n}") for n in range(300)]
+    lengths = {1: 3, 2: 200, 3: 300, 4: 300}
+    rows = [(conv_id, n, *script[n]) for conv_id, length in lengths.items() for n in range(length)]
+    parts = format_chats(spark.createDataFrame(rows * 2, TURNS), part_chars=1000).sort("part")
+    parts = parts.collect()
+    assert {(part.conv_id, part.n_copies) for part in parts} == {(3, 2)}
+    assert "".join(part.text for part in parts) == rendered(script)
+    assert max(len(part.text) for part in parts) < 1100
+    answers = [part.text[start:stop] for part in parts for start, stop in part.trained_spans]
+    assert answers == [f"{text}<|im_end|>" for _, text in script[1::2]]
+
+
 def test_another_template(spark):
     template = ChatTemplate("[[", "]] ", "</s>", "", trained_roles=("bot",))
     turns = spark.createDataFrame([(1, 0, "me", "hi"), (1, 1, "bot", "hello")], TURNS)
