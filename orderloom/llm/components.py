@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import settle
+from orderloom.llm.frames import per_key, settle
 
 
 def connected_components(links: DataFrame, scratch: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
 
 
 def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("parent"))
+    return per_key(edges, ["high"], F.min("low").alias("parent"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

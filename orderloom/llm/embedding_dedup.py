@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import arrays
 from orderloom.llm.binary_codes import HammingTables, Quantiser, borderline_pairs
 from orderloom.llm.components import connected_components, with_component
-from orderloom.llm.frames import hash_part, settle
+from orderloom.llm.frames import hash_part, per_key, settle
 from orderloom.llm.vectors import Vectors, as_matrix, unit_rows
 from orderloom.sources import storage
 
@@ -28,10 +28,10 @@ def embedding_groups(
     """Per ``vec_id``: its direct ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Vectors in ``embedding`` link if they are found as candidates and their cosine, in double
-    precision, is at least ``threshold``. The smallest id of each component is kept. Codes are learnt
-    from at most ``sample_size`` rows, and tables are added until they find ``recall`` of pairs that
-    lie exactly on the threshold; closer pairs are found more surely. Links are counted where they
-    are found and never listed, so a crowd of near copies costs time but no space.
+    precision, is at least ``threshold``. The smallest id of each component is kept. Codes are
+    learnt from at most ``sample_size`` rows, and tables are added until they find ``recall`` of
+    pairs that lie exactly on the threshold; closer pairs are found more surely. Links are counted
+    where they are found and never listed. A crowd of near copies is compared tile by tile.
 
     Equal vectors always link. Vectors that :meth:`Vectors.usable` leaves out link with nothing.
     Repeated rows count once, and rows with a null id get no result. Other columns are ignored, and
@@ -117,7 +117,7 @@ def _cells(codes: DataFrame, tables: HammingTables) -> DataFrame:
     substring = F.zip_with("code", "mask", lambda word, mask: word.bitwiseAND(mask))
     entries = codes.select("*", F.posexplode(masks).alias("table", "mask"))
     entries = entries.withColumn("key", F.xxhash64(substring)).drop("mask")
-    buckets = entries.groupBy("table", "key").count().filter(F.col("count") > 1)
+    buckets = per_key(entries, ["table", "key"], F.count("*").alias("count")).filter("count > 1")
     n_tiles = F.ceil(F.col("count") / TILE_ROWS).cast("int")
     return (
         entries.join(buckets, ["table", "key"])

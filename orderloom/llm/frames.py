@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.session import setting
 from orderloom.sources import storage
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,13 +32,17 @@ def settle(df: DataFrame, scratch: str | None = None) -> DataFrame:
 
     The table lasts as long as ``scratch``, or else until the application ends.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES)
-    conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    with setting(df.sparkSession, RELEASE_SHUFFLES, "true"):
         return storage.stage(df, uuid.uuid4().hex, scratch)
-    finally:
-        conf.set(RELEASE_SHUFFLES, before)
+
+
+def per_key(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Aggregates by key that are to be joined back to rows in which one key may be hot.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle. Grouping by
+    the key's hash as well keeps it from reusing the aggregate's partitioning instead.
+    """
+    return df.groupBy(*keys, F.xxhash64(*keys).alias("hash")).agg(*figures).drop("hash")
 
 
 def part_count(spark: SparkSession, total: float, most_per_part: float) -> int:
