@@ -27,12 +27,13 @@ def mix_sources(
 
     Returns all copies in one random order. If ``numbered``, each has its ``copy`` number from 0 and
     the ``shuffle_key`` that it was sorted by, which replace input columns of those names. Null and
-    empty texts are drawn like any other. Rows that share an id, null included, share their draw. An
-    empty table gives an empty one.
+    empty texts are drawn like any other. Rows that share an id share their draw, and one without an
+    id goes by its text. An empty table gives an empty one.
     """
     # Stored, the table has a known size: Spark broadcasts it if small, or else splits hot sources.
     tables = settle(poisson_tables(source_rates(docs, weights, temperature, epochs)))
-    rows = boxed(docs, draw=F.xxhash64(F.lit(seed), "doc_id"))
+    stand_in = F.when(F.col("doc_id").isNull(), F.col("text"))
+    rows = boxed(docs, draw=F.xxhash64(F.lit(seed), "doc_id", stand_in))
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     count = F.col("least") + F.size(F.filter("cdf", lambda share: share < uniform))
     copies = rows.join(tables, F.col("row.source").eqNullSafe(F.col("source"))).select(

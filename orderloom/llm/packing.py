@@ -131,7 +131,8 @@ def pack_documents(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the packed sequences, with its own ``ids`` and its ``sequence_id``."""
+    """One row per piece of the sequences, with its ``sequence_id``, ``ids`` and their CRC."""
     width = TOKEN.itemsize
     own_ids = F.substring("ids", F.col("offset") * width + 1, F.col("length") * width)
-    return sequences.select(F.inline("pieces"), "sequence_id", "ids").withColumn("ids", own_ids)
+    pieces = sequences.select(F.inline("pieces"), "sequence_id", "ids").withColumn("ids", own_ids)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -45,9 +45,8 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(sequences: DataFrame) -> DataFrame:
     """Where each piece of packed sequences lies, with a checksum in place of its ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pieces_of(sequences).select(
-        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 
 
