@@ -28,7 +28,7 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, random: np.random.Generator) -> Quantiser:
-        """A rotation yields a bit per dimension at most, so several are learnt from random starts."""
+        """A rotation yields one bit per dimension, so several are learnt from random starts."""
         units = unit_rows(sample)
         mean = units.mean(axis=0)
         centred = units - mean
@@ -100,7 +100,7 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 def borderline_pairs(
     sample: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The hardest pairs to find: vectors, and the same turned towards others to exactly ``cosine``."""
+    """The hardest pairs to find: vectors, and the same turned towards others to ``cosine``."""
     own, others = unit_rows(sample)[random.integers(len(sample), size=(2, CALIBRATION_PAIRS))]
     if own.shape[1] == 1:
         return own, own

@@ -93,7 +93,7 @@ class _Level:
     def _rank_substrings(
         self, valleys: np.ndarray, ordered: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """In text order, the rank of the text from each valley to the next; and the ranks' bands."""
+        """The rank of the text from each valley to the next, in text order, and their bands."""
         # Valleys are never adjacent, so half a position identifies one.
         number_at = self.space.zeros(len(self.text) // 2 + 1, self.index_type)
         for block in self.space.blocks(len(valleys)):

@@ -24,7 +24,7 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, sample: np.ndarray, leaf_size: float, branching: int, seed: int) -> KMeansTree:
-        """Split the sample until no leaf has more than ``leaf_size`` rows, unless they are equal."""
+        """Split the sample until each leaf has at most ``leaf_size`` rows, or only equal ones."""
         random = np.random.default_rng(seed)
         centres, members, children = [sample.mean(axis=0)], [np.arange(len(sample))], []
         while len(children) < len(centres):

@@ -14,7 +14,6 @@ gets its exact probability from a single join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -64,7 +63,7 @@ WORD_FIGURES = ("predecessors", "total", "n1", "n2", "n3", "pairs", "trigrams")
 
 
 class WordTables(NamedTuple):
-    """By language: discounts by count up to 3, and by token its probability and use as a context."""
+    """By language: discounts by count up to 3, and each token's probability and context."""
 
     pair_discounts: np.ndarray
     trigram_discounts: np.ndarray
@@ -187,12 +186,15 @@ def _gaps(keys: np.ndarray) -> np.ndarray:
     return np.diff(keys, prepend=np.uint64(0))
 
 
-def _to_shards(dtype: np.dtype, n_shards: int, keys: np.ndarray, *fields: np.ndarray):
+def _to_shards(
+    dtype: np.dtype, n_shards: int, keys: np.ndarray, *fields: np.ndarray
+) -> pa.RecordBatch:
     """Blocks of the records of these ascending keys."""
     packer, shards, blocks = Packer(), [], []
     for shard, own in _grouped(_shard_of(keys, n_shards)):
         shards.append(shard)
-        blocks.append(packer.pack(arrays.records(dtype, _gaps(keys[own]), *(f[own] for f in fields))))
+        block = arrays.records(dtype, _gaps(keys[own]), *(field[own] for field in fields))
+        blocks.append(packer.pack(block))
     return pa.record_batch([shards, blocks], schema=BLOCKS)
 
 
@@ -280,7 +282,8 @@ def _word_tables(figures: pa.Table, vocabulary: Vocabulary) -> WordTables:
     dense = np.zeros((len(WORD_FIGURES), len(n_tokens), n_tokens.max(initial=FIRST_WORD)), np.int64)
     dense[:, words >> 16, words & 0xFFFF] = [figures[name].to_numpy() for name in WORD_FIGURES]
     by_language = []
-    for (predecessors, total, *followers, pairs, trigrams), n in zip(dense.swapaxes(0, 1), n_tokens):
+    for language, n in enumerate(n_tokens):
+        predecessors, total, *followers, pairs, trigrams = dense[:, language]
         count_of_counts = np.bincount(np.minimum(predecessors, 5), minlength=5)[1:5]
         taken = discounts(count_of_counts)[np.minimum(predecessors, 3)]
         probability = (predecessors - taken + taken.sum() / (n - 1)) / predecessors.sum()

@@ -52,7 +52,7 @@ SYLLABLES = "an be ch co de ea en er ing io la ly ment nd on ou que ra re sch st
 
 
 def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
-    """``value``, ``before``, ``after``, ``path`` and ``is_secret`` of credentials and look-alikes."""
+    """``value``, ``before``, ``after``, ``path`` and ``is_secret`` of secrets and look-alikes."""
 
     def draw(salt: str, choices: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(f"{seed} {salt}")), F.lit(choices)).cast("int")
@@ -88,7 +88,7 @@ def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         F.concat(F.lit("eyJ"), F.concat_ws(".", opaque, F.reverse(letters_and_digits), opaque)),
         F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat("base64", 1 + draw("size", 20))),
     ]
-    uuid = F.regexp_replace(F.left("hex", F.lit(32)), "(.{8})(.{4})(.{4})(.{4})(.+)", "$1-$2-$3-$4-$5")
+    uuid = F.regexp_replace("hex", "(.{8})(.{4})(.{4})(.{4})(.{12}).+", "$1-$2-$3-$4-$5")
     number = F.left(F.regexp_replace("hex", "[a-f]", ""), 6 + draw("size", 16))
     spoken = pick("case", [F.col("spoken"), F.initcap("spoken"), F.upper("spoken")])
     names = [
@@ -110,12 +110,8 @@ def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         (pick("style", names), ANNOUNCED + UNANNOUNCED + ASSIGNED + IDENTIFIED, False),
         (pick("stand-in", stand_ins), ANNOUNCED, False),
     ]
-    finding = F.array(
-        *(
-            F.struct(v.alias("value"), pick("frame", frames).alias("frame"), F.lit(s).alias("label"))
-            for v, frames, s in kinds
-        )
-    )[draw("kind", len(kinds))]
+    options = [F.struct(text, pick("frame", frames), F.lit(label)) for text, frames, label in kinds]
+    finding = pick("kind", options).cast("struct<value:string,frame:string,label:boolean>")
     frame = F.split("finding.frame", r"\{\}")
     return rows.withColumn("finding", finding).select(
         "finding.value",

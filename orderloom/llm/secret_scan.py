@@ -71,9 +71,9 @@ class SecretForest:
     ) -> SecretForest:
         """Learn from at most ``max_findings`` labelled findings, chosen by hash.
 
-        A finding has the candidate ``value``, the text ``before`` and ``after`` it, its ``path`` and
-        the label ``is_secret``. Those without a value or label are passed over. If none is left,
-        the forest rules out nothing.
+        A finding has the candidate ``value``, the text ``before`` and ``after`` it, its ``path``
+        and the label ``is_secret``. Those without a value or label are passed over. If none is
+        left, the forest rules out nothing.
         """
         columns = [F.col(name) for name in ("value", "before", "after", "path")]
         examples = (

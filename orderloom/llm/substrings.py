@@ -101,8 +101,8 @@ def _anchors(chunk: pa.RecordBatch, length: int) -> Anchors:
     rows = np.searchsorted(offsets, starts, "right") - 1
     has_id = chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)
     inside = (starts < window_ends[rows]) & has_id[rows]
-    columns = arrays.scramble(np.concatenate(hashes)), rows, starts, np.diff(starts, append=n_windows)
-    return Anchors(*(column[inside] for column in columns))
+    hashes, counts = arrays.scramble(np.concatenate(hashes)), np.diff(starts, append=n_windows)
+    return Anchors(hashes[inside], rows[inside], starts[inside], counts[inside])
 
 
 def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:

@@ -117,7 +117,8 @@ def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((9999, node) for node in range(1000, 1200)), (7000, 7000)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1200), 9999], 1000)
+    around_hub = dict.fromkeys([*range(1001, 1200), 9999], 1000)
+    assert found == dict.fromkeys(range(1, 300), 0) | around_hub
 
 
 def test_the_query_on_sample_documents(spark):

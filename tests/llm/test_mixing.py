@@ -23,8 +23,8 @@ def poisson(count, rate):
 
 
 def test_tables_hold_the_poisson_distribution_at_any_rate(spark):
-    rates = spark.createDataFrame([(r, r) for r in (0.0, 1e-9, 0.7, 40.0, 3000.0)], ["source", "rate"])
-    tables = mixing.poisson_tables(rates).collect()
+    rates = [(rate, rate) for rate in (0.0, 1e-9, 0.7, 40.0, 3000.0)]
+    tables = mixing.poisson_tables(spark.createDataFrame(rates, ["source", "rate"])).collect()
     assert len(tables) == 4
     for rate, least, cdf in tables:
         masses = [b - a for a, b in zip([0, *cdf], cdf)]
@@ -70,4 +70,5 @@ def test_odd_rows(spark):
 
 
 def test_the_query_draws_about_one_epoch(spark):
-    assert queries.mixed_sources(spark, sample_dir("sf0.01")).count() == pytest.approx(1000, rel=0.1)
+    mixed = queries.mixed_sources(spark, sample_dir("sf0.01"))
+    assert mixed.count() == pytest.approx(1000, rel=0.1)

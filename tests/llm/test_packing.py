@@ -17,6 +17,7 @@ from tests.llm.support import DOCS, prose, sample_rows
 from tests.support import sample_dir
 
 FRAGMENTS = ["it", "'s", "'", "A", " ", "\n", ".", "!!", "7", "é", "́", "Σ", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module", params=[queries.TOKENIZER_NAME, "byte_bpe_50k.json"])
@@ -51,7 +52,7 @@ def assert_packed(pieces, rows, capacity):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)))
+@given(st.lists(st.none() | TEXTS))
 def test_the_encoder_agrees_with_the_tokenizer(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
     expected = [as_bytes(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
@@ -76,7 +77,8 @@ def test_best_fit_against_a_list_of_bins(lengths, open_bins):
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(packing, "TEXT_BYTES_PER_STEP", 10)
     monkeypatch.setattr(tokens, "MOST_REMEMBERED_BYTES", 30)
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 15), (4, "a " * 16), (5, prose(1, 20_000))]
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 15), (4, "a " * 16)]
+    rows.append((5, prose(1, 20_000)))
     clashing = {name: F.lit("x") for name in ("ids", "length", "offset", "sequence_id")}
     docs = spark.createDataFrame(rows * 2, DOCS).coalesce(2).withColumns(clashing)
     sequences = packing.pack_documents(docs, queries.tokenizer_file(), capacity=16, open_bins=3)
@@ -86,5 +88,6 @@ def test_odd_rows(spark, monkeypatch):
 
 def test_the_query_wastes_little_on_sample_documents(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.01")]
-    lengths = assert_packed(queries.packed_pieces(spark, sample_dir("sf0.01")).collect(), rows, 2048)
+    pieces = queries.packed_pieces(spark, sample_dir("sf0.01")).collect()
+    lengths = assert_packed(pieces, rows, 2048)
     assert len(lengths) <= 1.02 * math.ceil(sum(lengths) / 2048)

@@ -26,7 +26,8 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     texts |= {70: None, 71: "", 72: "BUY!! NOW!! " * 100, 80: texts[1], 81: edited(texts[2], 3, 0)}
     rows = [(n, text, "en", ("web", None)[n % 2], None) for n, text in texts.items()]
     folder = export(spark, tmp_path, [*rows, rows[5]], range(40))
-    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "1 AS row", "2 AS copy")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.selectExpr("*", "1 AS row", "2 AS copy")
     results, columns = [], docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

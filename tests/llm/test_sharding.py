@@ -61,16 +61,17 @@ def test_versions_are_kept_and_shards_written(spark, records, tmp_path):
     assert sorted(row.id for row in stored) == list(range(9000)) and len(loads_of(stored)) == 4
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [[], [(None, None, None), (None, 5, None), (1, 0, ""), (2, 7, "a"), (2, 7, "a"), (3, 10**12, "b")]],
-)
+ODD = [(None, None, None), (None, 5, None), (1, 0, ""), (2, 7, "a"), (2, 7, "a"), (3, 10**12, "b")]
+
+
+@pytest.mark.parametrize("rows", [[], ODD])
 def test_odd_rows(spark, rows):
     clashing = {name: F.lit("mine") for name in ("slot", "lane", "row", "count", "shard")}
     records = spark.createDataFrame(rows, "id long, size long, text string").withColumns(clashing)
     placed = assign_shards(records, plan_shards(records, 4, "id", "size", "text")).collect()
     assert set(loads_of(placed)) <= set(range(4))
-    assert in_any_order(row[:7] for row in placed) == in_any_order((*r, *["mine"] * 4) for r in rows)
+    expected = [(*row, *["mine"] * 4) for row in rows]
+    assert in_any_order(row[:7] for row in placed) == in_any_order(expected)
 
 
 def test_the_query_on_sample_documents(spark):

@@ -17,6 +17,7 @@ from tests.llm.support import DOCS, edited, in_any_order, prose, sample_rows
 from tests.support import sample_dir
 
 TINY = Workspace(memory=64, block=5)
+FRAGMENTS = [b"a", b"b", b"c", b"\0", b"\xff", b"abab", b"cabcab" * 3]
 
 
 def assert_sorted_as_python_does(text, limit, space):
@@ -30,7 +31,7 @@ def assert_sorted_as_python_does(text, limit, space):
 
 @settings(max_examples=150, deadline=None)
 @given(
-    st.lists(st.sampled_from([b"a", b"b", b"c", b"\0", b"\xff", b"abab", b"cabcab" * 3]), max_size=40),
+    st.lists(st.sampled_from(FRAGMENTS), max_size=40),
     st.integers(1, 30),
     st.sampled_from([TINY, Workspace()]),
 )

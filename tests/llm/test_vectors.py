@@ -112,6 +112,6 @@ def test_groups_of_odd_rows(spark):
     turned = [(n, [np.cos(0.3 * n).item(), np.sin(0.3 * n).item()]) for n in range(3)]
     rows = [*turned, turned[2], (3, [1e300, 0.0]), (4, [-1.0, 0.0]), (None, [1.0, 0.0])]
     table = spark.createDataFrame([*rows, *enumerate(UNUSABLE * 2, 10)], SCHEMA)
-    found = embedding_dedup.embedding_groups(table.withColumns({"kept": F.lit(0), "code": F.lit(1)}))
+    found = embedding_dedup.embedding_groups(table.selectExpr("*", "0 AS kept", "1 AS code"))
     chain = [(0, 2, 0, True), (1, 3, 0, False), (2, 1, 0, False), (3, 2, 0, False)]
     assert sorted(found.collect()) == chain + [(n, 0, n, True) for n in (4, *range(10, 26))]
