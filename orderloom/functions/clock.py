@@ -31,11 +31,6 @@ def utc(*fields: int) -> datetime:
     return datetime(*fields, tzinfo=timezone.utc)
 
 
-def from_micros(micros: int) -> datetime:
-    """A time that a query returned as ``unix_micros``; a timestamp would come back without zone."""
-    return utc(1970, 1, 1) + micros * MICROSECOND
-
-
 def instant(clock: Clock = None) -> Column:
     """The clock as a timestamp column. A datetime without a zone is taken as UTC."""
     if clock is None:

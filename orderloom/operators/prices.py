@@ -32,8 +32,8 @@ def price_analysis(orders: DataFrame) -> DataFrame:
 
     demand = total - cheaper
     exact_earnings = price.try_cast("decimal(24,12)") * demand.cast("decimal(13,0)")
-    earnings = F.coalesce(exact_earnings.cast("double"), price * demand)
-    best = F.max(F.struct(earnings.alias("earnings"), exact_earnings, demand.alias("demand"), price))
+    earnings = F.coalesce(exact_earnings.cast("double"), price * demand).alias("earnings")
+    best = F.max(F.struct(earnings, exact_earnings, demand.alias("demand"), price))
     return (
         placed.join(totals, "product_id")
         .groupBy("product_id", total)

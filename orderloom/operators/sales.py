@@ -216,7 +216,7 @@ def top_products_by_orders(products: DataFrame, n: int = 10) -> DataFrame:
 def slow_moving_products(
     orders: DataFrame, as_of: Clock = None, period: timedelta = 30 * DAY, share: float = 0.5
 ) -> DataFrame:
-    """Products whose orders in the ``period`` up to ``as_of`` fell to ``share`` of the one before."""
+    """Products whose orders in the ``period`` to ``as_of`` fell to ``share`` of the one before."""
     recent = within_last("order_timestamp", period, as_of)
     return (
         orders.filter(within_last("order_timestamp", 2 * period, as_of))

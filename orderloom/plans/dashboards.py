@@ -207,7 +207,7 @@ def refresh_scorecard(
 
 
 def _figures(name: str, member: Column, key: Column | None, now: datetime) -> list[Column]:
-    """The figures of a table that holds the ``member`` rows, or one row for each ``key`` of them."""
+    """The figures of a table that holds the ``member`` rows, or one row per ``key`` of them."""
     total = F.count_if(member) if key is None else F.count_distinct(F.when(member, key))
     recent, latest = F.lit(None).cast("long"), F.lit(None).cast("timestamp")
     if clock := UPDATE_CLOCKS.get(name):

@@ -83,9 +83,9 @@ def restate_gold_tables(
     keys = {DAILY_SALES: ["order_date", "user_id"], PRODUCTS: ["product_id"], USERS: ["user_id"]}
 
     def build_and_restate(view: View) -> tuple[str, DataFrame]:
-        target = join(folder, view.name)
+        target, findings = join(folder, view.name), join(folder, f"{view.name}_changes")
         materialize(view.build(silver.filter(F.col("processed_time") < refreshed_at)), target)
-        changes = upkeep.audit_view(view.build(silver), target, keys[view.name], f"{target}_changes")
+        changes = upkeep.audit_view(view.build(silver), target, keys[view.name], findings)
         totals = spark.read.parquet(target).agg(
             F.count("*").alias("row_count"),
             exact_sum(AMOUNT_COLUMNS[view.name]).alias("amount_total"),

@@ -105,7 +105,7 @@ def materialize_partitioned(
 
 
 def finish_replacing(spark: SparkSession, target: str) -> None:
-    """Complete a replacement of partitions that was cut off, before a writer builds on the table."""
+    """Complete a replacement of partitions that was cut off. Do so before building on them."""
     for marker in storage.find(spark, target, f"{_REPLACEMENT}-*/_SUCCESS"):
         _swap_in(spark, storage.join(target, marker.partition("/")[0]), target)
 

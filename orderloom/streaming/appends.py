@@ -79,7 +79,7 @@ def consume(
     try:
         append_table(counted, target).awaitTermination()
         if not totals.complete.wait(LISTENER_PATIENCE_SECONDS):
-            raise TimeoutError(f"{target} has caught up, but Spark has not reported all its batches")
+            raise TimeoutError(f"{target} has caught up, but not all its batches were reported")
     finally:
         streams.removeListener(totals)
     return Progress(totals.rows["read"], totals.rows["written"])

@@ -21,7 +21,7 @@ BATCH = "_batch"
 class BatchedTable:
     """A Parquet folder that is partitioned by batch number, counted from 0.
 
-    With ``keys`` it has one row for each: the first by ``precedence``, or else the one written last.
+    With ``keys`` it has one row for each: the first by ``precedence``, or else the last written.
     """
 
     def __init__(

@@ -51,9 +51,11 @@ def load_bronze(
         refusals = []
 
         def add_new_fields(lines: DataFrame, _: int) -> None:
+            known = record_schema(spark, target)
             try:
-                store.save(schemas.evolve_schema(record_schema(spark, target), lines, max_new_fields))
+                store.save(schemas.evolve_schema(known, lines, max_new_fields))
             except schemas.TooManyFields as refusal:
+                # An error loses its type on the way through Spark.
                 refusals.append(refusal)
                 raise
 

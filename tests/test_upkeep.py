@@ -102,7 +102,8 @@ def test_a_record_enters_silver_once_whichever_way_it_is_readmitted(spark, tmp_p
 
 def test_readers_of_silver_see_a_repaired_order(spark, tmp_path, monkeypatch):
     raw = [raw_order("o1"), raw_order("o2", record_id=2, user_id=None)]
-    folder = write_export(tmp_path, order_feed=raw, quarantine_fixes=[(1, 2, None, "u2", None, NOW)])
+    fix = (1, 2, None, "u2", None, NOW)
+    folder = write_export(tmp_path, order_feed=raw, quarantine_fixes=[fix])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), feed.layout())
     monkeypatch.setattr(validation, "scratch_folder", lambda *_: warehouse.folder)
     validation.repair_quarantined(spark, folder)
