@@ -104,7 +104,7 @@ class Flows:
         self._declare(table.name, changes)
         return on_each_batch(
             views.current_versions(self.warehouse, table, changes),
-            lambda updates, _: views.take_updates(self.warehouse, table, updates),
+            partial(views.take_updates, self.warehouse, table),
             checkpoint_of(self.warehouse.path(table.name)),
             self.views_every,
             mode="update",

@@ -91,7 +91,7 @@ class MedallionLoad:
 
     def _load_bronze(self, every: str | None = None) -> StreamingQuery | EvolvingQuery:
         config, warehouse = self.config, self.warehouse()
-        for name in warehouse.folders:
+        for name in warehouse.load_folders:
             storage.claim_if_new(self.spark, warehouse.path(name))
         return load_bronze(
             self.spark,

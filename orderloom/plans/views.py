@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import utc_date
+from orderloom.operators.figures import stacked
 from orderloom.plans.layouts import LOAD_CLOCKS, SILVER, NoSuchTable, Upserted, View
-from orderloom.plans.warehouse import DerivedTables, Warehouse
+from orderloom.plans.warehouse import PROGRESS, DerivedTables, Warehouse
 from orderloom.session import in_parallel
 from orderloom.sources import tables
 from orderloom.sources.schemas import PARTITION_DATE
-from orderloom.sources.storage import stage, temporary_folder
+from orderloom.sources.storage import find, join, retire, stage, temporary_folder
+from orderloom.streaming.batches import BATCH, BatchedTable
 
 
 def recompute_views(warehouse: Warehouse, names: Collection[str] = ()) -> None:
@@ -84,16 +86,17 @@ def current_versions(warehouse: Warehouse, table: Upserted, changes: DataFrame)
     return table.feed.usable(changes).groupBy(*table.feed.keys).agg(winner, *dates)
 
 
-def take_updates(warehouse: Warehouse, table: Upserted, updates: DataFrame) -> None:
+def take_updates(warehouse: Warehouse, table: Upserted, updates: DataFrame, batch_id: int) -> None:
     """Merge a batch of :func:`current_versions` into the dates it names, and restate those."""
     spark, key = warehouse.spark, F.struct(*table.feed.keys)
     with temporary_folder(spark, table.name) as scratch:
         updates = stage(updates, "updates", scratch)
+        touched = _touched_dates(warehouse, table, updates, batch_id)
         winners = updates.select("row.*").filter(~table.feed.is_delete())
 
         def merge(clock: str) -> None:
             target = warehouse.dated_path(table.name, clock)
-            dates = [day for (day,) in updates.select(F.explode(clock)).distinct().collect()]
+            dates = [day for (day,) in touched.select(F.explode(clock)).distinct().collect()]
             tables.table_schema(spark, target).save(tables.dated(winners, clock).schema)
             tables.finish_replacing(spark, target)
             others = tables.read_table(spark, target, dates=dates).join(
@@ -106,5 +109,25 @@ def take_updates(warehouse: Warehouse, table: Upserted, updates: DataFrame) -> N
         in_parallel(spark, merge, _clocks_kept(warehouse, table))
 
 
+def _touched_dates(
+    warehouse: Warehouse, table: Upserted, updates: DataFrame, batch_id: int
+) -> DataFrame:
+    """For each clock, lists of the dates on which the updated keys are or may have been stored.
+
+    A placeholder id that is sent every day has been on every date. For the few keys with more than
+    two, each batch therefore leaves a note of where they are now.
+    """
+    spark, clocks = warehouse.spark, _clocks_kept(warehouse, table)
+    notes = BatchedTable(spark, join(warehouse.path(PROGRESS), f"{table.name}_wanderers"))
+    keyed = updates.withColumn("key", F.struct(*table.feed.keys))
+    now = ["key", *(F.array(utc_date(F.col("row")[clock])).alias(clock) for clock in clocks)]
+    wanderers = keyed.filter(F.array_max(F.array(*map(F.size, clocks))) > 2).select(*now)
+    noted = notes.batch(batch_id - 1) if batch_id else wanderers.limit(0)
+    notes.write(batch_id, noted.join(keyed, "key", "left_anti").unionByName(wanderers))
+    retire(spark, notes.folder, find(spark, notes.folder, f"{BATCH}={batch_id - 2}"))
+    others = keyed.join(noted, "key", "left_anti").select("key", *clocks)
+    return stacked([others, noted.join(keyed, "key", "left_semi"), wanderers])
+
+
 def _clocks_kept(warehouse: Warehouse, table: Upserted) -> list[str]:
     return sorted({LOAD_CLOCKS[table.name], *warehouse.layout.clocks(table.name)})

@@ -48,11 +48,15 @@ class Warehouse:
         self.layout = layout
 
     @property
-    def folders(self) -> list[str]:
-        """The names of all subfolders whose contents follow from the source files."""
+    def load_folders(self) -> list[str]:
+        """The names of the subfolders that the load writes."""
         copies = {_dated_name(view.source, view.clock) for view in self.layout.views if view.clock}
-        extras = {READMITTED, REPAIR_OUTCOMES, QUALITY_LOG, PROGRESS, DASHBOARD, SCORECARD}
-        return sorted({*self.layout.names, *copies, *extras})
+        return sorted({*self.layout.names, *copies, QUALITY_LOG, PROGRESS})
+
+    @property
+    def folders(self) -> list[str]:
+        """Those, and the ones that other jobs derive from them."""
+        return [*self.load_folders, READMITTED, REPAIR_OUTCOMES, DASHBOARD, SCORECARD]
 
     def path(self, name: str) -> str:
         return storage.join(self.folder, name)

@@ -111,22 +111,23 @@ def finish_replacing(spark: SparkSession, target: str) -> None:
 
 
 def append_batch(df: DataFrame, target: str, clock: str, batch_id: int) -> list[date | None]:
-    """Add a micro-batch to a :func:`dated` table, and return its dates.
+    """Add a micro-batch to a :func:`dated` table, and return the dates that this changes.
 
     The files bear the batch's number, so a replayed batch takes the place of its first attempt.
     """
     spark, prefix = df.sparkSession, f"batch-{batch_id}-"
     draft = _write_draft(dated(df, clock), target, PARTITION_DATE)
     files = storage.find(spark, draft, "*=*/part-*.parquet")
-    begun = storage.join(target, "_batches", str(batch_id))
+    begun, attempted = storage.join(target, "_batches", str(batch_id)), []
     if storage.exists(spark, begun):
         # Under another clock the first attempt may have fallen on other dates.
-        storage.retire(spark, target, storage.find(spark, target, f"*=*/{prefix}*"))
+        attempted = storage.find(spark, target, f"*=*/{prefix}*")
+        storage.retire(spark, target, attempted)
     else:
         storage.write_text(spark, begun, "")
     storage.move_all(spark, draft, target, files, lambda file: file.replace("/", f"/{prefix}"))
     storage.discard(spark, draft)
-    return _dates_in(sorted({file.partition("/")[0] for file in files}))
+    return _dates_in(sorted({file.partition("/")[0] for file in files + attempted}))
 
 
 def write_once(df: DataFrame, target: str) -> bool:

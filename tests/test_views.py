@@ -80,6 +80,19 @@ def test_one_new_order_opens_no_other_date_of_the_daily_tables(spark, new_load,
     assert_gold_is_current(load.run())
 
 
+def test_an_id_that_is_sent_every_day_touches_only_its_last_date(new_load, landing):
+    def load_on(day):
+        land(landing, f"{day}.json", [order("placeholder"), order(f"o{day}")])
+        return new_load(clock=NOW.replace(day=day)).run()
+
+    for day in (1, 2, 3):
+        deduped = Path(load_on(day).path(layouts.DEDUPED))
+    with unreadable(deduped.glob("*=2025-06-0[12]/*.parquet")):
+        warehouse = load_on(4)
+    assert sorted(values(warehouse.table(layouts.HOURLY), "orders_count")) == [1, 1, 1, 2]
+    assert_gold_is_current(warehouse)
+
+
 def test_an_order_that_moves_to_another_date_and_user_leaves_no_trace(new_load, landing):
     land(landing, "1.json", [order("o1", order_timestamp="2025-06-01"), order("o2", user_id="u2")])
     new_load(clock=NOW - DAY, layout="upsert").run()
