@@ -75,9 +75,12 @@ def awkward_run_log(rng):
 def awkward_dir(tmp_path_factory):
     rng = random.Random(7)
     feed = list(awkward_feed(rng))
+    # Rows with one change_id are copies, so the operation follows from the id.
+    operations = ["INSERT", "update", "DELETE", None]
     changes = [
-        {**row, "change_id": row["record_id"], "order_timestamp": NOW, "operation_type": operation}
-        for row, operation in zip(feed, ["INSERT", "update", "DELETE", None] * 20)
+        {**row, "change_id": n, "order_timestamp": NOW, "operation_type": operations[n % 4]}
+        for row in feed[:80]
+        for n in [row["record_id"]]
     ]
     fixes = [
         (n, rng.randrange(320), rng.choice([None, ""]), rng.choice([None, "u9"]), amount, NOW)
