@@ -12,6 +12,8 @@ from orderloom.llm.kneser_ney import KneserNeyModel
 from orderloom.sources import storage
 
 MIN_TRUSTED_TEXTS = 5
+# So many trusted ids are sent to the texts. With more, the texts are shuffled to the ids.
+MOST_BROADCAST_IDS = 8_000_000
 
 
 def judge_quality(
@@ -73,6 +75,8 @@ def _verdicts(
     """One row per distinct text that could be scored, stored for the rest of the application."""
     texts, scores = docs.select("doc_id", "lang", "text", _text_key()), []
     trusted_ids, trusted_keys = trusted_ids.select("doc_id"), []
+    if trusted_ids.count() <= MOST_BROADCAST_IDS:
+        trusted_ids = F.broadcast(trusted_ids)
     in_first_half = hash_part(2, "text") == 0
     with storage.temporary_folder(docs.sparkSession, "quality") as results:
         for half in (in_first_half, ~in_first_half):

@@ -66,8 +66,9 @@ def test_rare_words_become_shapes_and_runs_become_stutters():
 
 
 def test_sharded_scores_equal_the_textbook_model(spark, monkeypatch):
-    for name, value in {"WORDS_PER_SHARD": 2000, "LOOKUPS_PER_TASK": 2500, "LOAD_SAMPLE": 1.0}.items():
-        monkeypatch.setattr(kneser_ney, name, value)
+    monkeypatch.setattr(kneser_ney, "WORDS_PER_SHARD", 2000)
+    monkeypatch.setattr(kneser_ney, "LOOKUPS_PER_TASK", 2500)
+    monkeypatch.setattr(kneser_ney, "LOAD_SAMPLE", 1.0)
     sample = [row for row in sample_rows("documents") if len(row["text"]) < 1500]
     rows = [(r["doc_id"], {"es": None}.get(r["lang"], r["lang"]), r["text"]) for r in sample]
     schema, trusted = "text_key long, lang string, text string", rows[::2]
@@ -83,11 +84,12 @@ def test_sharded_scores_equal_the_textbook_model(spark, monkeypatch):
         total = sum(textbook.probability((BEGIN, BEGIN, word)) for word in range(1, n_tokens))
         assert total == pytest.approx(1)
         for key, sentence in own.items():
-            expected[key] = lang, len(sentence) + 1, pytest.approx(textbook.log_perplexity(sentence))
+            log_perplexity = pytest.approx(textbook.log_perplexity(sentence))
+            expected[key] = lang, len(sentence) + 1, log_perplexity
     assert len(scored) == len(rows) and found == expected
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, monkeypatch):
     good = [(n, "en" if n % 2 else None, prose(n, 200, 300)) for n in range(60)]
     odd = {
         (100, "en", None): False,
@@ -107,6 +109,8 @@ def test_odd_rows(spark):
     expected = [(row[0], True) for row in good] + [(row[0], kept) for row, kept in odd.items()] * 2
     assert Counter((row.doc_id, row.kept) for row in verdicts) == Counter(expected)
     assert {row.doc_id for row in verdicts if row.perplexity is None} == {100, 101, 102, 103}
+
+    monkeypatch.setattr(quality, "MOST_BROADCAST_IDS", 0)
     kept = quality.drop_low_quality(docs, trusted)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter(n for n, ok in expected if ok)
