@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
 from orderloom.llm.frames import settle
 
 MAX_LANGUAGES = 256
+CLASSES_PER_DOUBLING = 16
 TEXT_BYTES_PER_STEP = 6 << 20
+COUNTS = "lang string, word string, n long"
 
 # A stutter is a word that equals the two before it. Real text has few, and filler many.
 BEGIN, END, STUTTER, FIRST_SHAPE = range(4)
@@ -35,28 +38,32 @@ class Vocabulary:
 
     @classmethod
     def learn(cls, texts: DataFrame, size: int, scratch: str | None = None) -> Vocabulary:
-        """Per ``lang``, all words above the lowest count, at least 1, that at most ``size`` pass."""
-        counted = texts.select("lang", "text").mapInArrow(_count, "lang string, word string, n long")
+        """Per ``lang``, at most ``size`` of the most frequent words, each seen twice or more.
+
+        Counts are put into narrow classes, which are taken or left whole, so nothing is ranked.
+        """
+        counted = texts.select("lang", "text").mapInArrow(_count, COUNTS)
         counts = settle(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), scratch)
-        as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-        languages = (
-            counts.groupBy("lang", "n")
-            .count()
-            .withColumn("too_rare", F.when(as_frequent > size, F.col("n")).otherwise(1))
-            .groupBy("lang")
-            .agg(F.max("too_rare").alias("bar"), F.sum(F.col("n") * F.col("count")).alias("total"))
-            .orderBy("lang")
-            .take(MAX_LANGUAGES + 1)
+        classes = (
+            counts.groupBy("lang", F.floor(F.log2("n") * CLASSES_PER_DOUBLING))
+            .agg(F.count("*").alias("words"), F.max("n").alias("most"), F.sum("n").alias("total"))
+            .take(MAX_LANGUAGES * 64 * CLASSES_PER_DOUBLING + 1)
         )
+        languages = sorted({row.lang for row in classes}, key=repr)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"One model holds at most {MAX_LANGUAGES} languages")
+        taken, too_rare = Counter(), dict.fromkeys(languages, 1)
+        for row in sorted(classes, key=lambda row: -row.most):
+            taken[row.lang] += row.words
+            if taken[row.lang] > size:
+                too_rare[row.lang] = max(too_rare[row.lang], row.most)
         bar = F.when(F.lit(False), 0)
-        for row in languages:
-            bar = bar.when(F.col("lang").eqNullSafe(row.lang), row.bar)
+        for language, count in too_rare.items():
+            bar = bar.when(F.col("lang").eqNullSafe(language), count)
         known = counts.filter(F.col("n") > bar).toArrow()
         known = known.sort_by([("n", "descending"), ("word", "ascending")])
-        words = [_in_language(known, row.lang)["word"].combine_chunks() for row in languages]
-        return cls([row.lang for row in languages], words, sum(row.total for row in languages))
+        words = [_in_language(known, language)["word"].combine_chunks() for language in languages]
+        return cls(languages, words, sum(row.total for row in classes))
 
     @property
     def n_tokens(self) -> np.ndarray:
@@ -80,7 +87,9 @@ class Vocabulary:
             yield number, rows, tokens, np.diff(offsets)
 
 
-def _in_language(rows: pa.RecordBatch | pa.Table, language: str | None) -> pa.RecordBatch | pa.Table:
+def _in_language(
+    rows: pa.RecordBatch | pa.Table, language: str | None
+) -> pa.RecordBatch | pa.Table:
     return rows.filter(pc.is_in(rows["lang"], pa.array([language], pa.string())))
 
 
