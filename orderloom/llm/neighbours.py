@@ -23,6 +23,7 @@ from orderloom.sources import storage
 # A task searches one cell of neighbouring leaves for one block of queries.
 CELL_NUMBERS = 1 << 20
 QUERIES_PER_BLOCK = 2048
+VISITS_PER_TASK = 1_000_000
 ROWS_PER_PRODUCT = 512
 MOST_CANDIDATES = 1 << 19
 MIN_SAMPLE_PER_LEAF = 8
@@ -171,7 +172,8 @@ class TreeIndex:
         rows = self.rows.mapInArrow(to_cells, f"{self.rows.schema.toDDL()}, cell long")
         rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         probe_schema = f"{queries.rows.schema.toDDL()}, leaves array<int>, cell long"
-        probes = queries.rows.mapInArrow(to_probes, probe_schema)
+        n_tasks = part_count(spark, queries.count * visits, VISITS_PER_TASK)
+        probes = queries.rows.repartition(n_tasks, "vec_id").mapInArrow(to_probes, probe_schema)
         probes = probes.withColumn("block", hash_part(n_blocks, "vec_id"))
         meetings = rows.groupBy("cell", "block").cogroup(probes.groupBy("cell", "block"))
         return meetings.applyInArrow(scan, from_arrow_schema(FOUND))
