@@ -45,6 +45,8 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Opening a local file costs next to nothing, so tasks are best balanced by bytes.
     "spark.sql.files.openCostInBytes": "256k",
+    # Creating a local file is slow, so even a small table with many dates should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Streams that share a class loader share compiled code, also from one start to the next.
     "spark.sql.artifact.isolation.enabled": "false",
 }

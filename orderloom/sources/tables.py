@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from datetime import date, datetime
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def materialize_partitioned(
 def finish_replacing(spark: SparkSession, target: str) -> None:
     """Complete a replacement of partitions that was cut off. Do so before building on them."""
     for marker in storage.find(spark, target, f"{_REPLACEMENT}-*/_SUCCESS"):
-        _swap_in(spark, storage.join(target, marker.partition("/")[0]), target)
+        _swap_in(spark, storage.join(target, dirname(marker)), target)
 
 
 def append_batch(df: DataFrame, target: str, clock: str, batch_id: int) -> list[date | None]:
@@ -125,9 +126,14 @@ def append_batch(df: DataFrame, target: str, clock: str, batch_id: int) -> list[
         storage.retire(spark, target, attempted)
     else:
         storage.write_text(spark, begun, "")
-    storage.move_all(spark, draft, target, files, lambda file: file.replace("/", f"/{prefix}"))
+    numbered = {file: file.replace("/", f"/{prefix}") for file in files}
+    storage.move_all(spark, draft, draft, files, numbered.get)
+    # The folder of a new date moves as a whole.
+    stored = set(storage.find(spark, target, "*=*"))
+    moves = {file if dirname(file) in stored else dirname(file) for file in numbered.values()}
+    storage.move_all(spark, draft, target, moves)
     storage.discard(spark, draft)
-    return _dates_in(sorted({file.partition("/")[0] for file in files + attempted}))
+    return _dates_in(sorted(set(map(dirname, files + attempted))))
 
 
 def write_once(df: DataFrame, target: str) -> bool:
