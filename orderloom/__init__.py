@@ -8,4 +8,4 @@
 ``queries``    ready-made answers over a folder of exported tables
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
