@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +30,7 @@ from orderloom.llm.signature_tree import Member, link_groups
 from orderloom.llm.tally import ChunkedCorpus, Tally
 from orderloom.sources import storage
 
+# Powers of two, so that shares of a tile add up exactly, in whatever order.
 TILE_SHINGLES = 1 << 18
 TILE_DOCUMENTS = 512
 
@@ -38,7 +39,8 @@ PROFILES = pa.schema(
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
         # The rest is null for a document with too many shingles of its own to resemble any other.
-        "digest": pa.binary(),
+        # One that equals an earlier document of its chunk has only that one's id.
+        "copy_of": pa.int64(),
         "shared": pa.binary(),
         "n_shared": pa.int64(),
         "blocks": pa.list_(pa.int64()),
@@ -77,19 +79,18 @@ def jaccard_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> D
     with storage.temporary_folder(docs.sparkSession, "jaccard") as scratch:
         keys_of, describe = partial(_shingles, words=words), partial(_profiles, threshold=least)
         profiles = settle(ChunkedCorpus.of(docs).with_tally(keys_of, describe, PROFILES), scratch)
-        candidates = profiles.filter(F.col("digest").isNotNull())
-        distinct = candidates.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        copies = candidates.select("digest", F.col("doc_id").alias("a")).join(
-            distinct.toDF("digest", "b"), "digest"
-        )
-        members = settle(_block_members(candidates.join(distinct, distinct.columns)), scratch)
-
-        links = copies.select("a", "b").union(_search(_tiles(members), candidates, least))
-        components = connected_components(links, scratch)
-        cells = settle(_straggler_cells(members, components), scratch)
-        if not cells.isEmpty():
-            links = components.toDF("a", "b").union(_search(cells, candidates, least))
-            components = connected_components(links, scratch)
+        members = _block_members(profiles)
+        n_tiles = F.ceil(F.sum("load")).cast("int").alias("tiles")
+        large = members.groupBy("block").agg(n_tiles).filter("tiles > 1")
+        members = members.join(settle(large, scratch), "block", "left")
+        links = profiles.select("doc_id", "copy_of").dropna().toDF("a", "b")
+        components = connected_components(links.union(_search(_tiles(members), least)), scratch)
+
+        members = with_component(members.dropna(subset=["tiles"]), "doc_id", components)
+        members = members.withColumnRenamed("component_id", "label")
+        if not (open_blocks := settle(_open_blocks(members), scratch)).isEmpty():
+            links = _search(_straggler_cells(members.join(open_blocks, "block")), least)
+            components = connected_components(links.union(components), scratch)
         return settle(with_component(profiles.select("doc_id", "n_shingles"), "doc_id", components))
 
 
@@ -124,41 +125,34 @@ def _shingles(chunk: pa.RecordBatch, words: int) -> Shingles:
 
 def _profiles(chunk: pa.RecordBatch, keys: Shingles, tally: Tally, threshold: Fraction) -> pa.Table:
     offsets = np.searchsorted(keys.rows, np.arange(len(chunk) + 1)).tolist()
-    profiles = []
+    profiles, originals = [], {}
     for doc_id, (start, stop) in zip(chunk["doc_id"].to_pylist(), pairwise(offsets)):
-        profile = {"doc_id": doc_id, "n_shingles": stop - start}
+        profiles.append(profile := {"doc_id": doc_id, "n_shingles": stop - start})
         shared = start + np.flatnonzero(tally.counts[start:stop] > 1)
         least_overlap = -(-(stop - start) * threshold.numerator // threshold.denominator)
-        if doc_id is not None and 0 < least_overlap <= len(shared):
-            by_rarity = shared[np.argsort(tally.counts[shared], kind="stable")]
-            prefix = by_rarity[: len(shared) - least_overlap + 1]
-            profile |= {
-                "digest": xxhash.xxh3_128_digest(keys.hashes[start:stop].tobytes()),
-                "shared": keys.hashes[shared].tobytes(),
-                "n_shared": len(shared),
-                "blocks": np.unique(tally.owners[prefix]).tolist(),
-            }
-        profiles.append(profile)
+        if doc_id is None or not 0 < least_overlap <= len(shared):
+            continue
+        if (whole_set := keys.hashes[start:stop].tobytes()) in originals:
+            profile["copy_of"] = originals[whole_set]
+            continue
+        originals[whole_set] = doc_id
+        by_rarity = shared[np.argsort(tally.counts[shared], kind="stable")]
+        blocks = np.unique(tally.owners[by_rarity[: len(shared) - least_overlap + 1]])
+        profile |= {"shared": keys.hashes[shared].tobytes(), "n_shared": len(shared)}
+        profile["blocks"] = blocks.tolist()
     return pa.Table.from_pylist(profiles, PROFILES)
 
 
-def _block_members(candidates: DataFrame) -> DataFrame:
-    """The members of all blocks of two or more, with their ``load`` as a share of a tile."""
+def _block_members(profiles: DataFrame) -> DataFrame:
+    """One row per document and ``block``, with its ``load`` as a share of a tile."""
     load = F.greatest(F.col("n_shared") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
-    members = candidates.select(
-        "doc_id", "digest", "n_shingles", F.explode("blocks").alias("block"), load.alias("load")
-    )
-    blocks = members.groupBy("block").agg(F.count("*").alias("n"), _tile_count().alias("tiles"))
-    return members.join(blocks.filter(F.col("n") > 1).drop("n"), "block")
-
-
-def _tile_count() -> Column:
-    # Summed as decimals, so that a retried task cannot arrive at another count.
-    return F.ceil(F.sum(F.least("load", F.lit(1.0)).cast("decimal(8,6)"))).cast("int")
+    load, block = F.least(load, F.lit(0.25)).alias("load"), F.explode("blocks").alias("block")
+    return profiles.select("doc_id", "n_shingles", "shared", load, block)
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """One cell for a small block; two independent layers of tiles for a large one."""
+    members = members.fillna(1, "tiles")
     layers = F.sequence(F.lit(0), (F.col("tiles") > 1).cast("int"))
     return members.withColumn("layer", F.explode(layers)).withColumns(
         {
@@ -170,26 +164,32 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _straggler_cells(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Cells in which each straggler of a large block meets every member of that block once."""
-    members = with_component(members.filter(F.col("tiles") > 1), "doc_id", components)
-    members = members.withColumnRenamed("component_id", "label")
-    groups = members.groupBy("block", "label").count()
-    main = groups.groupBy("block").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    stragglers = members.join(main, ["block", "label"], "left_anti")
-    heights = stragglers.groupBy("block").agg(_tile_count().alias("height"))
+def _open_blocks(members: DataFrame) -> DataFrame:
+    """The blocks with several groups: the ``main`` one, and the tiles that the others fill."""
+    groups = members.groupBy("block", "label").agg(F.sum("load").alias("load"))
+    main = F.max(F.struct("load", "label"))
+    height = F.greatest(F.ceil(F.sum("load") - main["load"]).cast("int"), F.lit(1))
+    blocks = groups.groupBy("block").agg(
+        main["label"].alias("main"), F.when(F.count("*") > 1, height).alias("height")
+    )
+    return blocks.dropna()
+
+
+def _straggler_cells(members: DataFrame) -> DataFrame:
+    """A grid in which each member outside its block's main group meets every member once."""
 
     def spread(rows: DataFrame, own: tuple[str, str], every: tuple[str, str]) -> DataFrame:
-        placed = rows.join(heights, "block").withColumn(own[0], hash_part(F.col(own[1]), "doc_id"))
+        placed = rows.withColumn(own[0], hash_part(F.col(own[1]), "doc_id"))
         return placed.withColumn(every[0], F.explode(F.sequence(F.lit(0), F.col(every[1]) - 1)))
 
     rows, columns = ("row", "height"), ("column", "tiles")
-    seekers = spread(stragglers, rows, columns).withColumn("is_other", F.lit(False))
+    stragglers = spread(members.filter(F.col("label") != F.col("main")), rows, columns)
     others = spread(members, columns, rows).withColumn("is_other", F.lit(True))
-    return seekers.unionByName(others).withColumn("layer", F.lit(0))
+    cells = stragglers.withColumn("is_other", F.lit(False)).unionByName(others)
+    return cells.withColumn("layer", F.lit(0))
 
 
-def _search(cells: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+def _search(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """Links that span the groups of similar documents in each cell: fewer than it has members."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,12 +198,11 @@ def _search(cells: DataFrame, candidates: DataFrame, threshold: Fraction) -> Dat
             for entry in cell.select(["is_other", "label", "n_shingles", "shared"]).to_pylist():
                 shared = np.frombuffer(entry["shared"], np.uint64)
                 sides[entry["is_other"]].append(Member(entry["label"], entry["n_shingles"], shared))
-            if links := link_groups(sides[0], sides[1] or None, threshold):
+            if sides[0] and (links := link_groups(sides[0], sides[1] or None, threshold)):
                 yield pa.record_batch(list(zip(*links)), schema=LINKS)
 
     return (
-        cells.join(candidates.select("doc_id", "digest", "shared"), ["doc_id", "digest"])
-        .select(*CELL, "is_other", "label", "n_shingles", "shared")
+        cells.select(*CELL, "is_other", "label", "n_shingles", "shared")
         .repartition(*CELL)
         .sortWithinPartitions(*CELL)
         .mapInArrow(search, from_arrow_schema(LINKS))
