@@ -12,10 +12,15 @@ def repeated_list(value: str, times: str) -> Column:
     Counting first means that a value is shuffled and sorted once, however often it occurs; the
     repeats exist only in the finished row.
     """
-    counted = F.when(F.col(value).isNotNull(), F.struct(value, times))
-    return F.flatten(
-        F.transform(
-            F.sort_array(F.collect_list(counted)),
-            lambda run: F.array_repeat(run[value], run[times].cast("int")),
-        )
-    )
+    runs = F.when(F.col(value).isNotNull(), counted(F.col(value), F.col(times)))
+    return spelled_out(F.collect_list(runs))
+
+
+def counted(value: Column, times: Column) -> Column:
+    return F.struct(value.alias("value"), times.cast("int").alias("times"))
+
+
+def spelled_out(runs: Column) -> Column:
+    """An array of :func:`counted` values, sorted and then repeated."""
+    repeats = F.transform(F.sort_array(runs), lambda run: F.array_repeat(run.value, run.times))
+    return F.flatten(repeats)

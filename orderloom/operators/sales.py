@@ -23,7 +23,7 @@ from orderloom.functions.clock import (
     utc_hour,
     within_last,
 )
-from orderloom.functions.lists import repeated_list
+from orderloom.functions.lists import counted, spelled_out
 from orderloom.functions.money import (
     cents,
     exact_sum,
@@ -33,6 +33,9 @@ from orderloom.functions.money import (
 )
 from orderloom.operators.ranking import Order, top_rows
 
+# The statuses that nearly all orders have. Any other text is handled too, at a higher cost.
+USUAL_STATUSES = ("pending", "completed", "cancelled", "refunded")
+
 
 def _sum_and_mean(sum_name: str, mean_name: str) -> tuple[Column, Column]:
     total = exact_sum("amount")
@@ -46,37 +49,33 @@ def _newest_hour_first() -> Order:
 def gold_daily_user_sales(orders: DataFrame) -> DataFrame:
     """What each customer ordered and spent on each day.
 
-    One pass counts a user-day's orders by status and by product, which spreads a very busy one over
-    many tasks. The list of statuses is sorted as counts and spelled out only in the finished row.
+    Orders are totalled by product first, which spreads a very busy user-day over many tasks. The
+    usual statuses are counted rather than collected, sorted as counts, and spelled out only in the
+    finished row. A report that does not ask for the list does not even read the statuses.
     """
-    user_day = ["order_date", "user_id"]
-    keys = [*user_day, "status", "product_id"]
-    parts = (
-        orders.withColumn("order_date", utc_date("order_timestamp"))
-        .groupingSets([[*user_day, "status"], [*user_day, "product_id"]], *keys)
-        .agg(
-            (F.grouping("status") == 0).alias("by_status"),
-            F.count("*").alias("orders"),
-            F.count("amount").alias("amounts"),
-            exact_sum("amount").alias("sales"),
-            F.min("amount").alias("least"),
-            F.max("amount").alias("greatest"),
-            F.max("processed_time").alias("processed_time"),
-        )
+    status, user_day = F.col("status"), ["order_date", "user_id"]
+    dated = orders.withColumn("order_date", utc_date("order_timestamp"))
+    by_product = dated.groupBy(*user_day, "product_id").agg(
+        F.count("*").alias("orders"),
+        F.count("amount").alias("amounts"),
+        exact_sum("amount").alias("sales"),
+        F.min("amount").alias("least"),
+        F.max("amount").alias("greatest"),
+        F.max("processed_time").alias("processed_time"),
+        *(F.count_if(status == name).alias(name) for name in USUAL_STATUSES),
+        F.collect_list(F.when(~status.isin(*USUAL_STATUSES), status)).alias("unusual"),
     )
-
-    def once(name: str) -> Column:
-        return F.when(F.col("by_status"), F.col(name))
-
-    total = exact_sum(once("sales"))
-    return parts.groupBy(*user_day).agg(
-        F.sum(once("orders")).alias("total_orders"),
+    usual = F.array(*(counted(F.lit(name), F.sum(name)) for name in USUAL_STATUSES))
+    unusual = F.transform(F.flatten(F.collect_list("unusual")), lambda s: counted(s, F.lit(1)))
+    total = exact_sum("sales")
+    return by_product.groupBy(*user_day).agg(
+        F.sum("orders").alias("total_orders"),
         total.alias("total_sales"),
-        F.try_divide(total, F.sum(once("amounts"))).alias("avg_order_value"),
+        F.try_divide(total, F.sum("amounts")).alias("avg_order_value"),
         F.min("least").alias("min_order_value"),
         F.max("greatest").alias("max_order_value"),
         F.count("product_id").alias("unique_products"),
-        repeated_list("status", "orders").alias("order_statuses"),
+        spelled_out(F.concat(usual, unusual)).alias("order_statuses"),
         F.max("processed_time").alias("last_updated"),
     )
 
