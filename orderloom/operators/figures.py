@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,5 +49,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def collected(figures: DataFrame) -> DataFrame:
     """Compute a result of a few rows once, for several readers."""
-    rows = [row.values() for row in figures.toArrow().to_pylist()]
+    rows = [
+        [value.astimezone(timezone.utc) if isinstance(value, datetime) else value for value in row]
+        for row in figures.collect()
+    ]
     return literal_table(figures.sparkSession, rows, figures.schema.toDDL())
