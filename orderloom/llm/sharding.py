@@ -141,6 +141,20 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     )
 
 
+def moved_records(records: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
+    """The records that change shards between two versions, with ``old_shard`` and ``shard``.
+
+    This is a filter on the slot, so nothing is shuffled. Input columns of those names are replaced;
+    repeated rows and rows with a null key move with their slot like any other.
+    """
+    rules = [(len(m.shard_of_slot), m.key, m.group, m.spread_groups) for m in (old, new)]
+    if rules[0] != rules[1]:
+        raise ValueError("These are not versions of one map: they put records into different slots")
+    slot = F.col("slot")
+    moved = boxed(records, slot=new.slot()).filter(old.shard(slot) != new.shard(slot))
+    return unboxed(moved, old_shard=old.shard(slot), shard=new.shard(slot))
+
+
 def write_shards(records: DataFrame, slot_map: SlotMap, target: str) -> None:
     """Write one folder ``shard=N`` per shard below a new target, in files of adjacent positions."""
     order = ["shard", "position"]

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import queries
-from orderloom.llm.sharding import SlotMap, assign_shards, plan_shards, rebalance, write_shards
+from orderloom.llm.sharding import (
+    SlotMap,
+    assign_shards,
+    moved_records,
+    plan_shards,
+    rebalance,
+    write_shards,
+)
 from tests.llm.support import assert_native, in_any_order, sample_rows
 from tests.support import sample_dir
 
@@ -47,6 +54,21 @@ def test_rebalancing_moves_only_what_it_must(records, n_shards):
     assert len(loads) == n_shards and max(loads.values()) < 1.03 * min(loads.values())
 
 
+def test_two_versions_tell_which_records_to_move(records):
+    first = plan_shards(records, 10, "id", "size", "group")
+    second = rebalance(records, first, 11)
+    before, after = (
+        dict(assign_shards(records, m).select("id", "shard").collect()) for m in (first, second)
+    )
+    moved = moved_records(records.withColumn("shard", F.lit("mine")), first, second)
+    expected = [(n, before[n], after[n]) for n in range(9000) if before[n] != after[n]]
+    assert sorted(moved.select("id", "old_shard", "shard").collect()) == expected
+    assert 0 < len(expected) < 9000 / 10
+    assert moved_records(records.limit(0), first, second).isEmpty()
+    with pytest.raises(ValueError):
+        moved_records(records, first, plan_shards(records, 11, "id", "size"))
+
+
 def test_versions_are_kept_and_shards_written(spark, records, tmp_path):
     maps, target = str(tmp_path / "maps"), str(tmp_path / "shards")
     first = plan_shards(records, 3, "id", "size", "group")
