@@ -18,6 +18,7 @@ from orderloom.llm import arrays
 from orderloom.llm.frames import hash_part, part_count, settle
 from orderloom.llm.kmeans_tree import KMeansTree
 from orderloom.llm.vectors import Vectors, as_matrix
+from orderloom.session import setting
 from orderloom.sources import storage
 
 # A task searches one cell of neighbouring leaves for one block of queries.
@@ -27,6 +28,8 @@ VISITS_PER_TASK = 1_000_000
 ROWS_PER_PRODUCT = 512
 MOST_CANDIDATES = 1 << 19
 MIN_SAMPLE_PER_LEAF = 8
+# Up to this rank, Spark cuts each group of a ranking short before it shuffles the rows.
+EARLY_CUT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double", "leaf": "int32"})
 
@@ -66,9 +69,9 @@ def nearest_neighbours(
         asked = Vectors.usable(queries, scratch, vectors.dimension)
         found = spark.createDataFrame([], from_arrow_schema(FOUND))
         if vectors.count and asked.count:
-            index = TreeIndex.build(vectors, sample_size, scratch=scratch)
+            index = TreeIndex.build(vectors, sample_size, scratch=scratch).contenders(k, scratch)
             visits = index.calibrate(asked, k, recall, calibration_queries).visits
-            found = index.search(asked, k, visits)
+            found = index.search(asked, k, visits, scratch)
         return settle(_ranked(found, k).select("query_id", "rank", "vec_id", "score"))
 
 
@@ -94,10 +97,24 @@ class TreeIndex:
                 yield batch.append_column("leaf", pa.array(leaves))
 
         schema = vectors.rows.withColumn("leaf", F.lit(None).cast("int")).schema
-        rows = settle(vectors.rows.mapInArrow(place, schema), scratch)
+        return cls.of(tree, settle(vectors.rows.mapInArrow(place, schema), scratch))
+
+    @classmethod
+    def of(cls, tree: KMeansTree, rows: DataFrame) -> TreeIndex:
         sizes = dict(rows.groupBy("leaf").count().collect())
         return cls(tree, rows, np.array([sizes.get(node, 0) for node in range(len(tree.centres))]))
 
+    def contenders(self, k: int, scratch: str | None = None) -> TreeIndex:
+        """The rows that can be among the best ``k`` of any query.
+
+        Equal vectors tie and ties go to the smaller id, so a copy with ``k + 1`` earlier ones loses
+        even if one of those is the query. A crowd of copies thus costs no more than a few rows.
+        """
+        place = F.row_number().over(Window.partitionBy("leaf", "embedding").orderBy("vec_id"))
+        early = self.rows.withColumn("place", place).filter(F.col("place") <= k + 1).drop("place")
+        with setting(self.rows.sparkSession, EARLY_CUT, str(k + 1)):
+            return self.of(self.tree, settle(early, scratch))
+
     def calibrate(self, queries: Vectors, k: int, recall: float, most_queries: int) -> Calibration:
         """Widen the search until it covers ``recall`` of the true neighbours of some queries."""
         ids, matrix = queries.sample(most_queries)
@@ -119,15 +136,14 @@ class TreeIndex:
             visits = math.ceil(1.05 * visits)
         return Calibration(visits, float(reached))
 
-    def search(self, queries: Vectors, k: int, visits: int) -> DataFrame:
+    def search(self, queries: Vectors, k: int, visits: int, scratch: str) -> DataFrame:
         """The best ``k`` of each cell, among a query's first ``visits`` leaves.
 
         A query goes on to further leaves until it has seen more than ``k`` rows. A leaf that is
-        larger than a cell, such as a crowd of copies, is spread over several.
+        larger than a cell, such as a crowd of near copies, is spread over several.
         """
         spark, tree, sizes = self.rows.sparkSession, self.tree, self.leaf_sizes
         n_cells = part_count(spark, sizes.sum() * tree.centres.shape[1], CELL_NUMBERS)
-        n_blocks = math.ceil(queries.count / QUERIES_PER_BLOCK)
         cell_rows = math.ceil(sizes.sum() / n_cells)
         first_cell, cell_count = arrays.offsets_of(sizes) // cell_rows, -(-sizes // cell_rows)
 
@@ -170,15 +186,29 @@ class TreeIndex:
             return pa.table(best.result())
 
         rows = self.rows.mapInArrow(to_cells, f"{self.rows.schema.toDDL()}, cell long")
-        rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         probe_schema = f"{queries.rows.schema.toDDL()}, leaves array<int>, cell long"
         n_tasks = part_count(spark, queries.count * visits, VISITS_PER_TASK)
         probes = queries.rows.repartition(n_tasks, "vec_id").mapInArrow(to_probes, probe_schema)
-        probes = probes.withColumn("block", hash_part(n_blocks, "vec_id"))
+        rows, probes = in_blocks(rows, settle(probes, scratch), scratch)
         meetings = rows.groupBy("cell", "block").cogroup(probes.groupBy("cell", "block"))
         return meetings.applyInArrow(scan, from_arrow_schema(FOUND))
 
 
+def in_blocks(rows: DataFrame, probes: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the queries of each ``cell`` into blocks, and give every ``block`` the cell's rows.
+
+    A cell is shipped as often as its own visitors require, and not at all if it has none.
+    """
+    needed = F.ceil(F.count("*") / QUERIES_PER_BLOCK).cast("int").alias("blocks")
+    # Stored, the table has a known size: Spark broadcasts it if small, or else splits hot cells.
+    demand, blocks = settle(probes.groupBy("cell").agg(needed), scratch), F.col("blocks")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return (
+        rows.join(demand, "cell").withColumn("block", every_block).drop("blocks"),
+        probes.join(demand, "cell").withColumn("block", hash_part(blocks, "vec_id")).drop("blocks"),
+    )
+
+
 class _Best:
     """The best rows for a block of queries.
 
@@ -189,12 +219,8 @@ class _Best:
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, rows: pa.Table, k: int) -> None:
         rows = rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
         vectors = as_matrix(rows["embedding"])
-        # Of equal vectors, only the first k + 1 ids can ever be among a query's best.
-        copy_of = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-        order, copies = np.argsort(copy_of, kind="stable"), np.bincount(copy_of)
-        useful = np.sort(order[arrays.ranges(np.zeros_like(copies), copies) <= k])
-        self.leaves, self._ids = rows["leaf"].to_numpy()[useful], rows["vec_id"].to_numpy()[useful]
-        self._vectors, self._query_ids, self._queries = vectors[useful], query_ids, queries
+        self.leaves, self._ids = rows["leaf"].to_numpy(), rows["vec_id"].to_numpy()
+        self._vectors, self._query_ids, self._queries = vectors, query_ids, queries
         self._margin = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
         self._k, self._top = k, np.full((len(queries), k), -np.inf)
         self._shortlist, self._listed = [np.empty((2, 0), np.int64)], 0

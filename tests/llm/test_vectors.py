@@ -62,6 +62,27 @@ def test_clustered_vectors_need_few_leaves_and_more_recall_needs_more(spark):
     assert low.visits < high.visits < np.count_nonzero(index.leaf_sizes) / 10
 
 
+def test_a_cell_is_shipped_only_as_often_as_its_own_visitors_need(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 100)
+    rows = spark.range(3).selectExpr("id AS vec_id", "id AS cell")
+    probes = spark.range(1010).selectExpr("id AS vec_id", "id DIV 1000 AS cell")
+    rows, probes = neighbours.in_blocks(rows, probes, str(tmp_path))
+    meetings = sorted(rows.select("cell", "block").collect())
+    assert meetings == [*((0, block) for block in range(10)), (1, 0)]
+    visitors = sorted(probes.groupBy("cell", "block").count().collect())
+    assert [row[:2] for row in visitors] == meetings
+    assert sum(row[2] for row in visitors) == 1010 and max(row[2] for row in visitors) < 150
+
+
+def test_a_crowd_of_copies_is_searched_as_its_first_few_and_answered_exactly(spark):
+    matrix = np.array([[3.0, 1.0]] * 500 + [[-1.0, 2.0]] * 100)
+    table = table_of(spark, matrix)
+    index = neighbours.TreeIndex.build(Vectors.usable(table, None), sample_size=100)
+    assert (index.leaf_sizes.sum(), index.contenders(5).leaf_sizes.sum()) == (600, 12)
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id % 20 = 0"), 5)
+    assert neighbour_recall(found.collect(), matrix, 5) == 1
+
+
 def test_neighbours_of_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [2.0, -1.0]), (3, [-1.0, 0.0])]
     rows = [*usable, (None, [9.0, 9.0]), *enumerate(UNUSABLE, 10)]
