@@ -23,7 +23,7 @@ from orderloom.functions.clock import (
     seconds_between,
     utc_date,
 )
-from orderloom.operators.figures import collected
+from orderloom.operators.figures import collected, stacked
 from orderloom.operators.ingestion import trailing_rows
 from orderloom.sources.storage import stage, temporary_folder
 
@@ -83,18 +83,23 @@ def latency_stats(
         processed = stage(_ticks(recent, "processed_time", "processed"), "processed", scratch)
         partners = bronze.join(processed, "order_id", "left_semi")
         ingested = stage(_ticks(partners, "ingestion_time", "ingested"), "ingested", scratch)
-        return collected(_statistics(_histogram(processed, ingested)))
+        frequent = stage(_frequent_orders(processed, ingested), "frequent", scratch)
+        return collected(_statistics(_histogram(processed, ingested, frequent)))
 
 
 def _ticks(rows: DataFrame, clock: str, name: str) -> DataFrame:
     return rows.groupBy("order_id", clock).agg(F.count("*").alias(name)).dropna()
 
 
-def _histogram(processed: DataFrame, ingested: DataFrame) -> DataFrame:
+def _frequent_orders(processed: DataFrame, ingested: DataFrame) -> DataFrame:
+    """The few orders with too many pairs of ticks for one task, and the ``splits`` they need."""
+    pairs = F.count("processed") * F.count("ingested")
+    by_order = stacked([processed, ingested]).groupBy("order_id")
+    return by_order.agg(F.ceil(pairs / TICK_PAIRS_PER_SPLIT).alias("splits")).filter("splits > 1")
+
+
+def _histogram(processed: DataFrame, ingested: DataFrame, frequent: DataFrame) -> DataFrame:
     """The ``pairs`` of each ``latency``. As products of row counts, they can exceed 64 bits."""
-    sizes = [side.groupBy("order_id").count() for side in (processed, ingested)]
-    needed = F.ceil(sizes[0]["count"] * sizes[1]["count"] / TICK_PAIRS_PER_SPLIT).alias("splits")
-    frequent = sizes[0].join(sizes[1], "order_id").select("order_id", needed).filter("splits > 1")
     splits = F.coalesce("splits", F.lit(1))
     in_one = ingested.join(frequent, "order_id", "left").withColumn(
         "split", F.pmod(F.xxhash64("ingestion_time"), splits)
