@@ -24,8 +24,11 @@ ANNOUNCED = (
     'db_password = "{}"',
     "Authorization: Bearer {}\n",
     "the secret is {} ",
+    "'secret' => '{}',",
+    "auth_token      = {}\n",
     "postgres://admin:{}@db.example.com",
 )
+PASSWORDS = ('password = "{}"', "DB_PASSWORD={}\n", "'passwd': '{}',", "Pwd={};")
 IDENTIFIED = (
     "commit {}\n",
     'sha256 = "{}"',
@@ -79,6 +82,7 @@ def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
     digest = pick("digest case", [digest, digest, F.upper(digest)])
     opaque = F.left(pick("alphabet", [F.col("base64"), letters_and_digits]), 20 + draw("size", 44))
     password = F.concat(F.left(letters_and_digits, 7 + draw("size", 8)), pick("end", "!#7"))
+    marked = F.overlay(password, pick("mark", "@/:=$%"), 2 + draw("place", 5))
     branded = [
         F.concat(F.lit("AKIA"), F.upper(F.left(letters_and_digits, F.lit(16)))),
         F.concat(
@@ -102,6 +106,7 @@ def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         (digest, ANNOUNCED, True),
         (opaque, ANNOUNCED, True),
         (pick("kind of secret", [password, uuid]), ANNOUNCED, True),
+        (marked, PASSWORDS, True),
         (pick("format", branded), ANNOUNCED + UNANNOUNCED * 2 + ASSIGNED, True),
         (pick("identifier", [digest, uuid]), IDENTIFIED + UNANNOUNCED, False),
         (opaque, IDENTIFIED, False),

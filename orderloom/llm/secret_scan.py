@@ -19,14 +19,21 @@ from orderloom.llm.frames import boxed, unboxed
 from orderloom.sources import storage
 
 CONTEXT_CHARS = 48
+# What leads up to a password, short of its opening quote.
+PASSWORD_IS = r"""(?i:password|passwd|pwd)["']? ?[=:]>? ?"""
 CANDIDATE = (
     r"(?<![A-Za-z0-9])(?:"
-    # A private key in PEM form
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{1,40}-----)?"
+    # A private key up to its end line, with any headers and escapes, or as far as its Base64 goes
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))++-----END [A-Z ]{1,40}-----|[A-Za-z0-9+/=\s\\]++)"
+    # A password, which may hold any mark but the one that closes it
+    r"""|(?<=[=:"']|[=:] )"""
+    rf"""(?:(?<={PASSWORD_IS}")[^\s"]{{6,}}+|(?<={PASSWORD_IS}')[^\s']{{6,}}+"""
+    rf"""|(?<={PASSWORD_IS})[^\s"',;&]{{6,}}+)"""
     # A long run of the characters of hex and Base64, in up to three dotted parts
     r"|(?<![+/_-])[A-Za-z0-9+/_-]{16,}+(?:\.[A-Za-z0-9_-]{10,}+){0,2}={0,2}"
-    # Any value after an equals sign or a colon
-    r"""|(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"'@,;:=/]{6,}+"""
+    # Any value after an equals sign, a colon or an arrow
+    r"""|(?<=[=:]|[=:][ "']|[=:>] ["'])[^\s"'@,;:=/]{6,}+"""
     r")"
 )
 
@@ -209,7 +216,7 @@ def _features(
         return F.regexp_count(value, F.lit(pattern)) / length
 
     def named_by(names: str) -> Column:
-        return before.rlike(rf"(?i)({names})[a-z0-9]{{0,4}}\W{{1,5}}(is )?$")
+        return before.rlike(rf"(?i)({names})[a-z0-9]{{0,4}} *\W{{1,6}}(is )?$")
 
     features = [
         length,
