@@ -8,7 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import boxed, settle, unboxed
+from orderloom.llm.frames import boxed, part_count, settle, unboxed
+
+BYTES_PER_PART = 128 << 20
 
 
 def mix_sources(
@@ -21,25 +23,25 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat or leave out documents so that each ``source`` gets its share of the text.
 
-    A document appears as often as the Poisson quantile of a hash of its ``doc_id`` says, where the
-    mean is its source's rate; see :func:`source_rates`. Shares are therefore met in expectation,
-    and a draw depends neither on partitioning nor on retries.
+    A document appears as often as the Poisson quantile of a hash of its ``doc_id`` and ``text``
+    says, where the mean is its source's rate; see :func:`source_rates`. Shares are therefore met in
+    expectation, and a draw depends neither on partitioning nor on retries.
 
     Returns all copies in one random order. If ``numbered``, each has its ``copy`` number from 0 and
     the ``shuffle_key`` that it was sorted by, which replace input columns of those names. Null and
-    empty texts are drawn like any other. Rows that share an id share their draw, and one without an
-    id goes by its text. An empty table gives an empty one.
+    empty texts and null ids are drawn like any other. Only rows that agree in both id and text
+    share their draw. An empty table gives an empty one.
     """
+    rates = source_rates(docs, weights, temperature, epochs)
     # Stored, the table has a known size: Spark broadcasts it if small, or else splits hot sources.
-    tables = settle(poisson_tables(source_rates(docs, weights, temperature, epochs)))
-    stand_in = F.when(F.col("doc_id").isNull(), F.col("text"))
-    rows = boxed(docs, draw=F.xxhash64(F.lit(seed), "doc_id", stand_in))
-    uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
-    count = F.col("least") + F.size(F.filter("cdf", lambda share: share < uniform))
+    tables = settle(poisson_tables(rates))
+    rows = boxed(docs, draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
+    count = F.col("least") + F.size(F.filter("cdf", lambda share: share < _uniform("draw")))
     copies = rows.join(tables, F.col("row.source").eqNullSafe(F.col("source"))).select(
         "row", "draw", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))).alias("copy")
     )
-    mixed = copies.withColumn("key", F.xxhash64("draw", "copy")).orderBy("key")
+    n_bytes = rates.agg(F.sum(F.col("size") * F.col("rate"))).first()[0] or 0
+    mixed = _sorted_by_hash(copies.withColumn("key", F.xxhash64("draw", "copy")), "key", n_bytes)
     numbers = {"copy": F.col("copy"), "shuffle_key": F.col("key")} if numbered else {}
     return unboxed(mixed, **numbers)
 
@@ -91,6 +93,18 @@ def poisson_tables(rates: DataFrame) -> DataFrame:
     )
 
 
+def _uniform(hashed: str) -> Column:
+    """A 64-bit hash as a number strictly between 0 and 1, in the same order."""
+    return (F.shiftright(hashed, 12) + 0.5) / 2.0**52 + 0.5
+
+
+def _sorted_by_hash(rows: DataFrame, hashed: str, n_bytes: float) -> DataFrame:
+    """Equal ranges of a hash are equally full, so no pass over the rows has to find the bounds."""
+    n_parts = part_count(rows.sparkSession, n_bytes, BYTES_PER_PART)
+    part = (_uniform(hashed) * n_parts).cast("int")
+    return rows.repartitionById(n_parts, part).sortWithinPartitions(hashed)
+
+
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
     weight = F.when(F.col("source").isNull(), float(weights.get(None, 0)))
     for source, value in weights.items():

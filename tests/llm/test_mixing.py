@@ -54,6 +54,22 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(corpus):
     assert sum(a < b for a, b in zip(ids, ids[1:])) / len(ids) == pytest.approx(0.5, abs=0.02)
 
 
+def test_parts_are_even_ranges_of_one_order_without_a_sampling_pass(corpus, monkeypatch):
+    monkeypatch.setattr(mixing, "BYTES_PER_PART", 3000)
+    mixed = mixing.mix_sources(corpus)
+    rows = mixed.select("shuffle_key", F.spark_partition_id()).collect()
+    sizes = Counter(part for _, part in rows)
+    assert rows == sorted(rows)
+    assert len(sizes) > 100 and max(sizes.values()) < 2 * min(sizes.values())
+    assert "rangepartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_under_one_placeholder_id_are_drawn_and_shuffled_apart(spark):
+    docs = spark.range(6000).selectExpr("0L AS doc_id", "string(id) AS text", "'web' AS source")
+    keys = [row.shuffle_key for row in mixing.mix_sources(docs).collect()]
+    assert len(set(keys)) == len(keys) == pytest.approx(6000, rel=0.05)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "a"), (None, "x", None), *[(3, "long " * 50_000, "b")] * 2]
     clashing = {name: F.lit("mine") for name in ("rate", "row", "draw", "key", "COPY", "a.b")}
