@@ -28,6 +28,7 @@ from orderloom.llm.components import connected_components, with_component
 from orderloom.llm.frames import boxed, hash_part, settle, unboxed
 from orderloom.llm.signature_tree import Member, link_groups
 from orderloom.llm.tally import ChunkedCorpus, Tally
+from orderloom.operators.ranking import first_per_key
 from orderloom.sources import storage
 
 # Powers of two, so that shares of a tile add up exactly, in whatever order.
@@ -95,10 +96,21 @@ def jaccard_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows, with all their columns, except those linked to a smaller ``doc_id``."""
+    """The rows, with all their columns, except those linked to a smaller ``doc_id``.
+
+    Of rows that agree in both id and text, null included, one stays: the first by its JSON form.
+    """
     groups = jaccard_groups(docs, words, threshold)
     later = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return unboxed(boxed(docs, doc_id=F.col("doc_id")).join(later, "doc_id", "left_anti"))
+    rows = boxed(docs, doc_id=F.col("doc_id"))
+    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    repeated = settle(firsts.groupBy(F.col("doc_id").alias("id")).count().filter("count > 1"))
+    # Only the texts of ids that occur more than once are shuffled to be compared.
+    is_repeated = F.col("doc_id").eqNullSafe(F.col("id"))
+    suspects = rows.join(repeated, is_repeated, "left_semi")
+    once = first_per_key(suspects, ["doc_id", "row.text"], [F.to_json("row")])
+    others = rows.join(repeated, is_repeated, "left_anti").join(later, "doc_id", "left_anti")
+    return unboxed(others.unionByName(once))
 
 
 def _shingles(chunk: pa.RecordBatch, words: int) -> Shingles:

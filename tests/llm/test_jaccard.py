@@ -125,3 +125,11 @@ def test_the_query_on_sample_documents(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     found = queries.near_duplicate_groups(spark, sample_dir("sf0.001")).collect()
     assert in_any_order(found) == brute_force(rows, 4, 0.85)
+
+
+def test_a_row_that_was_delivered_again_stays_once(spark):
+    first, second, third = (prose(n, 50) for n in range(3))
+    kept = [(1, first, "a"), (1, second, "a"), (None, third, "a"), (3, None, "a"), (4, None, "a")]
+    rows = [(1, first, "b"), (2, first, "a"), (2, first, "a"), *kept * 3]
+    docs = spark.createDataFrame(rows, f"{DOCS}, id string")
+    assert in_any_order(jaccard.drop_near_duplicates(docs).collect()) == in_any_order(kept)

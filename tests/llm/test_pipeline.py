@@ -36,7 +36,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     fluent, distinct, redacted, mixed, packed = results
 
     assert {row.doc_id for row in fluent} == clean | {80, 81}
-    assert {row.doc_id for row in distinct} == clean
+    assert sorted(row.doc_id for row in distinct) == sorted(clean)
     masked = texts[60].replace(TOKEN, "[REDACTED]")
     assert set(redacted) - set(distinct) == {(60, masked, "en", "web", len(masked), 1, 2)}
     assert len(redacted) == len(distinct)
