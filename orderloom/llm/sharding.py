@@ -1,7 +1,7 @@
 """Sharding through fixed virtual slots and a versioned map from slots to shards.
 
-A record's slot never changes. Only the map does, so rebalancing moves whole slots, and the
-difference between two versions says exactly which records have to be rewritten.
+A record keeps its slot unless its group outgrows a shard. Rebalancing edits the map and so moves
+whole slots, and the difference between two versions says exactly which records to rewrite.
 """
 
 from __future__ import annotations
@@ -79,12 +79,7 @@ def plan_shards(
     """
     if not 0 < n_shards <= n_slots:
         raise ValueError("There must be between one shard and as many as there are slots")
-    spread = []
-    if group is not None:
-        total = records.agg(F.sum(size)).first()[0] or 0
-        groups = records.groupBy(F.xxhash64(group).alias("hash")).agg(F.sum(size).alias("bytes"))
-        heavy = groups.filter(F.col("bytes") > total / n_shards)
-        spread = sorted(row.hash for row in heavy.collect())
+    spread = sorted(_heavy_groups(records, group, size, n_shards))
     in_turn = [slot % n_shards for slot in range(n_slots)]
     draft = SlotMap(1, n_shards, in_turn, key, size, group, spread)
     sizes = slot_sizes(records, draft)
@@ -98,11 +93,14 @@ def rebalance(
     """The next version, edited for today's records and, if given, another number of shards.
 
     A slot moves only if its shard is gone, or to close a gap of more than ``tolerance`` times the
-    mean between its shard and the lightest one.
+    mean between its shard and the lightest one. A group that has outgrown a shard is spread over
+    the slots from this version on.
     """
     n_shards = current.n_shards if n_shards is None else n_shards
     if not 0 < n_shards <= len(current.shard_of_slot):
         raise ValueError("There must be between one shard and as many as there are slots")
+    heavy = _heavy_groups(records, current.group, current.size, n_shards)
+    current = replace(current, spread_groups=sorted(heavy.union(current.spread_groups)))
     sizes = slot_sizes(records, current)
     homeless = [slot for slot, shard in enumerate(current.shard_of_slot) if shard >= n_shards]
     dealt = _deal(current.shard_of_slot, homeless, sizes, n_shards)
@@ -147,12 +145,12 @@ def moved_records(records: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
     This is a filter on the slot, so nothing is shuffled. Input columns of those names are replaced;
     repeated rows and rows with a null key move with their slot like any other.
     """
-    rules = [(len(m.shard_of_slot), m.key, m.group, m.spread_groups) for m in (old, new)]
+    rules = [(len(m.shard_of_slot), m.key, m.group) for m in (old, new)]
     if rules[0] != rules[1]:
         raise ValueError("These are not versions of one map: they put records into different slots")
-    slot = F.col("slot")
-    moved = boxed(records, slot=new.slot()).filter(old.shard(slot) != new.shard(slot))
-    return unboxed(moved, old_shard=old.shard(slot), shard=new.shard(slot))
+    placed = boxed(records, old=old.shard(old.slot()), new=new.shard(new.slot()))
+    moved = placed.filter(F.col("old") != F.col("new"))
+    return unboxed(moved, old_shard=F.col("old"), shard=F.col("new"))
 
 
 def write_shards(records: DataFrame, slot_map: SlotMap, target: str) -> None:
@@ -161,6 +159,15 @@ def write_shards(records: DataFrame, slot_map: SlotMap, target: str) -> None:
     assign_shards(records, slot_map).orderBy(*order).write.partitionBy("shard").parquet(target)
 
 
+def _heavy_groups(records: DataFrame, group: str | None, size: str, n_shards: int) -> set[int]:
+    """The hashes of the groups that outweigh a shard; there are fewer of them than shards."""
+    if group is None:
+        return set()
+    total = records.agg(F.sum(size)).first()[0] or 0
+    groups = records.groupBy(F.xxhash64(group).alias("hash")).agg(F.sum(size).alias("bytes"))
+    return {row.hash for row in groups.filter(F.col("bytes") > total / n_shards).collect()}
+
+
 def _deal(
     shard_of_slot: Sequence[int], slots: Sequence[int], sizes: Sequence[int], n_shards: int
 ) -> list[int]:

@@ -105,3 +105,19 @@ def test_the_query_on_sample_documents(spark):
     ]
     loads = loads_of(rows)
     assert len(loads) == 40 and max(loads.values()) < 1.02 * min(loads.values())
+
+
+def test_rebalancing_spreads_a_group_that_has_outgrown_its_shard(spark):
+    records = spark.range(9000).selectExpr("id", "10 AS size", "least(id, 6000) AS text")
+    first = plan_shards(records.filter("id < 6010"), 10, "id", "size", "text", 1024)
+    second = rebalance(records, first)
+    assert (len(first.spread_groups), len(second.spread_groups)) == (0, 1)
+    before, after = (
+        dict(assign_shards(records, version).select("id", "shard").collect())
+        for version in (first, second)
+    )
+    assert max(Counter(before.values()).values()) > 3000
+    assert Counter(after.values()) == pytest.approx(dict.fromkeys(range(10), 900), rel=0.03)
+    moved = moved_records(records, first, second).select("id", "old_shard", "shard")
+    expected = [(n, before[n], after[n]) for n in range(9000) if before[n] != after[n]]
+    assert sorted(moved.collect()) == expected
