@@ -1,21 +1,23 @@
 """Interpolated modified Kneser-Ney trigram models (Chen and Goodman), one per language.
 
-Trigram and bigram counts grow with the text and stay in a table sharded by pairs of words. Only the
-statistics of single words, which the vocabulary bounds, are held by every task.
+All counts grow with the text and stay in tables: those of trigrams and bigrams sharded by pairs of
+words, and those of single words in the vocabulary. A shard also has a copy of the statistics of the
+words in its own pairs. Every task holds only some dozens of figures for each language.
 
 To score texts, their trigrams are joined with the shard of their last two words. That shard lacks
-one thing, the interpolation weight of the first two. But the weight is a factor of the probability,
+the interpolation weight of the first two. But the weight is a factor of the probability,
 
     p(c | a b) = weight(a b) * (discounted(a b c) / discount mass(a b) + p(c | b)),
 
-and the trigram before has just been to the right shard. It pays the factor in advance, so a text
-gets its exact probability from a single join.
+and the trigram before has just been to the right shard, so it pays the factor in advance. Likewise
+p(c | b) is weight(b) * p(c) for a pair that was never seen. Words pay these factors when they are
+joined with the vocabulary, and a shard refunds them for the pairs it has. The product is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -28,10 +30,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from orderloom.llm import arrays
 from orderloom.llm.arrays import Packer
 from orderloom.llm.frames import part_count, settle
-from orderloom.llm.vocabulary import BEGIN, END, FIRST_WORD, TEXT_BYTES_PER_STEP, Vocabulary
+from orderloom.llm.vocabulary import (
+    BEGIN,
+    END,
+    FIRST_WORD,
+    NO_TOKEN,
+    TEXT_BYTES_PER_STEP,
+    Encoded,
+    Vocabulary,
+    chunked,
+)
+from orderloom.sources import storage
 
 WORDS_PER_SHARD = 2_000_000
 LOOKUPS_PER_TASK = 16_000_000
+PAIRS_PER_STEP = 1 << 17
 LOAD_SAMPLE = 0.02
 # A token that is only a shape stands for this many words, all equally likely.
 WORDS_PER_SHAPE = 1 << 20
@@ -40,19 +53,24 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Costs are summed as integers, so that the order of summing cannot matter.
 COST_UNITS = 1 << 20
 
-# A key is a language and three tokens of 16 bits each. The first two tokens decide the shard: they
-# are a trigram's beginning while it is counted, and its end in the model. A pair's statistics as a
+# A key is a pair of tokens, of 32 bits each, and a third token. The pair decides the shard: it is a
+# trigram's beginning while it is counted, and its end in the model. A pair's statistics as a
 # context stand under the third token CONTEXT.
-CONTEXT = 0xFFFF
-COUNTED = np.dtype([("gap", "<u8"), ("count", "<i8")])
+CONTEXT = NO_TOKEN
+KEY = [("gap", "<u8"), ("third", "<u4")]
+COUNTED = np.dtype([*KEY, ("count", "<i8")])
 # ``n1`` to ``n3`` are the words that follow the context once, twice and more often.
-ENTRY = np.dtype([("gap", "<u8"), ("count", "<i8"), ("n1", "<u2"), ("n2", "<u2"), ("n3", "<u2")])
-LOOKUP = np.dtype([("gap", "<u8"), ("text", "<u4")])
+ENTRY = np.dtype([*KEY, ("count", "<i8"), ("n1", "<u4"), ("n2", "<u4"), ("n3", "<u4")])
+WORD = np.dtype([("token", "<u4"), ("probability", "<f8"), ("total", "<i8"), ("weight", "<f8")])
+LOOKUP = np.dtype([*KEY, ("text", "<u4")])
 # Every copy of a text adds 1 to ``copies`` and the number of its language to ``languages``.
 SUBTOTAL = np.dtype([(n, "<i8") for n in ("text_key", "cost", "tokens", "copies", "languages")])
 
 BLOCKS = pa.schema({"part": pa.int32(), "block": pa.binary()})
-LOOKUPS = pa.schema([*BLOCKS, ("text_keys", pa.binary())])
+# The kinds of block that a scoring task receives, in this order.
+ENTRIES, WORDS, LOOKUPS, SUBTOTALS = range(4)
+MESSAGES = pa.schema([*BLOCKS, ("kind", pa.int32()), ("text_keys", pa.binary())])
+LOADS = pa.schema({"shard": pa.int32(), "n": pa.int64()})
 SCORES = pa.schema(
     {"text_key": "int64", "lang": "string", "n_tokens": "int64", "log_perplexity": "double"}
 )
@@ -60,79 +78,105 @@ SCORES = pa.schema(
 # with it, and how many of those are 1, 2 and more. For "words" 1 to 4 also: how many pairs and how
 # many trigrams have that count.
 WORD_FIGURES = ("predecessors", "total", "n1", "n2", "n3", "pairs", "trigrams")
+FIGURES = pa.schema(dict.fromkeys(("part", "token", "language", "id", *WORD_FIGURES), pa.int64()))
+STATISTICS = "token long, probability double, total long, weight double"
 
 
-class WordTables(NamedTuple):
-    """By language: discounts by count up to 3, and each token's probability and context."""
+class Smoothing(NamedTuple):
+    """By language: discounts by count up to 3, each token's share of those of words, and pairs."""
 
+    word_discounts: np.ndarray
     pair_discounts: np.ndarray
     trigram_discounts: np.ndarray
-    probability: np.ndarray
-    total: np.ndarray
-    weight: np.ndarray
+    share: np.ndarray
+    n_pairs: np.ndarray
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
+    """Words have their ``cost`` in the vocabulary; ``stand_in_costs`` has that of all other ids."""
+
     vocabulary: Vocabulary
-    tables: WordTables
-    entries: DataFrame
+    smoothing: Smoothing
+    stand_in_costs: np.ndarray
+    shards: DataFrame
     n_shards: int
 
     @classmethod
-    def train(
-        cls, texts: DataFrame, vocabulary_size: int = 16384, scratch: str | None = None
-    ) -> KneserNeyModel:
+    def train(cls, texts: DataFrame, scratch: str | None = None) -> KneserNeyModel:
         """Count every trigram of every ``text`` under its ``lang``. Nothing is pruned."""
-        if not 0 <= vocabulary_size < CONTEXT - FIRST_WORD:
-            raise ValueError(f"A vocabulary holds fewer than {CONTEXT - FIRST_WORD} words")
-        vocabulary = Vocabulary.learn(texts, vocabulary_size, scratch)
-        n_shards = part_count(texts.sparkSession, vocabulary.n_running_words, WORDS_PER_SHARD)
-        blocks = from_arrow_schema(BLOCKS)
-        entries = settle(
-            texts.select("lang", "text")
-            .mapInArrow(partial(_count_trigrams, vocabulary=vocabulary, n_shards=n_shards), blocks)
-            .repartitionById(n_shards, "part")
-            .mapInArrow(partial(_model_entries, n_shards=n_shards), blocks),
-            scratch,
-        )
-        figures = (
-            entries.repartitionById(n_shards, "part")
-            .mapInArrow(_word_figures, ", ".join(f"{n} long" for n in ("word", *WORD_FIGURES)))
-            .groupBy("word")
-            .agg(*(F.sum(name).alias(name) for name in WORD_FIGURES))
-        )
-        tables = _word_tables(settle(figures, scratch).toArrow(), vocabulary)
-        return cls(vocabulary, tables, entries, n_shards)
-
-    def score(self, texts: DataFrame) -> DataFrame:
+        spark, blocks = texts.sparkSession, from_arrow_schema(BLOCKS)
+        with storage.temporary_folder(spark, "word-counts") as working:
+            chunks = chunked(texts.withColumn("text_key", F.lit(0)), working)
+            vocabulary = Vocabulary.learn(chunks, working)
+            n_shards = part_count(spark, vocabulary.n_running_words, WORDS_PER_SHARD)
+            entries = settle(
+                vocabulary.encode(chunks, partial(_count_trigrams, n_shards=n_shards), BLOCKS)
+                .repartitionById(n_shards, "part")
+                .mapInArrow(partial(_model_entries, n_shards=n_shards), blocks),
+                scratch,
+            )
+            count = partial(_word_figures, first_token=vocabulary.first_token)
+            by_shard = entries.repartitionById(n_shards, "part")
+            figures = settle(by_shard.mapInArrow(count, from_arrow_schema(FIGURES)), working)
+            sums = [F.sum(name).alias(name) for name in WORD_FIGURES]
+            totals = figures.groupBy("token", "language", "id").agg(*sums)
+            classes = totals.groupBy(
+                "language",
+                F.least("id", F.lit(FIRST_WORD)).alias("id"),
+                F.least("predecessors", F.lit(5)).alias("seen"),
+            ).agg(F.count("*").alias("words"), *sums)
+            smoothing, stand_in_costs = _summarise(classes.toArrow(), vocabulary.n_tokens)
+            describe = partial(_describe_words, smoothing=smoothing)
+            statistics = settle(
+                totals.repartition(n_shards, "token").mapInArrow(describe, STATISTICS), working
+            )
+            cost = sum(F.rint(-COST_UNITS * F.log(factor)) for factor in ("probability", "weight"))
+            costs = statistics.select("token", cost.cast("int").alias("cost"))
+            words = vocabulary.words.join(costs, "token")
+            vocabulary = replace(vocabulary, words=settle(words, scratch))
+            copies = settle(
+                figures.select(F.col("part").cast("int"), "token")
+                .join(statistics, "token")
+                .repartitionById(n_shards, "part")
+                .mapInArrow(_pack_words, blocks),
+                scratch,
+            )
+        shards = entries.withColumn("kind", F.lit(ENTRIES))
+        shards = shards.union(copies.withColumn("kind", F.lit(WORDS)))
+        return cls(vocabulary, smoothing, stand_in_costs, shards, n_shards)
+
+    def score(self, texts: DataFrame, scratch: str | None = None) -> DataFrame:
         """Per ``text_key``: ``lang``, ``n_tokens`` with the text's end, and ``log_perplexity``.
 
         ``texts`` has ``lang``, ``text`` and a number ``text_key`` that only equal rows share.
         Texts without words, and those in a language that the model lacks, get no row.
         """
-        texts = texts.select("text_key", "lang", "text")
-        first_task = arrays.offsets_of(self._tasks_per_shard(texts))
-        n_tasks, schema = int(first_task[-1]), from_arrow_schema(LOOKUPS)
-        route = partial(_route_lookups, vocabulary=self.vocabulary, first_task=first_task)
-        look_up = partial(_look_up, tables=self.tables, n_parts=n_tasks)
-        add_up = partial(_add_subtotals, languages=self.vocabulary.languages)
+        chunks, vocabulary = chunked(texts, scratch), self.vocabulary
+        first_task = arrays.offsets_of(self._tasks_per_shard(chunks))
+        n_tasks, schema = int(first_task[-1]), from_arrow_schema(MESSAGES)
+        route = partial(_route_lookups, stand_in_costs=self.stand_in_costs, first_task=first_task)
+        scorer_of = partial(_Scorer, smoothing=self.smoothing, first_token=vocabulary.first_token)
+        look_up = partial(_look_up, scorer_of=scorer_of, n_parts=n_tasks)
+        add_up = partial(_add_subtotals, languages=vocabulary.languages)
         return (
-            texts.mapInArrow(route, schema)
-            .union(self.entries.mapInArrow(partial(_replicate, first_task=first_task), schema))
+            vocabulary.encode(chunks, route, MESSAGES)
+            .union(self.shards.mapInArrow(partial(_replicate, first_task=first_task), schema))
             .repartitionById(n_tasks, "part")
-            .sortWithinPartitions(F.col("text_keys").isNotNull())
+            .sortWithinPartitions("kind")
             .mapInArrow(look_up, from_arrow_schema(BLOCKS))
             .repartitionById(n_tasks, "part")
             .mapInArrow(add_up, from_arrow_schema(SCORES))
         )
 
-    def _tasks_per_shard(self, texts: DataFrame) -> np.ndarray:
+    def _tasks_per_shard(self, chunks: DataFrame) -> np.ndarray:
         """Several tasks serve a shard with frequent pairs. The sample only balances the load."""
-        load = partial(_lookups_per_shard, vocabulary=self.vocabulary, n_shards=self.n_shards)
-        sampled = texts.sample(LOAD_SAMPLE, seed=0).mapInArrow(load, "shard long, n long")
-        needed = F.ceil(F.sum("n") / LOAD_SAMPLE / LOOKUPS_PER_TASK).alias("tasks")
         tasks = np.ones(self.n_shards, np.int64)
+        if (chunks.agg(F.sum("n_words")).first()[0] or 0) <= LOOKUPS_PER_TASK:
+            return tasks
+        load = partial(_lookups_per_shard, n_shards=self.n_shards)
+        sampled = self.vocabulary.encode(chunks.sample(LOAD_SAMPLE, seed=0), load, LOADS)
+        needed = F.ceil(F.sum("n") / LOAD_SAMPLE / LOOKUPS_PER_TASK).alias("tasks")
         for row in sampled.groupBy("shard").agg(needed).filter("tasks > 1").collect():
             tasks[row.shard] = row.tasks
         return tasks
@@ -149,31 +193,35 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *estimate])
 
 
-def _trigrams(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows with words, their trigrams' keys, and how many each has; the first is all BEGIN."""
-    for batch in arrays.bounded_batches(batches, "text", TEXT_BYTES_PER_STEP):
-        parts = []
-        for language, rows, tokens, lengths in vocabulary.encode(batch):
-            rows, lengths = rows.filter(lengths > 0), lengths[lengths > 0]
-            offsets = arrays.offsets_of(lengths + 4)
-            padded = np.full(offsets[-1], BEGIN, np.uint64)
-            padded[arrays.ranges(offsets[:-1] + 3, lengths)] = tokens
-            padded[offsets[1:] - 1] = END
-            keys = np.uint64(language << 48) | padded[:-2] << 32 | padded[1:-1] << 16 | padded[2:]
-            parts.append((rows, keys[arrays.ranges(offsets[:-1], lengths + 2)], lengths + 2))
-        if parts:
-            rows, keys, counts = zip(*parts)
-            yield pa.concat_batches(rows), np.concatenate(keys), np.concatenate(counts)
+def _trigrams(chunk: Encoded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The three tokens of all trigrams. A text has two more than words; its first is all BEGIN."""
+    lengths = chunk.texts["length"]
+    offsets = arrays.offsets_of(lengths + 4)
+    padded = np.full(offsets[-1], chunk.first_token + BEGIN, np.uint32)
+    padded[arrays.ranges(offsets[:-1] + 3, lengths)] = chunk.tokens[chunk.codes]
+    padded[offsets[1:] - 1] = chunk.first_token + END
+    starts = arrays.ranges(offsets[:-1], lengths + 2)
+    return padded[starts], padded[1:][starts], padded[2:][starts]
+
 
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.uint64) << 32 | low
 
-def _end_first(keys: np.ndarray) -> np.ndarray:
-    return keys >> 48 << 48 | (keys & 0xFFFFFFFF) << 16 | keys >> 32 & 0xFFFF
 
+def _unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> 32).astype(np.uint32), pairs.astype(np.uint32)
 
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return (arrays.scramble(keys >> 16) % n_shards).astype(np.int32)
+
+def _language_of(tokens: np.ndarray, first_token: np.ndarray) -> np.ndarray:
+    return np.searchsorted(first_token, tokens, "right") - 1
+
+
+def _cost(probability: np.ndarray) -> np.ndarray:
+    return np.rint(-COST_UNITS * np.log(probability))
+
+
+def _shard_of(pairs: np.ndarray, n_shards: int) -> np.ndarray:
+    return (arrays.scramble(pairs) % n_shards).astype(np.int32)
 
 
 def _grouped(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -186,14 +234,24 @@ def _gaps(keys: np.ndarray) -> np.ndarray:
     return np.diff(keys, prepend=np.uint64(0))
 
 
+def _order(keys: np.ndarray, thirds: np.ndarray | None = None) -> np.ndarray:
+    """The order by key and then by third token. Two plain sorts are quicker than ``lexsort``."""
+    order = np.argsort(keys)
+    if thirds is None:
+        return order
+    ranks = np.zeros(len(keys), np.uint32)
+    ranks[arrays.run_starts(keys[order])] = 1
+    return order[np.argsort(_paired(np.cumsum(ranks, out=ranks), thirds[order]))]
+
+
 def _to_shards(
-    dtype: np.dtype, n_shards: int, keys: np.ndarray, *fields: np.ndarray
+    dtype: np.dtype, n_shards: int, pairs: np.ndarray, *fields: np.ndarray
 ) -> pa.RecordBatch:
-    """Blocks of the records of these ascending keys."""
+    """Blocks of the records of these ascending pairs."""
     packer, shards, blocks = Packer(), [], []
-    for shard, own in _grouped(_shard_of(keys, n_shards)):
+    for shard, own in _grouped(_shard_of(pairs, n_shards)):
         shards.append(shard)
-        block = arrays.records(dtype, _gaps(keys[own]), *(field[own] for field in fields))
+        block = arrays.records(dtype, _gaps(pairs[own]), *(field[own] for field in fields))
         blocks.append(packer.pack(block))
     return pa.record_batch([shards, blocks], schema=BLOCKS)
 
@@ -203,14 +261,16 @@ def _blocks(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.n
     return (packer.unpack(block.as_py(), dtype) for batch in batches for block in batch["block"])
 
 
-def _sum_by_key(blocks: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Distinct keys and the sums of their other columns, in memory that only those determine."""
+def _sum_by_key(blocks: Iterable[tuple[np.ndarray, ...]], width: int = 1) -> tuple[np.ndarray, ...]:
+    """Distinct keys of ``width`` columns and the sums of the others, in memory that those bound."""
 
     def merged() -> tuple[np.ndarray, ...]:
-        keys, *columns = map(np.concatenate, zip(*held))
-        order = np.argsort(keys)
-        firsts = arrays.run_starts(keys[order])
-        return keys[order[firsts]], *(np.add.reduceat(c[order], firsts) for c in columns)
+        columns = list(map(np.concatenate, zip(*held)))
+        held.clear()
+        order = _order(*columns[:width])
+        firsts = arrays.run_starts(*(key[order] for key in columns[:width]))
+        sums = (np.add.reduceat(column[order], firsts) for column in columns[width:])
+        return *(key[order[firsts]] for key in columns[:width]), *sums
 
     held, unmerged = [], 0
     for block in blocks:
@@ -221,84 +281,121 @@ def _sum_by_key(blocks: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, .
     return merged() if held else ()
 
 
-def _count_trigrams(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, n_shards: int
-) -> Iterator[pa.RecordBatch]:
-    for _, keys, _ in _trigrams(batches, vocabulary):
-        counted = np.unique(keys[keys & 0xFFFF != BEGIN], return_counts=True)
-        yield _to_shards(COUNTED, n_shards, *counted)
+def _count_trigrams(chunk: Encoded, n_shards: int) -> pa.RecordBatch:
+    first, middle, last = _trigrams(chunk)
+    real = last != chunk.first_token + BEGIN
+    ones = _paired(first, middle)[real], last[real], np.ones(real.sum(), np.int64)
+    return _to_shards(COUNTED, n_shards, *_sum_by_key([ones], 2))
 
 
 def _model_entries(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
     """Total the trigrams of some contexts, and send each to the shard of its last two words."""
-    if summed := _sum_by_key((np.cumsum(b["gap"]), b["count"]) for b in _blocks(batches, COUNTED)):
-        keys, counts = summed
-        firsts = arrays.run_starts(keys >> 16)
-        followers = [np.add.reduceat(np.minimum(counts, 3) == n, firsts) for n in (1, 2, 3)]
-        totals = np.add.reduceat(counts, firsts)
-        yield _to_shards(ENTRY, n_shards, keys[firsts] | CONTEXT, totals, *followers)
-        keys = _end_first(keys)
-        order = np.argsort(keys)
-        context = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))[order]
-        followers = [n.astype(np.uint16)[context] for n in followers]
-        yield _to_shards(ENTRY, n_shards, keys[order], counts[order], *followers)
-
-
-class _Shard:
-    """A shard's entries by ascending key, and the continuation counts of its pairs."""
-
-    def __init__(self, blocks: Iterable[np.ndarray]) -> None:
-        # An entry beyond all keys lets every search end on one.
-        blocks = [*blocks, np.array([(2**64 - 2, 0, 0, 0, 0)], ENTRY)]
-        keys = np.concatenate([np.cumsum(block["gap"]) for block in blocks])
-        order = np.argsort(keys)
-        self.keys, self.entries = keys[order], np.concatenate(blocks).take(order)
-        self.is_trigram = self.keys & 0xFFFF != CONTEXT
-        pairs = self.keys[self.is_trigram] >> 16
+    blocks = ((np.cumsum(b["gap"]), b["third"], b["count"]) for b in _blocks(batches, COUNTED))
+    if summed := _sum_by_key(blocks, 2):
+        pairs, last, counts = summed
         firsts = arrays.run_starts(pairs)
-        self.pairs, self.continuations = pairs[firsts], np.diff(firsts, append=len(pairs))
-
+        followers = [
+            np.add.reduceat(np.minimum(counts, 3) == n, firsts, dtype=np.uint32) for n in (1, 2, 3)
+        ]
+        marks, totals = np.full(len(firsts), CONTEXT, np.uint32), np.add.reduceat(counts, firsts)
+        yield _to_shards(ENTRY, n_shards, pairs[firsts], marks, totals, *followers)
+        sizes = np.diff(firsts, append=len(pairs))
+        first, pairs = (pairs >> 32).astype(np.uint32), _paired(pairs.astype(np.uint32), last)
+        del summed, last, firsts, marks, totals
+        order = np.argsort(pairs)
+        pairs, first, counts = pairs[order], first[order], counts[order]
+        followers = [np.repeat(n, sizes)[order] for n in followers]
+        del order, sizes
+        yield _to_shards(ENTRY, n_shards, pairs, first, counts, *followers)
+
+
+def _word_figures(
+    batches: Iterable[pa.RecordBatch], first_token: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """What one shard adds to the figures of each token in its pairs."""
+    if not (batches := list(batches)):
+        return
+    trigrams = (
+        (np.cumsum(block["gap"])[own], block["count"][own])
+        for block in _blocks(batches, ENTRY)
+        for own in [block["third"] != CONTEXT]
+    )
+    ends, counts = map(np.concatenate, zip(*trigrams))
+    pairs, seen = np.unique(ends, return_counts=True)
+    before, word = _unpaired(pairs)
+
+    def as_tokens(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        tokens = first_token[_language_of(keys.astype(np.uint32), first_token)] + n
+        return tokens.astype(np.uint32)[n <= 4]
 
-def _word_figures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard = _Shard(_blocks(batches, ENTRY))
-    pairs, seen = shard.pairs[:-1].astype(np.int64), shard.continuations[:-1]
-    language, counts = pairs >> 32 << 16, shard.entries["count"]
-    rare = shard.is_trigram & (counts > 0) & (counts <= 4)
     contributions = {
-        "predecessors": (language | pairs & 0xFFFF, None),
-        "total": (pairs >> 16, seen),
-        **{f"n{n}": (pairs[np.minimum(seen, 3) == n] >> 16, None) for n in (1, 2, 3)},
-        "pairs": ((language | seen)[seen <= 4], None),
-        "trigrams": ((shard.keys[rare] >> 48 << 16).astype(np.int64) | counts[rare], None),
+        "predecessors": (word, None),
+        "total": (before, seen),
+        **{f"n{n}": (before[np.minimum(seen, 3) == n], None) for n in (1, 2, 3)},
+        "pairs": (as_tokens(pairs, seen), None),
+        "trigrams": (as_tokens(ends, counts), None),
     }
-    size = language.max(initial=0) + (1 << 16)
-    figures = [np.bincount(*contributions[name], size).astype(np.int64) for name in WORD_FIGURES]
-    words = np.flatnonzero(sum(figures))
-    yield pa.record_batch([words, *(f[words] for f in figures)], ["word", *WORD_FIGURES])
-
-
-def _word_tables(figures: pa.Table, vocabulary: Vocabulary) -> WordTables:
-    words, n_tokens = figures["word"].to_numpy(), vocabulary.n_tokens
-    dense = np.zeros((len(WORD_FIGURES), len(n_tokens), n_tokens.max(initial=FIRST_WORD)), np.int64)
-    dense[:, words >> 16, words & 0xFFFF] = [figures[name].to_numpy() for name in WORD_FIGURES]
-    by_language = []
-    for language, n in enumerate(n_tokens):
-        predecessors, total, *followers, pairs, trigrams = dense[:, language]
-        count_of_counts = np.bincount(np.minimum(predecessors, 5), minlength=5)[1:5]
-        taken = discounts(count_of_counts)[np.minimum(predecessors, 3)]
-        probability = (predecessors - taken + taken.sum() / (n - 1)) / predecessors.sum()
-        of_pairs, of_trigrams = discounts(pairs[1:5]), discounts(trigrams[1:5])
-        weight = np.where(total > 0, of_pairs[1:] @ followers / np.maximum(total, 1), 1.0)
-        by_language.append((of_pairs, of_trigrams, probability, np.maximum(total, 1), weight))
-    return WordTables(*(np.array([own[i] for own in by_language]) for i in range(5)))
-
-
-def _lookups_per_shard(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, n_shards: int
+    tokens = np.unique(np.concatenate([np.unique(own) for own, _ in contributions.values()]))
+    figures = [
+        np.bincount(np.searchsorted(tokens, own), weights, len(tokens)).astype(np.int64)
+        for own, weights in map(contributions.get, WORD_FIGURES)
+    ]
+    part = np.full(len(tokens), batches[0]["part"][0].as_py())
+    language = _language_of(tokens, first_token)
+    columns = [part, tokens, language, tokens - first_token[language], *figures]
+    yield pa.record_batch(columns, schema=FIGURES)
+
+
+def _summarise(classes: pa.Table, n_tokens: np.ndarray) -> tuple[Smoothing, np.ndarray]:
+    """The smoothing, and the costs of the ids below FIRST_WORD, from figures summed by class."""
+    language, ids, seen, words, *figures = (column.to_numpy() for column in classes.columns)
+    dense = np.zeros((len(n_tokens), FIRST_WORD + 1, len(WORD_FIGURES)), np.int64)
+    np.add.at(dense, (language, ids), np.transpose(figures))
+    count_of_counts = np.zeros((len(n_tokens), 6), np.int64)
+    np.add.at(count_of_counts, (language, seen), words)
+    *of_ids, pairs, trigrams = np.moveaxis(dense, 2, 0)
+    taken = [
+        np.reshape([discounts(own[1:5]) for own in counts], (-1, 4))
+        for counts in (count_of_counts, pairs, trigrams)
+    ]
+    mass = (taken[0][:, np.minimum(np.arange(6), 3)] * count_of_counts).sum(axis=1)
+    smoothing = Smoothing(*taken, mass / (n_tokens - 1), of_ids[0].sum(axis=1))
+    languages = np.arange(len(n_tokens))[:, None]
+    probability, _, weight = _word_statistics(smoothing, languages, *of_ids)
+    probability[:, BEGIN] = 1.0
+    probability[:, END + 1 :] /= WORDS_PER_SHAPE
+    return smoothing, (_cost(probability) + _cost(weight))[:, :FIRST_WORD]
+
+
+def _word_statistics(
+    smoothing: Smoothing, language: np.ndarray, *figures: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The probabilities of tokens, and their totals and interpolation weights as contexts."""
+    predecessors, total, *followers = figures
+    kept = predecessors - smoothing.word_discounts[language, np.minimum(predecessors, 3)]
+    probability = (kept + smoothing.share[language]) / smoothing.n_pairs[language]
+    mass = sum(smoothing.pair_discounts[language, n] * followers[n - 1] for n in (1, 2, 3))
+    return probability, np.maximum(total, 1), np.where(total > 0, mass / np.maximum(total, 1), 1.0)
+
+
+def _describe_words(
+    batches: Iterable[pa.RecordBatch], smoothing: Smoothing
 ) -> Iterator[pa.RecordBatch]:
-    for _, keys, _ in _trigrams(batches, vocabulary):
-        shards, counts = np.unique(_shard_of(_end_first(keys), n_shards), return_counts=True)
-        yield pa.record_batch([shards.astype(np.int64), counts], ["shard", "n"])
+    for batch in batches:
+        columns = (batch[name].to_numpy() for name in ("language", *WORD_FIGURES[:5]))
+        yield pa.record_batch([batch["token"], *_word_statistics(smoothing, *columns)], WORD.names)
+
+
+def _pack_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packer = Packer()
+    for batch in batches:
+        block = arrays.records(WORD, *(batch[name].to_numpy() for name in WORD.names))
+        yield pa.record_batch([batch["part"][:1], [packer.pack(block)]], schema=BLOCKS)
+
+
+def _lookups_per_shard(chunk: Encoded, n_shards: int) -> pa.RecordBatch:
+    shards = _shard_of(_paired(*_trigrams(chunk)[1:]), n_shards)
+    return pa.record_batch(list(np.unique(shards, return_counts=True)), schema=LOADS)
 
 
 def _replicate(
@@ -308,55 +405,106 @@ def _replicate(
         shards = batch["part"].to_numpy()
         copies = np.diff(first_task)[shards]
         tasks = arrays.ranges(first_task[shards], copies)
-        blocks = batch["block"].take(np.repeat(np.arange(len(batch)), copies))
-        yield pa.record_batch([tasks, blocks, [None] * len(tasks)], schema=LOOKUPS)
+        rows = batch.take(np.repeat(np.arange(len(batch)), copies))
+        columns = [tasks, rows["block"], rows["kind"], [None] * len(tasks)]
+        yield pa.record_batch(columns, schema=MESSAGES)
+
+
+def _word_subtotals(chunk: Encoded, stand_in_costs: np.ndarray) -> np.ndarray:
+    """What each text would cost if the model had none of its pairs."""
+    costs = stand_in_costs.take(chunk.tokens - chunk.first_token, mode="clip")
+    costs[chunk.known["code"].to_numpy()] = chunk.known["cost"].to_numpy()
+    lengths = chunk.texts["length"]
+    cost = np.add.reduceat(costs[chunk.codes], arrays.offsets_of(lengths)[:-1])
+    cost += stand_in_costs[BEGIN] + stand_in_costs[END]
+    return arrays.records(SUBTOTAL, chunk.texts["text_key"], cost, lengths + 1, 1, chunk.language)
 
 
 def _route_lookups(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, first_task: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    packer = Packer()
-    for rows, keys, counts in _trigrams(batches, vocabulary):
-        keys, text_keys = _end_first(keys), rows["text_key"].to_numpy()
-        order = np.argsort(keys)
-        keys, row = keys[order], np.repeat(np.arange(len(rows), dtype=np.int32), counts)[order]
-        shards = _shard_of(keys, len(first_task) - 1)
-        tasks = first_task[shards] + text_keys[row] % np.diff(first_task)[shards]
-        messages = []
-        for task, own in _grouped(tasks):
-            present = np.bincount(row[own], minlength=len(rows)) > 0
-            lookups = arrays.records(LOOKUP, _gaps(keys[own]), np.cumsum(present)[row[own]] - 1)
-            messages.append((task, packer.pack(lookups), text_keys[present].tobytes()))
-        if messages:
-            yield pa.record_batch(list(zip(*messages)), schema=LOOKUPS)
+    chunk: Encoded, stand_in_costs: np.ndarray, first_task: np.ndarray
+) -> pa.RecordBatch:
+    packer, text_keys = Packer(), chunk.texts["text_key"]
+    first, middle, last = _trigrams(chunk)
+    pairs = _paired(middle, last)
+    order = np.argsort(pairs)
+    row = np.repeat(np.arange(len(text_keys), dtype=np.int32), chunk.texts["length"] + 2)
+    pairs, first, row = pairs[order], first[order], row[order]
+    shards = _shard_of(pairs, len(first_task) - 1)
+    tasks = first_task[shards] + text_keys[row] % np.diff(first_task)[shards]
+    # Any task can pass the subtotals on.
+    subtotals = packer.pack(_word_subtotals(chunk, stand_in_costs[chunk.language]))
+    messages = [(int(text_keys[0] % first_task[-1]), subtotals, SUBTOTALS, None)]
+    for task, own in _grouped(tasks):
+        present = np.bincount(row[own], minlength=len(text_keys)) > 0
+        texts = np.cumsum(present)[row[own]] - 1
+        lookups = arrays.records(LOOKUP, _gaps(pairs[own]), first[own], texts)
+        messages.append((task, packer.pack(lookups), LOOKUPS, text_keys[present].tobytes()))
+    return pa.record_batch(list(zip(*messages)), schema=MESSAGES)
 
 
 class _Scorer:
-    """The cost of trigrams that end in the pairs of one shard."""
-
-    def __init__(self, shard: _Shard, tables: WordTables) -> None:
-        self._keys, self._pairs, self._continuations = shard.keys, shard.pairs, shard.continuations
-        self._tables = tables
-        entries, language = shard.entries[:-1], shard.keys[:-1] >> 48
-        taken, counts = tables.trigram_discounts, entries["count"]
-        mass = sum(taken[language, n] * entries[f"n{n}"] for n in (1, 2, 3))
-        boost = (counts - taken[language, np.minimum(counts, 3)]) / mass
-        self._values = np.append(np.where(shard.is_trigram[:-1], boost, mass / counts), 0.0)
-
-    def cost(self, keys: np.ndarray) -> np.ndarray:
-        tables = self._tables
-        firsts = arrays.run_starts(keys >> 16)
-        pairs, sizes = keys[firsts] >> 16, np.diff(firsts, append=len(keys))
-        language, before, word = pairs >> 32, pairs >> 16 & 0xFFFF, pairs & 0xFFFF
-        seen = _find(self._pairs, self._continuations, pairs, 0)
-        kept = seen - tables.pair_discounts[language, np.minimum(seen, 3)]
-        bigram = kept / tables.total[language, before]
-        bigram += tables.weight[language, before] * tables.probability[language, word]
-        bigram[word == BEGIN] = 1.0
-        in_advance = _find(self._keys, self._values, pairs << 16 | CONTEXT, 1.0)
-        in_advance[(word > END) & (word < FIRST_WORD)] /= WORDS_PER_SHAPE
-        own = _find(self._keys, self._values, keys, 0.0) + np.repeat(bigram, sizes)
-        return np.rint(-COST_UNITS * np.log(own * np.repeat(in_advance, sizes)))
+    """What trigrams that end in the pairs of one shard cost beyond their words."""
+
+    def __init__(
+        self,
+        entries: list[bytes],
+        words: list[bytes],
+        smoothing: Smoothing,
+        first_token: np.ndarray,
+    ) -> None:
+        self._smoothing, self._first_token = smoothing, first_token
+        self._read_entries(entries)
+        firsts = arrays.run_starts(self._keys >> 32)
+        lasts = np.append(firsts[1:], len(self._keys)) - 1
+        is_context = self._keys[lasts].astype(np.uint32) == CONTEXT
+        continuations = lasts - firsts + ~is_context
+        self._in_advance = np.where(is_context, self._values[lasts], 1.0)
+        del firsts, lasts
+        statistics = Packer().unpack_all(pa.array(words, pa.binary()), WORD)
+        statistics = statistics.take(np.argsort(statistics["token"]))
+        self._bigram, self._paid = np.ones(len(self._pairs)), np.zeros(len(self._pairs))
+        for start in range(0, len(self._pairs), PAIRS_PER_STEP):
+            ends = start + np.flatnonzero(continuations[start : start + PAIRS_PER_STEP])
+            self._weigh_pairs(ends, continuations[ends], statistics)
+
+    def _read_entries(self, entries: list[bytes]) -> None:
+        """Key each entry's value by the place of its pair and its third token."""
+        packer, taken = Packer(), self._smoothing.trigram_discounts
+        # A context beyond all others lets every search end on one, and stands for unseen pairs.
+        entries = [*entries, packer.pack(np.array([(2**64 - 1, CONTEXT, 1, 1, 0, 0)], ENTRY))]
+        keys = np.concatenate([np.cumsum(packer.unpack(own, ENTRY)["gap"]) for own in entries])
+        keys.sort()
+        self._pairs, values, start = keys[arrays.run_starts(keys)], np.empty(len(keys)), 0
+        for block in (packer.unpack(own, ENTRY) for own in entries):
+            pairs, counts, stop = np.cumsum(block["gap"]), block["count"], start + len(block)
+            language = _language_of(pairs.astype(np.uint32), self._first_token)
+            mass = sum(taken[:, n][language] * block[f"n{n}"] for n in (1, 2, 3))
+            boost = (counts - taken[language, np.minimum(counts, 3)]) / mass
+            values[start:stop] = np.where(block["third"] == CONTEXT, mass / counts, boost)
+            keys[start:stop] = _paired(np.searchsorted(self._pairs, pairs), block["third"])
+            start = stop
+        values[-1] = 1.0
+        self._keys, self._values = keys, values[np.argsort(keys)]
+        keys.sort()
+
+    def _weigh_pairs(self, ends: np.ndarray, seen: np.ndarray, statistics: np.ndarray) -> None:
+        """Note the bigram probability of these pairs, and what their words have paid for it."""
+        tokens = _unpaired(self._pairs[ends])
+        language = _language_of(tokens[0], self._first_token)
+        kept = seen - self._smoothing.pair_discounts[language, np.minimum(seen, 3)]
+        before, word = (np.searchsorted(statistics["token"].copy(), own) for own in tokens)
+        weight, probability = statistics["weight"][before], statistics["probability"][word]
+        ids = tokens[1] - self._first_token[language]
+        spellings = np.where((ids > END) & (ids < FIRST_WORD), WORDS_PER_SHAPE, 1)
+        self._bigram[ends] = kept / statistics["total"][before] + weight * probability
+        self._in_advance[ends] /= spellings
+        self._paid[ends] = _cost(weight) + _cost(probability / spellings)
+
+    def cost(self, pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._pairs, pairs)
+        at[self._pairs[at] != pairs] = len(self._pairs) - 1
+        own = _find(self._keys, self._values, _paired(at, thirds), 0.0) + self._bigram[at]
+        return _cost(own * self._in_advance[at]) - self._paid[at]
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:
@@ -365,23 +513,23 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: floa
 
 
 def _look_up(
-    batches: Iterable[pa.RecordBatch], tables: WordTables, n_parts: int
+    batches: Iterable[pa.RecordBatch], scorer_of: partial[_Scorer], n_parts: int
 ) -> Iterator[pa.RecordBatch]:
     """A hash join of one task: its shard arrives first, and the lookups stream past it."""
-    packer, entries, scorer = Packer(), [], None
+    packer, shard, scorer = Packer(), {ENTRIES: [], WORDS: []}, None
     for batch in arrays.bounded_batches(batches, "block", TEXT_BYTES_PER_STEP):
         subtotals = [np.empty(0, SUBTOTAL)]
-        for block, text_keys in zip(batch["block"].to_pylist(), batch["text_keys"].to_pylist()):
-            if text_keys is None:
-                entries.append(packer.unpack(block, ENTRY))
-                continue
-            scorer, entries = scorer or _Scorer(_Shard(entries), tables), None
-            lookups = packer.unpack(block, LOOKUP)
-            keys, texts = np.cumsum(lookups["gap"]), lookups["text"].astype(np.intp)
-            begins = keys >> 16 & 0xFFFF == BEGIN
-            terms = scorer.cost(keys), ~begins, begins, begins * (keys >> 48)
-            sums = (np.bincount(texts, values) for values in terms)
-            subtotals.append(arrays.records(SUBTOTAL, np.frombuffer(text_keys, np.int64), *sums))
+        for _, block, kind, text_keys in zip(*batch.to_pydict().values()):
+            if kind in shard:
+                shard[kind].append(block)
+            elif kind == SUBTOTALS:
+                subtotals.append(packer.unpack(block, SUBTOTAL))
+            else:
+                scorer = scorer or scorer_of(shard[ENTRIES], shard[WORDS])
+                lookups, text_keys = packer.unpack(block, LOOKUP), np.frombuffer(text_keys, "<i8")
+                costs = scorer.cost(np.cumsum(lookups["gap"]), lookups["third"])
+                cost = np.bincount(lookups["text"].astype(np.intp), costs)
+                subtotals.append(arrays.records(SUBTOTAL, text_keys, cost, 0, 0, 0))
         subtotals = np.concatenate(subtotals)
         parts = dict(_grouped(subtotals["text_key"] % n_parts))
         blocks = [packer.pack(subtotals.take(own)) for own in parts.values()]

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.frames import boxed, hash_part, settle, unboxed
 from orderloom.llm.kneser_ney import KneserNeyModel
+from orderloom.llm.vocabulary import TEXT_BYTES_PER_STEP
+from orderloom.session import setting
 from orderloom.sources import storage
 
 MIN_TRUSTED_TEXTS = 5
 # So many trusted ids are sent to the texts. With more, the texts are shuffled to the ids.
 MOST_BROADCAST_IDS = 8_000_000
+# A half is scored in so many passes, each of which frees its disk space for the next.
+SCORING_PASSES = 3
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def judge_quality(
@@ -21,7 +26,6 @@ def judge_quality(
     trusted_ids: DataFrame,
     quantile: float = 0.99,
     doubt: float = 12.0,
-    vocabulary_size: int = 16384,
 ) -> DataFrame:
     """Per row ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity`` and ``kept``.
 
@@ -36,7 +40,7 @@ def judge_quality(
     one of its own. Equal texts get equal verdicts whatever their ids, null included; a document
     exactly on its limit is kept. Other columns are ignored, and an empty table gives an empty one.
     """
-    verdicts = _verdicts(docs, trusted_ids, quantile, doubt, vocabulary_size)
+    verdicts = _verdicts(docs, trusted_ids, quantile, doubt)
     rows = docs.select("doc_id", "lang", _text_key(), _has_words().alias("has_words"))
     return rows.join(verdicts, "text_key", "left").select(
         "doc_id",
@@ -53,10 +57,9 @@ def drop_low_quality(
     trusted_ids: DataFrame,
     quantile: float = 0.99,
     doubt: float = 12.0,
-    vocabulary_size: int = 16384,
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
-    verdicts = _verdicts(docs, trusted_ids, quantile, doubt, vocabulary_size)
+    verdicts = _verdicts(docs, trusted_ids, quantile, doubt)
     rows = boxed(docs.filter(_has_words()), text_key=_text_key())
     return unboxed(rows.join(verdicts.filter(~F.col("passes")), "text_key", "left_anti"))
 
@@ -69,27 +72,33 @@ def _has_words() -> Column:
     return F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
 
 
-def _verdicts(
-    docs: DataFrame, trusted_ids: DataFrame, quantile: float, doubt: float, vocabulary_size: int
-) -> DataFrame:
+def _score(model: KneserNeyModel, texts: DataFrame, results: str) -> DataFrame:
+    """Store the scores. Blocks reach a task a step at a time, since it has a shard to hold too."""
+    with storage.temporary_folder(texts.sparkSession, "scoring") as chunks:
+        scores = model.score(texts, chunks)
+        with setting(texts.sparkSession, ARROW_BATCH_BYTES, str(TEXT_BYTES_PER_STEP)):
+            return settle(scores, results)
+
+
+def _verdicts(docs: DataFrame, trusted_ids: DataFrame, quantile: float, doubt: float) -> DataFrame:
     """One row per distinct text that could be scored, stored for the rest of the application."""
     texts, scores = docs.select("doc_id", "lang", "text", _text_key()), []
-    trusted_ids, trusted_keys = trusted_ids.select("doc_id"), []
+    trusted_ids = trusted_ids.select("doc_id")
     if trusted_ids.count() <= MOST_BROADCAST_IDS:
         trusted_ids = F.broadcast(trusted_ids)
-    in_first_half = hash_part(2, "text") == 0
+    trusted = texts.join(trusted_ids, "doc_id", "semi")
+    in_first_half, its_pass = hash_part(2, "text") == 0, hash_part(SCORING_PASSES, "text_key")
     with storage.temporary_folder(docs.sparkSession, "quality") as results:
         for half in (in_first_half, ~in_first_half):
             with storage.temporary_folder(docs.sparkSession, "language-model") as scratch:
-                trusted = settle(texts.filter(~half).join(trusted_ids, "doc_id", "semi"), scratch)
-                model = KneserNeyModel.train(trusted, vocabulary_size, scratch)
-                scores.append(settle(model.score(texts.filter(half)), results))
-                trusted_keys.append(settle(trusted.select("text_key"), results))
-        scores, trusted_keys = (reduce(DataFrame.union, parts) for parts in (scores, trusted_keys))
+                model = KneserNeyModel.train(trusted.filter(~half), scratch)
+                for number in range(SCORING_PASSES):
+                    scores.append(_score(model, texts.filter(half & (its_pass == number)), results))
+        scores = reduce(DataFrame.union, scores)
         # Rounding bounds the distinct values that an exact percentile has to hold.
         cut = F.percentile(F.round("log_perplexity", 3), quantile)
         limits = (
-            scores.join(trusted_keys.distinct(), "text_key")
+            scores.join(trusted.select("text_key").distinct(), "text_key")
             .groupBy(F.col("lang").alias("limit_lang"))
             .agg(F.when(F.count("*") >= MIN_TRUSTED_TEXTS, cut).alias("cut"))
         )

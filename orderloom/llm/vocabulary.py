@@ -1,25 +1,31 @@
-"""The tokens of the language models: frequent words as themselves, and all others by shape."""
+"""The tokens of the language models: words seen twice as themselves, and all others by shape.
+
+The vocabulary grows with the text, so it is a table that no task holds. Texts are stored in chunks
+of a few megabytes, and only the distinct words of each chunk are joined with it, by 64-bit hashes.
+"""
 
 from __future__ import annotations
 
 import string
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm import arrays
-from orderloom.llm.frames import settle
+from orderloom.llm.arrays import Packer
+from orderloom.llm.frames import hash_part, part_count, settle
 
 MAX_LANGUAGES = 256
-CLASSES_PER_DOUBLING = 16
 TEXT_BYTES_PER_STEP = 6 << 20
-COUNTS = "lang string, word string, n long"
+RUNNING_WORDS_PER_PART = 16_000_000
+NO_TOKEN = 0xFFFFFFFF
 
 # A stutter is a word that equals the two before it. Real text has few, and filler many.
 BEGIN, END, STUTTER, FIRST_SHAPE = range(4)
@@ -27,79 +33,139 @@ CASES = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_digit)
 N_ENDINGS = 5
 FIRST_WORD = FIRST_SHAPE + (len(CASES) + 1) * N_ENDINGS
 
+# ``codes`` are places in ``words``, and one more for a stutter. ``stand_ins`` has the id that each
+# code takes unless the vocabulary knows its word.
+CHUNKS = pa.schema(
+    {
+        "lang": pa.string(),
+        "n_words": pa.int64(),
+        "words": pa.list_(pa.string()),
+        "counts": pa.list_(pa.int64()),
+        "texts": pa.binary(),
+        "codes": pa.binary(),
+        "stand_ins": pa.binary(),
+    }
+)
+TEXT = np.dtype([("text_key", "<i8"), ("length", "<i8")])
+CODE = np.dtype("<u4")
+
+
+class Encoded(NamedTuple):
+    """A chunk's texts are ``tokens[codes]``, end to end.
+
+    A token is the ``first_token`` of the language plus an id, such as END or that of a word.
+    ``known`` has the vocabulary's rows for the chunk, by ``code``.
+    """
+
+    language: int
+    first_token: int
+    texts: np.ndarray
+    codes: np.ndarray
+    tokens: np.ndarray
+    known: pa.Table
+
+
+def chunked(texts: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Store the texts that have words, with their ``text_key``, in chunks of one ``lang`` each."""
+    chunks = texts.select("text_key", "lang", "text").mapInArrow(_chunks, from_arrow_schema(CHUNKS))
+    return settle(chunks.withColumn("chunk", F.monotonically_increasing_id()), scratch)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each language's known words, most frequent first, and the words that they were drawn from."""
+    """The ``token`` of each ``lang`` and ``word``, and where each language's tokens start."""
 
     languages: list[str | None]
-    words: list[pa.Array]
+    words: DataFrame
+    first_token: np.ndarray
+    n_tokens: np.ndarray
     n_running_words: int
 
     @classmethod
-    def learn(cls, texts: DataFrame, size: int, scratch: str | None = None) -> Vocabulary:
-        """Per ``lang``, at most ``size`` of the most frequent words, each seen twice or more.
-
-        Counts are put into narrow classes, which are taken or left whole, so nothing is ranked.
-        """
-        counted = texts.select("lang", "text").mapInArrow(_count, COUNTS)
-        counts = settle(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), scratch)
-        classes = (
-            counts.groupBy("lang", F.floor(F.log2("n") * CLASSES_PER_DOUBLING))
-            .agg(F.count("*").alias("words"), F.max("n").alias("most"), F.sum("n").alias("total"))
-            .take(MAX_LANGUAGES * 64 * CLASSES_PER_DOUBLING + 1)
-        )
-        languages = sorted({row.lang for row in classes}, key=repr)
-        if len(languages) > MAX_LANGUAGES:
+    def learn(cls, chunks: DataFrame, scratch: str | None = None) -> Vocabulary:
+        """Per ``lang``, every word that the chunks hold twice or more."""
+        running = dict(chunks.groupBy("lang").agg(F.sum("n_words")).take(MAX_LANGUAGES + 1))
+        if len(running) > MAX_LANGUAGES:
             raise ValueError(f"One model holds at most {MAX_LANGUAGES} languages")
-        taken, too_rare = Counter(), dict.fromkeys(languages, 1)
-        for row in sorted(classes, key=lambda row: -row.most):
-            taken[row.lang] += row.words
-            if taken[row.lang] > size:
-                too_rare[row.lang] = max(too_rare[row.lang], row.most)
-        bar = F.when(F.lit(False), 0)
-        for language, count in too_rare.items():
-            bar = bar.when(F.col("lang").eqNullSafe(language), count)
-        known = counts.filter(F.col("n") > bar).toArrow()
-        known = known.sort_by([("n", "descending"), ("word", "ascending")])
-        words = [_in_language(known, language)["word"].combine_chunks() for language in languages]
-        return cls(languages, words, sum(row.total for row in classes))
-
-    @property
-    def n_tokens(self) -> np.ndarray:
-        """The number of token ids of each language."""
-        return np.array([FIRST_WORD + len(words) for words in self.words], np.int64)
+        languages, n_running_words = sorted(running, key=repr), sum(running.values())
+        # Parts rank their own words and take ids in turn. Small ids for frequent words pack well.
+        n_parts = part_count(chunks.sparkSession, n_running_words, RUNNING_WORDS_PER_PART)
+        part = hash_part(n_parts, "word")
+        rank = F.row_number().over(Window.partitionBy("lang", part).orderBy(F.desc("n"), "word"))
+        word_id = FIRST_WORD + (rank.cast("long") - 1) * n_parts + part
+        words = settle(
+            chunks.select("lang", F.inline(F.arrays_zip("words", "counts")))
+            .groupBy("lang", F.col("words").alias("word"))
+            .agg(F.sum("counts").alias("n"))
+            .filter("n > 1")
+            .select("lang", "word", word_id.alias("id")),
+            scratch,
+        )
+        n_tokens, n_ids = np.full((2, len(languages)), FIRST_WORD, np.int64)
+        for language, count, last in words.groupBy("lang").agg(F.count("*"), F.max("id")).collect():
+            number = languages.index(language)
+            n_tokens[number], n_ids[number] = FIRST_WORD + count, last + 1
+        if n_ids.sum() > NO_TOKEN:
+            raise ValueError(f"One model holds at most {NO_TOKEN} tokens")
+        first_token, first = arrays.offsets_of(n_ids)[:-1], F.when(F.lit(False), 0)
+        for language, token in zip(languages, first_token.tolist()):
+            first = first.when(F.col("lang").eqNullSafe(language), token)
+        words = words.select("lang", "word", (first + F.col("id")).alias("token"))
+        return cls(languages, words, first_token, n_tokens, n_running_words)
 
     def encode(
-        self, batch: pa.RecordBatch
-    ) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Per known language: its number, its rows, their tokens end to end, and their lengths."""
-        for number, (language, words) in enumerate(zip(self.languages, self.words)):
-            if not len(rows := _in_language(batch, language)):
-                continue
-            distinct, codes, offsets = arrays.split_words(rows["text"])
-            rank = pc.index_in(distinct, words).fill_null(-1).to_numpy()
-            ids = np.where(rank < 0, FIRST_SHAPE + _shapes(distinct), FIRST_WORD + rank)
-            tokens = ids.astype(np.uint16)[codes]
-            echoes = np.append(np.diff(codes, prepend=-1) == 0, False)
-            echoes[offsets] = False
-            tokens[np.flatnonzero(echoes[1:] & echoes[:-1]) + 1] = STUTTER
-            yield number, rows, tokens, np.diff(offsets)
-
-
-def _in_language(
-    rows: pa.RecordBatch | pa.Table, language: str | None
-) -> pa.RecordBatch | pa.Table:
-    return rows.filter(pc.is_in(rows["lang"], pa.array([language], pa.string())))
-
-
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.bounded_batches(batches, "text", TEXT_BYTES_PER_STEP):
-        for language in batch["lang"].unique():
-            words = arrays.split_words(_in_language(batch, language.as_py())["text"])
-            counts = np.bincount(words.codes, minlength=len(words.distinct))
-            columns = [pa.repeat(language, len(counts)), words.distinct, counts]
-            yield pa.record_batch(columns, ["lang", "word", "n"]).filter(counts > 0)
+        self, chunks: DataFrame, step: Callable[[Encoded], pa.RecordBatch], out: pa.Schema
+    ) -> DataFrame:
+        """Call ``step`` with the tokens of each chunk that is in a known language."""
+        languages, first_token = self.languages, self.first_token.tolist()
+
+        def visit(chunk: pa.Table, known: pa.Table) -> pa.Table:
+            if (language := chunk["lang"][0].as_py()) not in languages:
+                return out.empty_table()
+            packer, number = Packer(), languages.index(language)
+            texts = packer.unpack_all(chunk["texts"], TEXT)
+            codes = packer.unpack_all(chunk["codes"], CODE)
+            tokens = packer.unpack_all(chunk["stand_ins"], CODE) + first_token[number]
+            tokens[known["code"].to_numpy()] = known["token"].to_numpy()
+            encoded = Encoded(number, first_token[number], texts, codes, tokens, known)
+            return pa.Table.from_batches([step(encoded)])
+
+        key = F.xxhash64("lang", "word").alias("key")
+        known = (
+            chunks.select("chunk", "lang", F.posexplode("words").alias("code", "word"))
+            .select(F.col("chunk").alias("its_chunk"), "code", key)
+            .join(self.words.select("*", key).drop("lang", "word"), "key")
+            .drop("key")
+        )
+        by_chunk = chunks.drop("words", "counts").groupBy("chunk")
+        return by_chunk.cogroup(known.groupBy("its_chunk")).applyInArrow(
+            visit, from_arrow_schema(out)
+        )
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packer = Packer()
+    by_language = (
+        batch.filter(pc.is_in(batch["lang"], pa.array([language], pa.string())))
+        for batch in batches
+        for language in batch["lang"].unique().to_pylist()
+    )
+    for rows in arrays.bounded_batches(by_language, "text", TEXT_BYTES_PER_STEP):
+        distinct, codes, offsets = arrays.split_words(rows["text"])
+        if not len(codes):
+            continue
+        counts = pa.array(np.bincount(codes, minlength=len(distinct)))
+        echoes = np.append(np.diff(codes, prepend=-1) == 0, False)
+        echoes[offsets] = False
+        codes[np.flatnonzero(echoes[1:] & echoes[:-1]) + 1] = len(distinct)
+        stand_ins = np.append(FIRST_SHAPE + _shapes(distinct), STUTTER)
+        texts = arrays.records(TEXT, rows["text_key"].to_numpy(), np.diff(offsets))
+        lists = [pa.ListArray.from_arrays([0, len(distinct)], own) for own in (distinct, counts)]
+        blocks = texts[texts["length"] > 0], codes.astype(CODE), stand_ins.astype(CODE)
+        packed = ([packer.pack(block)] for block in blocks)
+        yield pa.record_batch([rows["lang"][:1], [len(codes)], *lists, *packed], schema=CHUNKS)
+    # The worker lives on, and NumPy cannot reuse what Arrow keeps in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

@@ -1,17 +1,19 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import kneser_ney, quality, queries
 from orderloom.llm.kneser_ney import WORDS_PER_SHAPE, KneserNeyModel
-from orderloom.llm.vocabulary import BEGIN, END, FIRST_WORD, STUTTER, Vocabulary
+from orderloom.llm.vocabulary import BEGIN, END, FIRST_WORD, STUTTER, Vocabulary, chunked
 from tests.llm.support import prose, sample_rows
 from tests.support import sample_dir
 
 DOCS = "doc_id long, lang string, text string"
+TEXTS = "text_key long, lang string, text string"
 
 
 class TextbookModel:
@@ -52,16 +54,26 @@ class TextbookModel:
         return (spelling - sum(math.log(self.probability(gram)) for gram in grams)) / len(grams)
 
 
-def tokens(vocabulary, lang, text):
-    batch = pa.record_batch({"lang": pa.array([lang], pa.string()), "text": [text]})
-    return next(vocabulary.encode(batch))[2].tolist()
+def tokens(spark, vocabulary, rows):
+    """The ids of each text within its language, by key."""
+    schema = pa.schema({"text_key": pa.int64(), "ids": pa.list_(pa.int64())})
 
+    def spell(chunk):
+        ids = chunk.tokens[chunk.codes].astype(np.int64) - chunk.first_token
+        texts = np.split(ids, np.cumsum(chunk.texts["length"])[:-1])
+        return pa.record_batch([chunk.texts["text_key"].tolist(), texts], schema=schema)
 
-def test_rare_words_become_shapes_and_runs_become_stutters():
-    vocabulary = Vocabulary(["en"], [pa.array(["the", "cat"])], 0)
+    chunks = chunked(spark.createDataFrame(rows, TEXTS))
+    return dict(vocabulary.encode(chunks, spell, schema).collect())
+
+
+def test_rare_words_become_shapes_and_runs_become_stutters(spark):
+    trusted = spark.createDataFrame([(0, "en", "the cat the dog the cat")], TEXTS)
+    rows = [(0, "en", " the cat cat cat cat"), (1, "en", "dog émeu Dog DOG dog. dog, dog!! 12 |")]
+    found = tokens(spark, Vocabulary.learn(chunked(trusted)), rows)
     the, cat = FIRST_WORD, FIRST_WORD + 1
-    assert tokens(vocabulary, "en", " the cat cat cat cat") == [the, cat, cat, STUTTER, STUTTER]
-    dog, émeu, *others = tokens(vocabulary, "en", "dog émeu Dog DOG dog. dog, dog!! 12 |")
+    assert found[0] == [the, cat, cat, STUTTER, STUTTER]
+    dog, émeu, *others = found[1]
     assert dog == émeu and len({dog, *others}) == 8 and max(others) < FIRST_WORD
 
 
@@ -71,15 +83,18 @@ def test_sharded_scores_equal_the_textbook_model(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "LOAD_SAMPLE", 1.0)
     sample = [row for row in sample_rows("documents") if len(row["text"]) < 1500]
     rows = [(r["doc_id"], {"es": None}.get(r["lang"], r["lang"]), r["text"]) for r in sample]
-    schema, trusted = "text_key long, lang string, text string", rows[::2]
-    model = KneserNeyModel.train(spark.createDataFrame(trusted, schema), vocabulary_size=100)
-    assert model.n_shards > 2 and 50 < max(map(len, model.vocabulary.words)) <= 100
+    trusted = rows[::2]
+    model = KneserNeyModel.train(spark.createDataFrame(trusted, TEXTS))
+    counts = Counter((lang, word) for _, lang, text in trusted for word in text.encode().split())
+    known = {(row.lang, row.word.encode()) for row in model.vocabulary.words.collect()}
+    assert model.n_shards > 2 and known == {word for word, n in counts.items() if n > 1}
 
     unscorable = [(-1, "en", None), (-2, "en", " "), (-3, "xx", "no model")]
-    scored = model.score(spark.createDataFrame(rows + rows[:5] + unscorable, schema)).collect()
+    scored = model.score(spark.createDataFrame(rows + rows[:5] + unscorable, TEXTS)).collect()
     found, expected = {row.text_key: tuple(row[1:]) for row in scored}, {}
+    sentences = tokens(spark, model.vocabulary, rows)
     for lang, n_tokens in zip(model.vocabulary.languages, model.vocabulary.n_tokens):
-        own = {key: tokens(model.vocabulary, lang, text) for key, its, text in rows if its == lang}
+        own = {key: sentences[key] for key, its, _ in rows if its == lang}
         textbook = TextbookModel([own[key] for key, _, _ in trusted if key in own], n_tokens)
         total = sum(textbook.probability((BEGIN, BEGIN, word)) for word in range(1, n_tokens))
         assert total == pytest.approx(1)
@@ -89,6 +104,24 @@ def test_sharded_scores_equal_the_textbook_model(spark, monkeypatch):
     assert len(scored) == len(rows) and found == expected
 
 
+def test_every_word_seen_twice_has_its_own_counts(spark):
+    n_words = 70_000
+    ids = range(FIRST_WORD, FIRST_WORD + n_words)
+    # The last sentence gives one context more followers than 16 bits can count.
+    sentences = [list(ids[n : n + 100]) for n in range(0, n_words, 100)]
+    sentences.append([word for last in ids for word in (ids[0], ids[1], last)])
+    probes = [sentences[0], sentences[-2], sentences[-2][::-1], sentences[-1][-30:]]
+
+    def texts(sentences):
+        rows = [(n, "en", " ".join(f"w{word}" for word in own)) for n, own in enumerate(sentences)]
+        return spark.createDataFrame(rows, TEXTS)
+
+    scored = KneserNeyModel.train(texts(sentences)).score(texts(probes)).collect()
+    textbook = TextbookModel(sentences, FIRST_WORD + n_words)
+    expected = [textbook.log_perplexity(sentence) for sentence in probes]
+    assert [row.log_perplexity for row in sorted(scored)] == pytest.approx(expected)
+
+
 def test_odd_rows(spark, monkeypatch):
     good = [(n, "en" if n % 2 else None, prose(n, 200, 300)) for n in range(60)]
     odd = {
