@@ -72,7 +72,10 @@ def take_arrivals(warehouse: Warehouse, source: str, arrivals: DataFrame, batch_
             dates = tables.dates_of(arrivals, clock)
         else:
             copy = warehouse.dated_path(source, clock)
-            dates = tables.append_batch(arrivals, copy, clock, batch_id)
+            readers = [view for view in warehouse.layout.daily_views(source) if view.clock == clock]
+            read = {name for view in readers for name in view.inputs or arrivals.columns}
+            needed = arrivals.select(*(name for name in arrivals.columns if name in read))
+            dates = tables.append_batch(needed, copy, clock, batch_id)
         restate_dates(warehouse, source, clock, dates)
 
 

@@ -7,7 +7,7 @@ from orderloom.plans import dashboards
 from orderloom.queries import feed
 from orderloom.queries.dashboards import layer_preview
 from orderloom.queries.sales import latest_late_pct
-from tests.support import NOW, assert_same_rows, plan_of, rows, sample_dir, scans_of
+from tests.support import NOW, assert_same_rows, frame, plan_of, rows, sample_dir, scans_of
 
 
 @pytest.fixture
@@ -20,6 +20,22 @@ def test_daily_sales_take_one_scan(spark, folder):
     assert scans_of(sales.gold_daily_user_sales(feed.silver(spark, folder))) == 1
 
 
+def test_daily_sales_list_unusual_statuses_without_a_sorting_aggregate(spark):
+    sent = [("u1", "p1", "pending"), ("u1", "p1", "held"), ("u1", "p2", "held"), ("u1", None, None)]
+    orders = frame(
+        spark,
+        [(*order, 1.5, NOW, NOW) for order in [*sent, (None, "p1", "")]],
+        "user_id string, product_id string, status string, amount double, "
+        "order_timestamp timestamp, processed_time timestamp",
+    )
+    daily = sales.gold_daily_user_sales(orders)
+    assert "ObjectHashAggregate" not in plan_of(daily) and "SortAggregate" not in plan_of(daily)
+    assert_same_rows(
+        rows(daily, "user_id", "total_orders", "total_sales", "unique_products", "order_statuses"),
+        [("u1", 4, 6.0, 2, ["held", "held", "pending"]), (None, 1, 1.5, 1, [""])],
+    )
+
+
 @pytest.mark.parametrize("shown", [dashboards.OPERATIONS_LAYERS, dashboards.SCORECARD_LAYERS])
 def test_one_scan_of_bronze_gives_the_figures_of_all_layers(spark, folder, shown):
     arguments = feed.tables(spark, folder), shown.values(), NOW

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom.functions.clock import DAY, HOUR
 from orderloom.operators.dedup import silver_orders_deduped
+from orderloom.operators.sales import DAILY_INPUTS
 from orderloom.plans import layouts, views
 from orderloom.plans.flows import Flows
 from orderloom.plans.warehouse import Warehouse
@@ -59,6 +60,12 @@ def test_restated_views_equal_a_rebuild(new_load, landing, as_new_run, layout):
     assert_gold_is_current(warehouse)
 
 
+def test_the_copy_by_order_date_holds_only_what_daily_sales_read(spark, new_load, landing):
+    land(landing, "1.json", [order("o1")])
+    copy = new_load(layout="strict").run().dated_path(layouts.SILVER, "order_timestamp")
+    assert set(spark.read.parquet(*data_files(copy)).columns) == set(DAILY_INPUTS)
+
+
 def many_customers():
     return [order(f"o{n}", user_id=f"u{n}", product_id=f"p{n}") for n in range(200)]
 
