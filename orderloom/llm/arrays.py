@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -91,6 +92,27 @@ def bounded_batches(
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow's allocator and NumPy's hold in reserve."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task begin and end without reserves.
+
+    A worker outlives its task, and neither allocator can reuse what the other has kept.
+    """
+
+    @wraps(task)
+    def run(*arguments, **options) -> Iterator:
+        release_memory()
+        yield from task(*arguments, **options)
+        release_memory()
+
+    return run
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """One batch per group, from batches sorted by integer keys. Groups must fit into memory."""
     parts, current = [], None

@@ -30,22 +30,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from orderloom.llm import arrays
 from orderloom.llm.arrays import Packer
 from orderloom.llm.frames import part_count, settle
-from orderloom.llm.vocabulary import (
-    BEGIN,
-    END,
-    FIRST_WORD,
-    NO_TOKEN,
-    TEXT_BYTES_PER_STEP,
-    Encoded,
-    Vocabulary,
-    chunked,
-)
+from orderloom.llm.vocabulary import BEGIN, END, FIRST_WORD, NO_TOKEN, Encoded, Vocabulary, chunked
+from orderloom.session import setting
 from orderloom.sources import storage
 
 WORDS_PER_SHARD = 2_000_000
 LOOKUPS_PER_TASK = 16_000_000
 PAIRS_PER_STEP = 1 << 17
 LOAD_SAMPLE = 0.02
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The JVM pools buffers this small. Larger ones it takes anew, outside the heap, for every batch.
+BLOCK_BYTES_PER_STEP = 1 << 20
+# Blocks are compressed already. Parquet's codec would copy them into buffers outside the heap.
+AS_PACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
 # A token that is only a shape stands for this many words, all equally likely.
 WORDS_PER_SHAPE = 1 << 20
 # For counts of 1, 2 and more, where a corpus is too small to estimate discounts from.
@@ -63,6 +60,7 @@ COUNTED = np.dtype([*KEY, ("count", "<i8")])
 ENTRY = np.dtype([*KEY, ("count", "<i8"), ("n1", "<u4"), ("n2", "<u4"), ("n3", "<u4")])
 WORD = np.dtype([("token", "<u4"), ("probability", "<f8"), ("total", "<i8"), ("weight", "<f8")])
 LOOKUP = np.dtype([*KEY, ("text", "<u4")])
+TOKEN = np.dtype("<u4")
 # Every copy of a text adds 1 to ``copies`` and the number of its language to ``languages``.
 SUBTOTAL = np.dtype([(n, "<i8") for n in ("text_key", "cost", "tokens", "copies", "languages")])
 
@@ -70,6 +68,10 @@ BLOCKS = pa.schema({"part": pa.int32(), "block": pa.binary()})
 # The kinds of block that a scoring task receives, in this order.
 ENTRIES, WORDS, LOOKUPS, SUBTOTALS = range(4)
 MESSAGES = pa.schema([*BLOCKS, ("kind", pa.int32()), ("text_keys", pa.binary())])
+# A chunk that needs the vocabulary no more: a subtotal for each text, and their tokens end to end.
+TOKENISED = pa.schema(
+    {"n_words": "int64", "first_token": "int64", "subtotals": "binary", "tokens": "binary"}
+)
 LOADS = pa.schema({"shard": pa.int32(), "n": pa.int64()})
 SCORES = pa.schema(
     {"text_key": "int64", "lang": "string", "n_tokens": "int64", "log_perplexity": "double"}
@@ -110,17 +112,19 @@ class KneserNeyModel:
             chunks = chunked(texts.withColumn("text_key", F.lit(0)), working)
             vocabulary = Vocabulary.learn(chunks, working)
             n_shards = part_count(spark, vocabulary.n_running_words, WORDS_PER_SHARD)
-            entries = settle(
+            entries = settle_in_steps(
                 vocabulary.encode(chunks, partial(_count_trigrams, n_shards=n_shards), BLOCKS)
                 .repartitionById(n_shards, "part")
                 .mapInArrow(partial(_model_entries, n_shards=n_shards), blocks),
                 scratch,
+                **AS_PACKED,
             )
             count = partial(_word_figures, first_token=vocabulary.first_token)
             by_shard = entries.repartitionById(n_shards, "part")
-            figures = settle(by_shard.mapInArrow(count, from_arrow_schema(FIGURES)), working)
+            figures = by_shard.mapInArrow(count, from_arrow_schema(FIGURES))
+            figures = settle_in_steps(figures, working)
             sums = [F.sum(name).alias(name) for name in WORD_FIGURES]
-            totals = figures.groupBy("token", "language", "id").agg(*sums)
+            totals = settle(figures.groupBy("token", "language", "id").agg(*sums), working)
             classes = totals.groupBy(
                 "language",
                 F.least("id", F.lit(FIRST_WORD)).alias("id"),
@@ -128,9 +132,7 @@ class KneserNeyModel:
             ).agg(F.count("*").alias("words"), *sums)
             smoothing, stand_in_costs = _summarise(classes.toArrow(), vocabulary.n_tokens)
             describe = partial(_describe_words, smoothing=smoothing)
-            statistics = settle(
-                totals.repartition(n_shards, "token").mapInArrow(describe, STATISTICS), working
-            )
+            statistics = settle(totals.mapInArrow(describe, STATISTICS), working)
             cost = sum(F.rint(-COST_UNITS * F.log(factor)) for factor in ("probability", "weight"))
             costs = statistics.select("token", cost.cast("int").alias("cost"))
             words = vocabulary.words.join(costs, "token")
@@ -141,6 +143,7 @@ class KneserNeyModel:
                 .repartitionById(n_shards, "part")
                 .mapInArrow(_pack_words, blocks),
                 scratch,
+                **AS_PACKED,
             )
         shards = entries.withColumn("kind", F.lit(ENTRIES))
         shards = shards.union(copies.withColumn("kind", F.lit(WORDS)))
@@ -152,15 +155,15 @@ class KneserNeyModel:
         ``texts`` has ``lang``, ``text`` and a number ``text_key`` that only equal rows share.
         Texts without words, and those in a language that the model lacks, get no row.
         """
-        chunks, vocabulary = chunked(texts, scratch), self.vocabulary
+        chunks, vocabulary = self._tokenised(texts, scratch), self.vocabulary
         first_task = arrays.offsets_of(self._tasks_per_shard(chunks))
         n_tasks, schema = int(first_task[-1]), from_arrow_schema(MESSAGES)
-        route = partial(_route_lookups, stand_in_costs=self.stand_in_costs, first_task=first_task)
+        route = partial(_route_lookups, first_task=first_task)
         scorer_of = partial(_Scorer, smoothing=self.smoothing, first_token=vocabulary.first_token)
         look_up = partial(_look_up, scorer_of=scorer_of, n_parts=n_tasks)
         add_up = partial(_add_subtotals, languages=vocabulary.languages)
         return (
-            vocabulary.encode(chunks, route, MESSAGES)
+            chunks.mapInArrow(route, schema)
             .union(self.shards.mapInArrow(partial(_replicate, first_task=first_task), schema))
             .repartitionById(n_tasks, "part")
             .sortWithinPartitions("kind")
@@ -169,19 +172,32 @@ class KneserNeyModel:
             .mapInArrow(add_up, from_arrow_schema(SCORES))
         )
 
+    def _tokenised(self, texts: DataFrame, scratch: str | None) -> DataFrame:
+        """Store the texts as tokens. Their words leave the disk before their trigrams come."""
+        tokenise = partial(_tokenise, stand_in_costs=self.stand_in_costs)
+        with storage.temporary_folder(texts.sparkSession, "words") as working:
+            tokens = self.vocabulary.encode(chunked(texts, working), tokenise, TOKENISED)
+            return settle_in_steps(tokens, scratch, **AS_PACKED)
+
     def _tasks_per_shard(self, chunks: DataFrame) -> np.ndarray:
         """Several tasks serve a shard with frequent pairs. The sample only balances the load."""
         tasks = np.ones(self.n_shards, np.int64)
         if (chunks.agg(F.sum("n_words")).first()[0] or 0) <= LOOKUPS_PER_TASK:
             return tasks
         load = partial(_lookups_per_shard, n_shards=self.n_shards)
-        sampled = self.vocabulary.encode(chunks.sample(LOAD_SAMPLE, seed=0), load, LOADS)
+        sampled = chunks.sample(LOAD_SAMPLE, seed=0).mapInArrow(load, from_arrow_schema(LOADS))
         needed = F.ceil(F.sum("n") / LOAD_SAMPLE / LOOKUPS_PER_TASK).alias("tasks")
         for row in sampled.groupBy("shard").agg(needed).filter("tasks > 1").collect():
             tasks[row.shard] = row.tasks
         return tasks
 
 
+def settle_in_steps(df: DataFrame, scratch: str | None = None, **options: str) -> DataFrame:
+    """Store ``df``. Blocks reach a task a step at a time, since it has a shard to hold too."""
+    with setting(df.sparkSession, ARROW_BATCH_BYTES, str(BLOCK_BYTES_PER_STEP)):
+        return settle(df, scratch, **options)
+
+
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     """The discounts of counts 0 to 3, from the numbers of n-grams seen one to four times."""
     estimate = FALLBACK_DISCOUNTS
@@ -193,13 +209,12 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *estimate])
 
 
-def _trigrams(chunk: Encoded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _trigrams(tokens: np.ndarray, lengths: np.ndarray, first_token: int) -> tuple[np.ndarray, ...]:
     """The three tokens of all trigrams. A text has two more than words; its first is all BEGIN."""
-    lengths = chunk.texts["length"]
     offsets = arrays.offsets_of(lengths + 4)
-    padded = np.full(offsets[-1], chunk.first_token + BEGIN, np.uint32)
-    padded[arrays.ranges(offsets[:-1] + 3, lengths)] = chunk.tokens[chunk.codes]
-    padded[offsets[1:] - 1] = chunk.first_token + END
+    padded = np.full(offsets[-1], first_token + BEGIN, np.uint32)
+    padded[arrays.ranges(offsets[:-1] + 3, lengths)] = tokens
+    padded[offsets[1:] - 1] = first_token + END
     starts = arrays.ranges(offsets[:-1], lengths + 2)
     return padded[starts], padded[1:][starts], padded[2:][starts]
 
@@ -256,6 +271,10 @@ def _to_shards(
     return pa.record_batch([shards, blocks], schema=BLOCKS)
 
 
+def _in_steps(*batches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return arrays.bounded_batches(batches, "block", BLOCK_BYTES_PER_STEP)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     packer = Packer()
     return (packer.unpack(block.as_py(), dtype) for batch in batches for block in batch["block"])
@@ -282,23 +301,26 @@ def _sum_by_key(blocks: Iterable[tuple[np.ndarray, ...]], width: int = 1) -> tup
 
 
 def _count_trigrams(chunk: Encoded, n_shards: int) -> pa.RecordBatch:
-    first, middle, last = _trigrams(chunk)
+    tokens = chunk.tokens[chunk.codes]
+    first, middle, last = _trigrams(tokens, chunk.texts["length"], chunk.first_token)
     real = last != chunk.first_token + BEGIN
     ones = _paired(first, middle)[real], last[real], np.ones(real.sum(), np.int64)
     return _to_shards(COUNTED, n_shards, *_sum_by_key([ones], 2))
 
 
+@arrays.releasing
 def _model_entries(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
     """Total the trigrams of some contexts, and send each to the shard of its last two words."""
     blocks = ((np.cumsum(b["gap"]), b["third"], b["count"]) for b in _blocks(batches, COUNTED))
     if summed := _sum_by_key(blocks, 2):
+        arrays.release_memory()
         pairs, last, counts = summed
         firsts = arrays.run_starts(pairs)
         followers = [
             np.add.reduceat(np.minimum(counts, 3) == n, firsts, dtype=np.uint32) for n in (1, 2, 3)
         ]
         marks, totals = np.full(len(firsts), CONTEXT, np.uint32), np.add.reduceat(counts, firsts)
-        yield _to_shards(ENTRY, n_shards, pairs[firsts], marks, totals, *followers)
+        yield from _in_steps(_to_shards(ENTRY, n_shards, pairs[firsts], marks, totals, *followers))
         sizes = np.diff(firsts, append=len(pairs))
         first, pairs = (pairs >> 32).astype(np.uint32), _paired(pairs.astype(np.uint32), last)
         del summed, last, firsts, marks, totals
@@ -306,34 +328,38 @@ def _model_entries(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator
         pairs, first, counts = pairs[order], first[order], counts[order]
         followers = [np.repeat(n, sizes)[order] for n in followers]
         del order, sizes
-        yield _to_shards(ENTRY, n_shards, pairs, first, counts, *followers)
+        yield from _in_steps(_to_shards(ENTRY, n_shards, pairs, first, counts, *followers))
 
 
+@arrays.releasing
 def _word_figures(
     batches: Iterable[pa.RecordBatch], first_token: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """What one shard adds to the figures of each token in its pairs."""
     if not (batches := list(batches)):
         return
-    trigrams = (
-        (np.cumsum(block["gap"])[own], block["count"][own])
-        for block in _blocks(batches, ENTRY)
-        for own in [block["third"] != CONTEXT]
-    )
-    ends, counts = map(np.concatenate, zip(*trigrams))
-    pairs, seen = np.unique(ends, return_counts=True)
-    before, word = _unpaired(pairs)
 
     def as_tokens(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
         tokens = first_token[_language_of(keys.astype(np.uint32), first_token)] + n
         return tokens.astype(np.uint32)[n <= 4]
 
+    def trigrams(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = block["third"] != CONTEXT
+        ends = np.cumsum(block["gap"])[own]
+        return ends, as_tokens(ends, block["count"][own])
+
+    ends, small_counts = map(np.concatenate, zip(*map(trigrams, _blocks(batches, ENTRY))))
+    ends.sort()
+    firsts = arrays.run_starts(ends)
+    pairs, seen = ends[firsts], np.diff(firsts, append=len(ends))
+    del ends, firsts
+    before, word = _unpaired(pairs)
     contributions = {
         "predecessors": (word, None),
         "total": (before, seen),
         **{f"n{n}": (before[np.minimum(seen, 3) == n], None) for n in (1, 2, 3)},
         "pairs": (as_tokens(pairs, seen), None),
-        "trigrams": (as_tokens(ends, counts), None),
+        "trigrams": (small_counts, None),
     }
     tokens = np.unique(np.concatenate([np.unique(own) for own, _ in contributions.values()]))
     figures = [
@@ -343,7 +369,8 @@ def _word_figures(
     part = np.full(len(tokens), batches[0]["part"][0].as_py())
     language = _language_of(tokens, first_token)
     columns = [part, tokens, language, tokens - first_token[language], *figures]
-    yield pa.record_batch(columns, schema=FIGURES)
+    rows_per_step = BLOCK_BYTES_PER_STEP // sum(field.type.byte_width for field in FIGURES)
+    yield from pa.table(columns, schema=FIGURES).to_batches(rows_per_step)
 
 
 def _summarise(classes: pa.Table, n_tokens: np.ndarray) -> tuple[Smoothing, np.ndarray]:
@@ -393,9 +420,12 @@ def _pack_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["part"][:1], [packer.pack(block)]], schema=BLOCKS)
 
 
-def _lookups_per_shard(chunk: Encoded, n_shards: int) -> pa.RecordBatch:
-    shards = _shard_of(_paired(*_trigrams(chunk)[1:]), n_shards)
-    return pa.record_batch(list(np.unique(shards, return_counts=True)), schema=LOADS)
+def _lookups_per_shard(
+    batches: Iterable[pa.RecordBatch], n_shards: int
+) -> Iterator[pa.RecordBatch]:
+    for _, (_, middle, last) in _stored_trigrams(batches):
+        shards = _shard_of(_paired(middle, last), n_shards)
+        yield pa.record_batch(list(np.unique(shards, return_counts=True)), schema=LOADS)
 
 
 def _replicate(
@@ -420,20 +450,47 @@ def _word_subtotals(chunk: Encoded, stand_in_costs: np.ndarray) -> np.ndarray:
     return arrays.records(SUBTOTAL, chunk.texts["text_key"], cost, lengths + 1, 1, chunk.language)
 
 
+def _tokenise(chunk: Encoded, stand_in_costs: np.ndarray) -> pa.RecordBatch:
+    packer = Packer()
+    subtotals = packer.pack(_word_subtotals(chunk, stand_in_costs[chunk.language]))
+    tokens = packer.pack(chunk.tokens.astype(TOKEN)[chunk.codes])
+    columns = [[len(chunk.codes)], [chunk.first_token], [subtotals], [tokens]]
+    return pa.record_batch(columns, schema=TOKENISED)
+
+
+def _stored_trigrams(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+    """The subtotals and the trigrams of each tokenised chunk."""
+    packer = Packer()
+    for batch in arrays.bounded_batches(batches, "tokens", BLOCK_BYTES_PER_STEP):
+        for chunk in batch.to_pylist():
+            subtotals = packer.unpack(chunk["subtotals"], SUBTOTAL)
+            tokens = packer.unpack(chunk["tokens"], TOKEN)
+            yield subtotals, _trigrams(tokens, subtotals["tokens"] - 1, chunk["first_token"])
+
+
+@arrays.releasing
 def _route_lookups(
-    chunk: Encoded, stand_in_costs: np.ndarray, first_task: np.ndarray
+    batches: Iterable[pa.RecordBatch], first_task: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for subtotals, trigrams in _stored_trigrams(batches):
+        yield from _in_steps(_messages(subtotals, trigrams, first_task))
+
+
+def _messages(
+    subtotals: np.ndarray, trigrams: tuple[np.ndarray, ...], first_task: np.ndarray
 ) -> pa.RecordBatch:
-    packer, text_keys = Packer(), chunk.texts["text_key"]
-    first, middle, last = _trigrams(chunk)
+    packer, text_keys = Packer(), subtotals["text_key"]
+    first, middle, last = trigrams
     pairs = _paired(middle, last)
     order = np.argsort(pairs)
-    row = np.repeat(np.arange(len(text_keys), dtype=np.int32), chunk.texts["length"] + 2)
+    row = np.repeat(np.arange(len(text_keys), dtype=np.int32), subtotals["tokens"] + 1)
     pairs, first, row = pairs[order], first[order], row[order]
     shards = _shard_of(pairs, len(first_task) - 1)
     tasks = first_task[shards] + text_keys[row] % np.diff(first_task)[shards]
     # Any task can pass the subtotals on.
-    subtotals = packer.pack(_word_subtotals(chunk, stand_in_costs[chunk.language]))
-    messages = [(int(text_keys[0] % first_task[-1]), subtotals, SUBTOTALS, None)]
+    messages = [(int(text_keys[0] % first_task[-1]), packer.pack(subtotals), SUBTOTALS, None)]
     for task, own in _grouped(tasks):
         present = np.bincount(row[own], minlength=len(text_keys)) > 0
         texts = np.cumsum(present)[row[own]] - 1
@@ -454,24 +511,27 @@ class _Scorer:
     ) -> None:
         self._smoothing, self._first_token = smoothing, first_token
         self._read_entries(entries)
-        firsts = arrays.run_starts(self._keys >> 32)
-        lasts = np.append(firsts[1:], len(self._keys)) - 1
-        is_context = self._keys[lasts].astype(np.uint32) == CONTEXT
-        continuations = lasts - firsts + ~is_context
-        self._in_advance = np.where(is_context, self._values[lasts], 1.0)
-        del firsts, lasts
         statistics = Packer().unpack_all(pa.array(words, pa.binary()), WORD)
         statistics = statistics.take(np.argsort(statistics["token"]))
         self._bigram, self._paid = np.ones(len(self._pairs)), np.zeros(len(self._pairs))
+        self._in_advance = np.empty(len(self._pairs))
         for start in range(0, len(self._pairs), PAIRS_PER_STEP):
-            ends = start + np.flatnonzero(continuations[start : start + PAIRS_PER_STEP])
-            self._weigh_pairs(ends, continuations[ends], statistics)
+            stop = min(start + PAIRS_PER_STEP, len(self._pairs))
+            low, high = np.searchsorted(self._keys, np.array([start, stop], np.uint64) << 32)
+            firsts = low + arrays.run_starts(self._keys[low:high] >> 32)
+            lasts = np.append(firsts[1:], high) - 1
+            is_context = self._keys[lasts].astype(np.uint32) == CONTEXT
+            self._in_advance[start:stop] = np.where(is_context, self._values[lasts], 1.0)
+            continuations = lasts - firsts + ~is_context
+            ends = np.flatnonzero(continuations)
+            self._weigh_pairs(start + ends, continuations[ends], statistics)
+        arrays.release_memory()
 
     def _read_entries(self, entries: list[bytes]) -> None:
-        """Key each entry's value by the place of its pair and its third token."""
+        """Key each entry's value by the place of its pair and its third token. Empties the list."""
         packer, taken = Packer(), self._smoothing.trigram_discounts
         # A context beyond all others lets every search end on one, and stands for unseen pairs.
-        entries = [*entries, packer.pack(np.array([(2**64 - 1, CONTEXT, 1, 1, 0, 0)], ENTRY))]
+        entries.append(packer.pack(np.array([(2**64 - 1, CONTEXT, 1, 1, 0, 0)], ENTRY)))
         keys = np.concatenate([np.cumsum(packer.unpack(own, ENTRY)["gap"]) for own in entries])
         keys.sort()
         self._pairs, values, start = keys[arrays.run_starts(keys)], np.empty(len(keys)), 0
@@ -483,6 +543,7 @@ class _Scorer:
             values[start:stop] = np.where(block["third"] == CONTEXT, mass / counts, boost)
             keys[start:stop] = _paired(np.searchsorted(self._pairs, pairs), block["third"])
             start = stop
+        entries.clear()
         values[-1] = 1.0
         self._keys, self._values = keys, values[np.argsort(keys)]
         keys.sort()
@@ -512,12 +573,13 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: floa
     return np.where(keys[at] == wanted, values[at], absent)
 
 
+@arrays.releasing
 def _look_up(
     batches: Iterable[pa.RecordBatch], scorer_of: partial[_Scorer], n_parts: int
 ) -> Iterator[pa.RecordBatch]:
     """A hash join of one task: its shard arrives first, and the lookups stream past it."""
     packer, shard, scorer = Packer(), {ENTRIES: [], WORDS: []}, None
-    for batch in arrays.bounded_batches(batches, "block", TEXT_BYTES_PER_STEP):
+    for batch in arrays.bounded_batches(batches, "block", BLOCK_BYTES_PER_STEP):
         subtotals = [np.empty(0, SUBTOTAL)]
         for _, block, kind, text_keys in zip(*batch.to_pydict().values()):
             if kind in shard:
@@ -525,7 +587,7 @@ def _look_up(
             elif kind == SUBTOTALS:
                 subtotals.append(packer.unpack(block, SUBTOTAL))
             else:
-                scorer = scorer or scorer_of(shard[ENTRIES], shard[WORDS])
+                scorer = scorer or scorer_of(shard.pop(ENTRIES), shard.pop(WORDS))
                 lookups, text_keys = packer.unpack(block, LOOKUP), np.frombuffer(text_keys, "<i8")
                 costs = scorer.cost(np.cumsum(lookups["gap"]), lookups["third"])
                 cost = np.bincount(lookups["text"].astype(np.intp), costs)

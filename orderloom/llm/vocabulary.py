@@ -143,6 +143,7 @@ class Vocabulary:
         )
 
 
+@arrays.releasing
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = Packer()
     by_language = (
@@ -164,8 +165,6 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = texts[texts["length"] > 0], codes.astype(CODE), stand_ins.astype(CODE)
         packed = ([packer.pack(block)] for block in blocks)
         yield pa.record_batch([rows["lang"][:1], [len(codes)], *lists, *packed], schema=CHUNKS)
-    # The worker lives on, and NumPy cannot reuse what Arrow keeps in reserve.
-    pa.default_memory_pool().release_unused()
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

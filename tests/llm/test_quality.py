@@ -122,6 +122,16 @@ def test_every_word_seen_twice_has_its_own_counts(spark):
     assert [row.log_perplexity for row in sorted(scored)] == pytest.approx(expected)
 
 
+def test_a_large_shard_leaves_its_task_in_small_batches():
+    tokens = np.random.default_rng(0).integers(FIRST_WORD, 200_000, (3, 400_000), np.uint32)
+    pairs, ones = np.sort(kneser_ney._paired(*tokens[:2])), np.ones(400_000, np.int64)
+    counted = kneser_ney._to_shards(kneser_ney.COUNTED, 1, pairs, tokens[2], ones)
+    entries = list(kneser_ney._model_entries([counted], n_shards=16))
+    figures = list(kneser_ney._word_figures(entries, np.array([0])))
+    assert max(batch.nbytes for batch in entries + figures) < 2 << 20
+    assert sum(batch["trigrams"].to_numpy().sum() for batch in figures) == len(ones)
+
+
 def test_odd_rows(spark, monkeypatch):
     good = [(n, "en" if n % 2 else None, prose(n, 200, 300)) for n in range(60)]
     odd = {
