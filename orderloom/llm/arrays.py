@@ -153,10 +153,14 @@ class Packer:
         stream = self._compressor.compressobj(size=values.nbytes)
         parts = []
         for plane in planes:
-            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.compress(plane.copy()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         return b"".join([*parts, stream.flush()])
 
+    def count(self, block: bytes, dtype: np.dtype) -> int:
+        """The number of records in a block, without unpacking it."""
+        return zstandard.frame_content_size(block) // dtype.itemsize
+
     def unpack(self, block: bytes, dtype: np.dtype) -> np.ndarray:
         planes = np.frombuffer(self._decompressor.decompress(block), np.uint8)
         return planes.reshape(dtype.itemsize, -1).T.flatten().view(dtype)

@@ -530,23 +530,37 @@ class _Scorer:
     def _read_entries(self, entries: list[bytes]) -> None:
         """Key each entry's value by the place of its pair and its third token. Empties the list."""
         packer, taken = Packer(), self._smoothing.trigram_discounts
-        # A context beyond all others lets every search end on one, and stands for unseen pairs.
+        # A context beyond all others lets every search end on one.
         entries.append(packer.pack(np.array([(2**64 - 1, CONTEXT, 1, 1, 0, 0)], ENTRY)))
-        keys = np.concatenate([np.cumsum(packer.unpack(own, ENTRY)["gap"]) for own in entries])
-        keys.sort()
-        self._pairs, values, start = keys[arrays.run_starts(keys)], np.empty(len(keys)), 0
+        total = sum(packer.count(own, ENTRY) for own in entries)
+        keys, thirds, values = (np.empty(total, kind) for kind in (np.uint64, np.uint32, float))
+        start = 0
         for block in (packer.unpack(own, ENTRY) for own in entries):
             pairs, counts, stop = np.cumsum(block["gap"]), block["count"], start + len(block)
             language = _language_of(pairs.astype(np.uint32), self._first_token)
             mass = sum(taken[:, n][language] * block[f"n{n}"] for n in (1, 2, 3))
             boost = (counts - taken[language, np.minimum(counts, 3)]) / mass
             values[start:stop] = np.where(block["third"] == CONTEXT, mass / counts, boost)
-            keys[start:stop] = _paired(np.searchsorted(self._pairs, pairs), block["third"])
+            keys[start:stop], thirds[start:stop] = pairs, block["third"]
             start = stop
         entries.clear()
         values[-1] = 1.0
-        self._keys, self._values = keys, values[np.argsort(keys)]
-        keys.sort()
+        # Each block is in the order of its pairs, and a stable sort merely merges such runs.
+        order = np.argsort(keys, kind="stable")
+        for column in (keys, thirds, values):
+            column[:] = column[order]
+        del order
+        is_first = np.append(True, keys[1:] != keys[:-1])
+        self._pairs = keys[is_first]
+        keys[0], keys[1:] = 0, is_first[1:]
+        np.cumsum(keys, out=keys)
+        keys <<= 32
+        keys |= thirds
+        del thirds, is_first
+        order = np.argsort(keys, kind="stable")
+        for column in (keys, values):
+            column[:] = column[order]
+        self._keys, self._values = keys, values
 
     def _weigh_pairs(self, ends: np.ndarray, seen: np.ndarray, statistics: np.ndarray) -> None:
         """Note the bigram probability of these pairs, and what their words have paid for it."""
@@ -562,10 +576,14 @@ class _Scorer:
         self._paid[ends] = _cost(weight) + _cost(probability / spellings)
 
     def cost(self, pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._pairs, pairs)
-        at[self._pairs[at] != pairs] = len(self._pairs) - 1
-        own = _find(self._keys, self._values, _paired(at, thirds), 0.0) + self._bigram[at]
-        return _cost(own * self._in_advance[at]) - self._paid[at]
+        """A run of equal pairs is searched once. An unseen pair costs nothing beyond its words."""
+        firsts, costs = arrays.run_starts(pairs), np.zeros(len(pairs))
+        at = np.searchsorted(self._pairs, pairs[firsts]).repeat(np.diff(firsts, append=len(pairs)))
+        seen = np.flatnonzero(self._pairs[at] == pairs)
+        at = at[seen]
+        own = _find(self._keys, self._values, _paired(at, thirds[seen]), 0.0) + self._bigram[at]
+        costs[seen] = _cost(own * self._in_advance[at]) - self._paid[at]
+        return costs
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:

@@ -10,7 +10,7 @@ from orderloom.llm import kneser_ney, quality, queries
 from orderloom.llm.kneser_ney import WORDS_PER_SHAPE, KneserNeyModel
 from orderloom.llm.vocabulary import BEGIN, END, FIRST_WORD, STUTTER, Vocabulary, chunked
 from tests.llm.support import prose, sample_rows
-from tests.support import sample_dir
+from tests.support import plan_of, sample_dir
 
 DOCS = "doc_id long, lang string, text string"
 TEXTS = "text_key long, lang string, text string"
@@ -132,6 +132,15 @@ def test_a_large_shard_leaves_its_task_in_small_batches():
     assert sum(batch["trigrams"].to_numpy().sum() for batch in figures) == len(ones)
 
 
+def test_words_are_off_the_disk_when_trigrams_are_looked_up(spark, tmp_path):
+    texts = spark.createDataFrame([(n, "en", prose(n, 50, 30)) for n in range(20)], TEXTS)
+    scores = KneserNeyModel.train(texts).score(texts, str(tmp_path))
+    (stored,) = tmp_path.iterdir()
+    assert "words" not in spark.read.parquet(str(stored)).columns
+    assert "Join" not in plan_of(scores)
+    assert sorted(row.text_key for row in scores.collect()) == list(range(20))
+
+
 def test_odd_rows(spark, monkeypatch):
     good = [(n, "en" if n % 2 else None, prose(n, 200, 300)) for n in range(60)]
     odd = {
