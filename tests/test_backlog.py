@@ -25,3 +25,14 @@ def test_a_backlog_does_not_take_a_task_for_each_file(spark, landing, tmp_path,
     query.awaitTermination()
     assert most_tasks_in_a_stage(spark, query) < N_FILES / 2
     assert read_table(spark, str(tmp_path / "bronze")).count() == N_FILES
+
+
+def test_a_restart_takes_its_backlog_in_few_tasks(spark, landing, tmp_path, configure):
+    target = str(tmp_path / "bronze")
+    land(landing, "first.json", [order("first")])
+    load_bronze(spark, str(landing), target).awaitTermination()
+    land_backlog(landing, configure)
+    query = load_bronze(spark, str(landing), target)
+    query.awaitTermination()
+    assert most_tasks_in_a_stage(spark, query) < N_FILES / 2
+    assert read_table(spark, target).count() == N_FILES + 1
