@@ -61,7 +61,9 @@ def load_bronze(
 
         unseen = read_lines(spark, landing, stream=True, options=options)
         try:
-            on_each_batch(unseen, add_new_fields, checkpoint_of(store.folder)).awaitTermination()
+            with library_defaults(spark):
+                scan = on_each_batch(unseen, add_new_fields, checkpoint_of(store.folder))
+                scan.awaitTermination()
         except StreamingQueryException as error:
             raise next(iter(refusals), error)
         return record_schema(spark, target)

@@ -1,6 +1,8 @@
 """Loading very many small files at once."""
 
 from orderloom.sources.tables import read_table
+from orderloom.streaming import ingest
+from orderloom.streaming.appends import on_each_batch
 from orderloom.streaming.ingest import load_bronze
 from tests.support import land, order
 
@@ -36,3 +38,23 @@ def test_a_restart_takes_its_backlog_in_few_tasks(spark, landing, tmp_path, conf
     query.awaitTermination()
     assert most_tasks_in_a_stage(spark, query) < N_FILES / 2
     assert read_table(spark, target).count() == N_FILES + 1
+
+
+def test_new_fields_of_a_backlog_are_found_in_few_tasks_in_a_plain_session(
+    spark, landing, tmp_path, configure, monkeypatch
+):
+    lookup_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    configure(lookup_tasks, "1")
+    spark.conf.unset(lookup_tasks)
+    scans = []
+
+    def recorded(*arguments):
+        scans.append(on_each_batch(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(ingest, "on_each_batch", recorded)
+    target = str(tmp_path / "bronze")
+    land_backlog(landing, configure, channel="web")
+    load_bronze(spark, str(landing), target, schema_mode="evolve").awaitTermination()
+    assert max(most_tasks_in_a_stage(spark, scan) for scan in scans) < N_FILES / 2
+    assert read_table(spark, target).filter("channel = 'web'").count() == N_FILES
