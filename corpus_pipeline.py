@@ -2,43 +2,73 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read again, so a
 lost executor never costs more than part of one stage.
+
+All stages run on the same executors, so what one leaves outside the heap is lacking in the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm import jaccard, mixing, packing, quality, queries, secret_scan
-from orderloom.llm.frames import settle
+from orderloom.llm.frames import ARROW_BATCH_BYTES, VECTORED_READS, settle
 from orderloom.llm.secret_findings import starter_findings
+from orderloom.session import setting
 from orderloom.sources import storage
 from orderloom.sources.exports import read_export
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _with_plain_reads(stage: Stage) -> Stage:
+    """Turn vectored reads off, unless the user has asked for them.
+
+    They stay off, since a stage's result reads its input only when the caller computes it.
+    """
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(VECTORED_READS, spark.conf.get(VECTORED_READS, "false"))
+        return stage(spark, docs, sf_dir)
+
+    return apply
+
 
+@_with_plain_reads
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a language model of the well-labelled ones rejects."""
     return quality.drop_low_quality(docs, queries.trusted_ids(spark, sf_dir))
 
 
+@_with_plain_reads
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their 5-word shingles."""
     return jaccard.drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
+@_with_plain_reads
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials, and restate the length of the texts that held any."""
     forest = secret_scan.SecretForest.train(starter_findings(spark))
     return secret_scan.redact_secrets(docs, forest, length="n_chars")
 
 
+@_with_plain_reads
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which a source's share follows the square root of its size."""
     return mixing.mix_sources(docs, numbered=False)
 
 
+@_with_plain_reads
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack into sequences of 2048 tokens: one row per piece, with its place and its token ids."""
-    return packing.pieces_of(packing.pack_documents(docs, queries.tokenizer_file()))
+    sequences = packing.pack_documents(docs, queries.tokenizer_file())
+    # A larger batch would only wait for its turn, in several copies outside the heap.
+    with setting(spark, ARROW_BATCH_BYTES, str(packing.TEXT_BYTES_PER_STEP)):
+        return settle(packing.pieces_of(sequences))
 
 
 STAGES = [
@@ -51,10 +81,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of the folder."""
+    """Apply all stages to the table ``documents`` of the folder. No setting is left changed."""
     docs = read_export(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with storage.temporary_folder(spark, "corpus-pipeline") as scratch:
+    with (
+        setting(spark, VECTORED_READS, spark.conf.get(VECTORED_READS, "false")),
+        storage.temporary_folder(spark, "corpus-pipeline") as scratch,
+    ):
         for _, stage in earlier:
             docs = settle(stage(spark, docs, sf_dir), scratch)
-        return settle(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
@@ -113,6 +114,21 @@ def releasing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
     return run
 
 
+@contextmanager
+def shared_allocator() -> Iterator[None]:
+    """Let Arrow use NumPy's allocator for a while, and hand back the reserves afterwards.
+
+    Arrow's own allocator keeps tens of megabytes even when asked to release them.
+    """
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        release_memory()
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """One batch per group, from batches sorted by integer keys. Groups must fit into memory."""
     parts, current = [], None

@@ -204,6 +204,7 @@ def _straggler_cells(members: DataFrame) -> DataFrame:
 def _search(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """Links that span the groups of similar documents in each cell: fewer than it has members."""
 
+    @arrays.releasing
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in arrays.sorted_groups(batches, *CELL):
             sides = [], []

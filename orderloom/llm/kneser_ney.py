@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm import arrays
 from orderloom.llm.arrays import Packer
-from orderloom.llm.frames import part_count, settle
+from orderloom.llm.frames import ARROW_BATCH_BYTES, part_count, settle
 from orderloom.llm.vocabulary import BEGIN, END, FIRST_WORD, NO_TOKEN, Encoded, Vocabulary, chunked
 from orderloom.session import setting
 from orderloom.sources import storage
@@ -38,7 +38,6 @@ WORDS_PER_SHARD = 2_000_000
 LOOKUPS_PER_TASK = 16_000_000
 PAIRS_PER_STEP = 1 << 17
 LOAD_SAMPLE = 0.02
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The JVM pools buffers this small. Larger ones it takes anew, outside the heap, for every batch.
 BLOCK_BYTES_PER_STEP = 1 << 20
 # Blocks are compressed already. Parquet's codec would copy them into buffers outside the heap.

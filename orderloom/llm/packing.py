@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderloom.llm.arrays import bounded_batches
+from orderloom.llm.arrays import bounded_batches, shared_allocator
 from orderloom.llm.tokens import TOKEN, Encoder
 
 TEXT_BYTES_PER_STEP = 4 << 20
@@ -121,10 +121,11 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 33
         closed = enumerate(best_fit(cut(batches), capacity, open_bins), first_id)
-        for some in batched(closed, max(1, TOKENS_PER_OUTPUT_BATCH // capacity)):
-            numbers, bins = zip(*some)
-            columns = [numbers, [each.ids for each in bins], [each.pieces for each in bins]]
-            yield pa.record_batch(columns, schema=SEQUENCES)
+        with shared_allocator():
+            for some in batched(closed, max(1, TOKENS_PER_OUTPUT_BATCH // capacity)):
+                numbers, bins = zip(*some)
+                columns = [numbers, [each.ids for each in bins], [each.pieces for each in bins]]
+                yield pa.record_batch(columns, schema=SEQUENCES)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(pack, from_arrow_schema(SEQUENCES))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderloom.llm.arrays import Packer, offsets_of, records, run_starts, runs
+from orderloom.llm.arrays import Packer, offsets_of, records, run_starts, runs, shared_allocator
 from orderloom.llm.frames import hash_part, part_count
 
 CHUNK_BYTES = 6 << 20
@@ -80,10 +80,13 @@ class ChunkedCorpus:
         self, notes: DataFrame, step: Callable[[pa.RecordBatch, pa.Table], pa.Table], out: pa.Schema
     ) -> DataFrame:
         """Call ``step`` with each chunk, sorted by id, and the notes that name its ``chunk``."""
+
+        def visit(chunk: pa.Table, own_notes: pa.Table) -> pa.Table:
+            with shared_allocator():
+                return step(_in_order(chunk), own_notes)
+
         notes = _by_chunk(notes, self.fan_out**self.hops)
-        return self.chunks.cogroup(notes).applyInArrow(
-            lambda chunk, own_notes: step(_in_order(chunk), own_notes), from_arrow_schema(out)
-        )
+        return self.chunks.cogroup(notes).applyInArrow(visit, from_arrow_schema(out))
 
     def with_tally(
         self,
@@ -95,8 +98,8 @@ class ChunkedCorpus:
         n_chunks, stride = self.fan_out**self.hops, self.fan_out ** (self.hops - 1)
 
         def ask(table: pa.Table) -> pa.Table:
-            chunk = _in_order(table)
-            keys, me = keys_of(chunk), chunk["chunk"][0].as_py()
+            with shared_allocator():
+                keys, me = keys_of(_in_order(table)), table["chunk"][0].as_py()
             merge = _Merge(_addresses(keys.hashes, n_chunks))
             one_row = merge.reduce(np.minimum, keys.rows) == merge.reduce(np.maximum, keys.rows)
             places = merge.reduce(np.minimum, keys.places.astype(np.uint16))

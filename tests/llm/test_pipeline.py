@@ -1,9 +1,12 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from orderloom.llm.frames import settle
+from orderloom.llm import packing
+from orderloom.llm.frames import VECTORED_READS, settle
+from orderloom.llm.tally import ChunkedCorpus
 from tests.llm.support import edited, prose
 from tests.llm.test_packing import expected_pieces
 
@@ -48,3 +51,37 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])
 def test_a_corpus_without_text_gives_no_sequence(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, export(spark, tmp_path, rows, [])).isEmpty()
+
+
+@pytest.mark.parametrize(("chosen", "in_force"), [(None, "false"), ("true", "true")])
+def test_mixing_reads_without_vectored_buffers_unless_asked_to(spark, chosen, in_force):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(VECTORED_READS, chosen)
+    corpus_pipeline.mix(session, session.createDataFrame([(1, "a", "en", "web", 1)], DOCUMENTS), "")
+    assert session.conf.get(VECTORED_READS, None) == in_force
+
+
+def test_packing_receives_its_texts_a_step_at_a_time(spark, monkeypatch):
+    cut, step = packing.bounded_batches, packing.TEXT_BYTES_PER_STEP
+
+    def checked(batches, *arguments):
+        for batch in batches:
+            if batch.nbytes > 1.5 * step:
+                raise MemoryError(batch.nbytes)
+            yield from cut([batch], *arguments)
+
+    monkeypatch.setattr(packing, "bounded_batches", checked)
+    docs = spark.range(0, 48, 1, 1).selectExpr("id AS doc_id", f"repeat(' ', {step // 16}) AS text")
+    assert corpus_pipeline.pack(spark, docs, "").count() == 48
+
+
+def test_chunks_are_worked_on_in_memory_that_can_be_handed_back(spark):
+    out = pa.schema({"allocator": pa.string()})
+    corpus = ChunkedCorpus.of(spark.createDataFrame([(1, "a", "en", "web", 1)], DOCUMENTS))
+    used = corpus.revisit(
+        spark.createDataFrame([(0,)], "chunk int"),
+        lambda *_: pa.table([[pa.default_memory_pool().backend_name]], schema=out),
+        out,
+    )
+    assert used.collect() == [("system",)]
