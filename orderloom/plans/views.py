@@ -92,6 +92,8 @@ def current_versions(warehouse: Warehouse, table: Upserted, changes: DataFrame)
 def take_updates(warehouse: Warehouse, table: Upserted, updates: DataFrame, batch_id: int) -> None:
     """Merge a batch of :func:`current_versions` into the dates it names, and restate those."""
     spark, key = warehouse.spark, F.struct(*table.feed.keys)
+    # Spark sorts and hashes plain columns faster than a struct of them.
+    same_key = [F.col(name).eqNullSafe(F.col("_key")[name]) for name in table.feed.keys]
     with temporary_folder(spark, table.name) as scratch:
         updates = stage(updates, "updates", scratch)
         touched = _touched_dates(warehouse, table, updates, batch_id)
@@ -103,10 +105,11 @@ def take_updates(warehouse: Warehouse, table: Upserted, updates: DataFrame, batc
             tables.table_schema(spark, target).save(tables.dated(winners, clock).schema)
             tables.finish_replacing(spark, target)
             others = tables.read_table(spark, target, dates=dates).join(
-                updates.select(key.alias("_key")), key == F.col("_key"), "left_anti"
+                updates.select(key.alias("_key")), same_key, "left_anti"
             )
             merged = tables.dated(others.unionByName(winners), clock)
-            tables.materialize_partitioned(merged, target, PARTITION_DATE, dates)
+            # Rows that all have one date need no shuffle to come together.
+            tables.materialize_partitioned(merged, target, PARTITION_DATE, dates, len(dates) > 1)
             restate_dates(warehouse, table.name, clock, dates)
 
         in_parallel(spark, merge, _clocks_kept(warehouse, table))
@@ -126,6 +129,8 @@ def _touched_dates(
     now = ["key", *(F.array(utc_date(F.col("row")[clock])).alias(clock) for clock in clocks)]
     wanderers = keyed.filter(F.array_max(F.array(*map(F.size, clocks))) > 2).select(*now)
     noted = notes.batch(batch_id - 1) if batch_id else wanderers.limit(0)
+    # Known to be empty, the notes drop out of the joins below, which would shuffle every key.
+    noted = noted.limit(0) if noted.isEmpty() else noted
     notes.write(batch_id, noted.join(keyed, "key", "left_anti").unionByName(wanderers))
     retire(spark, notes.folder, find(spark, notes.folder, f"{BATCH}={batch_id - 2}"))
     others = keyed.join(noted, "key", "left_anti").select("key", *clocks)

@@ -89,16 +89,17 @@ def materialize(df: DataFrame, target: str) -> DataFrame:
 
 
 def materialize_partitioned(
-    df: DataFrame, target: str, by: str, emptied: Iterable[object] | None = ()
+    df: DataFrame, target: str, by: str, emptied: Iterable[object] | None = (), gather: bool = True
 ) -> None:
     """Replace the partitions that ``df`` has rows for, and leave the others as stored.
 
     The partitions listed as ``emptied``, or all if that is None, go even if ``df`` has no rows for
-    them. ``df`` may be built on the table itself.
+    them. ``df`` may be built on the table itself. Without ``gather`` the rows are not shuffled, so
+    every task writes a file for each partition that it has rows for.
     """
     spark = df.sparkSession
     finish_replacing(spark, target)
-    draft = _write_draft(df, target, by, _REPLACEMENT)
+    draft = _write_draft(df, target, by, _REPLACEMENT, gather)
     stored = set(storage.find(spark, target, f"{by}=*"))
     if emptied is not None:
         stored &= {f"{by}={_NULL if value is None else value}" for value in emptied}
@@ -155,10 +156,12 @@ def _dates_in(folders: Iterable[str]) -> list[date | None]:
     return [None if day == _NULL else date.fromisoformat(day) for day in days]
 
 
-def _write_draft(df: DataFrame, target: str, by: str | None = None, label: str = _DRAFT) -> str:
+def _write_draft(
+    df: DataFrame, target: str, by: str | None = None, label: str = _DRAFT, gather: bool = True
+) -> str:
     """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
     draft = storage.own_name(target, label)
-    (df.hint("rebalance", by) if by else df).write.parquet(draft, partitionBy=by)
+    (df.hint("rebalance", by) if by and gather else df).write.parquet(draft, partitionBy=by)
     table_schema(df.sparkSession, target).save(df.schema)
     return draft
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.plans.config import LoadConfig
 from orderloom.plans.medallion import MedallionLoad
@@ -45,6 +46,19 @@ def as_new_run(monkeypatch):
     return lambda: monkeypatch.setattr(storage, "_own_folders", set())
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Look up the optimised plans of all Parquet writes below a folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return lambda folder: [plan for path, plan in plans.items() if path.startswith(f"{folder}/")]
+
+
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"

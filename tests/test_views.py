@@ -141,3 +141,16 @@ def test_an_hour_whose_orders_were_all_resent_disappears_even_after_a_failure(
     afresh = silver_orders_deduped(warehouse.table(layouts.SILVER))
     assert_same_rows(rows(warehouse.table(layouts.DEDUPED)), rows(afresh))
     assert_gold_is_current(warehouse)
+
+
+def test_a_later_batch_of_the_day_is_merged_without_gathering_the_day_again(
+    new_load, landing, written_plans
+):
+    land(landing, "1.json", many_customers())
+    new_load().run()
+    land(landing, "2.json", [order("o1", amount=7.0), order("new")])
+    warehouse = new_load(clock=NOW + HOUR).run()
+    merges = written_plans(warehouse.path(layouts.DEDUPED))
+    assert len(merges) == 2 and not any("Rebalance" in plan for plan in merges)
+    afresh = silver_orders_deduped(warehouse.table(layouts.SILVER))
+    assert_same_rows(rows(warehouse.table(layouts.DEDUPED)), rows(afresh))
