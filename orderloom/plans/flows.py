@@ -93,7 +93,8 @@ class Flows:
 
         # Spark's file sink would go on listing purged files, so these tables do without it.
         def append(batch: DataFrame, batch_id: int) -> None:
-            dates = tables.append_batch(batch, target, clock, batch_id)
+            # Every file of the source holds a single load date already.
+            dates = tables.append_batch(batch, target, clock, batch_id, gather=False)
             views.restate_dates(self.warehouse, table.name, clock, dates)
 
         self._declare(table.name, rows)

@@ -112,13 +112,16 @@ def finish_replacing(spark: SparkSession, target: str) -> None:
         _swap_in(spark, storage.join(target, dirname(marker)), target)
 
 
-def append_batch(df: DataFrame, target: str, clock: str, batch_id: int) -> list[date | None]:
+def append_batch(
+    df: DataFrame, target: str, clock: str, batch_id: int, gather: bool = True
+) -> list[date | None]:
     """Add a micro-batch to a :func:`dated` table, and return the dates that this changes.
 
     The files bear the batch's number, so a replayed batch takes the place of its first attempt.
+    A batch with few dates can do without the shuffle that would ``gather`` the rows of each.
     """
     spark, prefix = df.sparkSession, f"batch-{batch_id}-"
-    draft = _write_draft(dated(df, clock), target, PARTITION_DATE)
+    draft = _write_draft(dated(df, clock), target, PARTITION_DATE, gather=gather)
     files = storage.find(spark, draft, "*=*/part-*.parquet")
     begun, attempted = storage.join(target, "_batches", str(batch_id)), []
     if storage.exists(spark, begun):

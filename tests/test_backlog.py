@@ -1,10 +1,11 @@
 """Loading very many small files at once."""
 
+from orderloom.plans import layouts
 from orderloom.sources.tables import read_table
 from orderloom.streaming import ingest
 from orderloom.streaming.appends import on_each_batch
 from orderloom.streaming.ingest import load_bronze
-from tests.support import land, order
+from tests.support import land, order, values
 
 N_FILES = 400
 
@@ -58,3 +59,16 @@ def test_new_fields_of_a_backlog_are_found_in_few_tasks_in_a_plain_session(
     load_bronze(spark, str(landing), target, schema_mode="evolve").awaitTermination()
     assert max(most_tasks_in_a_stage(spark, scan) for scan in scans) < N_FILES / 2
     assert read_table(spark, target).filter("channel = 'web'").count() == N_FILES
+
+
+def test_a_rebuild_copies_rows_to_audit_and_quarantine_without_a_shuffle(
+    new_load, landing, written_plans
+):
+    for number in range(3):
+        land(landing, f"{number}.json", [order(f"o{number}"), order(f"r{number}", amount=-1.0)])
+    warehouse = new_load().full_refresh()
+    for table, prefix in ((layouts.AUDIT, "o"), (layouts.QUARANTINE, "r")):
+        (plan,) = written_plans(warehouse.path(table))
+        assert "Rebalance" not in plan
+        found = sorted(values(warehouse.table(table), "order_id"))
+        assert found == [f"{prefix}{number}" for number in range(3)]
