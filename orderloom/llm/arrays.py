@@ -181,6 +181,18 @@ class Packer:
         planes = np.frombuffer(self._decompressor.decompress(block), np.uint8)
         return planes.reshape(dtype.itemsize, -1).T.flatten().view(dtype)
 
+    def unpack_fields(self, block: bytes, dtype: np.dtype, *names: str) -> list[np.ndarray]:
+        """Some fields of the records, as plain arrays. Bytes that are 0 throughout are skipped."""
+        planes = np.frombuffer(self._decompressor.decompress(block), np.uint8)
+        planes, fields = planes.reshape(dtype.itemsize, -1), []
+        for kind, start in map(dtype.fields.get, names):
+            own = planes[start : start + kind.itemsize]
+            field = np.zeros(own.T.shape, np.uint8)
+            for byte in own.max(axis=1, initial=0).nonzero()[0]:
+                field[:, byte] = own[byte]
+            fields.append(field.ravel().view(kind))
+        return fields
+
     def unpack_all(self, blocks: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
         """The records of all blocks that are not null, end to end."""
         parts = [self.unpack(block, dtype) for block in blocks.drop_null().to_pylist()]

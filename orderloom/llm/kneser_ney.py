@@ -36,7 +36,7 @@ from orderloom.sources import storage
 
 WORDS_PER_SHARD = 2_000_000
 LOOKUPS_PER_TASK = 16_000_000
-PAIRS_PER_STEP = 1 << 17
+LOOKUPS_PER_STEP = 1 << 17
 LOAD_SAMPLE = 0.02
 # The JVM pools buffers this small. Larger ones it takes anew, outside the heap, for every batch.
 BLOCK_BYTES_PER_STEP = 1 << 20
@@ -163,7 +163,7 @@ class KneserNeyModel:
         add_up = partial(_add_subtotals, languages=vocabulary.languages)
         return (
             chunks.mapInArrow(route, schema)
-            .union(self.shards.mapInArrow(partial(_replicate, first_task=first_task), schema))
+            .union(_replicated(self.shards, first_task))
             .repartitionById(n_tasks, "part")
             .sortWithinPartitions("kind")
             .mapInArrow(look_up, from_arrow_schema(BLOCKS))
@@ -175,19 +175,22 @@ class KneserNeyModel:
         """Store the texts as tokens. Their words leave the disk before their trigrams come."""
         tokenise = partial(_tokenise, stand_in_costs=self.stand_in_costs)
         with storage.temporary_folder(texts.sparkSession, "words") as working:
-            tokens = self.vocabulary.encode(chunked(texts, working), tokenise, TOKENISED)
+            chunks = chunked(texts, working, counted=False)
+            tokens = self.vocabulary.encode(chunks, tokenise, TOKENISED)
             return settle_in_steps(tokens, scratch, **AS_PACKED)
 
     def _tasks_per_shard(self, chunks: DataFrame) -> np.ndarray:
         """Several tasks serve a shard with frequent pairs. The sample only balances the load."""
         tasks = np.ones(self.n_shards, np.int64)
-        if (chunks.agg(F.sum("n_words")).first()[0] or 0) <= LOOKUPS_PER_TASK:
+        n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
+        if n_words <= LOOKUPS_PER_TASK:
             return tasks
         load = partial(_lookups_per_shard, n_shards=self.n_shards)
         sampled = chunks.sample(LOAD_SAMPLE, seed=0).mapInArrow(load, from_arrow_schema(LOADS))
-        needed = F.ceil(F.sum("n") / LOAD_SAMPLE / LOOKUPS_PER_TASK).alias("tasks")
-        for row in sampled.groupBy("shard").agg(needed).filter("tasks > 1").collect():
-            tasks[row.shard] = row.tasks
+        # Chunks are few and unequal, so the sample tells a shard's share better than its load.
+        loads = dict(sampled.groupBy("shard").agg(F.sum("n")).collect())
+        shares = np.array([*loads.values()]) / sum(loads.values())
+        tasks[list(loads)] = np.ceil(shares * n_words / LOOKUPS_PER_TASK)
         return tasks
 
 
@@ -274,9 +277,12 @@ def _in_steps(*batches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return arrays.bounded_batches(batches, "block", BLOCK_BYTES_PER_STEP)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
-    packer = Packer()
-    return (packer.unpack(block.as_py(), dtype) for batch in batches for block in batch["block"])
+def _blocks(
+    batches: Iterable[pa.RecordBatch], dtype: np.dtype, *names: str
+) -> Iterator[list[np.ndarray]]:
+    """The named fields of each block, or else all."""
+    packer, blocks = Packer(), (block.as_py() for batch in batches for block in batch["block"])
+    return (packer.unpack_fields(block, dtype, *(names or dtype.names)) for block in blocks)
 
 
 def _sum_by_key(blocks: Iterable[tuple[np.ndarray, ...]], width: int = 1) -> tuple[np.ndarray, ...]:
@@ -310,7 +316,7 @@ def _count_trigrams(chunk: Encoded, n_shards: int) -> pa.RecordBatch:
 @arrays.releasing
 def _model_entries(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
     """Total the trigrams of some contexts, and send each to the shard of its last two words."""
-    blocks = ((np.cumsum(b["gap"]), b["third"], b["count"]) for b in _blocks(batches, COUNTED))
+    blocks = ((np.cumsum(gaps), *rest) for gaps, *rest in _blocks(batches, COUNTED))
     if summed := _sum_by_key(blocks, 2):
         arrays.release_memory()
         pairs, last, counts = summed
@@ -342,29 +348,31 @@ def _word_figures(
         tokens = first_token[_language_of(keys.astype(np.uint32), first_token)] + n
         return tokens.astype(np.uint32)[n <= 4]
 
-    def trigrams(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = block["third"] != CONTEXT
-        ends = np.cumsum(block["gap"])[own]
-        return ends, as_tokens(ends, block["count"][own])
+    def trigrams(block: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        gaps, thirds, counts = block
+        own = thirds != CONTEXT
+        ends = np.cumsum(gaps)[own]
+        return ends, as_tokens(ends, counts[own])
 
-    ends, small_counts = map(np.concatenate, zip(*map(trigrams, _blocks(batches, ENTRY))))
+    blocks = _blocks(batches, ENTRY, "gap", "third", "count")
+    ends, small_counts = map(np.concatenate, zip(*map(trigrams, blocks)))
     ends.sort()
     firsts = arrays.run_starts(ends)
     pairs, seen = ends[firsts], np.diff(firsts, append=len(ends))
     del ends, firsts
     before, word = _unpaired(pairs)
+    firsts, tally = arrays.run_starts(before), partial(np.unique, return_counts=True)
     contributions = {
-        "predecessors": (word, None),
-        "total": (before, seen),
-        **{f"n{n}": (before[np.minimum(seen, 3) == n], None) for n in (1, 2, 3)},
-        "pairs": (as_tokens(pairs, seen), None),
-        "trigrams": (small_counts, None),
+        "predecessors": tally(word),
+        "total": (before[firsts], np.add.reduceat(seen, firsts)),
+        **{f"n{n}": tally(before[np.minimum(seen, 3) == n]) for n in (1, 2, 3)},
+        "pairs": tally(as_tokens(pairs, seen)),
+        "trigrams": tally(small_counts),
     }
-    tokens = np.unique(np.concatenate([np.unique(own) for own, _ in contributions.values()]))
-    figures = [
-        np.bincount(np.searchsorted(tokens, own), weights, len(tokens)).astype(np.int64)
-        for own, weights in map(contributions.get, WORD_FIGURES)
-    ]
+    tokens, _ = tally(np.concatenate([own for own, _ in contributions.values()]))
+    figures = np.zeros((len(WORD_FIGURES), len(tokens)), np.int64)
+    for figure, (own, amounts) in zip(figures, map(contributions.get, WORD_FIGURES)):
+        figure[np.searchsorted(tokens, own)] = amounts
     part = np.full(len(tokens), batches[0]["part"][0].as_py())
     language = _language_of(tokens, first_token)
     columns = [part, tokens, language, tokens - first_token[language], *figures]
@@ -427,16 +435,11 @@ def _lookups_per_shard(
         yield pa.record_batch(list(np.unique(shards, return_counts=True)), schema=LOADS)
 
 
-def _replicate(
-    batches: Iterable[pa.RecordBatch], first_task: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shards = batch["part"].to_numpy()
-        copies = np.diff(first_task)[shards]
-        tasks = arrays.ranges(first_task[shards], copies)
-        rows = batch.take(np.repeat(np.arange(len(batch)), copies))
-        columns = [tasks, rows["block"], rows["kind"], [None] * len(tasks)]
-        yield pa.record_batch(columns, schema=MESSAGES)
+def _replicated(shards: DataFrame, first_task: np.ndarray) -> DataFrame:
+    """Each block of the model as a message to every task that serves its shard."""
+    starts, shard = F.lit(first_task.astype(np.int32)), F.col("part")
+    tasks = F.explode(F.sequence(starts[shard], starts[shard + 1] - 1)).alias("part")
+    return shards.select(tasks, "block", "kind", F.lit(None).cast("binary").alias("text_keys"))
 
 
 def _word_subtotals(chunk: Encoded, stand_in_costs: np.ndarray) -> np.ndarray:
@@ -485,14 +488,17 @@ def _messages(
     pairs = _paired(middle, last)
     order = np.argsort(pairs)
     row = np.repeat(np.arange(len(text_keys), dtype=np.int32), subtotals["tokens"] + 1)
-    pairs, first, row = pairs[order], first[order], row[order]
     shards = _shard_of(pairs, len(first_task) - 1)
-    tasks = first_task[shards] + text_keys[row] % np.diff(first_task)[shards]
+    tasks, copies = first_task.take(shards), np.diff(first_task)
+    shared = np.flatnonzero((copies > 1).take(shards))
+    tasks[shared] += text_keys[row[shared]] % copies[shards[shared]]
     # Any task can pass the subtotals on.
     messages = [(int(text_keys[0] % first_task[-1]), packer.pack(subtotals), SUBTOTALS, None)]
-    for task, own in _grouped(tasks):
-        present = np.bincount(row[own], minlength=len(text_keys)) > 0
-        texts = np.cumsum(present)[row[own]] - 1
+    for task, places in _grouped(tasks[order]):
+        own = order[places]
+        rows = row[own].astype(np.intp)
+        present = np.bincount(rows, minlength=len(text_keys)) > 0
+        texts = (np.cumsum(present) - 1)[rows]
         lookups = arrays.records(LOOKUP, _gaps(pairs[own]), first[own], texts)
         messages.append((task, packer.pack(lookups), LOOKUPS, text_keys[present].tobytes()))
     return pa.record_batch(list(zip(*messages)), schema=MESSAGES)
@@ -511,19 +517,12 @@ class _Scorer:
         self._smoothing, self._first_token = smoothing, first_token
         self._read_entries(entries)
         statistics = Packer().unpack_all(pa.array(words, pa.binary()), WORD)
-        statistics = statistics.take(np.argsort(statistics["token"]))
+        self._statistics = statistics.take(np.argsort(statistics["token"]))
+        self._tokens = self._statistics["token"].copy()
+        # Most pairs are rare and never looked up, so each is weighed when it is first needed.
+        self._weighed = np.zeros(len(self._pairs), bool)
         self._bigram, self._paid = np.ones(len(self._pairs)), np.zeros(len(self._pairs))
         self._in_advance = np.empty(len(self._pairs))
-        for start in range(0, len(self._pairs), PAIRS_PER_STEP):
-            stop = min(start + PAIRS_PER_STEP, len(self._pairs))
-            low, high = np.searchsorted(self._keys, np.array([start, stop], np.uint64) << 32)
-            firsts = low + arrays.run_starts(self._keys[low:high] >> 32)
-            lasts = np.append(firsts[1:], high) - 1
-            is_context = self._keys[lasts].astype(np.uint32) == CONTEXT
-            self._in_advance[start:stop] = np.where(is_context, self._values[lasts], 1.0)
-            continuations = lasts - firsts + ~is_context
-            ends = np.flatnonzero(continuations)
-            self._weigh_pairs(start + ends, continuations[ends], statistics)
         arrays.release_memory()
 
     def _read_entries(self, entries: list[bytes]) -> None:
@@ -534,13 +533,14 @@ class _Scorer:
         total = sum(packer.count(own, ENTRY) for own in entries)
         keys, thirds, values = (np.empty(total, kind) for kind in (np.uint64, np.uint32, float))
         start = 0
-        for block in (packer.unpack(own, ENTRY) for own in entries):
-            pairs, counts, stop = np.cumsum(block["gap"]), block["count"], start + len(block)
+        for block in entries:
+            gaps, third, counts, *followers = packer.unpack_fields(block, ENTRY, *ENTRY.names)
+            pairs, stop = np.cumsum(gaps), start + len(gaps)
             language = _language_of(pairs.astype(np.uint32), self._first_token)
-            mass = sum(taken[:, n][language] * block[f"n{n}"] for n in (1, 2, 3))
+            mass = sum(taken[:, n][language] * followers[n - 1] for n in (1, 2, 3))
             boost = (counts - taken[language, np.minimum(counts, 3)]) / mass
-            values[start:stop] = np.where(block["third"] == CONTEXT, mass / counts, boost)
-            keys[start:stop], thirds[start:stop] = pairs, block["third"]
+            values[start:stop] = np.where(third == CONTEXT, mass / counts, boost)
+            keys[start:stop], thirds[start:stop] = pairs, third
             start = stop
         entries.clear()
         values[-1] = 1.0
@@ -551,6 +551,7 @@ class _Scorer:
         del order
         is_first = np.append(True, keys[1:] != keys[:-1])
         self._pairs = keys[is_first]
+        self._starts = np.flatnonzero(np.append(is_first, True)).astype(np.uint32)
         keys[0], keys[1:] = 0, is_first[1:]
         np.cumsum(keys, out=keys)
         keys <<= 32
@@ -561,12 +562,18 @@ class _Scorer:
             column[:] = column[order]
         self._keys, self._values = keys, values
 
-    def _weigh_pairs(self, ends: np.ndarray, seen: np.ndarray, statistics: np.ndarray) -> None:
-        """Note the bigram probability of these pairs, and what their words have paid for it."""
+    def _weigh_pairs(self, at: np.ndarray) -> None:
+        """Note these pairs' weights as contexts, their probabilities, and what their words paid."""
+        statistics, lasts = self._statistics, self._starts[at + 1].astype(np.intp) - 1
+        is_context = self._keys[lasts].astype(np.uint32) == CONTEXT
+        self._in_advance[at] = np.where(is_context, self._values[lasts], 1.0)
+        self._weighed[at] = True
+        continuations = lasts - self._starts[at] + ~is_context
+        ends, seen = at[continuations > 0], continuations[continuations > 0]
         tokens = _unpaired(self._pairs[ends])
         language = _language_of(tokens[0], self._first_token)
         kept = seen - self._smoothing.pair_discounts[language, np.minimum(seen, 3)]
-        before, word = (np.searchsorted(statistics["token"].copy(), own) for own in tokens)
+        before, word = (np.searchsorted(self._tokens, own) for own in tokens)
         weight, probability = statistics["weight"][before], statistics["probability"][word]
         ids = tokens[1] - self._first_token[language]
         spellings = np.where((ids > END) & (ids < FIRST_WORD), WORDS_PER_SHAPE, 1)
@@ -577,9 +584,12 @@ class _Scorer:
     def cost(self, pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
         """A run of equal pairs is searched once. An unseen pair costs nothing beyond its words."""
         firsts, costs = arrays.run_starts(pairs), np.zeros(len(pairs))
-        at = np.searchsorted(self._pairs, pairs[firsts]).repeat(np.diff(firsts, append=len(pairs)))
-        seen = np.flatnonzero(self._pairs[at] == pairs)
-        at = at[seen]
+        wanted, sizes = pairs[firsts], np.diff(firsts, append=len(pairs))
+        at = np.searchsorted(self._pairs, wanted)
+        found = self._pairs[at] == wanted
+        at = at[found]
+        self._weigh_pairs(at[~self._weighed[at]])
+        at, seen = at.repeat(sizes[found]), np.flatnonzero(found.repeat(sizes))
         own = _find(self._keys, self._values, _paired(at, thirds[seen]), 0.0) + self._bigram[at]
         costs[seen] = _cost(own * self._in_advance[at]) - self._paid[at]
         return costs
@@ -590,6 +600,20 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: floa
     return np.where(keys[at] == wanted, values[at], absent)
 
 
+def _lookup_subtotals(scorer: _Scorer, messages: list[tuple[bytes, bytes]]) -> Iterator[np.ndarray]:
+    """What blocks of lookups add to their texts. Small blocks are looked up together."""
+    packer = Packer()
+    sizes = [packer.count(block, LOOKUP) for block, _ in messages]
+    for _, step in arrays.runs(arrays.offsets_of(sizes)[:-1] // LOOKUPS_PER_STEP):
+        blocks = [packer.unpack(block, LOOKUP) for block, _ in messages[step]]
+        pairs = np.concatenate([np.cumsum(block["gap"]) for block in blocks])
+        costs = scorer.cost(pairs, np.concatenate([block["third"] for block in blocks]))
+        by_block = np.split(costs, np.cumsum(sizes[step])[:-1])
+        sums = [np.bincount(b["text"].astype(np.intp), own) for b, own in zip(blocks, by_block)]
+        text_keys = np.frombuffer(b"".join(keys for _, keys in messages[step]), "<i8")
+        yield arrays.records(SUBTOTAL, text_keys, np.concatenate(sums), 0, 0, 0)
+
+
 @arrays.releasing
 def _look_up(
     batches: Iterable[pa.RecordBatch], scorer_of: partial[_Scorer], n_parts: int
@@ -597,18 +621,17 @@ def _look_up(
     """A hash join of one task: its shard arrives first, and the lookups stream past it."""
     packer, shard, scorer = Packer(), {ENTRIES: [], WORDS: []}, None
     for batch in arrays.bounded_batches(batches, "block", BLOCK_BYTES_PER_STEP):
-        subtotals = [np.empty(0, SUBTOTAL)]
+        subtotals, lookups = [np.empty(0, SUBTOTAL)], []
         for _, block, kind, text_keys in zip(*batch.to_pydict().values()):
             if kind in shard:
                 shard[kind].append(block)
             elif kind == SUBTOTALS:
                 subtotals.append(packer.unpack(block, SUBTOTAL))
             else:
-                scorer = scorer or scorer_of(shard.pop(ENTRIES), shard.pop(WORDS))
-                lookups, text_keys = packer.unpack(block, LOOKUP), np.frombuffer(text_keys, "<i8")
-                costs = scorer.cost(np.cumsum(lookups["gap"]), lookups["third"])
-                cost = np.bincount(lookups["text"].astype(np.intp), costs)
-                subtotals.append(arrays.records(SUBTOTAL, text_keys, cost, 0, 0, 0))
+                lookups.append((block, text_keys))
+        if lookups:
+            scorer = scorer or scorer_of(shard.pop(ENTRIES), shard.pop(WORDS))
+            subtotals.extend(_lookup_subtotals(scorer, lookups))
         subtotals = np.concatenate(subtotals)
         parts = dict(_grouped(subtotals["text_key"] % n_parts))
         blocks = [packer.pack(subtotals.take(own)) for own in parts.values()]
@@ -618,8 +641,7 @@ def _look_up(
 def _add_subtotals(
     batches: Iterable[pa.RecordBatch], languages: list[str | None]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = (tuple(block[name] for name in SUBTOTAL.names) for block in _blocks(batches, SUBTOTAL))
-    if summed := _sum_by_key(blocks):
+    if summed := _sum_by_key(map(tuple, _blocks(batches, SUBTOTAL))):
         text_keys, cost, tokens, copies, numbers = summed
         language = pa.array(languages, pa.string()).take(numbers // copies)
         columns = [text_keys, language, tokens // copies, cost / COST_UNITS / tokens]

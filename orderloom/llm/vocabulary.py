@@ -7,6 +7,7 @@ of a few megabytes, and only the distinct words of each chunk are joined with it
 from __future__ import annotations
 
 import string
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,10 +21,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm import arrays
 from orderloom.llm.arrays import Packer
-from orderloom.llm.frames import hash_part, part_count, settle
+from orderloom.llm.frames import ARROW_BATCH_BYTES, hash_part, part_count, settle
+from orderloom.session import setting
 
 MAX_LANGUAGES = 256
 TEXT_BYTES_PER_STEP = 6 << 20
+# Texts reach a task in small batches, and wait there for more of their language.
+ARRIVING_BYTES = 1 << 20
+MOST_WAITING_BYTES = 3 * TEXT_BYTES_PER_STEP
+# A reader holds a whole row group, and Parquet would put at least 100 chunks into one. A chunk's
+# words are distinct, so a dictionary would be built in vain.
+AS_CHUNKS = {
+    "parquet.block.size": str(TEXT_BYTES_PER_STEP),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
 RUNNING_WORDS_PER_PART = 16_000_000
 NO_TOKEN = 0xFFFFFFFF
 
@@ -65,10 +78,15 @@ class Encoded(NamedTuple):
     known: pa.Table
 
 
-def chunked(texts: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Store the texts that have words, with their ``text_key``, in chunks of one ``lang`` each."""
+def chunked(texts: DataFrame, scratch: str | None = None, counted: bool = True) -> DataFrame:
+    """Store the texts that have words, with their ``text_key``, in chunks of one ``lang`` each.
+
+    Only ``counted`` chunks keep the counts that a vocabulary is learnt from.
+    """
     chunks = texts.select("text_key", "lang", "text").mapInArrow(_chunks, from_arrow_schema(CHUNKS))
-    return settle(chunks.withColumn("chunk", F.monotonically_increasing_id()), scratch)
+    chunks = chunks.withColumn("chunk", F.monotonically_increasing_id())
+    with setting(texts.sparkSession, ARROW_BATCH_BYTES, str(ARRIVING_BYTES)):
+        return settle(chunks if counted else chunks.drop("counts"), scratch, **AS_CHUNKS)
 
 
 @dataclass(frozen=True)
@@ -143,15 +161,30 @@ class Vocabulary:
         )
 
 
+def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather rows into full steps of one ``lang``, since a word is joined once for each chunk."""
+    waiting, sizes = defaultdict(list), Counter()
+
+    def release(language: str | None) -> pa.RecordBatch:
+        del sizes[language]
+        return pa.concat_batches(waiting.pop(language))
+
+    for batch in arrays.bounded_batches(batches, "text", ARRIVING_BYTES):
+        for language in batch["lang"].unique().to_pylist():
+            rows = batch.filter(pc.is_in(batch["lang"], pa.array([language], pa.string())))
+            if language in waiting and sizes[language] + rows.nbytes > TEXT_BYTES_PER_STEP:
+                yield release(language)
+            waiting[language].append(rows)
+            sizes[language] += rows.nbytes
+        while sizes.total() > MOST_WAITING_BYTES:
+            yield release(max(sizes, key=sizes.get))
+    yield from map(release, list(waiting))
+
+
 @arrays.releasing
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = Packer()
-    by_language = (
-        batch.filter(pc.is_in(batch["lang"], pa.array([language], pa.string())))
-        for batch in batches
-        for language in batch["lang"].unique().to_pylist()
-    )
-    for rows in arrays.bounded_batches(by_language, "text", TEXT_BYTES_PER_STEP):
+    for rows in _by_language(batches):
         distinct, codes, offsets = arrays.split_words(rows["text"])
         if not len(codes):
             continue
